@@ -1,0 +1,22 @@
+"""Feeds and warehouse tables kept as Parquet, always read with their declared schemas."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillhouse.schemas import TABLES
+
+
+def table_path(folder: str, table: str) -> str:
+    """Where a data folder keeps a table: `NAME.parquet`, either one file or a folder of files."""
+    return f"{folder}/{table}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read one feed or warehouse table from a data folder."""
+    return spark.read.schema(TABLES[table]).parquet(table_path(folder, table))
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty, so that joins against it cost nothing."""
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
