@@ -1,13 +1,13 @@
 """Order dates, date keys and month arithmetic."""
 
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _YEAR = "(?!0000)[0-9]{4}"
-_MONTH_FIRST = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})\z"
+_MONTH_FIRST = rf"\A[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR}\z"
 _YEAR_FIRST = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"
 
 
@@ -21,28 +21,33 @@ class DateRange(NamedTuple):
 # The days that a warehouse accepts sales for, unless a job is given another range.
 CALENDAR = DateRange(date(2020, 1, 1), date(2026, 12, 31))
 
+# The date that loads and batches take effect unless they are given one. It is not today, so that reruns agree.
+DEFAULT_RUN_DATE = CALENDAR.last + timedelta(days=1)
 
-def parse_day(text: Column) -> Column:
+
+def parse_day(text: Column | str) -> Column:
     """The day written exactly as M/D/YYYY or YYYY-MM-DD; null for anything else, such as 2/30/2024."""
-    year_first = F.when(text.rlike(f"{_MONTH_FIRST}|{_YEAR_FIRST}"), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2"))
-    return year_first.try_cast("date")
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    reordered = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
+    as_given = F.col(text) if isinstance(text, str) else text
+    return F.when(as_given.rlike(_MONTH_FIRST), reordered).when(as_given.rlike(_YEAR_FIRST), as_given).try_cast("date")
 
 
-def date_key(day: Column) -> Column:
+def date_key(day: Column | str) -> Column:
     """The day as the number YYYYMMDD."""
     return (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
 
 
-def period_label(year: Column, month: Column) -> Column:
+def period_label(year: Column | str, month: Column | str) -> Column:
     """A month as text, such as 2023-04."""
     return F.format_string("%d-%02d", year, month)
 
 
-def month_number(day: Column) -> Column:
+def month_number(day: Column | str) -> Column:
     """A running number for the day's month; January of any year is a multiple of twelve."""
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def month_start(number: Column) -> Column:
+def month_start(number: Column | str) -> Column:
     """The first day of the month with that `month_number`."""
-    return F.make_date(F.floor(number / 12).cast("int"), F.pmod(number, F.lit(12)).cast("int") + 1, F.lit(1))
+    return F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), number)

@@ -9,7 +9,6 @@ from pyspark.sql.types import DecimalType
 from tillhouse.schemas import RAW_NUMBER, TOTAL
 
 _READABLE_NUMBER = r"\A-?[0-9]{1,14}(\.[0-9]{1,4})?\z"
-_WHOLE = DecimalType(38, 0)
 
 
 def parse_number(text: Column) -> Column:
@@ -32,37 +31,37 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def growth_percent(value: Column, base: Column) -> Column:
+def growth_percent(value: str, base: str) -> Column:
     """100 * (value - base) / base, rounded half away from zero to two decimals; null on a null or zero base.
 
-    The quotient is cut off after three decimals by way of the remainder. Dividing first would round twice.
+    Integer division cuts the quotient off after three decimals. Ordinary division would round twice.
     """
-    base = F.nullif(base, F.lit(0))
-    change = (value - base) * 100_000
-    thousandths = ((change - change % base) / base).cast(DecimalType(30, 0))
-    return F.round(thousandths / 1000, 2).cast(DecimalType(28, 2))
+    change = f"({value} - {base})"
+    whole, rest = (f"({change} {operator} nullif({base}, 0))" for operator in ("div", "%"))
+    percent = f"CAST({whole} AS DECIMAL(20, 0)) * 100 + ({rest} * 100000 div nullif({base}, 0)) * 0.001"
+    return F.expr(f"CAST({percent} AS DECIMAL(28, 2))")
 
 
-def reaches(part: Column, whole: Column, share: float) -> Column:
-    """Whether part / whole is at least `share`, compared as exact fractions of counts."""
+def least_count(whole: str, share: float) -> Column:
+    """The lowest count that is at least `share` of the count `whole`, with the share taken as an exact fraction."""
     exact = Fraction(str(share))
-    return part.cast(_WHOLE) * exact.denominator >= whole.cast(_WHOLE) * exact.numerator
+    return F.expr(f"({_exact(whole)} * {exact.numerator} + {exact.denominator - 1}) div {exact.denominator}")
 
 
-def count_product(first: Column, second: Column) -> Column:
-    """The exact product of two counts, which can outgrow a bigint."""
-    return first.cast(_WHOLE) * second.cast(_WHOLE)
-
-
-def fraction_order(numerator: Column, denominator: Column) -> Column:
-    """A sort key that orders fractions of counts exactly, where doubles would blur close ones.
+def fraction_order(numerator: str, *factors: str) -> Column:
+    """A sort key that orders count / (count * count) exactly, where doubles would blur close fractions.
 
     It is the quotient to 60 decimals, by long division twelve digits at a time. Two different fractions with
     denominators below 10^26 differ within 52 decimals.
     """
-    rest, denominator = numerator.cast(_WHOLE), denominator.cast(_WHOLE)
+    rest, denominator = _exact(numerator), f"({' * '.join(map(_exact, factors))})"
     digits = []
     for _ in range(6):
-        digits.append(F.call_function("div", rest, denominator))
-        rest = rest % denominator * 10**12
-    return F.array(*digits)
+        digits.append(f"{rest} div {denominator}")
+        rest = f"({rest} % {denominator} * {10**12})"
+    return F.expr(f"array({', '.join(digits)})")
+
+
+def _exact(count: str) -> str:
+    """Products of counts can outgrow a bigint."""
+    return f"CAST({count} AS DECIMAL(38, 0))"

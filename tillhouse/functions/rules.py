@@ -1,8 +1,6 @@
-"""The warehouse's column rules as predicates. None of them is ever null."""
+"""The warehouse's column rules as SQL predicates, which callers combine with AND and OR. None of them is ever null."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,29 +8,35 @@ from pyspark.sql import functions as F
 from tillhouse.schemas import MEASURE_TYPES, TEXT_LIMITS
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if one of the conditions is; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+def _any_of(predicates: Iterable[str]) -> str:
+    return f"({' OR '.join(predicates) or 'false'})"
 
 
-def any_null(columns: Iterable[str]) -> Column:
+def any_null(columns: Iterable[str]) -> str:
     """True if one of the columns is null."""
-    return any_of(F.isnull(name) for name in columns)
+    return _any_of(f"{name} IS NULL" for name in columns)
 
 
-def over_limit(column: str) -> Column:
+def over_limit(column: str) -> str:
     """True if a text is too long for its warehouse column, or a number does not fit its warehouse type."""
-    value = F.col(column)
     if column in TEXT_LIMITS:
-        return F.isnotnull(value) & (F.length(value) > TEXT_LIMITS[column])
-    return F.isnotnull(value) & F.isnull(value.try_cast(MEASURE_TYPES[column]))
+        # Counting bytes is free and settles nearly every value; counting characters is not.
+        limit = TEXT_LIMITS[column]
+        return f"({column} IS NOT NULL AND octet_length({column}) > {limit} AND length({column}) > {limit})"
+    return f"({column} IS NOT NULL AND try_cast({column} AS {MEASURE_TYPES[column].simpleString()}) IS NULL)"
 
 
-def any_over_limit(columns: Iterable[str]) -> Column:
+def any_over_limit(columns: Iterable[str]) -> str:
     """True if one of the columns that have a limit breaks it."""
-    return any_of(over_limit(name) for name in columns if name in TEXT_LIMITS or name in MEASURE_TYPES)
+    return _any_of(over_limit(name) for name in columns if name in TEXT_LIMITS or name in MEASURE_TYPES)
 
 
-def names_where(conditions: dict[str, Column]) -> Column:
-    """An array with the names of the conditions that hold, in the given order."""
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+def first_name_where(predicates: Mapping[str, str]) -> Column:
+    """The name of the first predicate that holds; null if none does."""
+    branches = (f"WHEN {predicate} THEN '{name}'" for name, predicate in predicates.items())
+    return F.expr(f"CASE {' '.join(branches)} END")
+
+
+def names_where(predicates: Mapping[str, str]) -> Column:
+    """An array with the names of all predicates that hold, in the given order."""
+    return F.array_compact(F.array(*(F.when(F.expr(predicate), name) for name, predicate in predicates.items())))

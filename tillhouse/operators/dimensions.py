@@ -1,6 +1,6 @@
-"""Deriving dimension rows from flat order lines, and looking their surrogate keys up again.
+"""Deriving dimension rows and facts from flat order lines, and looking surrogate keys up again.
 
-Each `new_*` function returns the rows that a dimension lacks; for an empty dimension that is all of it. The line
+Each `new_*` function returns the rows that a table lacks; for an empty table that is all of it. The line
 with the lowest `line_no` gives a member its attributes, and keys continue in the order of those lines.
 """
 
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DateRange, date_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import first_per_key, number_rows
+from tillhouse.operators.screening import in_warehouse_types
 from tillhouse.operators.star import Star
 from tillhouse.runtime import stage
-from tillhouse.schemas import CUSTOMER_ATTRIBUTES, OPEN_END, PRODUCT_ATTRIBUTES
+from tillhouse.schemas import CUSTOMER_ATTRIBUTES, OPEN_END, PRODUCT_ATTRIBUTES, TRACED_FACTS
 
 DEFAULT_COUNTRY = "United States"
 
@@ -63,15 +64,25 @@ def region_keys(regions: DataFrame) -> DataFrame:
     return regions.groupBy(F.col("region_name").alias("region")).agg(F.max("region_key").alias("region_key"))
 
 
-def resolve_keys(lines: DataFrame, star: Star) -> DataFrame:
-    """Add the product, customer and region key to each line; null where the dimension has no match."""
+def resolve_keys(lines: DataFrame, star: Star, typical_lines: DataFrame) -> DataFrame:
+    """Add the product, customer and region key to each line; null where the dimension has no match.
+
+    Lines that already have a `customer_key` keep it. `typical_lines` are cheap to scan and show the hot keys.
+    """
     keys = {
         "region": region_keys(star.table("dim_region")),
         "product_id": product_keys(star.table("dim_product")),
     }
     if "customer_key" not in lines.columns:
         keys["customer_id"] = customer_keys(star.table("dim_customer"))
-    return lookup(lines, keys, "left")
+    return lookup(lines, keys, "left", spread_by="line_no", typical_rows=typical_lines)
+
+
+def new_facts(lines: DataFrame, star: Star) -> DataFrame:
+    """One fact per accepted line, keyed in `line_no` order after the star's last. `lines` should be staged."""
+    numbered = number_rows(lines, ["line_no"], "sale_key", after=highest_key(star.facts))
+    facts = resolve_keys(in_warehouse_types(numbered), star, lines)
+    return facts.withColumnsRenamed({"order_id": "sale_id", "sales": "total_amount"}).selectExpr(*TRACED_FACTS.names)
 
 
 def new_products(lines: DataFrame, products: DataFrame) -> DataFrame:

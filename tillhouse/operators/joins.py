@@ -1,61 +1,69 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import shuffle_partitions
+from tillhouse.runtime import is_small, shuffle_partitions
 
 # A key with at least this share of the rows is hot, so there are at most 1,000 hot keys per join.
 HOT_SHARE = 0.001
 
-JoinKey = str | tuple[str, ...]
-
+# Any key that is large enough to matter also stands out in this share of the rows.
+_PROBE_SHARE = 0.01
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for the table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+JoinKey = str | tuple[str, ...]
 
 
 def lookup(
     rows: DataFrame,
     tables: Mapping[JoinKey, DataFrame],
     how: str = "inner",
+    *,
+    spread_by: str,
     typical_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to tables that have at most one row per key; `tables` maps each join key to its table.
+    """Join `rows`, whose keys may be skewed, to tables with few rows per key. `tables` maps each key to its table.
 
     A table that passes the size check is broadcast. For the others, one pass over the key columns finds the hot
-    keys; their rows are salted across all tasks and only their table rows are repeated. A stream cannot be scanned
-    ahead, so it passes `typical_rows` to be scanned in its place. Which keys count as hot never affects the result.
+    keys. Their rows are salted across all tasks by the column `spread_by`, and only their table rows are repeated.
+    A stream cannot be scanned ahead, so it passes `typical_rows` to be scanned in its place. Which keys count as
+    hot never affects the result.
     """
-    joins = [([key] if isinstance(key, str) else list(key), table) for key, table in tables.items()]
     joined, large = rows, []
-    for key, table in joins:
-        if fits_broadcast(table):
-            joined = joined.join(F.broadcast(table), key, how)
+    for key, table in tables.items():
+        columns = [key] if isinstance(key, str) else list(key)
+        if is_small(table):
+            joined = joined.join(F.broadcast(table), columns, how)
         else:
-            large.append((key, table))
+            large.append((columns, table))
     if large:
-        hot = _hot_key_hashes(rows if typical_rows is None else typical_rows, [key for key, _ in large])
-        for (key, table), hashes in zip(large, hot, strict=True):
-            joined = _salted_join(joined, table, key, hashes, how)
+        hot = _hot_key_hashes(rows if typical_rows is None else typical_rows, [columns for columns, _ in large])
+        for (columns, table), hashes in zip(large, hot, strict=True):
+            joined = _salted_join(joined, table, columns, how, hashes, spread_by)
     return joined
 
 
+def _key_hash(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[list[str]]) -> Sequence[list[int]]:
-    hashed = rows.select(*(F.xxhash64(*key).alias(f"key_{n}") for n, key in enumerate(keys)))
-    return hashed.freqItems(hashed.columns, HOT_SHARE).first()
+    hashed = rows.selectExpr(*(f"{_key_hash(key)} AS key_{n}" for n, key in enumerate(keys)))
+    return hashed.sample(_PROBE_SHARE, seed=0).freqItems(hashed.columns, HOT_SHARE).first()
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], hot_hashes: list[int], how: str) -> DataFrame:
-    """The salt is a hash of the whole row, so a task that is run again sends every row to the same place."""
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: list[str], how: str, hot_hashes: list[int], spread_by: str
+) -> DataFrame:
+    """The salt is a hash of a column, not random, so a task that is run again sends every row to the same place."""
+    if not hot_hashes:
+        return rows.join(table, key, how)
     salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*key).isin(hot_hashes)
-    row_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    same_key_types = {name: F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key}
-    repeated = table.withColumns(same_key_types).withColumn("_salt", F.explode(table_salts))
-    return rows.withColumn("_salt", row_salt).join(repeated, [*key, "_salt"], how).drop("_salt")
+    is_hot = f"{_key_hash(key)} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
+    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt")
+    # Equal keys only hash alike if their types are the same.
+    alike = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key})
+    repeated = alike.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")

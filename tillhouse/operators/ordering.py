@@ -2,11 +2,9 @@
 
 An ordinary window sorts each partition in one task. Here the sort order is first cut into ranges of similar size.
 Windows run within the ranges, and one summary row per range carries counts and neighbours across the cuts.
-These functions scan their input several times, so callers stage anything that is costly to compute.
 """
 
 import json
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -15,67 +13,63 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.runtime import shuffle_partitions
+from tillhouse.runtime import is_small, shuffle_partitions, stage_unless_small
 
-# Session setting: the number of rows that is not worth cutting into ranges.
-RANGE_ROWS_SETTING = "spark.tillhouse.minRangeRows"
-_DEFAULT_RANGE_ROWS = 100_000
 _RANGES_PER_TASK = 4
 _PROBES_PER_RANGE = 20
 
 
-class Ranges:
-    """At most `count` consecutive ranges of similar size in the order of some columns, nulls first.
+class _Ranges:
+    """A few consecutive ranges per task, of similar size, in the order of some columns with nulls first.
 
-    The cuts are estimated once and become constants of the plan. Every scan and every retried task therefore
-    puts a row into the same range, and a poor estimate can only cost balance, never correctness.
+    The cuts are estimated once, from a fixed number of probes per range, and become constants of the plan. Every
+    scan and every retried task therefore puts a row into the same range, and a poor estimate can only cost balance.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str], count: int, row_count: int | None = None):
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self.count = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
         keys = rows.select(*columns)
-        row_count = keys.count() if row_count is None else row_count
-        probes = keys.sample(min(1.0, count * _PROBES_PER_RANGE / max(row_count, 1)), seed=0)
-        ordered = probes.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("keys"))
-        numbers = F.slice(F.sequence(F.lit(1), F.lit(count)), 1, count - 1)
-        cuts = F.transform(numbers, lambda n: F.get("keys", (n / count * F.size("keys")).cast("int")))
-        self._cuts = ordered.select(F.to_json(F.array_compact(cuts))).collect()[0][0]
+        probes = keys.sample(min(1.0, self.count * _PROBES_PER_RANGE / max(keys.count(), 1)), seed=0)
+        ordered = probes.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("probes"))
+        cuts = f"transform(sequence(1, {self.count - 1}), n -> get(probes, int(n / {self.count} * size(probes))))"
+        self._cuts = ordered.selectExpr(f"to_json(array_compact({cuts}))").collect()[0][0]
         self._schema = keys.schema
-        self.count = count
 
     def cuts(self, columns: Sequence[str]) -> Column:
         """An array with the values that some of the columns have at the cuts."""
         return F.from_json(F.lit(self._cuts), ArrayType(StructType([self._schema[name] for name in columns])))
 
-    def number(self) -> Column:
-        """The range of each row, from 0, by binary search among the cuts."""
-        cuts, key = self.cuts(self._schema.names), F.struct(*self._schema.names)
-        steps = F.lit([2**power for power in reversed(range(self.count.bit_length()))])
-        return F.aggregate(
-            steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= key, at + step).otherwise(at)
-        )
-
-
-def _range_count(rows: DataFrame, row_count: int) -> int:
-    spark = rows.sparkSession
-    range_rows = int(spark.conf.get(RANGE_ROWS_SETTING, str(_DEFAULT_RANGE_ROWS)))
-    return min(math.ceil(row_count / range_rows), _RANGES_PER_TASK * shuffle_partitions(spark))
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add `_range`, counted from 0, by a binary search among the cuts with one projection per step."""
+        key = f"struct({', '.join(self._schema.names)})"
+        rows = rows.withColumns({"_cuts": self.cuts(self._schema.names), "_range": F.lit(0)})
+        for power in reversed(range((self.count - 1).bit_length())):
+            further = f"_range + {2**power}"
+            rows = rows.withColumn("_range", F.expr(f"IF(get(_cuts, {further} - 1) <= {key}, {further}, _range)"))
+        return rows.drop("_cuts")
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Add a bigint column that counts from `after` + 1 without gaps, in the order of unique columns."""
-    row_count = rows.count()
-    ranges = Ranges(rows, order_by, max(_range_count(rows, row_count), _RANGES_PER_TASK), row_count)
-    ranged = rows.withColumn("_range", ranges.number())
+    """Add a bigint column that counts from `after` + 1 without gaps, in the order of unique columns.
+
+    Those columns are scanned several times, so callers stage rows that are costly to compute.
+    """
+    ranges = _Ranges(rows, order_by)
+    ranged = ranges.assign(rows)
     sizes = dict(ranged.groupBy("_range").count().collect())
     offsets = list(accumulate((sizes.get(n, 0) for n in range(ranges.count)), initial=after))
-    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), F.col("_range"))
+    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), "_range")
     within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
     return ranged.withColumn(name, offset + within_range).drop("_range")
 
 
 @dataclass(frozen=True)
 class WindowFunction:
-    """A window function in the four steps that `split_window` needs."""
+    """A window function in the four steps that `split_window` needs.
+
+    `within` runs over a group's rows in one range, and `summarize` aggregates those rows, given their sort key.
+    `carry` runs over the group's summaries, and `combine` merges the results of `within` and `carry`.
+    """
 
     within: Callable[[WindowSpec], Column]
     summarize: Callable[[Column], Column]
@@ -93,6 +87,17 @@ def running_sum(value: Column) -> WindowFunction:
     )
 
 
+def group_max(value: Column) -> WindowFunction:
+    """The highest value among all the group's rows."""
+
+    def over_all(values: Column, window: WindowSpec) -> Column:
+        return F.max(values).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    return WindowFunction(
+        within=lambda rows: over_all(value, rows), summarize=lambda _: F.max(value), carry=over_all, combine=F.greatest
+    )
+
+
 def previous(value: Column) -> WindowFunction:
     """The value in the group's previous row. It must never be null itself; a struct never is."""
     return WindowFunction(
@@ -117,14 +122,13 @@ def split_window(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], **functions: WindowFunction
 ) -> DataFrame:
     """Add one column per function, over groups of any size. `order_by` must be unique within a group."""
-    row_count = rows.count()
-    count = _range_count(rows, row_count)
-    if count <= 1:
+    rows = stage_unless_small(rows)
+    if is_small(rows):
         window = Window.partitionBy(*group_by).orderBy(*order_by)
         return rows.withColumns({name: function.within(window) for name, function in functions.items()})
 
-    ranges = Ranges(rows, [*group_by, *order_by], count, row_count)
-    ranged = rows.withColumns({"_group": F.struct(*group_by), "_range": ranges.number()})
+    ranges = _Ranges(rows, [*group_by, *order_by])
+    ranged = ranges.assign(rows).withColumn("_group", F.struct(*group_by))
 
     # Only the groups that a cut runs through need anything carried: at most two rows per range to broadcast.
     cut_groups, group, number = ranges.cuts(group_by), F.col("_group"), F.col("_range")
@@ -158,15 +162,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order_by)).alias("_row"))
-    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+    return picked.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
-def top(rows: DataFrame, n: int, order_by: Sequence[Column], group_by: Sequence[str] = ()) -> DataFrame:
+def top(rows: DataFrame, n: int, order_by: Sequence[Column | str], group_by: Sequence[str] = ()) -> DataFrame:
     """The first `n` rows overall or of each group, with their `position`.
 
     Either way Spark keeps only `n` rows per task and group ahead of the shuffle.
     """
-    candidates = rows if group_by else rows.orderBy(*order_by).limit(n)
+    if not group_by:
+        rows = rows.orderBy(*order_by).limit(n)
     position = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
     others = (name for name in rows.columns if name not in group_by)
-    return candidates.select(*group_by, position.alias("position"), *others).where(F.col("position") <= n)
+    return rows.select(*group_by, position.alias("position"), *others).where(f"position <= {n}")

@@ -1,11 +1,12 @@
 """Deciding which order lines may enter the warehouse, and why the others may not."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import CALENDAR, DateRange, date_key, parse_day
-from tillhouse.functions.rules import any_null, any_over_limit
+from tillhouse.functions.rules import any_null, any_over_limit, first_name_where
 from tillhouse.operators.joins import lookup
+from tillhouse.runtime import stage_unless_small
 from tillhouse.schemas import MEASURE_TYPES, ORDER_FIELDS
 
 ESSENTIAL_COLUMNS = ("order_id", "customer_id", "product_id", "sales", "quantity")
@@ -20,32 +21,37 @@ def with_order_day(lines: DataFrame) -> DataFrame:
 
     Going through a generator keeps the optimizer from repeating the parse in every filter that uses the day.
     """
-    return lines.withColumn("order_day", F.explode(F.array(parse_day(F.col("order_date")))))
+    return lines.withColumn("order_day", F.explode(F.array(parse_day("order_date"))))
+
+
+def outside(calendar: DateRange) -> str:
+    """A SQL predicate: true if `order_day` is known and not in the calendar."""
+    return f"(order_day NOT BETWEEN DATE '{calendar.first}' AND DATE '{calendar.last}') IS TRUE"
 
 
 def check_lines(lines: DataFrame, calendar: DateRange = CALENDAR) -> DataFrame:
     """Add `order_day` and `reason`, the first rule that a line breaks; null if it is valid."""
-    reason = (
-        F.when(any_null(ESSENTIAL_COLUMNS), "incomplete")
-        .when(F.isnull("order_day"), "bad_date")
-        .when(~F.col("order_day").between(*calendar), "outside_calendar")
-        .when(any_null(NAME_COLUMNS), "missing_name")
-        .when(any_over_limit(ORDER_FIELDS.names), "over_limit")
-    )
-    return with_order_day(lines).withColumn("reason", reason)
+    rules = {
+        "incomplete": any_null(ESSENTIAL_COLUMNS),
+        "bad_date": "order_day IS NULL",
+        "outside_calendar": outside(calendar),
+        "missing_name": any_null(NAME_COLUMNS),
+        "over_limit": any_over_limit(ORDER_FIELDS.names),
+    }
+    return with_order_day(lines).withColumn("reason", first_name_where(rules))
 
 
 def valid_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that break no rule, copies included."""
-    return checked.where(F.isnull("reason"))
+    return checked.where("reason IS NULL")
 
 
-def accepted_lines(checked: DataFrame, loaded_before: DataFrame | None = None) -> DataFrame:
-    """The first copy of every valid line, with its number of `copies`, unless it is among those `loaded_before`.
+def accepted_lines(checked: DataFrame) -> DataFrame:
+    """The first copy of every valid line, with its number of `copies`.
 
     This is one aggregate, so a line that was sent a billion times shrinks before the shuffle.
     """
-    firsts = (
+    return (
         valid_lines(checked)
         .groupBy(*CONTENT)
         .agg(
@@ -54,49 +60,36 @@ def accepted_lines(checked: DataFrame, loaded_before: DataFrame | None = None) -
             F.count("*").alias("copies"),
         )
     )
-    if loaded_before is None:
-        return firsts
-    known = loaded_before.select(_content())
-    return firsts.select("*", _content()).join(known, "_content", "left_anti").drop("_content")
 
 
-def refused_lines(checked: DataFrame, accepted: DataFrame, loaded_before: DataFrame | None = None) -> DataFrame:
+def refused_lines(checked: DataFrame, accepted: DataFrame) -> DataFrame:
     """Every line that is not accepted, with its original columns, `reason` and, for a copy, `duplicate_of`."""
-    original = [_content(), F.col("line_no").alias("duplicate_of")]
-    originals = accepted.where(F.col("copies") > 1).select(*original, F.lit(False).alias("_loaded_before"))
-    if loaded_before is not None:
-        originals = originals.union(loaded_before.select(*original, F.lit(True)))
-    duplicates = (
-        lookup(valid_lines(checked).select("*", _content()), {"_content": originals})
-        .where(F.col("_loaded_before") | (F.col("line_no") != F.col("duplicate_of")))
-        .withColumn("reason", F.lit("duplicate"))
-    )
-    invalid = checked.where(F.isnotnull("reason")).withColumn("duplicate_of", F.lit(None).cast("bigint"))
-    return invalid.union(duplicates.select(*invalid.columns)).drop("order_day")
+    # As one struct, the content joins with null equal to null.
+    content = f"struct({', '.join(CONTENT)}) AS _content"
+    originals = stage_unless_small(accepted.where("copies > 1").selectExpr(content, "line_no AS first_line_no"))
+    return mark_copies(checked.selectExpr("*", content), originals).where("reason IS NOT NULL").drop("order_day")
 
 
-def possible_originals(loaded: DataFrame, checked: DataFrame) -> DataFrame:
-    """Narrow all lines loaded so far to the few that new lines may be copies of.
-
-    A copy has the order day of its original, so files of other days are skipped. The hash only preselects;
-    `accepted_lines` and `refused_lines` compare the values themselves.
-    """
-    valid, digest = valid_lines(checked), F.xxhash64(*CONTENT).alias("_digest")
-    first, last = (valid.agg(bound("order_day")).scalar() for bound in (F.min, F.max))
-    return (
-        loaded.where(F.col("order_day").between(first, last))
-        .select("line_no", *CONTENT, digest)
-        .join(valid.select(digest).distinct(), "_digest", "left_semi")
-        .drop("_digest")
-    )
+def mark_copies(checked: DataFrame, originals: DataFrame) -> DataFrame:
+    """Refuse as 'duplicate' every line that is not the `first_line_no` that `originals` names for its `_content`."""
+    is_copy = F.col("line_no") != F.col("first_line_no")
+    verdict = {
+        "reason": F.when(is_copy, "duplicate").otherwise(F.col("reason")),
+        "duplicate_of": F.when(is_copy, F.col("first_line_no")),
+    }
+    matched = lookup(checked, {"_content": originals}, "left", spread_by="line_no")
+    return matched.withColumns(verdict).drop("_content", "first_line_no")
 
 
 def in_warehouse_types(accepted: DataFrame) -> DataFrame:
     """Add `date_key`, truncate the quantity and round the other numbers to cents, a missing one becoming 0."""
     measures = {name: F.coalesce(name, F.lit(0)).cast(data_type) for name, data_type in MEASURE_TYPES.items()}
-    return accepted.withColumns({"date_key": date_key(F.col("order_day")), **measures})
+    return accepted.withColumns({"date_key": date_key("order_day"), **measures})
 
 
-def _content() -> Column:
-    """As one struct, the content joins with null equal to null."""
-    return F.struct(*CONTENT).alias("_content")
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that identifies a delivery by its rows, whatever their order and the files they came in."""
+    # The hash passes over nulls, so it is told where they are.
+    values = ", ".join(f"{name}, isnull({name})" for name in rows.columns)
+    count, checksum = rows.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS DECIMAL(20, 0)))").collect()[0]
+    return f"{count}-{int(checksum or 0) % 2**64:016x}"

@@ -1,22 +1,30 @@
 """The star schema as one object that joins facts to whichever dimensions a question needs."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import lookup
+from tillhouse.runtime import is_small
 from tillhouse.schemas import DIMENSIONS, primary_key
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.store import Store
 
-# These dimensions grow with the business. The calendar and the regions do not.
-_GROWING = ("dim_product", "dim_customer")
 _DIMENSION_OF = {column: table for table, schema in DIMENSIONS.items() for column in schema.names[1:]}
 
 
+def summed_facts() -> list[Column]:
+    """Aggregates that turn facts into fewer, larger facts. `Star.totals` takes those in place of the single ones."""
+    return [
+        total("total_amount").alias("total_amount"),
+        total("profit").alias("profit"),
+        F.sum("quantity").alias("quantity"),
+        F.count("*").alias("lines"),
+    ]
+
+
 @dataclass(frozen=True)
 class Star:
     """The five warehouse tables. `table` reads one by name, and is only called for the tables in use."""
@@ -25,48 +33,59 @@ class Star:
     typical_facts: DataFrame | None = None
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Star":
-        """The star whose tables are `NAME.parquet` in a data folder."""
-        return cls(partial(read_table, spark, folder))
+    def open(cls, spark: SparkSession, folder: str) -> "Star":
+        """The star whose tables are in the store at `folder`."""
+        return cls(Store(spark, folder).read)
 
     @property
     def facts(self) -> DataFrame:
         """The fact table on its own."""
         return self.table("fact_sales")
 
+    def with_table(self, name: str, rows: DataFrame) -> "Star":
+        """The same star with other rows in one of its tables."""
+        return replace(self, table=lambda wanted: rows if wanted == name else self.table(wanted))
+
     def with_facts(self, facts: DataFrame, typical_facts: DataFrame | None = None) -> "Star":
         """The same dimensions around other facts. A stream of facts comes with a batch that shows its hot keys."""
-        return Star(lambda name: facts if name == "fact_sales" else self.table(name), typical_facts)
+        return replace(self.with_table("fact_sales", facts), typical_facts=typical_facts)
 
     def during(self, days: DataFrame) -> "Star":
         """The star narrowed to some rows of its calendar. Their key range reaches the fact scan, which skips files."""
         first, last = (days.agg(bound("date_key")).scalar() for bound in (F.min, F.max))
-        narrowed = {"dim_date": days, "fact_sales": self.facts.where(F.col("date_key").between(first, last))}
-        return Star(lambda name: narrowed[name] if name in narrowed else self.table(name))
+        return self.with_table("dim_date", days).with_facts(self.facts.where(F.col("date_key").between(first, last)))
+
+    def in_year(self, year: int) -> "Star":
+        """The star narrowed to one calendar year."""
+        return self.during(self.table("dim_date").where(F.col("year") == year))
 
     def sales(self, *attributes: str) -> DataFrame:
         """Facts with the named dimension attributes added. Facts that miss one of those dimensions drop out."""
-        return lookup(self.facts, self.dimensions(attributes), typical_rows=self.typical_facts)
+        return lookup(self.facts, self.dimensions(attributes), spread_by="sale_key", typical_rows=self.typical_facts)
 
     def totals(self, *attributes: str) -> DataFrame:
         """`revenue`, `profit`, `units` and `lines` for each combination of dimension attributes that has facts.
 
-        Facts are summed per surrogate key before they meet a growing dimension, so those joins see each product or
-        customer a few times, however much it sells.
+        Small dimensions are broadcast. Before facts meet a large one they are summed per surrogate key, so that join
+        sees each product or customer only a few times, however much it sells.
         """
-        late = self.dimensions(name for name in attributes if _DIMENSION_OF[name] in _GROWING)
-        early = [name for name in attributes if _DIMENSION_OF[name] not in _GROWING]
-        measures = {"revenue": F.col("total_amount"), "units": F.col("quantity"), "lines": F.lit(1)}
-        sums = [
-            total("revenue").alias("revenue"),
-            total("profit").alias("profit"),
-            F.sum("units").alias("units"),
-            F.sum("lines").alias("lines"),
-        ]
-        rows = self.sales(*early).withColumns(measures)
-        if late:
-            rows = rows.groupBy(*early, *late).agg(*sums)
-            for key, dimension in late.items():
+        rows = self.facts
+        if "lines" not in rows.columns:
+            rows = rows.withColumn("lines", F.lit(1))
+        rows = rows.withColumnsRenamed({"total_amount": "revenue", "quantity": "units"})
+        sums = [total(name).alias(name) for name in ("revenue", "profit")]
+        sums += [F.sum(name).alias(name) for name in ("units", "lines")]
+
+        joined_attributes, large = [], {}
+        for key, dimension in self.dimensions(attributes).items():
+            if is_small(dimension):
+                rows = rows.join(F.broadcast(dimension), key)
+                joined_attributes += dimension.columns[1:]
+            else:
+                large[key] = dimension
+        if large:
+            rows = rows.groupBy(*joined_attributes, *large).agg(*sums)
+            for key, dimension in large.items():
                 rows = rows.join(dimension, key)
         return rows.groupBy(*attributes).agg(*sums)
 

@@ -6,11 +6,11 @@ only the rows that change or are new, ready to be upserted by `customer_key`.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.rules import any_null, any_over_limit, names_where
-from tillhouse.operators.dimensions import highest_key
+from tillhouse.functions.rules import any_null, any_over_limit, first_name_where, names_where
+from tillhouse.operators.dimensions import customer_keys, highest_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import (
     first_per_key,
@@ -21,25 +21,28 @@ from tillhouse.operators.ordering import (
     running_sum,
     split_window,
 )
-from tillhouse.runtime import stage
+from tillhouse.runtime import stage, stage_unless_small
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_UPDATES, DIM_CUSTOMER, OPEN_END
 
 FEED_ORDER = ("batch_date", "update_no")
 
 
 def _with_reason(records: DataFrame) -> DataFrame:
-    incomplete, too_long = any_null(["customer_id", "customer_name"]), any_over_limit(CUSTOMER_UPDATES.names)
-    return records.withColumn("reason", F.when(incomplete, "incomplete").when(too_long, "over_limit"))
+    rules = {
+        "incomplete": any_null(["customer_id", "customer_name"]),
+        "over_limit": any_over_limit(CUSTOMER_UPDATES.names),
+    }
+    return records.withColumn("reason", first_name_where(rules))
 
 
 def usable_records(records: DataFrame) -> DataFrame:
     """The records that have an id and a name and fit the dimension's columns."""
-    return _with_reason(records).where(F.isnull("reason")).drop("reason")
+    return _with_reason(records).where("reason IS NULL").drop("reason")
 
 
 def unusable_records(records: DataFrame) -> DataFrame:
     """All other records, each with its `reason`."""
-    return _with_reason(records).where(F.isnotnull("reason"))
+    return _with_reason(records).where("reason IS NOT NULL")
 
 
 def first_of_each_day(records: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def classify(customers: DataFrame, records: DataFrame) -> DataFrame:
     current = current_versions(customers).select(
         "customer_id", F.col("customer_key").alias("current_key"), F.struct(*CUSTOMER_ATTRIBUTES).alias("_current")
     )
-    differing = names_where({name: ~F.equal_null(name, f"_current.{name}") for name in CUSTOMER_ATTRIBUTES})
+    differing = names_where({name: f"{name} IS DISTINCT FROM _current.{name}" for name in CUSTOMER_ATTRIBUTES})
     is_changed = F.col("_current") != F.struct(*CUSTOMER_ATTRIBUTES)
     verdict = {
         "status": F.when(F.isnull("current_key"), "new").when(is_changed, "changed").otherwise("unchanged"),
@@ -75,7 +78,7 @@ def classify(customers: DataFrame, records: DataFrame) -> DataFrame:
 
 def batch_changes(customers: DataFrame, records: DataFrame, effective: date) -> DataFrame:
     """Apply usable records as one batch. A customer's first record counts; new keys follow `update_no`."""
-    changes = stage(classify(customers, records).where(F.col("status") != "unchanged"))
+    changes = stage(classify(customers, records).where("status <> 'unchanged'"))
     opened = changes.withColumns({"start_date": F.lit(effective), "next_start": F.lit(None).cast("date")})
     return _close_and_open(customers, opened, ["update_no"])
 
@@ -86,14 +89,17 @@ def sequence_changes(customers: DataFrame, records: DataFrame) -> DataFrame:
     Whether or not a record opens a version, afterwards the customer has that record's values. So a record is a
     change exactly if it differs from the one before it, and no loop over records or days is needed.
     """
-    touched = lookup(customers.where("is_current"), {"customer_id": records.select("customer_id").distinct()})
     # Having no batch_date, the current version sorts ahead of all the customer's records.
-    starting_points = current_versions(touched).select("customer_id", *CUSTOMER_ATTRIBUTES)
-    timeline = stage(records.select(*CUSTOMER_UPDATES.names).unionByName(starting_points, allowMissingColumns=True))
+    starting_points = (
+        current_versions(customers)
+        .join(records.select("customer_id").distinct(), "customer_id", "left_semi")
+        .select("customer_id", *CUSTOMER_ATTRIBUTES)
+    )
+    timeline = records.select(*CUSTOMER_UPDATES.names).unionByName(starting_points, allowMissingColumns=True)
 
     values = F.struct(*CUSTOMER_ATTRIBUTES)
     compared = split_window(timeline, ["customer_id"], FEED_ORDER, before=previous(values))
-    changes = stage(compared.where(F.isnotnull("batch_date") & ~values.eqNullSafe(F.col("before"))).drop("before"))
+    changes = compared.where(F.isnotnull("batch_date") & ~F.equal_null(values, "before")).drop("before")
     opened = stage(split_window(changes, ["customer_id"], FEED_ORDER, next_start=following(F.col("batch_date"))))
     return _close_and_open(customers, opened.withColumn("start_date", F.col("batch_date")), list(FEED_ORDER))
 
@@ -101,7 +107,43 @@ def sequence_changes(customers: DataFrame, records: DataFrame) -> DataFrame:
 def _close_and_open(customers: DataFrame, opened: DataFrame, key_order: list[str]) -> DataFrame:
     """`opened` has one row per new version, with its `start_date` and the `next_start` of its successor, if any."""
     first_changes = opened.groupBy("customer_id").agg(F.min("start_date").alias("next_start"))
-    closed = lookup(customers.where("is_current"), {"customer_id": first_changes})
+    closed = lookup(customers.where("is_current"), {"customer_id": first_changes}, spread_by="customer_key")
     keyed = number_rows(opened, key_order, "customer_key", after=highest_key(customers))
     validity = {"end_date": F.coalesce("next_start", F.lit(OPEN_END)), "is_current": F.isnull("next_start")}
     return closed.unionByName(keyed, allowMissingColumns=True).withColumns(validity).select(*DIM_CUSTOMER.names)
+
+
+def first_order_records(lines: DataFrame, customers: DataFrame, records: DataFrame) -> DataFrame:
+    """A record, made from their earliest line, for each buyer who has no current version when that line arrives."""
+    as_records = lines.selectExpr("line_no AS update_no", *CUSTOMER_UPDATES.names[1:])
+    first_known = records.groupBy("customer_id").agg(F.min("batch_date").alias("known_from"))
+    return (
+        first_per_key(as_records, ["customer_id"], FEED_ORDER)
+        .join(customer_keys(customers), "customer_id", "left_anti")
+        .join(first_known, "customer_id", "left")
+        .where("known_from IS NULL OR batch_date < known_from")
+        .select(*CUSTOMER_UPDATES.names)
+    )
+
+
+def with_key_on_arrival(lines: DataFrame, customers: DataFrame, opened: DataFrame) -> DataFrame:
+    """Add the `customer_key` that is current at the end of a line's `batch_date`.
+
+    `customers` is the dimension as it was before the versions in `opened`. The as-of match runs on one row per
+    customer and day, so the calendar bounds its window however many lines and versions a customer has.
+    """
+    earlier = customer_keys(customers).selectExpr("customer_id", "date(NULL) AS batch_date", "customer_key")
+    later = opened.selectExpr("customer_id", "start_date AS batch_date", "customer_key")
+    arrivals = lines.selectExpr("customer_id", "batch_date", "true AS has_lines")
+    # A customer's keys rise with each version, so the highest so far is the current one.
+    so_far = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("batch_date"))
+    keys = (
+        earlier.union(later)
+        .unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("customer_id", "batch_date")
+        .agg(F.max("customer_key").alias("customer_key"), F.bool_or("has_lines").alias("has_lines"))
+        .withColumn("customer_key", F.max("customer_key").over(so_far))
+        .where("has_lines")
+        .drop("has_lines")
+    )
+    return lookup(lines, {("customer_id", "batch_date"): stage_unless_small(keys)}, spread_by="line_no")

@@ -1,18 +1,21 @@
-"""Session set-up, scratch space on shared storage, and running independent Spark actions side by side."""
+"""Session set-up, size checks, scratch space on shared storage, and running independent actions side by side."""
 
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import ScratchFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs. Any other session works too; sizing is left to the cluster."""
@@ -26,6 +29,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`, so one task may hold the rows.
+
+    The estimate starts from file sizes and takes no credit for filters, joins or grouping. No data is read.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -38,28 +55,45 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under the session's checkpoint directory that lasts until the application ends."""
-    return Folder(spark, _shared_root(spark)).make_temporary(f"tillhouse-{purpose}-{uuid.uuid4().hex}")
+    """Make a folder under the session's checkpoint directory. It lasts as long as the application or its scope."""
+    folder = ScratchFolder(spark, _shared_root(spark), purpose)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder.uri
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read them from there.
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long-lived job does not pile them up."""
+    made: list[ScratchFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def stage(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table and read them from there, in their own session or another.
 
     Unlike a cache, the table outlives lost executors. It also gives later joins its true size and lets later
     passes read single columns.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = read_in or rows.sparkSession
+    path = scratch_folder(spark, "stage")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_unless_small(rows: DataFrame) -> DataFrame:
+    """Stage rows whose estimated size is large; afterwards `is_small` answers from their true size."""
+    return rows if is_small(rows) else stage(rows)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions together, so that one's tail does not idle the cluster; return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many ways the session splits a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,13 +9,20 @@ class Folder:
     """A folder on the local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri = self._fs.makeQualified(self._new_path(path)).toString()
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._fs.makeQualified(given)
+        self.uri: str = self._root.toString()
 
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
 
+    def create(self) -> str:
+        """Make the folder unless it exists, and return its full address."""
+        self._fs.mkdirs(self._root)
+        return self.uri
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._fs.exists(self._path(name))
@@ -39,16 +46,22 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed when the application ends, and return its address."""
-        if self.has(name):
-            raise FileExistsError(f"{self.uri}/{name}")
-        self._fs.mkdirs(self._path(name))
-        self._fs.deleteOnExit(self._path(name))
-        return f"{self.uri}/{name}"
-
     def empty_files(self) -> list[str]:
         """Names of the visible files without a single byte, which Spark's file sources pass over."""
-        entries = self._fs.listStatus(self._new_path(self.uri))
+        entries = self._fs.listStatus(self._root)
         names = (entry.getPath().getName() for entry in entries if entry.getLen() == 0 and entry.isFile())
         return [name for name in names if not name.startswith(("_", "."))]
+
+
+class ScratchFolder(Folder):
+    """A new folder with a name that nobody else has. It is the only kind of folder that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/tillhouse-{purpose}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

@@ -1,16 +1,18 @@
-"""All-or-nothing publishing of Spark output folders.
+"""Named tables under one folder, published all or nothing.
 
 Plain Parquet has no transactions, yet a load must show its dimensions and facts together or not at all. So every
 write goes to a folder of its own, and a small numbered JSON file says which folders make up which table. Readers
 follow the newest such file; a job that stops before writing it has published nothing. No file is ever changed or
 removed, so a reader that started earlier is never disturbed. One job writes to a store at a time.
+
+A folder that simply holds feeds or warehouse tables as `NAME.parquet` is a store too.
 """
 
-import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -19,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.runtime import scratch_folder
+from tillhouse.schemas import TABLES
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import empty_table
 
 # With these options every character of a text survives the trip through CSV.
-_OPTIONS = {
+_FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
         "header": True,
@@ -37,160 +39,199 @@ _OPTIONS = {
     },
 }
 
-# Upserts are merged while reading; after this many the table is rewritten as one folder.
-MAX_PENDING_UPSERTS = 16
+# `compact` rewrites a table that has spread over more folders than this.
+MAX_FOLDERS = 16
+
+
+@dataclass(frozen=True)
+class _Table:
+    """Where a table's rows are. Rows in `changes` take the place of earlier rows with the same `keys`."""
+
+    schema: dict
+    file_format: str = "parquet"
+    parts: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
 
 
 class Store:
-    """Named tables and progress marks under one root folder."""
+    """Tables and progress marks as they were when the store was opened, plus what was written through this object."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        """Open the store at `root`; without one, a new store in scratch space that lasts as long as the application."""
         self.spark = spark
-        self._folder = Folder(spark, root)
+        self._folder = Folder(spark, root or scratch_folder(spark, "store"))
         self.root = self._folder.uri
         self._version = 0
-        self._published: dict = {"tables": {}, "marks": {}}
-        self._draft: dict | None = None
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Store":
-        """A new, empty store that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "store"))
+        self._in_transaction = False
+        self._load_newest()
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish everything written inside the block at once, and nothing if it fails.
-
-        Reads through this object see the block's own writes. A nested block is part of the outer one.
-        """
-        if self._draft is not None:
+        """Publish everything written inside the block at once, and nothing if it fails. Blocks may be nested."""
+        if self._in_transaction:
             yield
             return
-        self._draft = copy.deepcopy(self._state())
+        self._load_newest()
+        before = dict(self._tables), dict(self._marks)
+        self._in_transaction = True
         try:
             yield
-            if self._draft != self._published:
-                self._folder.create_text(_commit_name(self._version + 1), json.dumps(self._draft))
-                self._version, self._published = self._version + 1, self._draft
+            if (self._tables, self._marks) != before:
+                self._publish()
+        except BaseException:
+            self._tables, self._marks = before
+            raise
         finally:
-            self._draft = None
+            self._in_transaction = False
 
-    def has(self, table: str) -> bool:
+    def has(self, name: str) -> bool:
         """Whether the table exists, with or without rows."""
-        return table in self._state()["tables"]
-
-    def folders(self, table: str) -> list[str]:
-        """The folders that hold the table now, oldest first."""
-        return [self._locate(part) for part in self._entry(table)["parts"]]
-
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """The table as it is now, with its declared schema or the given one. Later writes do not affect the result."""
-        entry = self._entry(table)
-        schema = schema or StructType.fromJson(entry["schema"])
-        if entry["keys"] and len(entry["parts"]) > 1:
-            layers = [self._scan([part], schema, entry["format"]) for part in entry["parts"]]
-            return _newest_per_key(layers, entry["keys"])
-        return self._scan(entry["parts"], schema, entry["format"])
-
-    def create(self, table: str, schema: StructType) -> None:
+        return name in self._tables or (name in TABLES and self._folder.has(f"{name}.parquet"))
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold the table now."""
+        table = self._table(name)
+        return self._locate(table.parts + table.changes)
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The table with its declared schema or the given one. Later writes do not affect the result."""
+        table = self._table(name)
+        schema = schema or StructType.fromJson(table.schema)
+        rows = self._scan(table.parts, schema, table.file_format)
+        changes = [self._scan([part], schema) for part in table.changes]
+        return _overlay(rows, changes, table.keys) if changes else rows
+
+    def create(self, name: str, schema: StructType) -> None:
         """Declare an empty table, unless one of that name exists."""
         with self.transaction():
-            self._draft["tables"].setdefault(table, _new_entry(schema))
+            if not self.has(name):
+                self._tables[name] = _Table(schema.jsonValue())
 
-    def link(self, table: str, path: str) -> None:
-        """Add existing Parquet data to a table without copying it. The data is only ever read."""
+    def adopt(self, source: "Store", names: Iterable[str]) -> None:
+        """Start the tables that this store lacks from those of another, without copying or ever changing them."""
         with self.transaction():
-            self._entry(table)["parts"].append(Folder(self.spark, path).uri)
+            for name in names:
+                if source.has(name) and not self.has(name):
+                    table = source._table(name)
+                    parts, changes = source._locate(table.parts), source._locate(table.changes)
+                    self._tables[name] = replace(table, parts=parts, changes=changes)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as stored."""
         with self.transaction():
-            self.create(table, rows.schema)
-            entry = self._entry(table)
-            part = self._write(table, rows, entry["format"])
-            entry["parts"].append(part)
-        return self._scan([part], rows.schema, entry["format"])
-
-    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Overwrite a table as a whole, as Parquet or CSV, and return it as stored."""
+            self.create(name, rows.schema)
+            table = self._table(name)
+            part = self._write(name, rows, table.file_format)
+            self._tables[name] = replace(table, parts=[*table.parts, part])
+        return self._scan([part], rows.schema, table.file_format)
+
+    def overwrite(self, name: str, rows: DataFrame, file_format: str = "parquet", **save_options: Any) -> DataFrame:
+        """Replace a table as a whole, as Parquet or CSV, and return it as stored."""
         with self.transaction():
-            part = self._write(table, rows, file_format)
-            self._draft["tables"][table] = _new_entry(rows.schema, file_format) | {"parts": [part]}
-            return self.read(table)
+            part = self._write(name, rows, file_format, **save_options)
+            self._tables[name] = _Table(rows.schema.jsonValue(), file_format, [part])
+        return self.read(name)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Let `rows` take the place of all stored rows with the same keys. Only they are written, and returned."""
         with self.transaction():
-            written = self.append(table, rows)
-            entry = self._entry(table)
-            entry["keys"] = list(keys)
-            if len(entry["parts"]) > MAX_PENDING_UPSERTS:
-                entry["parts"] = [self._write(table, self.read(table), entry["format"])]
-        return written
-
-    def truncate(self, table: str) -> None:
+            self.create(name, rows.schema)
+            if not self.folders(name):
+                return self.append(name, rows)
+            table, part = self._table(name), self._write(name, rows)
+            self._tables[name] = replace(table, changes=[*table.changes, part], keys=list(keys))
+            self.compact(name)
+        return self._scan([part], rows.schema)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one folder if it has spread over many."""
+        with self.transaction():
+            if len(self.folders(name)) > MAX_FOLDERS:
+                self.overwrite(name, self.read(name))
+
+    def truncate(self, name: str) -> None:
         """Empty a table and keep its schema."""
         with self.transaction():
-            self._entry(table).update(parts=[], keys=[])
+            self._tables[name] = replace(self._table(name), parts=[], changes=[])
 
     def mark(self, name: str) -> Any:
         """What a job last recorded under that name, or None."""
-        return self._state()["marks"].get(name)
+        return self._marks.get(name)
 
     def set_mark(self, name: str, value: Any) -> None:
         """Record progress as a JSON value. Inside a transaction it is published together with the data."""
         with self.transaction():
-            self._draft["marks"][name] = value
+            self._marks[name] = value
 
-    def _state(self) -> dict:
-        if self._draft is not None:
-            return self._draft
-        newest, step = self._version, 1
+    def clear_marks(self) -> None:
+        """Forget all recorded progress."""
+        with self.transaction():
+            self._marks.clear()
+
+    def _load_newest(self) -> None:
+        """Versions are numbered without gaps, so doubling and halving steps find the last without a listing."""
+        step = 1
         while step:
-            if self._folder.has(_commit_name(newest + step)):
-                newest, step = newest + step, step * 2
+            if self._folder.has(_version_file(self._version + step)):
+                self._version, step = self._version + step, step * 2
             else:
                 step //= 2
-        if newest != self._version:
-            self._version, self._published = newest, json.loads(self._folder.read_text(_commit_name(newest)))
-        return self._published
-
-    def _entry(self, table: str) -> dict:
-        try:
-            return self._state()["tables"][table]
-        except KeyError:
-            raise LookupError(f"{self.root} holds no table {table!r}") from None
-
-    def _locate(self, part: str) -> str:
-        return part if ":" in part else f"{self.root}/{part}"
-
-    def _write(self, table: str, rows: DataFrame, file_format: str) -> str:
-        part = f"{table}/{self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.format(file_format).options(**_OPTIONS[file_format]).save(self._locate(part))
+        state = json.loads(self._folder.read_text(_version_file(self._version))) if self._version else {}
+        self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
+        self._marks = state.get("marks", {})
+
+    def _publish(self) -> None:
+        state = {"tables": {name: asdict(table) for name, table in self._tables.items()}, "marks": self._marks}
+        self._folder.create_text(_version_file(self._version + 1), json.dumps(state))
+        self._version += 1
+
+    def _table(self, name: str) -> _Table:
+        if not self.has(name):
+            raise LookupError(f"{self.root} holds no table {name!r}")
+        return self._tables.get(name) or _Table(TABLES[name].jsonValue(), parts=[f"{name}.parquet"])
+
+    def _locate(self, parts: Iterable[str]) -> list[str]:
+        """A store's own parts are relative, so that it can be moved. Adopted ones are full addresses."""
+        return [part if ":" in part else f"{self.root}/{part}" for part in parts]
+
+    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet", **save_options: Any) -> str:
+        part = f"{name}/{self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        rows.write.save(f"{self.root}/{part}", file_format, **_FORMAT_OPTIONS[file_format], **save_options)
         return part
 
-    def _scan(self, parts: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
+    def _scan(self, parts: Sequence[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
+        """`NAME.parquet` is read on its own, because it may have partition folders that the other parts lack."""
         if not parts:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.format(file_format).options(**_OPTIONS[file_format]).schema(schema)
-        return reader.load([self._locate(part) for part in parts])
+        reader = self.spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format]).schema(schema)
+        groups = [parts[:1], parts[1:]] if parts[0].endswith(".parquet") else [parts]
+        scans = (reader.load(self._locate(group)).selectExpr(*schema.names) for group in groups if group)
+        return reduce(DataFrame.union, scans)
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table of a store."""
+    return Store(spark, folder).read(name)
 
 
-def _commit_name(version: int) -> str:
-    return f"_commits/{version:010d}.json"
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty, so that joins against it cost nothing."""
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def _new_entry(schema: StructType, file_format: str = "parquet") -> dict:
-    return {"schema": schema.jsonValue(), "format": file_format, "keys": [], "parts": []}
+def _version_file(version: int) -> str:
+    return f"_versions/{version:010d}.json"
 
 
-def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """For each key, the rows of the last layer that has it. The first layer, the large one, is not aggregated."""
-    tagged = [rows.withColumns({"_key": F.struct(*keys), "_layer": F.lit(n)}) for n, rows in enumerate(layers)]
-    newest = reduce(DataFrame.union, tagged[1:]).groupBy("_key").agg(F.max("_layer").alias("_newest"))
-    return (
-        reduce(DataFrame.union, tagged)
-        .join(newest, "_key", "left")
-        .where(F.col("_layer") == F.coalesce("_newest", F.lit(0)))
-        .select(*layers[0].columns)
-    )
+def _overlay(rows: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """For each key, the rows of the last change that has it, or else those of the table. Null keys match too."""
+    key = F.struct(*keys).alias("_key")
+    numbered = (change.select("*", key, F.lit(number).alias("_change")) for number, change in enumerate(changes))
+    changed = reduce(DataFrame.union, numbered)
+    untouched = rows.select("*", key).join(changed, "_key", "left_anti")
+    if len(changes) > 1:
+        newest = changed.groupBy("_key").agg(F.max("_change").alias("_change"))
+        changed = changed.join(newest, ["_key", "_change"], "left_semi")
+    return untouched.drop("_key").union(changed.drop("_key", "_change"))
