@@ -1,4 +1,4 @@
-"""The warehouse's column rules as SQL predicates, which callers combine with AND and OR. None of them is ever null."""
+"""The warehouse's column rules as SQL predicates. Each is true if the rule is broken, and otherwise false or null."""
 
 from collections.abc import Iterable, Mapping
 
@@ -20,9 +20,7 @@ def any_null(columns: Iterable[str]) -> str:
 def over_limit(column: str) -> str:
     """True if a text is too long for its warehouse column, or a number does not fit its warehouse type."""
     if column in TEXT_LIMITS:
-        # Counting bytes is free and settles nearly every value; counting characters is not.
-        limit = TEXT_LIMITS[column]
-        return f"({column} IS NOT NULL AND octet_length({column}) > {limit} AND length({column}) > {limit})"
+        return f"length({column}) > {TEXT_LIMITS[column]}"
     return f"({column} IS NOT NULL AND try_cast({column} AS {MEASURE_TYPES[column].simpleString()}) IS NULL)"
 
 

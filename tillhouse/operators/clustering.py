@@ -8,6 +8,7 @@ candidates, so the winner is near its optimum and needs only a few passes over a
 Points are rows with standardised double columns. Centres are arrays with one row per cluster.
 """
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_CENTRES_TYPE = "array<array<double>>"
+
 _MAX_CELLS = 20_000
 _FIRST_RESOLUTION = 6.0
 _FINEST_RESOLUTION = 1e15
@@ -31,15 +34,23 @@ class Clustering:
     cost: float
 
 
-def nearest(features: Sequence[str], centres: np.ndarray) -> Column:
-    """A struct of the `squared` distance to the nearest centre and its number, `cluster`. Ties go to the lower."""
+def assign(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:
+    """Add `cluster`, the number of the nearest centre, and the `squared` distance to it. Ties go to the lower number."""
+    return _with_nearest(points.withColumn("_centres", _constant(centres.tolist(), _CENTRES_TYPE)), features)
+
 
-    def squared(centre: np.ndarray) -> str:
-        offsets = (f"({name} - {float(value)!r}D)" for name, value in zip(features, centre, strict=True))
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+def _constant(value: list, data_type: str) -> Column:
+    """Centres enter a plan as one array, not as separate numbers, so every iteration reuses the same generated code."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
-    options = (f"struct({squared(centre)} AS squared, {number} AS cluster)" for number, centre in enumerate(centres))
-    return F.expr(f"array_min(array({', '.join(options)}))")
+
+def _with_nearest(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    squared = " + ".join(f"({name} - centre[{axis}]) * ({name} - centre[{axis}])" for axis, name in enumerate(features))
+    return (
+        points.selectExpr("*", f"transform(_centres, centre -> {squared}) AS _all")
+        .selectExpr("*", "int(array_position(_all, array_min(_all))) - 1 AS cluster", "array_min(_all) AS squared")
+        .drop("_centres", "_all")
+    )
 
 
 def refine(
@@ -65,11 +76,11 @@ def refine(
 
 def _iterate(points: DataFrame, features: Sequence[str], all_centres: Sequence[np.ndarray]) -> list[Clustering]:
     """Assign every point and move every centre, in one aggregate with a row per clustering and cluster."""
-    assignments = F.posexplode(F.array(*(nearest(features, centres) for centres in all_centres)))
+    each = F.posexplode(_constant([centres.tolist() for centres in all_centres], f"array<{_CENTRES_TYPE}>"))
     clusters = (
-        points.select(*features, assignments.alias("clustering", "nearest"))
-        .groupBy("clustering", "nearest.cluster")
-        .agg(F.count("*"), F.sum("nearest.squared"), *map(F.avg, features))
+        _with_nearest(points.select(*features, each.alias("clustering", "_centres")), features)
+        .groupBy("clustering", "cluster")
+        .agg(F.count("*"), F.sum("squared"), *map(F.avg, features))
         .collect()
     )
     means = [centres.copy() for centres in all_centres]

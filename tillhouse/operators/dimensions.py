@@ -15,7 +15,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import first_per_key, number_rows
 from tillhouse.operators.screening import in_warehouse_types
 from tillhouse.operators.star import Star
-from tillhouse.runtime import stage
+from tillhouse.runtime import in_parallel, stage
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, OPEN_END, PRODUCT_ATTRIBUTES, TRACED_FACTS
 
 DEFAULT_COUNTRY = "United States"
@@ -78,10 +78,10 @@ def resolve_keys(lines: DataFrame, star: Star, typical_lines: DataFrame) -> Data
     return lookup(lines, keys, "left", spread_by="line_no", typical_rows=typical_lines)
 
 
-def new_facts(lines: DataFrame, star: Star) -> DataFrame:
-    """One fact per accepted line, keyed in `line_no` order after the star's last. `lines` should be staged."""
-    numbered = number_rows(lines, ["line_no"], "sale_key", after=highest_key(star.facts))
-    facts = resolve_keys(in_warehouse_types(numbered), star, lines)
+def new_facts(lines: DataFrame, star: Star, last_key: int) -> DataFrame:
+    """One fact per accepted line, keyed in `line_no` order after `last_key`. `lines` should be staged."""
+    numbered = number_rows(in_warehouse_types(lines), ["line_no"], "sale_key", after=last_key)
+    facts = resolve_keys(numbered, star, lines)
     return facts.withColumnsRenamed({"order_id": "sale_id", "sales": "total_amount"}).selectExpr(*TRACED_FACTS.names)
 
 
@@ -105,6 +105,8 @@ def new_regions(lines: DataFrame, regions: DataFrame, country: str = DEFAULT_COU
 def _new_members(lines: DataFrame, dimension: DataFrame, known: DataFrame, attributes: Sequence[str]) -> DataFrame:
     natural_key, surrogate_key = known.columns
     firsts = first_per_key(lines.select(natural_key, "line_no", *attributes), [natural_key], ["line_no"])
-    unknown = stage(firsts.join(known, natural_key, "left_anti"))
-    numbered = number_rows(unknown, ["line_no"], surrogate_key, after=highest_key(dimension))
+    unknown, last_key = in_parallel(
+        lines.sparkSession, lambda: stage(firsts.join(known, natural_key, "left_anti")), lambda: highest_key(dimension)
+    )
+    numbered = number_rows(unknown, ["line_no"], surrogate_key, after=last_key)
     return numbered.select(surrogate_key, natural_key, *attributes)

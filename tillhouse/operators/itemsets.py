@@ -58,14 +58,16 @@ class Itemsets:
         if not 0 < min_support <= 1:
             raise ValueError("min_support must be above 0 and at most 1")
         counted = multi_item(counted)
-        is_frequent = F.col("freq") >= least_count("baskets", min_support)
-        totals = counted.groupBy("scope").agg(F.sum("orders").alias("baskets"))
-        singles = counted.select("scope", "orders", F.explode("basket").alias("item")).groupBy("scope", "item")
-        singles = lookup(singles.agg(F.sum("orders").alias("freq")), {"scope": totals}, spread_by="item")
+        # A null item in every basket counts the baskets along with the items.
         scopes = stage(
-            singles.groupBy("scope", "baskets").agg(
-                F.collect_list(F.when(is_frequent, F.struct("item", "freq"))).alias("frequent_items")
-            )
+            counted.selectExpr("scope", "orders", "explode(array_append(basket, NULL)) AS item")
+            .groupBy("scope", "item")
+            .agg(F.sum("orders").alias("freq"))
+            .groupBy("scope")
+            .agg(F.max("freq").alias("baskets"), F.collect_list(F.struct("item", "freq")).alias("vocabulary"))
+            .withColumn("needed", least_count("baskets", min_support))
+            .withColumn("frequent_items", F.expr("filter(vocabulary, it -> it.item IS NOT NULL AND it.freq >= needed)"))
+            .drop("vocabulary", "needed")
         )
         first = scopes.select("scope", "baskets", F.inline("frequent_items"))
         levels = [first.selectExpr("scope", "array(item) AS items", "baskets", "freq")]
@@ -74,7 +76,7 @@ class Itemsets:
         while len(levels) != max_size:
             candidates = _extend(found)
             level = candidates.groupBy(*_ITEMSET, "baskets").agg(F.sum("orders").alias("freq"))
-            levels.append(stage(level.where(is_frequent)))
+            levels.append(stage(level.where(F.col("freq") >= least_count("baskets", min_support))))
             # A frequent itemset of size n + 1 has n + 1 frequent subsets of size n.
             if len(levels[-1].head(len(levels) + 1)) <= len(levels):
                 break

@@ -1,66 +1,46 @@
 """Order-dependent results without sending a table, or one large group, through a single task.
 
-An ordinary window sorts each partition in one task. Here the sort order is first cut into ranges of similar size.
-Windows run within the ranges, and one summary row per range carries counts and neighbours across the cuts.
+An ordinary window sorts each of its partitions in one task. Here the sort order is first cut into pieces of bounded
+size. Windows run within the pieces, and one summary row per piece carries counts and neighbours across the cuts.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.runtime import is_small, shuffle_partitions, stage_unless_small
+from tillhouse.runtime import is_small, shuffle_partitions, stage, stage_unless_small
 
+# Several ranges per task even out the luck of hashing ranges to tasks.
 _RANGES_PER_TASK = 4
-_PROBES_PER_RANGE = 20
-
-
-class _Ranges:
-    """A few consecutive ranges per task, of similar size, in the order of some columns with nulls first.
-
-    The cuts are estimated once, from a fixed number of probes per range, and become constants of the plan. Every
-    scan and every retried task therefore puts a row into the same range, and a poor estimate can only cost balance.
-    """
-
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        self.count = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        keys = rows.select(*columns)
-        probes = keys.sample(min(1.0, self.count * _PROBES_PER_RANGE / max(keys.count(), 1)), seed=0)
-        ordered = probes.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("probes"))
-        cuts = f"transform(sequence(1, {self.count - 1}), n -> get(probes, int(n / {self.count} * size(probes))))"
-        self._cuts = ordered.selectExpr(f"to_json(array_compact({cuts}))").collect()[0][0]
-        self._schema = keys.schema
-
-    def cuts(self, columns: Sequence[str]) -> Column:
-        """An array with the values that some of the columns have at the cuts."""
-        return F.from_json(F.lit(self._cuts), ArrayType(StructType([self._schema[name] for name in columns])))
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `_range`, counted from 0, by a binary search among the cuts with one projection per step."""
-        key = f"struct({', '.join(self._schema.names)})"
-        rows = rows.withColumns({"_cuts": self.cuts(self._schema.names), "_range": F.lit(0)})
-        for power in reversed(range((self.count - 1).bit_length())):
-            further = f"_range + {2**power}"
-            rows = rows.withColumn("_range", F.expr(f"IF(get(_cuts, {further} - 1) <= {key}, {further}, _range)"))
-        return rows.drop("_cuts")
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Add a bigint column that counts from `after` + 1 without gaps, in the order of unique columns.
+    """Add a bigint column that counts from `after` + 1 without gaps. The order columns are read twice.
 
-    Those columns are scanned several times, so callers stage rows that are costly to compute.
+    The order is a unique bigint, such as a line number, optionally preceded by a date. Because it is unique, cutting
+    off its low 16 bits gives blocks of at most 65,536 rows however the values are spread. Rows are numbered within
+    their block. The sizes of the blocks are summed up in the same way, in sections that cut off 24 bits more.
     """
-    ranges = _Ranges(rows, order_by)
-    ranged = ranges.assign(rows)
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    offsets = list(accumulate((sizes.get(n, 0) for n in range(ranges.count)), initial=after))
-    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), "_range")
-    within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
-    return ranged.withColumn(name, offset + within_range).drop("_range")
+    *leading, unique = order_by
+    section, block = [*leading, "_section"], [*leading, "_block"]
+
+    def rows_before(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("count").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    blocked = rows.withColumn("_block", F.shiftright(unique, 16))
+    blocks = blocked.groupBy(block).count().withColumn("_section", F.shiftright("_block", 24))
+    sections = blocks.groupBy(section).agg(F.sum("count").alias("count"))
+    sections = sections.select(*section, rows_before(Window.orderBy(section)).alias("_before_section"))
+    offsets = (
+        blocks.withColumn("_before_block", rows_before(Window.partitionBy(section).orderBy("_block")))
+        .join(sections, section)
+        .selectExpr(*block, f"{after:d}L + _before_section + _before_block AS _offset")
+    )
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy(block).orderBy(unique))
+    # The hint keeps the small table of offsets on the build side, and the join then shares the window's shuffle.
+    return blocked.join(offsets.hint("shuffle_hash"), block).select(*rows.columns, number.alias(name))
 
 
 @dataclass(frozen=True)
@@ -127,18 +107,21 @@ def split_window(
         window = Window.partitionBy(*group_by).orderBy(*order_by)
         return rows.withColumns({name: function.within(window) for name, function in functions.items()})
 
-    ranges = _Ranges(rows, [*group_by, *order_by])
-    ranged = ranges.assign(rows).withColumn("_group", F.struct(*group_by))
+    # Staging pins each row to its range, so that both passes below agree even if tasks run again.
+    range_count = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(range_count, *group_by, *order_by).withColumn("_range", F.spark_partition_id())
+    ranged = stage(ranged).withColumn("_group", F.struct(*group_by))
 
     # Only the groups that a cut runs through need anything carried: at most two rows per range to broadcast.
-    cut_groups, group, number = ranges.cuts(group_by), F.col("_group"), F.col("_range")
-    across = Window.partitionBy("_group").orderBy("_range")
+    of_group = Window.partitionBy("_group")
+    carries = (f.carry(F.col(name), of_group.orderBy("_range")).alias(name) for name, f in functions.items())
     carried = (
-        ranged.where((group == F.get(cut_groups, number - 1)) | (group == F.get(cut_groups, number)))
-        .groupBy("_group", "_range")
+        ranged.groupBy(*group_by, "_range")
         .agg(*(function.summarize(F.struct(*order_by)).alias(name) for name, function in functions.items()))
-        .withColumn("_carried", F.struct(*(f.carry(F.col(name), across).alias(name) for name, f in functions.items())))
-        .drop(*functions)
+        .withColumn("_group", F.struct(*group_by))
+        .withColumns({"_carried": F.struct(*carries), "_ranges": F.count("*").over(of_group)})
+        .where("_ranges > 1")
+        .select("_group", "_range", "_carried")
     )
     within = Window.partitionBy("_range", *group_by).orderBy(*order_by)
     results = {name: f.combine(f.within(within), F.col("_carried")[name]) for name, f in functions.items()}

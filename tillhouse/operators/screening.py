@@ -1,4 +1,8 @@
-"""Deciding which order lines may enter the warehouse, and why the others may not."""
+"""Deciding which order lines may enter the warehouse, and why the others may not.
+
+Copies are found by a 128-bit digest of a line's content, so the search shuffles 16 bytes per line instead of the
+line. The chance that any two of a trillion different lines share a digest is about one in 10^15.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import CALENDAR, DateRange, date_key, parse_day
 from tillhouse.functions.rules import any_null, any_over_limit, first_name_where
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import stage_unless_small
+from tillhouse.runtime import stage
 from tillhouse.schemas import MEASURE_TYPES, ORDER_FIELDS
 
 ESSENTIAL_COLUMNS = ("order_id", "customer_id", "product_id", "sales", "quantity")
@@ -14,6 +18,7 @@ NAME_COLUMNS = ("customer_name", "product_name", "region")
 
 # Two lines are copies if they agree in all of these: every source column, with the order date as a day.
 CONTENT = tuple("order_day" if name == "order_date" else name for name in ORDER_FIELDS.names)
+DIGEST = ("digest_1", "digest_2")
 
 
 def with_order_day(lines: DataFrame) -> DataFrame:
@@ -30,7 +35,7 @@ def outside(calendar: DateRange) -> str:
 
 
 def check_lines(lines: DataFrame, calendar: DateRange = CALENDAR) -> DataFrame:
-    """Add `order_day` and `reason`, the first rule that a line breaks; null if it is valid."""
+    """Add `order_day`, the content's digest, and `reason`, the first rule that a line breaks; null if it is valid."""
     rules = {
         "incomplete": any_null(ESSENTIAL_COLUMNS),
         "bad_date": "order_day IS NULL",
@@ -38,58 +43,67 @@ def check_lines(lines: DataFrame, calendar: DateRange = CALENDAR) -> DataFrame:
         "missing_name": any_null(NAME_COLUMNS),
         "over_limit": any_over_limit(ORDER_FIELDS.names),
     }
-    return with_order_day(lines).withColumn("reason", first_name_where(rules))
+    digest = {half: F.expr(_hash(CONTENT, seed)) for seed, half in enumerate(DIGEST)}
+    return with_order_day(lines).withColumns({"reason": first_name_where(rules), **digest})
 
 
 def valid_lines(checked: DataFrame) -> DataFrame:
-    """The checked lines that break no rule, copies included."""
+    """The lines that have no `reason` against them."""
     return checked.where("reason IS NULL")
 
 
-def accepted_lines(checked: DataFrame) -> DataFrame:
-    """The first copy of every valid line, with its number of `copies`.
+def accepted_lines(checked: DataFrame, *content: str) -> DataFrame:
+    """The first copy of every valid line: its `line_no`, its `batch_date` and the named content columns.
 
     This is one aggregate, so a line that was sent a billion times shrinks before the shuffle.
     """
-    return (
-        valid_lines(checked)
-        .groupBy(*CONTENT)
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.min_by("batch_date", "line_no").alias("batch_date"),
-            F.count("*").alias("copies"),
-        )
-    )
-
-
-def refused_lines(checked: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Every line that is not accepted, with its original columns, `reason` and, for a copy, `duplicate_of`."""
-    # As one struct, the content joins with null equal to null.
-    content = f"struct({', '.join(CONTENT)}) AS _content"
-    originals = stage_unless_small(accepted.where("copies > 1").selectExpr(content, "line_no AS first_line_no"))
-    return mark_copies(checked.selectExpr("*", content), originals).where("reason IS NOT NULL").drop("order_day")
-
-
-def mark_copies(checked: DataFrame, originals: DataFrame) -> DataFrame:
-    """Refuse as 'duplicate' every line that is not the `first_line_no` that `originals` names for its `_content`."""
-    is_copy = F.col("line_no") != F.col("first_line_no")
+    first = (F.min("line_no").alias("line_no"), F.min_by("batch_date", "line_no").alias("batch_date"))
+    return valid_lines(checked).groupBy(*DIGEST, *content).agg(*first).drop(*DIGEST)
+
+
+def screen(checked: DataFrame) -> DataFrame:
+    """All checked lines, with the later copies among the valid ones refused as well; see `mark_copies`."""
+    return mark_copies(checked, stage(repeated_content(checked)))
+
+
+def repeated_content(checked: DataFrame) -> DataFrame:
+    """The `first_line_no` of each digest that several lines have. It works on a stream too."""
+    counted = checked.groupBy(*DIGEST).agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
+    return counted.where("copies > 1").drop("copies")
+
+
+def mark_copies(checked: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give valid lines that repeat an earlier one the `reason` 'duplicate', and that line as `duplicate_of`."""
+    is_copy = "reason IS NULL AND line_no <> first_line_no"
     verdict = {
-        "reason": F.when(is_copy, "duplicate").otherwise(F.col("reason")),
-        "duplicate_of": F.when(is_copy, F.col("first_line_no")),
+        "reason": F.expr(f"IF({is_copy}, 'duplicate', reason)"),
+        "duplicate_of": F.expr(f"IF({is_copy}, first_line_no, NULL)"),
     }
-    matched = lookup(checked, {"_content": originals}, "left", spread_by="line_no")
-    return matched.withColumns(verdict).drop("_content", "first_line_no")
+    return lookup(checked, {DIGEST: repeated}, "left", spread_by="line_no").withColumns(verdict).drop("first_line_no")
+
+
+def refused_lines(screened: DataFrame) -> DataFrame:
+    """The screened lines that may not be loaded, with their original columns, `reason` and `duplicate_of`."""
+    return screened.where("reason IS NOT NULL").drop("order_day", *DIGEST)
 
 
-def in_warehouse_types(accepted: DataFrame) -> DataFrame:
+def in_warehouse_types(lines: DataFrame) -> DataFrame:
     """Add `date_key`, truncate the quantity and round the other numbers to cents, a missing one becoming 0."""
-    measures = {name: F.coalesce(name, F.lit(0)).cast(data_type) for name, data_type in MEASURE_TYPES.items()}
-    return accepted.withColumns({"date_key": date_key("order_day"), **measures})
+    measures = {
+        name: F.expr(f"CAST(coalesce({name}, 0) AS {MEASURE_TYPES[name].simpleString()})")
+        for name in lines.columns
+        if name in MEASURE_TYPES
+    }
+    return lines.withColumns({"date_key": date_key("order_day"), **measures})
 
 
 def fingerprint(rows: DataFrame) -> str:
     """A short text that identifies a delivery by its rows, whatever their order and the files they came in."""
-    # The hash passes over nulls, so it is told where they are.
-    values = ", ".join(f"{name}, isnull({name})" for name in rows.columns)
-    count, checksum = rows.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS DECIMAL(20, 0)))").collect()[0]
+    count, checksum = rows.selectExpr("count(*)", f"sum(CAST({_hash(rows.columns)} AS DECIMAL(20, 0)))").collect()[0]
     return f"{count}-{int(checksum or 0) % 2**64:016x}"
+
+
+def _hash(columns: list[str] | tuple[str, ...], seed: int = 0) -> str:
+    """Spark's hash passes over nulls, so it is also given a number that says where they are."""
+    nulls = " | ".join(f"IF({name} IS NULL, {2**place}L, 0L)" for place, name in enumerate(columns))
+    return f"xxhash64({seed}, {nulls}, {', '.join(columns)})"

@@ -1,56 +1,55 @@
 """Finding the version that was valid on a day, without comparing every day with every version."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange
+from tillhouse.operators.joins import lookup
+from tillhouse.runtime import stage
 
-# Blocks are 1, 8, 64, 512, ... days long.
-_FAN_OUT = 8
+# A history with more versions than this is searched in blocks of that many days.
+_BLOCK = 32
 
 
 def valid_versions(customer_days: DataFrame, customers: DataFrame, span: DateRange) -> DataFrame:
-    """For distinct pairs of `customer_id` and `full_date` within `span`, the `version` valid then, if there is one.
+    """For distinct pairs of `customer_id` and `full_date` within `span`, the `valid_key` of the version valid then.
 
-    Of overlapping versions the latest start wins, then the highest key. A range join would be quadratic for a
-    customer with many versions and many days. Instead each validity period is tiled with a few aligned blocks of
-    days and only the best version of each block is kept. A day lies in one block of each length, so both sides
-    of the equi-join grow by no more than the logarithm of the span.
+    Of overlapping versions the latest start wins, then the highest key. Customers with a single version have no
+    choice and are left out, as are days without a valid version.
+
+    A range join would be quadratic for a customer with many versions and many days. So long histories are cut into
+    blocks of days, and of the versions that cover the same part of a block only the best is kept. A day then meets
+    a bounded number of versions, however many there are.
     """
     day_count = (span.last - span.first).days + 1
-    lengths = [1]
-    while lengths[-1] * _FAN_OUT <= day_count:
-        lengths.append(lengths[-1] * _FAN_OUT)
-    each_length = F.explode(F.lit(lengths)).alias("length")
-
-    def day_number(day: str) -> Column:
-        return F.least(F.greatest(F.datediff(day, F.lit(span.first)), F.lit(0)), F.lit(day_count))
-
-    details = [name for name in customers.columns if name not in ("customer_id", "start_date", "customer_key")]
-    version = F.struct("start_date", "customer_key", *details).alias("version")
-    tiles = _tiles(day_number("start_date"), day_number("end_date"), F.col("length"))
-    best_of_block = (
-        customers.select("*", each_length)
-        .select("customer_id", version, "length", F.explode(tiles).alias("block"))
-        .groupBy("customer_id", "length", "block")
-        .agg(F.max("version").alias("version"))
+
+    def day_number(day: str) -> str:
+        return f"least(greatest(datediff({day}, DATE '{span.first}'), 0), {day_count})"
+
+    histories = customers.groupBy("customer_id").count().where("count > 1")
+    lengths = stage(histories.selectExpr("customer_id", f"IF(count > {_BLOCK}, {_BLOCK}, {day_count}) AS length"))
+    periods = (
+        customers.groupBy("customer_id", "start_date", "end_date")
+        .agg(F.max("customer_key").alias("customer_key"))
+        .selectExpr("*", f"{day_number('start_date')} AS start", f"{day_number('end_date')} AS stop")
+        .where("start < stop")
+    )
+    pieces = (
+        lookup(periods, {"customer_id": lengths}, spread_by="customer_key", typical_rows=customers)
+        .selectExpr("*", "explode(sequence(start div length, (stop - 1) div length)) AS block")
+        .groupBy(
+            "customer_id",
+            "block",
+            F.expr("greatest(start, block * length) AS start"),
+            F.expr("least(stop, (block + 1) * length) AS stop"),
+        )
+        .agg(F.max(F.struct("start_date", "customer_key")).alias("version"))
     )
     return (
-        customer_days.select("customer_id", "full_date", each_length)
-        .withColumn("block", F.floor(day_number("full_date") / F.col("length")))
-        .join(best_of_block, ["customer_id", "length", "block"])
+        customer_days.join(lengths, "customer_id")
+        .selectExpr("*", f"{day_number('full_date')} AS day", f"{day_number('full_date')} div length AS block")
+        .join(pieces, ["customer_id", "block"])
+        .where("start <= day AND day < stop")
         .groupBy("customer_id", "full_date")
-        .agg(F.max("version").alias("version"))
+        .agg(F.max("version")["customer_key"].alias("valid_key"))
     )
-
-
-def _tiles(start: Column, end: Column, length: Column) -> Column:
-    """The blocks of one length that lie within [start, end) while the next longer block around them does not."""
-    first, stop = F.ceil(start / length), F.floor(end / length)
-    inner_first = F.least(F.ceil(first / _FAN_OUT) * _FAN_OUT, stop)
-    inner_stop = F.greatest(F.floor(stop / _FAN_OUT) * _FAN_OUT, inner_first)
-    return F.concat(_numbers(first, inner_first), _numbers(inner_stop, stop))
-
-
-def _numbers(first: Column, stop: Column) -> Column:
-    return F.when(first < stop, F.sequence(first, stop - 1)).otherwise(F.array().cast("array<bigint>"))

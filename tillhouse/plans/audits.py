@@ -99,8 +99,9 @@ def repair_double_load(spark: SparkSession, data_dir: str, *, store_dir: str | N
     suspects = stage(lookup(hashed, {"_hash": shared}, "left_semi", spread_by="sale_key"))
     described = star.with_facts(suspects).sales(*natural_keys)
     described = described.selectExpr("*", f"struct({own_values}, {', '.join(natural_keys)}) AS _content")
-    originals = described.groupBy("_content").agg(F.min("sale_key").alias("kept_sale_key"))
-    copies = lookup(described, {"_content": stage(originals)}, spread_by="sale_key").where("sale_key > kept_sale_key")
+    alike = described.groupBy("_content").agg(F.min("sale_key").alias("kept_sale_key"), F.count("*").alias("copies"))
+    originals = stage(alike.where("copies > 1"))
+    copies = lookup(described, {"_content": originals}, spread_by="sale_key").where("sale_key > kept_sale_key")
     with store.transaction():
         removed = store.append("removed_facts", copies.select("sale_key", "kept_sale_key", "sale_id", "total_amount"))
         store.overwrite("fact_sales", star.facts.join(removed, "sale_key", "left_anti"))
@@ -131,10 +132,9 @@ def _key_corrections(star: Star) -> DataFrame:
     pairs = stage(pairs)
 
     first, last = star.table("dim_date").agg(F.min("full_date"), F.max("full_date")).first()
-    customers = star.table("dim_customer").drop("customer_name", "segment", "is_current")
-    customer_day = ("customer_id", "full_date")
-    valid = valid_versions(pairs.select(*customer_day).distinct(), customers, DateRange(first, last) if first else CALENDAR)
-    moved = lookup(pairs, {customer_day: valid}, spread_by="customer_key").where("version.customer_key <> customer_key")
-    return stage(
-        moved.selectExpr(*pairs.columns, "version.customer_key AS new_customer_key", "version.city", "version.state")
-    )
+    span = DateRange(first, last) if first else CALENDAR
+    customers, customer_day = star.table("dim_customer"), ("customer_id", "full_date")
+    valid = valid_versions(pairs.select(*customer_day).distinct(), customers, span)
+    places = customers.selectExpr("customer_key AS valid_key", "city", "state")
+    moved = lookup(pairs, {customer_day: valid.join(places, "valid_key")}, spread_by="customer_key")
+    return stage(moved.where("valid_key <> customer_key").withColumnRenamed("valid_key", "new_customer_key"))

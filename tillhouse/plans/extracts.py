@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import CALENDAR, DEFAULT_RUN_DATE, DateRange, date_key, parse_day
+from tillhouse.functions.dates import CALENDAR, DEFAULT_RUN_DATE, DateRange, parse_day
 from tillhouse.functions.numbers import total_or_zero
 from tillhouse.functions.rules import any_null, over_limit
 from tillhouse.operators import dimensions, screening
@@ -70,7 +70,8 @@ def read_order_csv(
 
 def clean_order_lines(spark: SparkSession, data_dir: str, *, calendar: DateRange = CALENDAR) -> DataFrame:
     """The accepted lines in warehouse types: whole quantities, amounts in cents, and 0 for a missing number."""
-    lines = screening.in_warehouse_types(screening.accepted_lines(checked_extract(spark, data_dir, calendar)))
+    accepted = screening.accepted_lines(checked_extract(spark, data_dir, calendar), *screening.CONTENT)
+    lines = screening.in_warehouse_types(accepted)
     details = (name for name in ORDER_FIELDS.names if name not in ("order_id", "order_date", "ship_mode"))
     return lines.selectExpr("line_no", "order_id", "order_day AS order_date", "date_key", *details)
 
@@ -79,8 +80,7 @@ def quarantine_order_lines(
     spark: SparkSession, data_dir: str, *, calendar: DateRange = CALENDAR, store_dir: str | None = None
 ) -> DataFrame:
     """Store every line that a load would refuse, with all its columns, and return the reasons."""
-    checked = checked_extract(spark, data_dir, calendar)
-    refused = screening.refused_lines(checked, screening.accepted_lines(checked))
+    refused = screening.refused_lines(screening.screen(checked_extract(spark, data_dir, calendar)))
     return Store(spark, store_dir).overwrite(REFUSED_LINES, refused).select("line_no", "reason", "duplicate_of")
 
 
@@ -112,7 +112,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str, *, calendar: DateRan
         total_or_zero("sales", RAW_TOTAL).alias("amount_received"),
     )
     loaded = (
-        screening.accepted_lines(checked)
+        screening.accepted_lines(checked, "sales")
         .groupBy("batch_date")
         .agg(F.count("*").alias("lines"), total_or_zero(F.col("sales").cast(AMOUNT)).alias("amount"))
     )
@@ -184,8 +184,10 @@ def build_dim_region(
 
 def resolve_fact_keys(spark: SparkSession, data_dir: str, *, calendar: DateRange = CALENDAR) -> DataFrame:
     """Look up the surrogate keys of every accepted line, keeping lines that miss, and log the misses per dimension."""
-    lines = screening.accepted_lines(checked_extract(spark, data_dir, calendar))
-    lines = lines.select("line_no", date_key("order_day").alias("date_key"), "product_id", "customer_id", "region")
+    checked = checked_extract(spark, data_dir, calendar)
+    lines = screening.in_warehouse_types(
+        screening.accepted_lines(checked, "order_day", "product_id", "customer_id", "region")
+    )
     keys = ("product_key", "customer_key", "region_key")
     matched = dimensions.resolve_keys(lines, Star.open(spark, data_dir), read_table(spark, data_dir, "order_lines"))
     resolved = stage(matched.selectExpr("line_no", "date_key", *keys, f"NOT {any_null(keys)} AS resolved"))

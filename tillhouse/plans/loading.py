@@ -20,7 +20,7 @@ from tillhouse.operators.star import Star
 from tillhouse.plans.extracts import MALFORMED_RECORDS, REFUSED_LINES, checked_extract, csv_folder
 from tillhouse.plans.history import REFUSED_RECORDS, days_between, store_versions
 from tillhouse.plans.warehouse import create_tables, fill_calendar, open_warehouse
-from tillhouse.runtime import in_parallel, stage, stage_unless_small
+from tillhouse.runtime import in_parallel, stage
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, FACT_SALES, TRACED_FACTS, WAREHOUSE, primary_key
 from tillhouse.sources import csv_files
 from tillhouse.sources.store import Store, read_table
@@ -28,6 +28,7 @@ from tillhouse.sources.store import Store, read_table
 log = logging.getLogger(__name__)
 
 _LAST_DAY = "last loaded day"
+_LAST_FACTS = "last loaded facts"
 
 
 def traced_star(store: Store) -> Star:
@@ -49,26 +50,35 @@ def load_lines(store: Store, lines: DataFrame, load_date: date | None = None) ->
         store.compact(table)
 
     with store.transaction():
-        in_parallel(store.spark, *(partial(extend, table) for table in builders))
-        return store.append("fact_sales", dimensions.new_facts(lines, Star(store.read)))
+        last_key, *_ = in_parallel(store.spark, lambda: _last_sale_key(store), *(partial(extend, t) for t in builders))
+        facts = store.append("fact_sales", dimensions.new_facts(lines, Star(store.read), last_key))
+        store.set_mark(_LAST_FACTS, {"folder": store.folders("fact_sales")[-1], "after": last_key})
+    return facts
+
+
+def _last_sale_key(store: Store) -> int:
+    """If the last thing to change the facts was a load, only that load's facts need to be read."""
+    last_load = store.mark(_LAST_FACTS)
+    if last_load and store.folders("fact_sales")[-1:] == [last_load["folder"]]:
+        loaded = store.spark.read.schema(FACT_SALES).parquet(last_load["folder"])
+        return last_load["after"] + loaded.count()
+    return dimensions.highest_key(store.read("fact_sales"))
 
 
 def load_extract(store: Store, extract: DataFrame, load_date: date, calendar: DateRange = CALENDAR) -> DataFrame | None:
     """Validate and load raw order lines. Return their facts, or None if the same extract was loaded before."""
-    identity = f"extract {screening.fingerprint(extract.drop('batch_date'))}"
+    screened = stage(screening.screen(screening.check_lines(extract, calendar)))
+    identity = f"extract {screening.fingerprint(screened.select('line_no', *screening.DIGEST))}"
     with store.transaction():
         if store.mark(identity):
             log.info("%s already holds %s", store.root, identity)
             return None
         create_tables(store)
-        checked = screening.check_lines(extract, calendar)
-        accepted, _ = in_parallel(
-            store.spark, lambda: stage(screening.accepted_lines(checked)), lambda: fill_calendar(store, calendar)
-        )
-        facts, _ = in_parallel(
+        facts, *_ = in_parallel(
             store.spark,
-            lambda: load_lines(store, accepted, load_date),
-            lambda: store.append(REFUSED_LINES, screening.refused_lines(checked, accepted)),
+            lambda: load_lines(store, screening.valid_lines(screened), load_date),
+            lambda: store.append(REFUSED_LINES, screening.refused_lines(screened)),
+            lambda: fill_calendar(store, calendar),
         )
         counts = row_counts(store).first().asDict()
         store.set_mark(identity, counts)
@@ -98,7 +108,7 @@ def load_with_history(store: Store, lines: DataFrame, records: DataFrame) -> Non
         changes = store_versions(store, versions.sequence_changes(customers, records))
         opened = changes.where(F.col("customer_key") > dimensions.highest_key(customers))
         keyed = versions.with_key_on_arrival(lines, customers, opened)
-        load_lines(store, stage(keyed.drop("customer_id", *CUSTOMER_ATTRIBUTES)))
+        load_lines(store, stage(keyed.drop("customer_id", *CUSTOMER_ATTRIBUTES, *screening.DIGEST)))
 
 
 def reset_warehouse(store: Store) -> None:
@@ -231,19 +241,19 @@ def _load_days(store: Store, lines: DataFrame, feed: DataFrame, through: date |
     last_day = lines.where(is_due).select("batch_date").union(feed.select("batch_date")).agg(F.max("batch_date"))
     if not (last_day := last_day.first()[0]):
         return
-    if finished:
-        # A line may repeat one of any other day, but only within its own order.
-        due_orders = stage_unless_small(lines.where(is_due).selectExpr("struct(order_id) AS _order").distinct())
-        lines = lines.selectExpr("*", "struct(order_id) AS _order")
-        lines = lookup(lines, {"_order": due_orders}, "left_semi", spread_by="line_no").drop("_order")
     checked = screening.check_lines(lines, calendar)
-    accepted = stage(screening.accepted_lines(checked))
+    due = checked.where(is_due)
+    if finished:
+        # A due line may repeat one of any day, but of the other days' lines only those with a due digest matter.
+        digests = stage(due.select(*screening.DIGEST).distinct())
+        checked = lookup(checked, {screening.DIGEST: digests}, "left_semi", spread_by="line_no")
+    screened = stage(screening.mark_copies(due, stage(screening.repeated_content(checked))))
     records = versions.first_of_each_day(versions.usable_records(feed))
     in_parallel(
         store.spark,
-        lambda: load_with_history(store, accepted.where(is_due), records),
+        lambda: load_with_history(store, screening.valid_lines(screened), records),
         lambda: fill_calendar(store, calendar),
-        lambda: store.append(REFUSED_LINES, screening.refused_lines(checked.where(is_due), accepted)),
+        lambda: store.append(REFUSED_LINES, screening.refused_lines(screened)),
         lambda: store.append(REFUSED_RECORDS, versions.unusable_records(feed)),
     )
     store.set_mark(_LAST_DAY, last_day.isoformat())

@@ -65,8 +65,8 @@ class SegmentModel:
         """Add `segment` and `segment_label` of the nearest centre. A model without centres assigns nobody."""
         if not self.centres:
             return customers.selectExpr("*", "int(NULL) AS segment", "string(NULL) AS segment_label").limit(0)
-        segment = clustering.nearest(STANDARDISED, np.array(self.centres))["cluster"].alias("segment")
-        numbered = self.scaling.standardise(customers).select(*customers.columns, segment)
+        assigned = clustering.assign(self.scaling.standardise(customers), STANDARDISED, np.array(self.centres))
+        numbered = assigned.selectExpr(*customers.columns, "cluster AS segment")
         return numbered.withColumn("segment_label", F.get(F.lit(self.labels), "segment"))
 
 
@@ -157,8 +157,8 @@ def refresh_segments_from_centres(
     start = np.array(centres or store.mark(_CENTRES) or DEFAULT_CENTRES, float)
     (result,) = clustering.refine(points, STANDARDISED, [start], iterations)
     store.set_mark(_CENTRES, result.centres.tolist())
-    assigned = points.withColumn("nearest", clustering.nearest(STANDARDISED, result.centres))
-    return assigned.selectExpr("customer_id", "nearest.cluster AS segment", "sqrt(nearest.squared) AS distance")
+    assigned = clustering.assign(points, STANDARDISED, result.centres)
+    return assigned.selectExpr("customer_id", "cluster AS segment", "sqrt(squared) AS distance")
 
 
 def segment_migration(

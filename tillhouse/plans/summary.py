@@ -54,7 +54,8 @@ def summary_incremental_refresh(
     month that the extract touches, however old, is restated from its facts and lines. Other months are not written.
     """
     star, store = Star.open(spark, data_dir), Store(spark, store_dir)
-    accepted = in_warehouse_types(accepted_lines(checked_extract(spark, data_dir, calendar))).selectExpr(
+    content = ("order_day", "region", "product_id", "category", "order_id", "sales", "profit")
+    accepted = in_warehouse_types(accepted_lines(checked_extract(spark, data_dir, calendar), *content)).selectExpr(
         "line_no",
         "year(order_day) AS year",
         "month(order_day) AS month",

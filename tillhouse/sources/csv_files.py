@@ -15,8 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.numbers import parse_number
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import number_rows
-from tillhouse.runtime import stage, stage_unless_small
+from tillhouse.runtime import stage
 from tillhouse.schemas import MEASURE_TYPES
 
 LATIN_1 = "ISO-8859-1"
@@ -76,25 +75,37 @@ def file_id(file_name: Column | str) -> Column:
 
 
 def order_records(lines: DataFrame) -> DataFrame:
-    """Turn `text_lines` into one row per record: `file_name`, `file_id`, `record_no` and the source columns.
+    """Turn `text_lines` into one row per record, with its file, its `record_no` there and the source columns.
 
-    Empty fields, absent columns and unreadable numbers are null; `order_date` stays text. A record with more or
-    fewer fields than its header has its text in `malformed`, which is null for all others.
+    A file has a `file_name`, a `file_id`, and a `file_no` that counts the files by id and then name. Empty fields,
+    absent columns and unreadable numbers are null; `order_date` stays text. A record with more or fewer fields than
+    its header has its text in `malformed`, which is null for all others.
     """
     records = _join_lines(stage(_number_lines(lines))).withColumn("fields", _fields())
-    positions = (f"int(array_position(fields, '{header}')) - 1" for header in ORDER_HEADERS)
-    is_header = "record_no = 0 AND NOT runaway"
-    headers = records.where(is_header).selectExpr(
-        "file_name", "size(fields) AS width", f"array({', '.join(positions)}) AS positions"
+    headers = ", ".join(f"'{header}'" for header in ORDER_HEADERS)
+    files = (
+        records.where("record_no = 0")
+        .groupBy(file_id("file_name"), "file_name")
+        .agg(F.expr("max(IF(runaway, NULL, fields)) AS header"))
+        .selectExpr(
+            "file_id",
+            "file_name",
+            # This window takes one row per file, no more than the listing that Spark already holds in memory.
+            "row_number() OVER (ORDER BY file_id, file_name) AS file_no",
+            "size(header) AS width",
+            f"transform(array({headers}), name -> int(array_position(header, name)) - 1) AS positions",
+        )
     )
-    body = records.where(f"NOT ({is_header})")
-    picked = lookup(body, {"file_name": stage_unless_small(headers)}, "left", spread_by="record_no").selectExpr(
+    body = lookup(records.where("record_no > 0 OR runaway"), {"file_name": stage(files)}, spread_by="record_no")
+    in_order = body.selectExpr("*", "transform(positions, place -> nullif(get(fields, place), '')) AS values")
+    picked = in_order.selectExpr(
+        "file_id",
+        "file_no",
         *_RECORD,
-        *(f"nullif(get(fields, positions[{n}]), '') AS {name}" for n, name in enumerate(ORDER_HEADERS.values())),
+        *(f"values[{place}] AS {name}" for place, name in enumerate(ORDER_HEADERS.values())),
         "IF(NOT runaway AND size(fields) = width, NULL, text) AS malformed",
     )
-    numbers = {name: parse_number(F.col(name)) for name in MEASURE_TYPES}
-    return picked.select(file_id("file_name"), "*").withColumns(numbers)
+    return picked.withColumns({name: parse_number(F.col(name)) for name in MEASURE_TYPES})
 
 
 def well_formed(records: DataFrame) -> DataFrame:
@@ -110,16 +121,10 @@ def malformed(records: DataFrame) -> DataFrame:
 
 
 def as_order_lines(records: DataFrame, batch_date: date) -> DataFrame:
-    """The well-formed records as one extract. `line_no` rises with file id, file name and position, with gaps."""
-    records = stage(well_formed(records))
-    files = number_rows(stage(records.select("file_id", "file_name").distinct()), ["file_id", "file_name"], "file_no")
-    numbered = lookup(records, {"file_name": stage(files.drop("file_id"))}, spread_by="record_no")
-    return numbered.selectExpr(
-        f"file_no * {_LINE_NUMBERS_PER_FILE} + record_no AS line_no",
-        f"DATE '{batch_date}' AS batch_date",
-        *ORDER_HEADERS.values(),
-        *_RECORD,
-    )
+    """The well-formed records as one staged extract. `line_no` rises with file and position, with gaps."""
+    line_no = f"file_no * {_LINE_NUMBERS_PER_FILE} + record_no AS line_no"
+    columns = (line_no, f"DATE '{batch_date}' AS batch_date", *ORDER_HEADERS.values(), *_RECORD)
+    return stage(well_formed(records).selectExpr(*columns))
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
@@ -177,7 +182,7 @@ def _join_lines(numbered: DataFrame) -> DataFrame:
     )
     single = numbered.where("whole_record").selectExpr(*_RECORD, "false AS runaway", "text")
     without_return = F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)")
-    return single.union(joined).withColumn("text", without_return)
+    return single.union(stage(joined)).withColumn("text", without_return)
 
 
 def _fields() -> Column:

@@ -4,8 +4,6 @@ Order lines must land in `line_no` order and customer records in order of day an
 increment does not matter. By default an increment is everything that has landed, which is right for any files.
 """
 
-from datetime import date
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,30 +98,24 @@ def _log_empty_files(store: Store, csv_dir: str) -> None:
             store.append(INGEST_LOG, unlogged.select(csv_files.file_id("file_name"), "file_name", *zeros))
 
 
-def _checked_with_originals(lines: DataFrame, calendar: DateRange) -> DataFrame:
-    """The checked lines of a stream, and a row with the `first_line_no` of every `_content` that has come again.
+def _checked_with_repeats(lines: DataFrame, calendar: DateRange) -> DataFrame:
+    """The checked lines of a stream, and a row with the `first_line_no` of every digest that has come again.
 
-    The state holds a SHA-256 digest per accepted line instead of the line, so a repeat is known however late it is.
+    The state holds a digest per line instead of the line, and never expires, so a repeat is known however late it is.
     """
-    digest = F.expr(f"IF(reason IS NULL, unhex(sha2(to_json(struct({', '.join(screening.CONTENT)})), 256)), NULL)")
-    checked = screening.check_lines(lines, calendar).withColumn("_content", digest)
-    originals = (
-        screening.valid_lines(checked)
-        .groupBy("_content")
-        .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
-    )
-    return checked.unionByName(originals, allowMissingColumns=True)
+    checked = screening.check_lines(lines, calendar)
+    return checked.unionByName(screening.repeated_content(checked), allowMissingColumns=True)
+
+
+def _screen(increment: DataFrame) -> DataFrame:
+    """The lines in a staged increment of `_checked_with_repeats`, screened and staged."""
+    lines = increment.where("line_no IS NOT NULL").selectExpr(*ORDER_LINES.names, "order_day", "reason", *screening.DIGEST)
+    repeated = increment.where("first_line_no IS NOT NULL").select(*screening.DIGEST, "first_line_no")
+    return stage(screening.mark_copies(lines, stage_unless_small(repeated)))
 
 
-def _accept(store: Store, increment: DataFrame) -> DataFrame:
-    """Quarantine the refused lines of a staged increment of `_checked_with_originals`, and return the others."""
-    lines = increment.where("line_no IS NOT NULL").selectExpr(*ORDER_LINES.names, "order_day", "reason", "_content")
-    originals = increment.where("first_line_no IS NOT NULL").select("_content", "first_line_no")
-    screened = stage(screening.mark_copies(lines, stage_unless_small(originals)))
-    store.append(REFUSED_LINES, screened.where("reason IS NOT NULL").drop("order_day"))
-    return screening.valid_lines(screened).drop("reason", "duplicate_of")
+def _quarantine(store: Store, screened: DataFrame) -> None:
+    store.append(REFUSED_LINES, screening.refused_lines(screened))
 
 
 def stream_fact_load(
@@ -144,13 +136,13 @@ def stream_fact_load(
     warehouse.fill_calendar(store, calendar)
 
     def apply(increment: DataFrame) -> None:
-        accepted = _accept(store, stage(increment, read_in=spark))
-        last_day: date | None = accepted.agg(F.max("batch_date")).first()[0]
-        if last_day:
-            loading.load_lines(store, accepted, last_day)
+        screened = _screen(stage(increment, read_in=spark))
+        if last_day := screened.agg(F.max("batch_date")).first()[0]:
+            accepted = screening.valid_lines(screened)
+            in_parallel(spark, lambda: loading.load_lines(store, accepted, last_day), lambda: _quarantine(store, screened))
 
     lines = stream_table(spark, data_dir, "order_lines", files_per_increment)
-    follow(_checked_with_originals(lines, calendar), store, "fact_load", apply, every)
+    follow(_checked_with_repeats(lines, calendar), store, "fact_load", apply, every)
     attributes = ("customer_id", "city", "product_id", "product_name", "region_name")
     measures = ("quantity", "discount", "total_amount", "profit")
     return loading.traced_star(store).sales(*attributes).select("line_no", "sale_id", "date_key", *attributes, *measures)
@@ -177,7 +169,8 @@ def stream_daily_revenue(
     is_late = f"datediff(batch_date, order_day) > {open_days:d}"
 
     def apply(increment: DataFrame) -> None:
-        accepted = _accept(store, stage(increment, read_in=spark))
+        screened = _screen(stage(increment, read_in=spark))
+        accepted = screening.valid_lines(screened)
         amounts = screening.in_warehouse_types(accepted).selectExpr(
             "order_day AS order_date",
             "region",
@@ -189,11 +182,12 @@ def stream_daily_revenue(
         in_parallel(
             spark,
             lambda: add_to_totals(store, DAILY_REVENUE, amounts.to(schema), ["order_date", "region"]),
-            lambda: store.append(LATE_LINES, accepted.where(is_late)),
+            lambda: store.append(LATE_LINES, accepted.where(is_late).selectExpr(*ORDER_LINES.names)),
+            lambda: _quarantine(store, screened),
         )
 
     lines = stream_table(spark, data_dir, "order_lines", files_per_increment)
-    follow(_checked_with_originals(lines, calendar), store, DAILY_REVENUE, apply, every)
+    follow(_checked_with_repeats(lines, calendar), store, DAILY_REVENUE, apply, every)
     return store.read(DAILY_REVENUE)
 
 
@@ -247,10 +241,11 @@ def stream_load_with_live_history(
         increment = stage(increment, read_in=spark)
         feed = increment.where("update_no IS NOT NULL").select(*CUSTOMER_UPDATES.names)
         _quarantine_overtaken(store, feed)
-        accepted, records = in_parallel(spark, lambda: _accept(store, increment), lambda: history.admit(store, feed))
-        loading.load_with_history(store, accepted, records)
+        screened, records = in_parallel(spark, lambda: _screen(increment), lambda: history.admit(store, feed))
+        accepted = screening.valid_lines(screened)
+        in_parallel(spark, lambda: loading.load_with_history(store, accepted, records), lambda: _quarantine(store, screened))
 
-    lines = _checked_with_originals(stream_table(spark, data_dir, "order_lines", files_per_increment), calendar)
+    lines = _checked_with_repeats(stream_table(spark, data_dir, "order_lines", files_per_increment), calendar)
     updates = stream_table(spark, data_dir, "customer_updates", files_per_increment)
     follow(lines.unionByName(updates, allowMissingColumns=True), store, "live_history", apply, every)
     attributes = ("customer_id", *CUSTOMER_ATTRIBUTES)
