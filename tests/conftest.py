@@ -1,7 +1,9 @@
 """The Spark session and the data folders that the tests share."""
 
+import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -47,3 +49,23 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def store_dir(tmp_path) -> str:
     return str(tmp_path / "the store")
+
+
+@pytest.fixture
+def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """`with stop_at(owner, "function"):` makes the job in the block fail at that call, after `calls` good ones."""
+
+    @contextmanager
+    def stopping(owner: object, name: str, calls: int = 0) -> Iterator[None]:
+        original, made = getattr(owner, name), itertools.count()
+
+        def stop(*args, **kwargs):
+            if next(made) >= calls:
+                raise RuntimeError("stopped by the test")
+            return original(*args, **kwargs)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(owner, name, stop)
+            yield
+
+    return stopping

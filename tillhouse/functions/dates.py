@@ -17,6 +17,9 @@ class DateRange(NamedTuple):
     first: date
     last: date
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
 
 # The days that a warehouse accepts sales for, unless a job is given another range.
 CALENDAR = DateRange(date(2020, 1, 1), date(2026, 12, 31))

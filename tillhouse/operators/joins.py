@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.runtime import is_small, shuffle_partitions
 
-# A key with at least this share of the rows is hot, so there are at most 1,000 hot keys per join.
-HOT_SHARE = 0.001
+# A key is hot if it alone would fill this share of an average task. Only the heaviest keys can be.
+_HOT_SHARE_OF_TASK = 0.25
+_HEAVIEST_KEYS = 1_000
+
+# Hot keys are cut into many more pieces than there are tasks, which evens out the luck of hashing them to tasks.
+_PIECES_PER_TASK = 32
 
 # Any key that is large enough to matter also stands out in this share of the rows.
 _PROBE_SHARE = 0.01
@@ -27,7 +32,7 @@ def lookup(
     """Join `rows`, whose keys may be skewed, to tables with few rows per key. `tables` maps each key to its table.
 
     A table that passes the size check is broadcast. For the others, one pass over the key columns finds the hot
-    keys. Their rows are salted across all tasks by the column `spread_by`, and only their table rows are repeated.
+    keys. Their rows are spread over many tasks by the column `spread_by`, and only their table rows are repeated.
     A stream cannot be scanned ahead, so it passes `typical_rows` to be scanned in its place. Which keys count as
     hot never affects the result.
     """
@@ -39,9 +44,9 @@ def lookup(
         else:
             large.append((columns, table))
     if large:
-        hot = _hot_key_hashes(rows if typical_rows is None else typical_rows, [columns for columns, _ in large])
-        for (columns, table), hashes in zip(large, hot, strict=True):
-            joined = _salted_join(joined, table, columns, how, hashes, spread_by)
+        hot = _salts_per_hot_key(rows if typical_rows is None else typical_rows, [columns for columns, _ in large])
+        for (columns, table), salts in zip(large, hot, strict=True):
+            joined = _salted_join(joined, table, columns, how, salts, spread_by)
     return joined
 
 
@@ -49,21 +54,31 @@ def _key_hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[list[str]]) -> Sequence[list[int]]:
-    hashed = rows.selectExpr(*(f"{_key_hash(key)} AS key_{n}" for n, key in enumerate(keys)))
-    return hashed.sample(_PROBE_SHARE, seed=0).freqItems(hashed.columns, HOT_SHARE).first()
+def _salts_per_hot_key(rows: DataFrame, keys: Sequence[list[str]]) -> list[dict[int, int]]:
+    """For each join, the hashes of its hot keys, each with a number of salts in proportion to its rows."""
+    probes = rows.selectExpr(f"array({', '.join(map(_key_hash, keys))}) AS hashes").sample(_PROBE_SHARE, seed=0)
+    counts = probes.selectExpr("posexplode(hashes) AS (number, hash)").rollup("number", "hash").count()
+    heaviest = counts.orderBy(F.desc("count")).limit(_HEAVIEST_KEYS).collect()
+    salts: list[dict[int, int]] = [{} for _ in keys]
+    if heaviest:
+        # The rollup's grand total comes first.
+        task_size = heaviest[0]["count"] / len(keys) / shuffle_partitions(rows.sparkSession)
+        for number, key_hash, count in heaviest:
+            if key_hash is not None and count >= _HOT_SHARE_OF_TASK * task_size:
+                salts[number][key_hash] = math.ceil(_PIECES_PER_TASK * count / task_size)
+    return salts
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, key: list[str], how: str, hot_hashes: list[int], spread_by: str
+    rows: DataFrame, table: DataFrame, key: list[str], how: str, salts: dict[int, int], spread_by: str
 ) -> DataFrame:
     """The salt is a hash of a column, not random, so a task that is run again sends every row to the same place."""
-    if not hot_hashes:
+    if not salts:
         return rows.join(table, key, how)
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = f"{_key_hash(key)} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
-    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt")
+    hashes, counts = ", ".join(f"{key_hash}L" for key_hash in salts), ", ".join(map(str, salts.values()))
+    salt_count = f"IF({_key_hash(key)} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{_key_hash(key)}], 1)"
+    salted = rows.selectExpr("*", f"coalesce(pmod(hash({spread_by}), {salt_count}), 0) AS _salt")
     # Equal keys only hash alike if their types are the same.
     alike = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key})
-    repeated = alike.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+    repeated = alike.selectExpr("*", f"explode(sequence(0, {salt_count} - 1)) AS _salt")
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")

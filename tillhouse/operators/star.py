@@ -52,7 +52,7 @@ class Star:
 
     def during(self, days: DataFrame) -> "Star":
         """The star narrowed to some rows of its calendar. Their key range reaches the fact scan, which skips files."""
-        first, last = (days.agg(bound("date_key")).scalar() for bound in (F.min, F.max))
+        first, last = days.agg(F.min("date_key"), F.max("date_key")).first()
         return self.with_table("dim_date", days).with_facts(self.facts.where(F.col("date_key").between(first, last)))
 
     def in_year(self, year: int) -> "Star":

@@ -31,6 +31,7 @@ _FORMAT_OPTIONS = {
         "header": True,
         "encoding": "UTF-8",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "quoteAll": True,
         "multiLine": True,
         "lineSep": "\n",

@@ -1,5 +1,6 @@
 """Running a stream into a store so that every increment is published exactly once."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from tillhouse.runtime import scratch_scope
 from tillhouse.schemas import TABLES
 from tillhouse.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # Exact results for data of any lateness need state that grows with history, so by default it is kept on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,6 +52,7 @@ def follow(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFram
                 return
             apply(increment)
             store.set_mark(progress, number)
+        log.info("Published increment %d of %s", number, name)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
