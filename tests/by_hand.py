@@ -23,8 +23,9 @@ def read_day(text: str | None) -> date | None:
 
 def read_csv(content: bytes) -> list[dict | None]:
     """A file's records after the header; None stands for a malformed one."""
-    header, *records = [fields for fields in csv.reader(io.StringIO(content.decode("latin-1"), newline="")) if fields] or [[]]
-    return [_typed(dict(zip(header, fields, strict=True))) if len(fields) == len(header) else None for fields in records]
+    reader = csv.reader(io.StringIO(content.decode("latin-1"), newline=""))
+    header, *records = [row for row in reader if row] or [[]]
+    return [_typed(dict(zip(header, row, strict=True))) if len(row) == len(header) else None for row in records]
 
 
 def _typed(fields: dict[str, str]) -> dict:

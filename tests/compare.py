@@ -17,7 +17,9 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "varchar[]": "array<
 def sql_for(job: Job) -> str | None:
     """The SQL that is kept beside a job under its name, if there is any."""
     module = f"{job.__module__}_sql"
-    return getattr(importlib.import_module(module), job.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if not importlib.util.find_spec(module):
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -56,7 +58,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     with connect(data_dir) as connection:
         stated = connection.sql(sql)
         types = (str(data_type).lower() for data_type in stated.types)
-        assert result.dtypes == [(name, _SPARK_TYPE_NAMES.get(t, t)) for name, t in zip(stated.columns, types, strict=True)]
+        assert result.dtypes == list(zip(stated.columns, (_SPARK_TYPE_NAMES.get(t, t) for t in types), strict=True))
         ordered = "\nORDER BY" in sql.rsplit(")", 1)[-1]
         assert_same_rows(rows_of(result), stated.fetchall(), ordered)
 

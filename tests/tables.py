@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillhouse.schemas import CUSTOMER_ATTRIBUTES, OPEN_END, TABLES
+from tillhouse.schemas import OPEN_END, TABLES
 from tillhouse.sources.csv_files import ORDER_HEADERS
 
 _DEFAULTS = {
@@ -82,10 +82,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """All tables, dense with nulls, blanks, ties, hot keys, values at the limits, and keys far apart or negative."""
     draw = random.Random(seed)
     products, customers = _products(draw), _customers(draw)
-    regions = [{"region_key": key, "region_name": name} for key, name in {-1: "West", 2: "west", 3: "West", 9: ""}.items()]
+    regions = {-1: "West", 2: "west", 3: "West", 9: ""}
     return {
         "dim_date": [day for day in calendar() if day["day"] != 13],
-        "dim_region": regions,
+        "dim_region": [{"region_key": key, "region_name": name} for key, name in regions.items()],
         "dim_product": products,
         "dim_customer": customers,
         "fact_sales": _facts(draw, products, customers),
@@ -106,8 +106,12 @@ def _far_apart(draw: random.Random, count: int) -> list[int]:
 
 
 def _customer_values(draw: random.Random) -> dict:
-    options = (["Ana"] * 30 + _NAMES, ["Retail"] * 6 + [None, ""], ["Salem", "Salem", None, "Ohio"], ["Ohio", "Ohio", None])
-    return {name: draw.choice(values) for name, values in zip(CUSTOMER_ATTRIBUTES, options, strict=True)}
+    return {
+        "customer_name": draw.choice(["Ana"] * 30 + _NAMES),
+        "segment": draw.choice(["Retail"] * 6 + [None, ""]),
+        "city": draw.choice(["Salem", "Salem", None, "Ohio"]),
+        "state": draw.choice(["Ohio", "Ohio", None]),
+    }
 
 
 def _product_values(draw: random.Random) -> dict:
@@ -192,7 +196,7 @@ def _order_lines(draw: random.Random, count: int) -> list[dict]:
         if rows and draw.random() < 0.4:
             line = dict(draw.choice([rows[0], draw.choice(rows)]))
             # Near copies: another spelling or day, and values that swap places with nulls.
-            swaps = [{"city": line["state"], "state": line["city"]}, {"discount": line["profit"], "profit": line["discount"]}]
+            swaps = [{a: line[b], b: line[a]} for a, b in [("city", "state"), ("discount", "profit")]]
             line |= draw.choice([{}, {}, {"order_date": "11/01/2024"}, {"order_date": "2024-11-01"}, *swaps])
         elif rows and draw.random() < 0.45:
             column = draw.choice([name for name, values in _DIRT.items() for _ in values])
@@ -234,4 +238,4 @@ def _order_files(draw: random.Random) -> list[dict]:
         contents.append(text.getvalue().removesuffix(draw.choice(["", ending])).encode("latin-1", "replace"))
     contents.append(contents[-2])
     ids = draw.sample([-3, 0, 2, 10, 11, 100, 2**40, 2**62], len(contents))
-    return [{"file_id": id_, "file_name": "orders.csv", "content": data} for id_, data in zip(ids, contents, strict=True)]
+    return [{"file_id": n, "file_name": "orders.csv", "content": data} for n, data in zip(ids, contents, strict=True)]

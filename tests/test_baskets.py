@@ -37,7 +37,8 @@ def test_an_itemset_exactly_at_the_threshold_counts(spark, tmp_path):
 
 def test_rare_items_in_a_huge_basket_are_never_combined(spark, tmp_path):
     data_dir = shop(tmp_path, ["ab"] * 400 + [["a", "b", *(f"rare {n}" for n in range(5_000))]])
-    assert dict(rows_of(baskets.frequent_itemsets(spark, data_dir).select("items", "freq"))) == {"a": 401, "b": 401, "a | b": 401}
+    found = baskets.frequent_itemsets(spark, data_dir)
+    assert dict(rows_of(found.select("items", "freq"))) == {"a": 401, "b": 401, "a | b": 401}
 
 
 def test_pair_rules_are_exact_across_baskets_of_all_sizes(spark, tmp_path, monkeypatch):
@@ -64,7 +65,8 @@ def test_baskets_with_the_whole_catalogue_count_without_being_squared(spark, tmp
 
 
 def test_each_learned_segment_gets_the_strongest_rules_of_its_own_orders(spark, sample_dir, tmp_path):
-    segments.segment_customers(spark, sample_dir).select("customer_id", "segment_label").write.parquet(f"{tmp_path}/labels")
+    labels = segments.segment_customers(spark, sample_dir).select("customer_id", "segment_label")
+    labels.write.parquet(f"{tmp_path}/labels")
     sales = f"fact_sales NATURAL JOIN dim_product NATURAL JOIN dim_customer NATURAL JOIN '{tmp_path}/labels/*.parquet'"
     expected = f"""
         WITH {mining(sales, "segment_label", "segment_label, sale_id")}, described AS (

@@ -26,7 +26,8 @@ def tiny_splits(spark):
 
 
 def files_by_hand(data_dir: str) -> dict[int, list[dict | None]]:
-    return dict(sorted((file["file_id"], by_hand.read_csv(file["content"])) for file in read_rows(data_dir, "order_files")))
+    files = sorted(read_rows(data_dir, "order_files"), key=lambda file: file["file_id"])
+    return {file["file_id"]: by_hand.read_csv(file["content"]) for file in files}
 
 
 def typed_by_hand(files: dict[int, list[dict | None]]) -> list[tuple]:

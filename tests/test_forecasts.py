@@ -96,12 +96,13 @@ def test_intervals_cover_about_four_in_five_unseen_months(spark):
 
 def test_a_planted_change_of_slope_is_reported_and_a_straight_trend_has_none(spark, tmp_path):
     noise = np.random.default_rng(1).normal(0, 10, size=(2, 60))
+    fall = [25 * max(month - 30, 0) for month in range(60)]
     facts = [
         {
             "sale_key": 2 * month + product,
             "product_key": product,
             "date_key": key_of(date(2020 + month // 12, month % 12 + 1, 5)),
-            "total_amount": round(Decimal(planted(month) + noise[product, month] - product * 25 * max(month - 30, 0)), 2),
+            "total_amount": round(Decimal(planted(month) + noise[product, month] - product * fall[month]), 2),
         }
         for month in range(60)
         for product in (0, 1)
@@ -195,5 +196,6 @@ def test_the_backtest_never_sees_past_its_origin(spark, tmp_path):
         if month != 47
     ]
     data_dir = write_tables(tmp_path, fact_sales=facts, dim_region=[{"region_name": "West"}], dim_date=calendar())
-    errors = {number(row.month) - JANUARY_2020: row.abs_error for row in forecasts.forecast_backtest(spark, data_dir).collect()}
+    rows = forecasts.forecast_backtest(spark, data_dir).collect()
+    errors = {number(row.month) - JANUARY_2020: row.abs_error for row in rows}
     assert errors == pytest.approx({month: 5000 * (month > 53) for month in range(42, 60) if month != 47}, abs=0.05)

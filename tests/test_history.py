@@ -56,14 +56,17 @@ def test_single_records_leave_a_sound_history(spark, tmp_path):
     store, day = Store(spark, folder), date(2025, 3, 1)
     for city, segment in [("Austin", "Retail"), ("Austin", "Retail"), ("Austin", None)]:
         history.apply_customer_record(store, "C1", "Ana", segment, city, None, day)
-    assert rows_of(store.read("dim_customer").orderBy("customer_key").drop("customer_id", "customer_name", "state")) == [
+    versions = store.read("dim_customer").orderBy("customer_key")
+    assert rows_of(versions.drop("customer_id", "customer_name", "state")) == [
         (1, "Retail", "Salem", date(2020, 1, 1), day, False),
         (2, "Retail", "Austin", day, day, False),
         (3, None, "Austin", day, OPEN_END, True),
     ]
     assert audits.customer_history_audit(spark, folder).isEmpty()
-    assert rows_of(history.current_customers(spark, folder, customer_id="C1").select("customer_key", "versions")) == [(3, 3)]
+    (current,) = history.current_customers(spark, folder, customer_id="C1").collect()
+    assert (current.customer_key, current.versions) == (3, 3)
     assert history.current_customers(spark, folder, customer_id="c1").isEmpty()
-    assert [history.customers_as_of(spark, folder, day=d).first().customer_key for d in (date(2025, 2, 28), day)] == [1, 3]
+    assert history.customers_as_of(spark, folder, day=date(2025, 2, 28)).first().customer_key == 1
+    assert history.customers_as_of(spark, folder, day=day).first().customer_key == 3
     with pytest.raises(ValueError, match="over_limit"):
         history.apply_customer_record(store, "C" * 21, "Ana", None, None, None)

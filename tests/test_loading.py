@@ -7,7 +7,18 @@ import pytest
 from tests import by_hand
 from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of
 from tests.tables import read_rows, write_tables
-from tillhouse.plans import audits, baskets, dashboard, extracts, loading, loading_sql, refresh, refresh_sql, reports
+from tillhouse.plans import (
+    audits,
+    baskets,
+    dashboard,
+    extracts,
+    loading,
+    loading_sql,
+    refresh,
+    refresh_sql,
+    reports,
+    warehouse,
+)
 from tillhouse.plans.extracts_sql import CLEAN_ORDER_LINES
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, ORDER_LINES, WAREHOUSE
 from tillhouse.sources.store import Store
@@ -43,8 +54,10 @@ def test_reports_on_a_warehouse_loaded_from_csv_give_the_figures_worked_out_by_h
         ("Tablet", 1),
         ("Cable", 3),
     ]
-    assert rows_of(reports.top_cities(spark, store_dir)) == [("Salem", "Oregon", Decimal("175.01")), ("Salem", "Ohio", 150)]
-    assert [row.yoy_growth_pct for row in reports.yoy_growth(spark, store_dir).collect()] == [None, Decimal("49.95"), None, -75]
+    cities = reports.top_cities(spark, store_dir)
+    assert rows_of(cities) == [("Salem", "Oregon", Decimal("175.01")), ("Salem", "Ohio", 150)]
+    growth = reports.yoy_growth(spark, store_dir)
+    assert [row.yoy_growth_pct for row in growth.collect()] == [None, Decimal("49.95"), None, -75]
 
 
 def test_a_stopped_load_shows_nothing_and_its_rerun_is_sound(spark, awkward_dir, store_dir, stop_at):
@@ -83,7 +96,8 @@ def test_keys_continue_from_load_to_load_and_no_extract_is_loaded_twice(spark, t
 def test_daily_loads_in_two_runs_equal_running_day_by_day(spark, awkward_dir, store_dir):
     accepted = {line_no for line_no, *_ in query(awkward_dir, CLEAN_ORDER_LINES)}
     lines = sorted(read_rows(awkward_dir, "order_lines"), key=lambda line: line["line_no"])
-    records = sorted(filter(by_hand.is_usable, read_rows(awkward_dir, "customer_updates")), key=lambda r: -r["update_no"])
+    usable = filter(by_hand.is_usable, read_rows(awkward_dir, "customer_updates"))
+    records = sorted(usable, key=lambda record: -record["update_no"])
     customers, expected = by_hand.Dimension(read_rows(awkward_dir, "dim_customer")), []
     for day in sorted({row["batch_date"] for row in lines + records}):
         for record in {record["customer_id"]: record for record in records if record["batch_date"] == day}.values():
@@ -94,12 +108,13 @@ def test_daily_loads_in_two_runs_equal_running_day_by_day(spark, awkward_dir, st
             version = customers.current(line["customer_id"])[-1]
             expected.append((line["line_no"], day, *(version[name] for name in ("customer_id", *CUSTOMER_ATTRIBUTES))))
 
-    halfway = loading.daily_loads_with_history(spark, awkward_dir, through=date(2025, 1, 4), store_dir=store_dir).count()
-    assert 0 < halfway < len(expected)
+    halfway = loading.daily_loads_with_history(spark, awkward_dir, through=date(2025, 1, 4), store_dir=store_dir)
+    assert 0 < halfway.count() < len(expected)
     for _ in range(2):
         assert_same_rows(rows_of(loading.daily_loads_with_history(spark, awkward_dir, store_dir=store_dir)), expected)
     store = Store(spark, store_dir)
-    assert_same_rows(rows_of(store.read("dim_customer").drop("customer_key")), [row[1:] for row in customers.as_tuples()])
+    versions = [row[1:] for row in customers.as_tuples()]
+    assert_same_rows(rows_of(store.read("dim_customer").drop("customer_key")), versions)
     assert store.read(extracts.REFUSED_LINES).count() == len(lines) - len(accepted)
 
 
@@ -130,4 +145,13 @@ def test_a_repair_changes_what_it_reports_and_nothing_on_a_second_run(spark, awk
             facts[row.sale_key]["customer_key"] = row.new_customer_key
     assert reported
     assert repair(spark, awkward_dir, store_dir=store_dir).isEmpty()
-    assert_same_rows(rows_of(Store(spark, store_dir).read("fact_sales")), [tuple(fact.values()) for fact in facts.values()])
+    stored = Store(spark, store_dir).read("fact_sales")
+    assert_same_rows(rows_of(stored), [tuple(fact.values()) for fact in facts.values()])
+
+
+def test_repairs_keep_the_line_that_each_fact_came_from(spark, tmp_path, store_dir):
+    lines = [{"line_no": 7, "ship_mode": "Air"}, {"line_no": 8, "ship_mode": "Sea"}]
+    loading.load_star_schema(spark, write_tables(tmp_path, order_lines=lines), store_dir=store_dir)
+    audits.rebind_facts_to_sale_date(spark, store_dir, store_dir=store_dir)
+    audits.repair_double_load(spark, store_dir, store_dir=store_dir)
+    assert rows_of(warehouse.traced_star(Store(spark, store_dir)).facts.select("sale_key", "line_no")) == [(1, 7)]

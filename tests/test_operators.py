@@ -69,7 +69,8 @@ def test_only_exact_spellings_of_real_days_are_read(spark):
 
 def test_month_numbers_lead_back_to_month_starts(spark):
     days = spark.createDataFrame([(date(2023, 12, 31),), (date(2024, 1, 1),), (date(1, 2, 3),)], "day date")
-    assert all(start == day.replace(day=1) for day, start in days.select("day", month_start(month_number("day"))).collect())
+    starts = days.select("day", month_start(month_number("day")))
+    assert all(start == day.replace(day=1) for day, start in starts.collect())
 
 
 def test_growth_rounds_once_and_half_away_from_zero(spark):

@@ -36,7 +36,8 @@ def test_a_year_and_a_customer_id_reach_the_scans(spark, sample_dir, plan_of):
 
 
 def test_rows_beyond_a_groups_top_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
-    assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan_of(reports.top_products_by_region_month(spark, sample_dir)))
+    plan = plan_of(reports.top_products_by_region_month(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan)
 
 
 @pytest.mark.usefixtures("nothing_is_small")

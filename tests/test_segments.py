@@ -1,6 +1,7 @@
 """Clusterings are held against a plain in-memory k-means on the same customers."""
 
 from collections import Counter
+from datetime import date
 from decimal import Decimal
 
 import numpy as np
@@ -147,3 +148,9 @@ def test_migration_scores_todays_customers_with_the_saved_model_of_the_past(spar
 
 def test_migration_needs_four_distinct_past_customers(spark, tmp_path):
     assert segments.segment_migration(spark, spenders(tmp_path, ["1", "2", "3", "3"])).isEmpty()
+
+
+def test_a_fact_without_a_customer_does_not_extend_the_snapshots(spark, tmp_path):
+    facts = [{"sale_key": 1, "date_key": 20230331}, {"sale_key": 2, "date_key": 20240101, "customer_key": 99}]
+    data_dir = write_tables(tmp_path, fact_sales=facts, dim_customer=[{}], dim_date=calendar())
+    assert rows_of(segments.rfm_quarterly_snapshots(spark, data_dir)) == [("C1", date(2023, 3, 31), 1, 1, 10)]

@@ -60,7 +60,8 @@ def test_stops_before_and_after_publishing_lose_and_double_nothing(spark, tmp_pa
 
 
 def test_late_lines_are_booked_apart_and_kept(spark, tmp_path, store_dir):
-    lines = [{"line_no": n, "order_id": f"O{n}", "batch_date": day} for n, day in enumerate([date(2025, 1, 31), date(2025, 2, 1)])]
+    arrivals = [date(2025, 1, 31), date(2025, 2, 1)]
+    lines = [{"line_no": n, "order_id": f"O{n}", "batch_date": day} for n, day in enumerate(arrivals)]
     totals = feeds.stream_daily_revenue(spark, write_tables(tmp_path, order_lines=lines), store_dir=store_dir)
     assert rows_of(totals) == [(date(2025, 1, 1), "West", 1, 10, 1, 10)]
     assert rows_of(Store(spark, store_dir).read(feeds.LATE_LINES).select("order_id")) == [("O1",)]

@@ -34,19 +34,25 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--output", metavar="FOLDER", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print if there is no --output")
         for option in options(job):
-            wanted = option.annotation
-            wanted = typing.get_args(wanted)[0] if isinstance(wanted, UnionType) else wanted
-            convert, placeholder = _CONVERTERS.get(wanted, (json.loads, "JSON"))
-            flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, type=convert, default=option.default, metavar=placeholder, help="default: %(default)s")
+            _add_option(command, option)
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    wanted = option.annotation
+    if isinstance(wanted, UnionType):
+        wanted = typing.get_args(wanted)[0]
+    convert, placeholder = _CONVERTERS.get(wanted, (json.loads, "JSON"))
+    flag = f"--{option.name.replace('_', '-')}"
+    command.add_argument(flag, type=convert, default=option.default, metavar=placeholder, help="default: %(default)s")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     chosen = vars(build_parser().parse_args(arguments))

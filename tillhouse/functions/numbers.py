@@ -48,6 +48,11 @@ def least_count(whole: str, share: float) -> Column:
     return F.expr(f"({_exact(whole)} * {exact.numerator} + {exact.denominator - 1}) div {exact.denominator}")
 
 
+def share_order(part: str, whole: str) -> Column:
+    """part / whole to 25 decimals. That keeps apart any two different shares of up to three trillion things."""
+    return F.expr(f"CAST({part} AS DECIMAL(25, 12)) / CAST({whole} AS DECIMAL(13, 0))")
+
+
 def fraction_order(numerator: str, *factors: str) -> Column:
     """A sort key that orders count / (count * count) exactly, where doubles would blur close fractions.
 

@@ -9,7 +9,7 @@ Points are rows with standardised double columns. Centres are arrays with one ro
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,8 @@ _FIRST_RESOLUTION = 6.0
 _FINEST_RESOLUTION = 1e15
 # The grid is fine enough once the scatter that it hides is below this share of the clustering's cost.
 _HIDDEN_SHARE = 0.05
+# A centre whose squared move is below this has the same points as before, summed in another order.
+_ROUNDING_NOISE = 1e-26
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Clustering:
 
 
 def assign(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:
-    """Add `cluster`, the number of the nearest centre, and the `squared` distance to it. Ties go to the lower number."""
+    """Add `cluster`, the number of the nearest centre, and the `squared` distance to it. Ties go to the lower."""
     return _with_nearest(points.withColumn("_centres", _constant(centres.tolist(), _CENTRES_TYPE)), features)
 
 
@@ -68,7 +70,7 @@ def refine(
         steps = _iterate(points, features, [results[index].centres for index in moving])
         for index, step in zip(list(moving), steps, strict=True):
             shift = ((step.centres - results[index].centres) ** 2).sum(axis=1).max()
-            if shift * step.sizes.sum() <= tolerance**2 * step.cost or shift < 1e-28:
+            if shift * step.sizes.sum() <= tolerance**2 * step.cost or shift < _ROUNDING_NOISE:
                 moving.remove(index)
             results[index] = step
     return results
@@ -96,7 +98,7 @@ def _iterate(points: DataFrame, features: Sequence[str], all_centres: Sequence[n
 def fit(
     points: DataFrame,
     features: Sequence[str],
-    cluster_counts: Iterable[int],
+    cluster_counts: Sequence[int],
     starts: int = 20,
     seed: int = 42,
     iterations: int = 100,
@@ -106,23 +108,20 @@ def fit(
 
     The result depends on the seed and the points, but not on their order or partitioning.
     """
-    cluster_counts = list(cluster_counts)
-    resolution, seeds = _FIRST_RESOLUTION, None
+    resolution, winners = _FIRST_RESOLUTION, []
     while resolution < _FINEST_RESOLUTION:
         grid = _grid(points, features, resolution)
-        if len(grid.sizes) > _MAX_CELLS:
-            if seeds is not None and len(seeds[-1].sizes) == max(cluster_counts):
-                break
+        if len(grid.sizes) > _MAX_CELLS and not winners:
             resolution /= 2
             continue
-        if not len(grid.sizes):
-            return []
+        if not 0 < len(grid.sizes) <= _MAX_CELLS:
+            break
         counts = sorted({min(count, len(grid.sizes)) for count in cluster_counts})
-        seeds = _best_starts(grid, counts, starts, np.random.default_rng(seed))
-        if grid.cost <= _HIDDEN_SHARE * seeds[-1].cost:
+        winners = _best_starts(grid, counts, starts, np.random.default_rng(seed))
+        if grid.cost <= _HIDDEN_SHARE * winners[-1].cost:
             break
         resolution *= 3
-    return refine(points, features, [start.centres for start in seeds], iterations, tolerance)
+    return refine(points, features, [winner.centres for winner in winners], iterations, tolerance)
 
 
 def _grid(points: DataFrame, features: Sequence[str], resolution: float) -> Clustering:

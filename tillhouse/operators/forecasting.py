@@ -106,7 +106,8 @@ def _fit(timeline: np.ndarray, values: np.ndarray, model: Model) -> dict[str, np
     least_noise = _NOISE_FLOOR * np.abs(values).mean(axis=0)
 
     # A ramp is flat up to its knot and then rises by 1 a month. Only what the straight model lacks of it is new.
-    knots = timeline[_MONTHS_BETWEEN_BENDS : int(count * _BEND_RANGE)] if count >= _MIN_SEASONAL_MONTHS else timeline[:0]
+    knots_end = int(count * _BEND_RANGE) if count >= _MIN_SEASONAL_MONTHS else 0
+    knots = timeline[_MONTHS_BETWEEN_BENDS:knots_end]
     ramps = np.maximum(timeline[:, None] - knots, 0)
     novelty = ramps - straight @ (solver @ ramps[:count])
     bends = _select_bends(novelty[:count], knots, residuals, count * least_noise**2)

@@ -75,8 +75,9 @@ def _salted_join(
     """The salt is a hash of a column, not random, so a task that is run again sends every row to the same place."""
     if not salts:
         return rows.join(table, key, how)
-    hashes, counts = ", ".join(f"{key_hash}L" for key_hash in salts), ", ".join(map(str, salts.values()))
-    salt_count = f"IF({_key_hash(key)} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{_key_hash(key)}], 1)"
+    key_hash, hot = _key_hash(key), ", ".join(f"{value}L" for value in salts)
+    salts_by_hash = f"map_from_arrays(array({hot}), array({', '.join(map(str, salts.values()))}))"
+    salt_count = f"IF({key_hash} IN ({hot}), {salts_by_hash}[{key_hash}], 1)"
     salted = rows.selectExpr("*", f"coalesce(pmod(hash({spread_by}), {salt_count}), 0) AS _salt")
     # Equal keys only hash alike if their types are the same.
     alike = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key})

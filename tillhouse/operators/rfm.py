@@ -5,13 +5,15 @@ to the day after anyone's last, frequency counts distinct orders, and spend, `mo
 """
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.operators.star import Star
 from tillhouse.runtime import stage
+from tillhouse.schemas import TOTAL
 
 FEATURES = ("recency", "frequency", "monetary")
 STANDARDISED = tuple(f"{name}_z" for name in FEATURES)
@@ -19,16 +21,56 @@ STANDARDISED = tuple(f"{name}_z" for name in FEATURES)
 
 def customer_features(star: Star) -> DataFrame:
     """One row per customer with sales. The facts are read once, however often the result is."""
-    totals = (
+    return features_through(star, date.max)[0]
+
+
+def features_through(star: Star, *days: date) -> list[DataFrame]:
+    """For each day, the `customer_features` of the sales up to and including it, all from one pass over the facts."""
+    per_order, per_customer = [], []
+    for n, day in enumerate(days):
+        due = f"full_date <= DATE '{day}'"
+        per_order += [f"max(IF({due}, full_date, NULL)) AS day_{n}", f"sum(IF({due}, total_amount, 0)) AS sum_{n}"]
+        per_customer += [f"max(day_{n}) AS day_{n}", f"count(day_{n}) AS orders_{n}", f"sum(sum_{n}) AS sum_{n}"]
+    orders = star.sales("customer_id", "full_date").groupBy("customer_id", "sale_id").agg(*map(F.expr, per_order))
+    customers = stage(orders.groupBy("customer_id").agg(*map(F.expr, per_customer)))
+
+    def features(n: int) -> DataFrame:
+        active = with_recency(customers.where(f"orders_{n} > 0").withColumnRenamed(f"day_{n}", "last_purchase"))
+        return active.select("customer_id", "recency", f"orders_{n}", F.col(f"sum_{n}").cast(TOTAL))
+
+    return [features(n).toDF("customer_id", *FEATURES) for n in range(len(days))]
+
+
+def quarterly_features(star: Star) -> DataFrame:
+    """The features at every `quarter_end` from a customer's first purchase through anyone's last.
+
+    Here recency counts to the day after the quarter. Facts shrink to one row per order and quarter, then per customer
+    and quarter, before any window sees them, so the calendar bounds every window however much a customer buys.
+    """
+    sums = (F.max("full_date").alias("full_date"), total("total_amount").alias("total_amount"))
+    is_new_order = F.row_number().over(Window.partitionBy("customer_id", "sale_id").orderBy("quarter")) == 1
+    quarters = stage(
         star.sales("customer_id", "full_date")
-        .groupBy("customer_id")
-        .agg(
-            F.max("full_date").alias("last_purchase"),
-            F.count_distinct("sale_id").alias("frequency"),
-            total("total_amount").alias("monetary"),
-        )
+        .groupBy("customer_id", "sale_id", F.trunc("full_date", "quarter").alias("quarter"))
+        .agg(*sums)
+        .withColumn("is_new_order", is_new_order)
+        .groupBy("customer_id", "quarter")
+        .agg(*sums, F.count_if("is_new_order").alias("new_orders"))
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("quarter")
+    before_next_purchase = F.add_months(F.lead("quarter").over(so_far), -3)
+    to_date = {
+        "frequency": F.sum("new_orders").over(so_far),
+        "monetary": F.sum("total_amount").over(so_far).cast(TOTAL),
+        "holds_through": F.coalesce(before_next_purchase, quarters.agg(F.max("quarter")).scalar()),
+    }
+    return (
+        quarters.withColumns(to_date)
+        .withColumn("quarter", F.expr("explode(sequence(quarter, holds_through, INTERVAL 3 MONTHS))"))
+        .withColumn("quarter_end", F.last_day(F.add_months("quarter", 2)))
+        .withColumn("recency", F.datediff("quarter_end", "full_date") + 1)
+        .select("customer_id", "quarter_end", *FEATURES)
     )
-    return with_recency(stage(totals)).select("customer_id", *FEATURES)
 
 
 def with_recency(customers: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding and repairing what a database would have prevented. Files enforce no keys, references or history rules."""
+"""Finding and repairing what a database would have prevented. Files enforce no keys and no history rules."""
 
 from functools import reduce
 
@@ -11,9 +11,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import following, group_max, previous, split_window
 from tillhouse.operators.star import Star
 from tillhouse.operators.validity import valid_versions
-from tillhouse.plans.warehouse import open_warehouse
+from tillhouse.plans.warehouse import open_warehouse, traced_star
 from tillhouse.runtime import stage
-from tillhouse.schemas import CUSTOMER_ATTRIBUTES, DIMENSIONS, FACT_SALES, OPEN_END, WAREHOUSE, primary_key
+from tillhouse.schemas import CUSTOMER_ATTRIBUTES, DIMENSIONS, OPEN_END, WAREHOUSE, primary_key
 from tillhouse.sources.store import read_table
 
 # What should stand only once in each dimension; null where a row does not take part.
@@ -32,9 +32,9 @@ def _unmatched_facts(star: Star) -> DataFrame:
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each fact and dimension that lacks the fact's key. A sound warehouse gives no rows."""
-    references = (f"struct('{t}' AS dimension, {primary_key(t)} AS missing_key, {t} AS found)" for t in DIMENSIONS)
+    keys = ", ".join(f"struct('{t}' AS dimension, {primary_key(t)} AS missing_key, {t} AS found)" for t in DIMENSIONS)
     unmatched = _unmatched_facts(Star.open(spark, data_dir))
-    return unmatched.selectExpr("sale_key", f"inline(array({', '.join(references)}))").where("found IS NULL").drop("found")
+    return unmatched.selectExpr("sale_key", f"inline(array({keys}))").where("found IS NULL").drop("found")
 
 
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def repair_double_load(spark: SparkSession, data_dir: str, *, store_dir: str | N
     The lowest `sale_key` of each set stays, as does every fact that misses one of those dimensions.
     """
     store = open_warehouse(spark, data_dir, store_dir)
-    star = Star(store.read)
+    star = traced_star(store)
     own_values = "sale_id, date_key, quantity, discount, total_amount, profit"
     natural_keys = ("product_id", "customer_id", "region_name")
 
@@ -114,10 +114,10 @@ def rebind_facts_to_sale_date(spark: SparkSession, data_dir: str, *, store_dir:
     A load binds a fact to the version current at load time. Where no version was valid on the day, that key stays.
     """
     store = open_warehouse(spark, data_dir, store_dir)
-    star = Star(store.read)
+    star = traced_star(store)
     facts = lookup(star.facts, {("customer_key", "date_key"): _key_corrections(star)}, "left", spread_by="sale_key")
     corrected = facts.withColumn("customer_key", F.coalesce("new_customer_key", "customer_key"))
-    store.overwrite("fact_sales", corrected.selectExpr(*FACT_SALES.names))
+    store.overwrite("fact_sales", corrected.selectExpr(*star.facts.columns))
     return facts.where("new_customer_key IS NOT NULL").selectExpr(
         "sale_key", "customer_id", "full_date", "customer_key AS old_customer_key", "new_customer_key", "city", "state"
     )

@@ -23,7 +23,8 @@ CHECK_WAREHOUSE_CONSTRAINTS = f"""
 SELECT 'fact_sales' AS table_name, 'foreign_key' AS rule, count(DISTINCT sale_key) AS violations FROM ({ORPHAN_FACTS})
 UNION ALL SELECT 'dim_product', 'natural_key', count(*) - count(DISTINCT product_id) FROM dim_product
 UNION ALL SELECT 'dim_region', 'natural_key', count(*) - count(DISTINCT region_name) FROM dim_region
-UNION ALL SELECT 'dim_customer', 'natural_key', count(*) - count(DISTINCT customer_id) FROM dim_customer WHERE is_current
+UNION ALL SELECT 'dim_customer', 'natural_key', count(*) - count(DISTINCT customer_id)
+    FROM dim_customer WHERE is_current
 {"".join(map(_column_rules, WAREHOUSE))}
 """
 

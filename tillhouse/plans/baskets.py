@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import fraction_order
+from tillhouse.functions.numbers import share_order
 from tillhouse.operators.itemsets import (
     Itemsets,
     count_baskets,
@@ -62,8 +62,8 @@ def save_top_rules(
     itemsets = Itemsets.mine(counted, min_support).table
     strongest = strongest_rules(derive_rules(itemsets, min_confidence), n, ", ").drop("scope")
     orders = counted.selectExpr("sum(IF(size(basket) > 1, orders, 0))", "sum(orders)").fillna(0)
-    rules, order_counts, itemset_count = in_parallel(store.spark, lambda: stage(strongest), orders.first, itemsets.count)
-    log.info("%d of %d orders have several items; %d itemsets are frequent", *order_counts, itemset_count)
+    rules, order_counts, frequent = in_parallel(store.spark, lambda: stage(strongest), orders.first, itemsets.count)
+    log.info("%d of %d orders have several items; %d itemsets are frequent", *order_counts, frequent)
     store.overwrite(TOP_RULES, rules, "csv")
     return rules
 
@@ -81,7 +81,7 @@ def basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_matrix(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """One-hot encode the multi-item orders. `flags` follows the sorted item list, stored beside it as `basket_items`."""
+    """One-hot encode the multi-item orders. `flags` follows the sorted item list, stored as `basket_items`."""
     baskets, store = stage(multi_item(_baskets(Star.open(spark, data_dir)))), Store(spark, store_dir)
     items = baskets.select(F.explode("basket").alias("item")).agg(F.sort_array(F.collect_set("item")).alias("items"))
     with store.transaction():
@@ -170,7 +170,8 @@ def product_pair_rules(
 ) -> DataFrame:
     """Rules between single products that share at least `min_baskets` orders, however large the orders are."""
     rules = pair_rules(Star.open(spark, data_dir).sales("product_id"), "product_id", min_baskets, min_confidence)
-    return rules.withColumns(rule_measures()).select("antecedent", "consequent", "freq", "support", "confidence", "lift")
+    measures = rule_measures()
+    return rules.withColumns(measures).select("antecedent", "consequent", "freq", *measures)
 
 
 def rule_holdout_check(
@@ -226,13 +227,14 @@ def cross_sell_suggestions(
     counted = count_baskets(orders)
     itemsets = Itemsets.mine(counted, min_support)
     rules = derive_rules(itemsets.table, min_confidence).where("size(consequents) = 1")
-    rules = rules.withColumns(rule_measures()).withColumn("strength", fraction_order("freq", "antecedents_freq"))
-    rules = stage(rules.selectExpr("antecedents AS items", "consequents[0] AS suggestion", "confidence", "strength"))
+    rules = stage(rules.selectExpr("antecedents AS items", "consequents[0] AS suggestion", "freq", "antecedents_freq"))
+    rules = rules.select("items", "suggestion", share_order("freq", "antecedents_freq").alias("strength"))
     options = (
         lookup(itemsets.found_in(counted), {"items": rules}, spread_by="basket")
         .where("NOT array_contains(basket, suggestion)")
         .groupBy("basket", "suggestion")
-        .agg(F.max("strength").alias("strength"), F.max("confidence").alias("confidence"))
+        .agg(F.max("strength").alias("strength"))
     )
-    best = stage(top(options, n, [F.desc("strength"), "suggestion"], ["basket"]).drop("strength"))
-    return lookup(orders, {"basket": best}, spread_by="sale_id").select("sale_id", "position", "suggestion", "confidence")
+    best = top(options, n, [F.desc("strength"), "suggestion"], ["basket"])
+    best = stage(best.selectExpr("basket", "position", "suggestion", "double(strength) AS confidence"))
+    return lookup(orders.drop("scope"), {"basket": best}, spread_by="sale_id").drop("basket")

@@ -57,7 +57,9 @@ def _prediction() -> list[Column]:
     return [month_start("month_no").alias("month"), *map(F.expr, named)]
 
 
-def forecast_revenue(spark: SparkSession, data_dir: str, *, horizon: int = 6, store_dir: str | None = None) -> DataFrame:
+def forecast_revenue(
+    spark: SparkSession, data_dir: str, *, horizon: int = 6, store_dir: str | None = None
+) -> DataFrame:
     """Forecast total revenue for the months after the last observed one, and store it with the fitted history."""
     return save_forecast(Store(spark, store_dir), Star.open(spark, data_dir), horizon).orderBy("month")
 
@@ -119,7 +121,7 @@ def forecast_product_demand(
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, *, horizon: int = 6, origins: int = 3) -> DataFrame:
-    """Judge the regional revenue forecast on months it has not seen, and log its error beside the naive forecast's.
+    """Test the regional revenue forecast on months it has not seen, and log its error beside the naive forecast's.
 
     Origins lie one, two, ... horizons before the last month. A region takes part from an origin if it has three
     years of months through it, with every month of the year among them. `naive` is the revenue a year earlier.

@@ -107,13 +107,13 @@ def apply_customer_record(
     effective: date | None = None,
 ) -> None:
     """Apply one record given as five values, effective today or on the given day. Raise ValueError if unusable."""
-    values = (0, effective or date.today(), customer_id, customer_name, segment, city, state)
-    columns = (F.lit(v).cast(field.dataType).alias(field.name) for v, field in zip(values, CUSTOMER_UPDATES, strict=True))
-    record = store.spark.range(1).select(*columns)
+    effective = effective or date.today()
+    values = (0, effective, customer_id, customer_name, segment, city, state)
+    record = store.spark.range(1).select(*map(F.lit, values)).toDF(*CUSTOMER_UPDATES.names).to(CUSTOMER_UPDATES)
     if refused := versions.unusable_records(record).first():
         raise ValueError(f"The record of customer {customer_id!r} is unusable: {refused.reason}")
     with store.transaction():
-        store_versions(store, versions.batch_changes(store.read("dim_customer"), record, values[1]))
+        store_versions(store, versions.batch_changes(store.read("dim_customer"), record, effective))
 
 
 def scd2_batch_update(

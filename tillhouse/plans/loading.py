@@ -19,9 +19,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import Star
 from tillhouse.plans.extracts import MALFORMED_RECORDS, REFUSED_LINES, checked_extract, csv_folder
 from tillhouse.plans.history import REFUSED_RECORDS, days_between, store_versions
-from tillhouse.plans.warehouse import create_tables, fill_calendar, open_warehouse
+from tillhouse.plans.warehouse import create_tables, fill_calendar, open_warehouse, traced_star
 from tillhouse.runtime import in_parallel, stage
-from tillhouse.schemas import CUSTOMER_ATTRIBUTES, FACT_SALES, TRACED_FACTS, WAREHOUSE, primary_key
+from tillhouse.schemas import CUSTOMER_ATTRIBUTES, FACT_SALES, WAREHOUSE, primary_key
 from tillhouse.sources import csv_files
 from tillhouse.sources.store import Store, read_table
 
@@ -31,11 +31,6 @@ _LAST_DAY = "last loaded day"
 _LAST_FACTS = "last loaded facts"
 
 
-def traced_star(store: Store) -> Star:
-    """The stored star, with the `line_no` and `batch_date` that each fact was loaded from."""
-    return Star(store.read).with_facts(store.read("fact_sales", TRACED_FACTS))
-
-
 def load_lines(store: Store, lines: DataFrame, load_date: date | None = None) -> DataFrame:
     """Add staged, accepted lines to the star and return their facts.
 
@@ -123,8 +118,8 @@ def reset_warehouse(store: Store) -> None:
 def row_counts(store: Store) -> DataFrame:
     """One row with the numbers of stored `products`, `customers`, `regions` and `sales`."""
     tables = {"products": "dim_product", "customers": "dim_customer", "regions": "dim_region", "sales": "fact_sales"}
-    tagged = reduce(DataFrame.union, (store.read(table).selectExpr(f"'{name}' AS kind") for name, table in tables.items()))
-    return tagged.selectExpr(*(f"count_if(kind = '{name}') AS {name}" for name in tables))
+    tagged = (store.read(table).selectExpr(f"'{name}' AS kind") for name, table in tables.items())
+    return reduce(DataFrame.union, tagged).selectExpr(*(f"count_if(kind = '{name}') AS {name}" for name in tables))
 
 
 def load_star_schema(

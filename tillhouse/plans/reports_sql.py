@@ -150,7 +150,8 @@ WITH months AS (
     FROM fact_sales JOIN dim_customer USING (customer_key) JOIN dim_date USING (date_key)
     GROUP BY ALL
 )
-SELECT m.*, (sum(m.revenue) OVER (PARTITION BY m.customer_id, m.year ORDER BY m.month))::DECIMAL(22, 2) AS running_total,
+SELECT m.*,
+       (sum(m.revenue) OVER (PARTITION BY m.customer_id, m.year ORDER BY m.month))::DECIMAL(22, 2) AS running_total,
        e.revenue AS prev_year_revenue, {_growth("m.revenue", "e.revenue")} AS yoy_growth_pct
 FROM months m
 LEFT JOIN months e ON e.customer_id = m.customer_id AND e.year = m.year - 1 AND e.month = m.month

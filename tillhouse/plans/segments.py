@@ -7,15 +7,20 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import total
 from tillhouse.operators import clustering
-from tillhouse.operators.rfm import FEATURES, STANDARDISED, Scaling, customer_features
+from tillhouse.operators.rfm import (
+    FEATURES,
+    STANDARDISED,
+    Scaling,
+    customer_features,
+    features_through,
+    quarterly_features,
+)
 from tillhouse.operators.star import Star
 from tillhouse.runtime import in_parallel
-from tillhouse.schemas import TOTAL
 from tillhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -169,9 +174,8 @@ def segment_migration(
     Nothing is retrained for today's labels. Customers per pair of labels are stored as `segment_moves` and logged.
     There are no rows if the past has fewer distinct customers than there are labels.
     """
-    star, store = Star.open(spark, data_dir), Store(spark, store_dir)
-    past = star.during(star.table("dim_date").where(F.col("full_date") <= trained_through))
-    before, after = in_parallel(spark, lambda: customer_features(past), lambda: customer_features(star))
+    store = Store(spark, store_dir)
+    before, after = features_through(Star.open(spark, data_dir), trained_through, date.max)
     SegmentModel.train(before).save(store)
 
     model = SegmentModel.load(Store(spark, store.root))
@@ -184,34 +188,5 @@ def segment_migration(
 
 
 def rfm_quarterly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's recency, frequency and spend at each quarter end from their first purchase on.
-
-    Facts shrink to one row per order and quarter, then per customer and quarter, before any window sees them. The
-    calendar thus bounds every window, however much a customer buys.
-    """
-    star = Star.open(spark, data_dir)
-    quarter = F.trunc("full_date", "quarter")
-    last_quarter = star.sales("full_date").agg(F.max(quarter)).scalar()
-    is_new_order = F.row_number().over(Window.partitionBy("customer_id", "sale_id").orderBy("quarter")) == 1
-    so_far = Window.partitionBy("customer_id").orderBy("quarter")
-    to_date = {
-        "last_purchase": F.col("full_date"),
-        "frequency": F.sum("new_orders").over(so_far),
-        "monetary": F.sum("total_amount").over(so_far).cast(TOTAL),
-        "holds_through": F.coalesce(F.add_months(F.lead("quarter").over(so_far), -3), last_quarter),
-    }
-    sums = (F.max("full_date").alias("full_date"), total("total_amount").alias("total_amount"))
-    return (
-        star.sales("customer_id", "full_date")
-        .groupBy("customer_id", "sale_id", quarter.alias("quarter"))
-        .agg(*sums)
-        .withColumn("is_new_order", is_new_order)
-        .groupBy("customer_id", "quarter")
-        .agg(*sums, F.count_if("is_new_order").alias("new_orders"))
-        .withColumns(to_date)
-        .withColumn("quarter", F.expr("explode(sequence(quarter, holds_through, INTERVAL 3 MONTHS))"))
-        .withColumn("quarter_end", F.last_day(F.add_months("quarter", 2)))
-        .selectExpr(
-            "customer_id", "quarter_end", "datediff(quarter_end, last_purchase) + 1 AS recency", "frequency", "monetary"
-        )
-    )
+    """Every customer's recency, frequency and spend at each quarter end, quarters without purchases included."""
+    return quarterly_features(Star.open(spark, data_dir))

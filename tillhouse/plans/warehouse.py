@@ -13,7 +13,7 @@ from tillhouse.operators.dimensions import calendar_days
 from tillhouse.operators.star import Star
 from tillhouse.plans.summary import register_summary_view
 from tillhouse.runtime import in_parallel, shuffle_partitions
-from tillhouse.schemas import CUSTOMER_ATTRIBUTES, DIM_DATE, DIMENSIONS, PRODUCT_ATTRIBUTES, WAREHOUSE
+from tillhouse.schemas import CUSTOMER_ATTRIBUTES, DIM_DATE, DIMENSIONS, PRODUCT_ATTRIBUTES, TRACED_FACTS, WAREHOUSE
 from tillhouse.sources.store import Store, read_table
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ def create_tables(store: Store) -> None:
 
 
 def open_warehouse(spark: SparkSession, data_dir: str, store_dir: str | None, *tables: str) -> Store:
-    """The store at `store_dir`, starting from `data_dir` for those of the tables, by default all five, that it lacks."""
+    """The store at `store_dir`. Of the named tables, or all five, it adopts those it lacks from `data_dir`."""
     store = Store(spark, store_dir)
     with store.transaction():
         store.adopt(Store(spark, data_dir), tables or WAREHOUSE)
@@ -52,6 +52,11 @@ def open_warehouse(spark: SparkSession, data_dir: str, store_dir: str | None, *t
     return store
 
 
+def traced_star(store: Store) -> Star:
+    """The stored star, with the `line_no` and `batch_date` that each fact was loaded from."""
+    return Star(store.read).with_facts(store.read("fact_sales", TRACED_FACTS))
+
+
 def fill_calendar(store: Store, days: DateRange = CALENDAR, pad_names: bool = True) -> DataFrame:
     """Append the days of the range that `dim_date` lacks, and return them."""
     with store.transaction():

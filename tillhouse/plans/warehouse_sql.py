@@ -1,7 +1,7 @@
 """The results of `warehouse`, stated in DuckDB SQL."""
 
 from tillhouse.plans.reports_sql import REVENUE_BY_PERIOD
-from tillhouse.schemas import WAREHOUSE
+from tillhouse.schemas import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, WAREHOUSE
 
 WAREHOUSE_SQL_QUERY = REVENUE_BY_PERIOD
 
@@ -29,11 +29,11 @@ FROM fact_sales
 GROUP BY ALL
 """
 
-_EXPORTED_TEXTS = "customer_id customer_name segment city state region_name product_id product_name category sub_category"
+_EXPORTED_TEXTS = ("customer_id", *CUSTOMER_ATTRIBUTES, "region_name", "product_id", *PRODUCT_ATTRIBUTES)
 
 EXPORT_FLAT_SALES_CSV = f"""
 SELECT sale_key, nullif(sale_id, '') AS sale_id, full_date,
-       {", ".join(f"nullif({name}, '') AS {name}" for name in _EXPORTED_TEXTS.split())},
+       {", ".join(f"nullif({name}, '') AS {name}" for name in _EXPORTED_TEXTS)},
        quantity, discount, total_amount, profit
 FROM fact_sales
 JOIN dim_date USING (date_key) JOIN dim_product USING (product_key)

@@ -128,10 +128,10 @@ class Store:
         return self._scan([part], rows.schema, table.file_format)
 
     def overwrite(self, name: str, rows: DataFrame, file_format: str = "parquet", **save_options: Any) -> DataFrame:
-        """Replace a table as a whole, as Parquet or CSV, and return it as stored."""
+        """Replace a table as a whole, as Parquet or CSV, and return it as stored. Known tables keep their schema."""
         with self.transaction():
             part = self._write(name, rows, file_format, **save_options)
-            self._tables[name] = _Table(rows.schema.jsonValue(), file_format, [part])
+            self._tables[name] = _Table(TABLES.get(name, rows.schema).jsonValue(), file_format, [part])
         return self.read(name)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -109,7 +109,8 @@ def _checked_with_repeats(lines: DataFrame, calendar: DateRange) -> DataFrame:
 
 def _screen(increment: DataFrame) -> DataFrame:
     """The lines in a staged increment of `_checked_with_repeats`, screened and staged."""
-    lines = increment.where("line_no IS NOT NULL").selectExpr(*ORDER_LINES.names, "order_day", "reason", *screening.DIGEST)
+    checked_columns = (*ORDER_LINES.names, "order_day", "reason", *screening.DIGEST)
+    lines = increment.where("line_no IS NOT NULL").selectExpr(*checked_columns)
     repeated = increment.where("first_line_no IS NOT NULL").select(*screening.DIGEST, "first_line_no")
     return stage(screening.mark_copies(lines, stage_unless_small(repeated)))
 
@@ -138,14 +139,18 @@ def stream_fact_load(
     def apply(increment: DataFrame) -> None:
         screened = _screen(stage(increment, read_in=spark))
         if last_day := screened.agg(F.max("batch_date")).first()[0]:
-            accepted = screening.valid_lines(screened)
-            in_parallel(spark, lambda: loading.load_lines(store, accepted, last_day), lambda: _quarantine(store, screened))
+            in_parallel(
+                spark,
+                lambda: loading.load_lines(store, screening.valid_lines(screened), last_day),
+                lambda: _quarantine(store, screened),
+            )
 
     lines = stream_table(spark, data_dir, "order_lines", files_per_increment)
     follow(_checked_with_repeats(lines, calendar), store, "fact_load", apply, every)
     attributes = ("customer_id", "city", "product_id", "product_name", "region_name")
     measures = ("quantity", "discount", "total_amount", "profit")
-    return loading.traced_star(store).sales(*attributes).select("line_no", "sale_id", "date_key", *attributes, *measures)
+    loaded = warehouse.traced_star(store).sales(*attributes)
+    return loaded.select("line_no", "sale_id", "date_key", *attributes, *measures)
 
 
 def stream_daily_revenue(
@@ -242,12 +247,15 @@ def stream_load_with_live_history(
         feed = increment.where("update_no IS NOT NULL").select(*CUSTOMER_UPDATES.names)
         _quarantine_overtaken(store, feed)
         screened, records = in_parallel(spark, lambda: _screen(increment), lambda: history.admit(store, feed))
-        accepted = screening.valid_lines(screened)
-        in_parallel(spark, lambda: loading.load_with_history(store, accepted, records), lambda: _quarantine(store, screened))
+        in_parallel(
+            spark,
+            lambda: loading.load_with_history(store, screening.valid_lines(screened), records),
+            lambda: _quarantine(store, screened),
+        )
 
     lines = _checked_with_repeats(stream_table(spark, data_dir, "order_lines", files_per_increment), calendar)
     updates = stream_table(spark, data_dir, "customer_updates", files_per_increment)
     follow(lines.unionByName(updates, allowMissingColumns=True), store, "live_history", apply, every)
     attributes = ("customer_id", *CUSTOMER_ATTRIBUTES)
-    loaded = loading.traced_star(store).sales(*attributes).where("line_no IS NOT NULL")
+    loaded = warehouse.traced_star(store).sales(*attributes).where("line_no IS NOT NULL")
     return loaded.select("line_no", "batch_date", "sale_id", "date_key", "total_amount", "customer_key", *attributes)
