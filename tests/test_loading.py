@@ -134,6 +134,13 @@ def test_a_full_refresh_resumes_after_its_last_finished_stage(spark, awkward_dir
     assert all(Store(spark, store_dir).folders(name) == stopped.folders(name) for name in refresh.OUTPUTS[:-1])
 
 
+def test_a_full_refresh_with_another_extract_starts_from_empty(spark, tmp_path, store_dir):
+    for product in ("P1", "P2"):
+        data_dir = write_tables(tmp_path / product, order_lines=[{"line_no": 1, "product_id": product}])
+        refresh.full_refresh_with_restart(spark, data_dir, store_dir=store_dir)
+    assert rows_of(Store(spark, store_dir).read("dim_product").select("product_key", "product_id")) == [(1, "P2")]
+
+
 @pytest.mark.parametrize("repair", [audits.repair_double_load, audits.rebind_facts_to_sale_date])
 def test_a_repair_changes_what_it_reports_and_nothing_on_a_second_run(spark, awkward_dir, store_dir, repair):
     facts = {fact["sale_key"]: fact for fact in read_rows(awkward_dir, "fact_sales")}

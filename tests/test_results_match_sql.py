@@ -1,28 +1,44 @@
-"""Every job whose result SQL can state is compared with that statement, on three kinds of data."""
+"""Every job whose result SQL can state is compared with that statement, on three kinds of data.
+
+On the awkward tables every size check fails, so the jobs take the salted joins and split windows meant for huge ones.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.compare import assert_matches_sql, sql_for
 from tillhouse.catalog import JOBS
 
 STATED = [name for name, job in JOBS.items() if sql_for(job)]
+CASES = [*product(["sample", "awkward"], STATED), *product(["empty"], JOBS)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, sql_for(JOBS[name]))
+def compare(session: SparkSession, name: str, data_dir: str) -> None:
+    result = JOBS[name](session, data_dir)
+    if sql := sql_for(JOBS[name]):
+        assert_matches_sql(result, data_dir, sql)
+    else:
+        assert not any(value for row in result.collect() for value in row)
 
 
-@pytest.mark.usefixtures("nothing_is_small")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_the_plans_for_huge_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_for(JOBS[name]))
+@pytest.fixture(scope="module")
+def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
+    """One small job leaves most cores idle, so the selected cases run a few at a time, each in its own session."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(5), {}
+    for case in selected:
+        session, data_dir = spark.newSession(), request.getfixturevalue(f"{case['data']}_dir")
+        if case["data"] == "awkward":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        running[case["data"], case["name"]] = pool.submit(compare, session, case["name"], data_dir)
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, empty_dir, sql_for(JOBS[name]))
-    else:
-        assert not any(value for row in result.collect() for value in row)
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_the_result_is_as_stated(comparisons, data, name):
+    comparisons[data, name].result()

@@ -4,7 +4,7 @@ Each `new_*` function returns the rows that a table lacks; for an empty table th
 with the lowest `line_no` gives a member its attributes, and keys continue in the order of those lines.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,6 @@ from tillhouse.functions.dates import DateRange, date_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import first_per_key, number_rows
 from tillhouse.operators.screening import in_warehouse_types
-from tillhouse.operators.star import Star
 from tillhouse.runtime import in_parallel, stage
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, OPEN_END, PRODUCT_ATTRIBUTES, TRACED_FACTS
 
@@ -64,24 +63,19 @@ def region_keys(regions: DataFrame) -> DataFrame:
     return regions.groupBy(F.col("region_name").alias("region")).agg(F.max("region_key").alias("region_key"))
 
 
-def resolve_keys(lines: DataFrame, star: Star, typical_lines: DataFrame) -> DataFrame:
-    """Add the product, customer and region key to each line; null where the dimension has no match.
+def resolve_keys(lines: DataFrame, key_tables: Iterable[DataFrame], typical_lines: DataFrame) -> DataFrame:
+    """Add a surrogate key from each table, whose other columns say which lines get it; null where there is no match.
 
-    Lines that already have a `customer_key` keep it. `typical_lines` are cheap to scan and show the hot keys.
+    `typical_lines` are cheap to scan and show the hot keys.
     """
-    keys = {
-        "region": region_keys(star.table("dim_region")),
-        "product_id": product_keys(star.table("dim_product")),
-    }
-    if "customer_key" not in lines.columns:
-        keys["customer_id"] = customer_keys(star.table("dim_customer"))
-    return lookup(lines, keys, "left", spread_by="line_no", typical_rows=typical_lines)
+    tables = {tuple(table.columns[:-1]): table for table in key_tables}
+    return lookup(lines, tables, "left", spread_by="line_no", typical_rows=typical_lines)
 
 
-def new_facts(lines: DataFrame, star: Star, last_key: int) -> DataFrame:
+def new_facts(lines: DataFrame, key_tables: Iterable[DataFrame], last_key: int) -> DataFrame:
     """One fact per accepted line, keyed in `line_no` order after `last_key`. `lines` should be staged."""
     numbered = number_rows(in_warehouse_types(lines), ["line_no"], "sale_key", after=last_key)
-    facts = resolve_keys(numbered, star, lines)
+    facts = resolve_keys(numbered, key_tables, lines)
     return facts.withColumnsRenamed({"order_id": "sale_id", "sales": "total_amount"}).selectExpr(*TRACED_FACTS.names)
 
 

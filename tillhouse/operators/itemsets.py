@@ -58,17 +58,8 @@ class Itemsets:
         if not 0 < min_support <= 1:
             raise ValueError("min_support must be above 0 and at most 1")
         counted = multi_item(counted)
-        # A null item in every basket counts the baskets along with the items.
-        scopes = stage(
-            counted.selectExpr("scope", "orders", "explode(array_append(basket, NULL)) AS item")
-            .groupBy("scope", "item")
-            .agg(F.sum("orders").alias("freq"))
-            .groupBy("scope")
-            .agg(F.max("freq").alias("baskets"), F.collect_list(F.struct("item", "freq")).alias("vocabulary"))
-            .withColumn("needed", least_count("baskets", min_support))
-            .withColumn("frequent_items", F.expr("filter(vocabulary, it -> it.item IS NOT NULL AND it.freq >= needed)"))
-            .drop("vocabulary", "needed")
-        )
+        is_frequent = F.col("freq") >= least_count("baskets", min_support)
+        scopes = stage(_scopes(counted, is_frequent))
         first = scopes.select("scope", "baskets", F.inline("frequent_items"))
         levels = [first.selectExpr("scope", "array(item) AS items", "baskets", "freq")]
 
@@ -76,7 +67,7 @@ class Itemsets:
         while len(levels) != max_size:
             candidates = _extend(found)
             level = candidates.groupBy(*_ITEMSET, "baskets").agg(F.sum("orders").alias("freq"))
-            levels.append(stage(level.where(F.col("freq") >= least_count("baskets", min_support))))
+            levels.append(stage(level.where(is_frequent)))
             # A frequent itemset of size n + 1 has n + 1 frequent subsets of size n.
             if len(levels[-1].head(len(levels) + 1)) <= len(levels):
                 break
@@ -96,6 +87,18 @@ class Itemsets:
         return reduce(DataFrame.union, (rows.select(*baskets.columns, "items") for rows in found))
 
 
+def _scopes(counted: DataFrame, is_frequent: Column) -> DataFrame:
+    totals = counted.groupBy("scope").agg(F.sum("orders").alias("baskets"))
+    members = counted.selectExpr("scope", "orders", "explode(basket) AS item")
+    singles = members.groupBy("scope", "item").agg(F.sum("orders").alias("freq"))
+    return (
+        lookup(singles, {"scope": totals}, spread_by="item", typical_rows=counted)
+        .where(is_frequent)
+        .groupBy("scope", "baskets")
+        .agg(F.collect_list(F.struct("item", "freq")).alias("frequent_items"))
+    )
+
+
 def _roots(baskets: DataFrame, scopes: DataFrame) -> DataFrame:
     """The empty itemset in each basket. `rest` has the frequent items of the basket that may still be added."""
     return lookup(baskets, {"scope": scopes}, spread_by="basket").selectExpr(

@@ -54,21 +54,28 @@ def pair_rules(sales: DataFrame, item: str, min_baskets: int, min_confidence: fl
 def _plan_items(members: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
     """For each item that can be in a rule: how many shared baskets it `needed`, and which baskets it sets aside.
 
-    Size classes double, so an item has a few dozen rows here at most. A frequent item sets aside no more than half
-    of what it needs, since a lower bar in the rest would let too many candidates through.
+    Size classes double, so an item has a few dozen rows here at most. Setting aside more than half of what it needs
+    lets nearly every partner through as a candidate, which only pays for baskets larger than all the rest together.
     """
     of_item = Window.partitionBy("item")
-    by_class = members.groupBy("item", "size_class").count()
+    by_size = of_item.orderBy("size_class")
+    all_smaller = F.expr("sum(pow(2, size_class) * count)").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    running = {
+        "item_freq": F.sum("count").over(of_item),
+        "this_large": F.sum("count").over(by_size.rowsBetween(0, Window.unboundedFollowing)),
+        "outweighs_rest": F.expr("pow(2, size_class)") >= all_smaller,
+    }
+    can_cut_here = "size_class > 0 AND this_large < needed AND (2 * this_large <= needed OR outweighs_rest)"
     return (
-        by_class.withColumn("item_freq", F.sum("count").over(of_item))
-        .withColumn("this_large", F.sum("count").over(of_item.orderBy(F.desc("size_class"))))
+        members.groupBy("item", "size_class")
+        .count()
+        .withColumns(running)
         .withColumn("needed", F.greatest(least_count("item_freq", min_confidence), F.lit(max(min_baskets, 1))))
         .where("item_freq >= needed")
-        .selectExpr("*", f"size_class > 0 AND this_large <= greatest({min_baskets - 1:d}, needed div 2) AS is_aside")
         .groupBy("item", "item_freq", "needed")
         .agg(
-            F.expr("min(IF(is_aside, size_class, NULL)) AS first_class_aside"),
-            F.expr("sum(IF(is_aside, count, 0)) AS baskets_aside"),
+            F.expr(f"min(IF({can_cut_here}, size_class, NULL)) AS first_class_aside"),
+            F.expr(f"max(IF({can_cut_here}, this_large, 0)) AS baskets_aside"),
         )
     )
 

@@ -21,7 +21,7 @@ from tillhouse.operators.ordering import (
     running_sum,
     split_window,
 )
-from tillhouse.runtime import stage, stage_unless_small
+from tillhouse.runtime import stage
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_UPDATES, DIM_CUSTOMER, OPEN_END
 
 FEED_ORDER = ("batch_date", "update_no")
@@ -126,8 +126,8 @@ def first_order_records(lines: DataFrame, customers: DataFrame, records: DataFra
     )
 
 
-def with_key_on_arrival(lines: DataFrame, customers: DataFrame, opened: DataFrame) -> DataFrame:
-    """Add the `customer_key` that is current at the end of a line's `batch_date`.
+def keys_on_arrival(lines: DataFrame, customers: DataFrame, opened: DataFrame) -> DataFrame:
+    """For each `customer_id` and `batch_date` among the lines, the `customer_key` that is current when that day ends.
 
     `customers` is the dimension as it was before the versions in `opened`. The as-of match runs on one row per
     customer and day, so the calendar bounds its window however many lines and versions a customer has.
@@ -137,7 +137,7 @@ def with_key_on_arrival(lines: DataFrame, customers: DataFrame, opened: DataFram
     arrivals = lines.selectExpr("customer_id", "batch_date", "true AS has_lines")
     # A customer's keys rise with each version, so the highest so far is the current one.
     so_far = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("batch_date"))
-    keys = (
+    return (
         earlier.union(later)
         .unionByName(arrivals, allowMissingColumns=True)
         .groupBy("customer_id", "batch_date")
@@ -146,4 +146,3 @@ def with_key_on_arrival(lines: DataFrame, customers: DataFrame, opened: DataFram
         .where("has_lines")
         .drop("has_lines")
     )
-    return lookup(lines, {("customer_id", "batch_date"): stage_unless_small(keys)}, spread_by="line_no")

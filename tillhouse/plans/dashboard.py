@@ -27,15 +27,15 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, *, store_dir: str | No
     """Compute the seven warehouse panels, publish them in place of the previous refresh, and return them.
 
     There is one row per `panel` and `label`. `tally` is the number of orders for 'kpi', of lines for 'day_type', of
-    customers for 'segment' and of units for 'product'. Saved segments, rules and forecast are published alongside
-    as `dashboard_NAME`; a missing one is logged and left out.
+    customers for 'segment' and of units for 'product'. The segments, rules and forecast that are saved in either
+    store are published alongside as `dashboard_NAME`; a missing one is logged and left out.
     """
-    store = Store(spark, store_dir)
+    source, store = Store(spark, data_dir), Store(spark, store_dir)
     with store.transaction():
         for name in (SEGMENTS, TOP_RULES, FORECAST):
-            if (saved := read_saved(store, name)) is not None:
+            if (saved := read_saved(store if store.has(name) else source, name)) is not None:
                 store.overwrite(f"dashboard_{name}", sizes(saved) if name == SEGMENTS else saved)
-        return store.overwrite(PANELS, _panels(Star.open(spark, data_dir)))
+        return store.overwrite(PANELS, _panels(Star(source.read)))
 
 
 def _panels(star: Star) -> DataFrame:

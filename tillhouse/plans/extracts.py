@@ -16,7 +16,6 @@ from tillhouse.functions.dates import CALENDAR, DEFAULT_RUN_DATE, DateRange, par
 from tillhouse.functions.numbers import total_or_zero
 from tillhouse.functions.rules import any_null, over_limit
 from tillhouse.operators import dimensions, screening
-from tillhouse.operators.star import Star
 from tillhouse.runtime import stage
 from tillhouse.schemas import (
     AMOUNT,
@@ -184,12 +183,15 @@ def build_dim_region(
 
 def resolve_fact_keys(spark: SparkSession, data_dir: str, *, calendar: DateRange = CALENDAR) -> DataFrame:
     """Look up the surrogate keys of every accepted line, keeping lines that miss, and log the misses per dimension."""
-    checked = checked_extract(spark, data_dir, calendar)
-    lines = screening.in_warehouse_types(
-        screening.accepted_lines(checked, "order_day", "product_id", "customer_id", "region")
-    )
-    keys = ("product_key", "customer_key", "region_key")
-    matched = dimensions.resolve_keys(lines, Star.open(spark, data_dir), read_table(spark, data_dir, "order_lines"))
+    source, checked = Store(spark, data_dir), checked_extract(spark, data_dir, calendar)
+    lines = screening.accepted_lines(checked, "order_day", "product_id", "customer_id", "region")
+    key_tables = [
+        dimensions.product_keys(source.read("dim_product")),
+        dimensions.customer_keys(source.read("dim_customer")),
+        dimensions.region_keys(source.read("dim_region")),
+    ]
+    matched = dimensions.resolve_keys(screening.in_warehouse_types(lines), key_tables, source.read("order_lines"))
+    keys = [table.columns[-1] for table in key_tables]
     resolved = stage(matched.selectExpr("line_no", "date_key", *keys, f"NOT {any_null(keys)} AS resolved"))
     misses = resolved.selectExpr(*(f"count_if({key} IS NULL) AS {key}" for key in keys)).first()
     log.info("Lines without a match: %s", misses.asDict())

@@ -18,7 +18,7 @@ from tillhouse.operators.ordering import last_per_key
 from tillhouse.operators.screening import fingerprint
 from tillhouse.operators.star import Star
 from tillhouse.plans.extracts import MALFORMED_RECORDS, csv_folder
-from tillhouse.plans.warehouse import open_warehouse
+from tillhouse.plans.warehouse import LOADED, open_warehouse
 from tillhouse.runtime import in_parallel
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_UPDATES
 from tillhouse.sources import csv_files
@@ -26,8 +26,8 @@ from tillhouse.sources.store import Store, read_table
 
 REFUSED_RECORDS = "refused_records"
 
-_LAST_RECORD = "last applied customer record"
-_LAST_DAY = "last applied customer day"
+_LAST_RECORD = f"{LOADED} customer records through"
+_LAST_DAY = f"{LOADED} customer days through"
 
 
 def store_versions(store: Store, changes: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def store_versions(store: Store, changes: DataFrame) -> DataFrame:
 
 def merge_batch(store: Store, feed: DataFrame, effective: date) -> bool:
     """Apply a feed as one batch, in which a customer's first usable record counts. False if it was applied before."""
-    batch = f"customer batch {fingerprint(feed)} on {effective}"
+    batch = f"{LOADED} customer batch {fingerprint(feed)} on {effective}"
     with store.transaction():
         if store.mark(batch):
             return False

@@ -6,8 +6,9 @@ gaps in `line_no` order. A load that stops publishes nothing, and an extract tha
 """
 
 import logging
+from collections.abc import Callable
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,38 +20,72 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import Star
 from tillhouse.plans.extracts import MALFORMED_RECORDS, REFUSED_LINES, checked_extract, csv_folder
 from tillhouse.plans.history import REFUSED_RECORDS, days_between, store_versions
-from tillhouse.plans.warehouse import create_tables, fill_calendar, open_warehouse, traced_star
-from tillhouse.runtime import in_parallel, stage
+from tillhouse.plans.warehouse import LOADED, create_tables, fill_calendar, open_warehouse, traced_star
+from tillhouse.runtime import in_parallel, stage, stage_unless_small
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, FACT_SALES, WAREHOUSE, primary_key
 from tillhouse.sources import csv_files
 from tillhouse.sources.store import Store, read_table
 
 log = logging.getLogger(__name__)
 
-_LAST_DAY = "last loaded day"
-_LAST_FACTS = "last loaded facts"
+_LAST_DAY = f"{LOADED} days through"
+_LAST_FACTS = f"{LOADED} facts"
 
 
-def load_lines(store: Store, lines: DataFrame, load_date: date | None = None) -> DataFrame:
-    """Add staged, accepted lines to the star and return their facts.
+def load_lines(store: Store, lines: DataFrame, load_date: date) -> DataFrame:
+    """Add staged, accepted lines to the star, each under its customer's current version, and return their facts.
 
-    Lines bring their own `customer_key`, or else take the current one; unknown customers then start on `load_date`.
+    A customer without a current version gets one that starts on `load_date`.
     """
-    builders = {"dim_product": dimensions.new_products, "dim_region": dimensions.new_regions}
-    if "customer_key" not in lines.columns:
-        builders["dim_customer"] = partial(dimensions.new_customers, load_date=load_date)
 
-    def extend(table: str) -> None:
-        store.append(table, builders[table](lines, store.read(table)))
-        store.compact(table)
+    def customer_keys() -> DataFrame:
+        added = dimensions.new_customers(lines, store.read("dim_customer"), load_date)
+        return dimensions.customer_keys(_extend(store, "dim_customer", added))
+
+    return _load_facts(store, lines, customer_keys)
+
+
+def load_with_history(store: Store, lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Apply distinct usable customer records and load staged, accepted lines, interleaved by `batch_date`.
+
+    Each fact points to the version that is current once its day's records are applied. Any number of days is
+    handled in one go, with the result that running them one after another would have. Returns the new facts.
+    """
+
+    def customer_keys() -> DataFrame:
+        customers = store.read("dim_customer")
+        all_records = stage(records.unionByName(versions.first_order_records(lines, customers, records)))
+        changes = store_versions(store, versions.sequence_changes(customers, all_records))
+        opened = changes.where(F.col("customer_key") > dimensions.highest_key(customers))
+        return stage_unless_small(versions.keys_on_arrival(lines, customers, opened))
+
+    return _load_facts(store, lines, customer_keys)
+
+
+def _load_facts(store: Store, lines: DataFrame, customer_keys: Callable[[], DataFrame]) -> DataFrame:
+    """Bring the three dimensions up to date side by side, each yielding its keys, and then append the facts."""
+
+    def product_keys() -> DataFrame:
+        added = dimensions.new_products(lines, store.read("dim_product"))
+        return dimensions.product_keys(_extend(store, "dim_product", added))
+
+    def region_keys() -> DataFrame:
+        added = dimensions.new_regions(lines, store.read("dim_region"))
+        return dimensions.region_keys(_extend(store, "dim_region", added))
 
     with store.transaction():
-        last_key, *_ = in_parallel(store.spark, lambda: _last_sale_key(store), *(partial(extend, t) for t in builders))
-        facts = store.append("fact_sales", dimensions.new_facts(lines, Star(store.read), last_key))
-        store.set_mark(_LAST_FACTS, {"folder": store.folders("fact_sales")[-1], "after": last_key})
+        *keys, last = in_parallel(store.spark, customer_keys, product_keys, region_keys, lambda: _last_sale_key(store))
+        facts = store.append("fact_sales", dimensions.new_facts(lines, keys, last))
+        store.set_mark(_LAST_FACTS, {"folder": store.folders("fact_sales")[-1], "after": last})
     return facts
 
 
+def _extend(store: Store, dimension: str, added: DataFrame) -> DataFrame:
+    store.append(dimension, added)
+    store.compact(dimension)
+    return store.read(dimension)
+
+
 def _last_sale_key(store: Store) -> int:
     """If the last thing to change the facts was a load, only that load's facts need to be read."""
     last_load = store.mark(_LAST_FACTS)
@@ -63,10 +98,10 @@ def _last_sale_key(store: Store) -> int:
 def load_extract(store: Store, extract: DataFrame, load_date: date, calendar: DateRange = CALENDAR) -> DataFrame | None:
     """Validate and load raw order lines. Return their facts, or None if the same extract was loaded before."""
     screened = stage(screening.screen(screening.check_lines(extract, calendar)))
-    identity = f"extract {screening.fingerprint(screened.select('line_no', *screening.DIGEST))}"
+    identity = f"{LOADED} extract {screening.fingerprint(screened.select('line_no', *screening.DIGEST))}"
     with store.transaction():
         if store.mark(identity):
-            log.info("%s already holds %s", store.root, identity)
+            log.info("%s has already %s", store.root, identity)
             return None
         create_tables(store)
         facts, *_ = in_parallel(
@@ -77,7 +112,7 @@ def load_extract(store: Store, extract: DataFrame, load_date: date, calendar: Da
         )
         counts = row_counts(store).first().asDict()
         store.set_mark(identity, counts)
-    log.info("Loaded %s; the warehouse now holds %s", identity, counts)
+    log.info("%s has %s and now holds %s", store.root, identity, counts)
     return facts
 
 
@@ -91,28 +126,13 @@ def load_csv_folder(
             store.append(MALFORMED_RECORDS, csv_files.malformed(records))
 
 
-def load_with_history(store: Store, lines: DataFrame, records: DataFrame) -> None:
-    """Apply distinct usable customer records and load staged, accepted lines, interleaved by `batch_date`.
-
-    Each fact points to the version that is current once its day's records are applied. Any number of days is
-    handled in one go, with the result that running them one after another would have.
-    """
-    with store.transaction():
-        customers = store.read("dim_customer")
-        records = stage(records.unionByName(versions.first_order_records(lines, customers, records)))
-        changes = store_versions(store, versions.sequence_changes(customers, records))
-        opened = changes.where(F.col("customer_key") > dimensions.highest_key(customers))
-        keyed = versions.with_key_on_arrival(lines, customers, opened)
-        load_lines(store, stage(keyed.drop("customer_id", *CUSTOMER_ATTRIBUTES, *screening.DIGEST)))
-
-
 def reset_warehouse(store: Store) -> None:
     """Empty the five tables and the quarantines, keeping their schemas. Keys restart, and past loads are forgotten."""
     with store.transaction():
         for name in (*WAREHOUSE, REFUSED_LINES, REFUSED_RECORDS, MALFORMED_RECORDS):
             if store.has(name):
                 store.truncate(name)
-        store.clear_marks()
+        store.clear_marks(LOADED)
 
 
 def row_counts(store: Store) -> DataFrame:

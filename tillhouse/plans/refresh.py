@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import CALENDAR, DEFAULT_RUN_DATE, DateRange
+from tillhouse.operators.screening import fingerprint
 from tillhouse.operators.star import Star
 from tillhouse.plans import baskets, forecasts, loading, segments, summary, warehouse
 from tillhouse.runtime import scratch_scope
@@ -28,27 +29,33 @@ def full_refresh_with_restart(
 ) -> DataFrame:
     """Build the warehouse, summary, forecast, segments and rules from `order_lines`; return each one's row count.
 
-    A stage is published together with the record that it finished, or not at all. Running again with the same
-    store and load date skips the finished stages. Another load date is a new refresh, which adds its extract.
+    A stage is published together with the record that it finished, or not at all, so running again with the same
+    extract and settings skips the finished stages. With another extract the warehouse is emptied and built anew.
     """
-    store = Store(spark, store_dir)
-    star = Star(store.read)
+    store, extract = Store(spark, store_dir), read_table(spark, data_dir, "order_lines")
+    star, this_run = Star(store.read), f"extract {fingerprint(extract)} on {load_date} for {calendar}"
+
+    def load() -> None:
+        if store.folders("fact_sales"):
+            loading.reset_warehouse(store)
+        loading.load_extract(store, extract, load_date, calendar)
+
     stages = {
         "tables": lambda: warehouse.create_tables(store),
         "calendar": lambda: warehouse.fill_calendar(store, calendar),
-        "load": lambda: loading.load_extract(store, read_table(spark, data_dir, "order_lines"), load_date, calendar),
+        "load": load,
         "summary": lambda: summary.save_summary(store, star),
         "forecast": lambda: forecasts.save_forecast(store, star),
         "segments": lambda: store.overwrite(segments.SEGMENTS, segments.learn_segments(star), "csv"),
         "rules": lambda: baskets.save_top_rules(store, star),
     }
     for name, run in stages.items():
-        if store.mark(f"refreshed {name}") == load_date.isoformat():
+        if store.mark(f"refreshed {name}") == this_run:
             log.info("Stage %s has finished before", name)
             continue
         with scratch_scope(), store.transaction():
             run()
-            store.set_mark(f"refreshed {name}", load_date.isoformat())
+            store.set_mark(f"refreshed {name}", this_run)
         log.info("Stage %s finished", name)
     counts = (store.read(name).selectExpr(f"'{name}' AS output", "count(*) AS row_count") for name in OUTPUTS)
     return reduce(DataFrame.union, counts)

@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 FACTS_BY_MONTH = "facts_by_month"
 FLAT_SALES = "flat_sales"
 
+# The marks that say what has gone into the warehouse start with this, so that a reset can forget them.
+LOADED = "loaded"
+
 REVENUE_BY_PERIOD = """
     SELECT year, month, sum(total_amount) AS revenue, format_string('%d-%02d', year, month) AS period
     FROM fact_sales JOIN dim_date USING (date_key)
@@ -45,10 +48,7 @@ def create_tables(store: Store) -> None:
 def open_warehouse(spark: SparkSession, data_dir: str, store_dir: str | None, *tables: str) -> Store:
     """The store at `store_dir`. Of the named tables, or all five, it adopts those it lacks from `data_dir`."""
     store = Store(spark, store_dir)
-    with store.transaction():
-        store.adopt(Store(spark, data_dir), tables or WAREHOUSE)
-        for name in tables or WAREHOUSE:
-            store.create(name, WAREHOUSE[name])
+    store.adopt(Store(spark, data_dir), tables or WAREHOUSE)
     return store
 
 
@@ -86,16 +86,17 @@ def create_warehouse(spark: SparkSession, data_dir: str, *, store_dir: str | Non
     The tables become queryable by name. Running it again neither recreates them nor inserts the rows twice.
     """
     source, store = Store(spark, data_dir), Store(spark, store_dir)
+    inserted = f"{LOADED} tables of {source.root}"
 
     def insert(name: str) -> None:
         store.append(name, source.read(name))
 
     with store.transaction():
         create_tables(store)
-        if source.root != store.root and not store.mark(f"inserted {source.root}"):
+        if source.root != store.root and not store.mark(inserted):
             in_parallel(spark, *(partial(insert, name) for name in DIMENSIONS))
             insert("fact_sales")
-            store.set_mark(f"inserted {source.root}", True)
+            store.set_mark(inserted, True)
     register_views(Star(store.read))
     return reduce(DataFrame.union, (_describe(spark.table(name), name) for name in WAREHOUSE))
 
@@ -172,6 +173,6 @@ def export_flat_sales_csv(spark: SparkSession, data_dir: str, *, store_dir: str
     flat = sales.selectExpr("sale_key", "sale_id", *attributes, "quantity", "discount", "total_amount", "profit")
     store = Store(spark, store_dir)
     # A CSV file with line breaks in its fields is read by one task, so no file may grow without bound.
-    store.overwrite(FLAT_SALES, flat, "csv", maxRecordsPerFile=100_000)
+    store.overwrite(FLAT_SALES, flat, "csv", maxRecordsPerFile=500_000)
     log.info("Exported the flat sales to %s", *store.folders(FLAT_SALES))
     return read_saved(store, FLAT_SALES)

@@ -23,6 +23,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # A load has more stages than Spark keeps compiled code for by default.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("tillhouse").config(map=defaults | (settings or {}))

@@ -165,10 +165,10 @@ class Store:
         with self.transaction():
             self._marks[name] = value
 
-    def clear_marks(self) -> None:
-        """Forget all recorded progress."""
+    def clear_marks(self, prefix: str) -> None:
+        """Forget all marks whose names start with the prefix."""
         with self.transaction():
-            self._marks.clear()
+            self._marks = {name: value for name, value in self._marks.items() if not name.startswith(prefix)}
 
     def _load_newest(self) -> None:
         """Versions are numbered without gaps, so doubling and halving steps find the last without a listing."""

@@ -15,7 +15,7 @@ from tillhouse.functions.rules import any_null
 from tillhouse.operators import screening, versions
 from tillhouse.plans import history, loading, warehouse
 from tillhouse.plans.extracts import MALFORMED_RECORDS, REFUSED_LINES
-from tillhouse.runtime import in_parallel, stage, stage_unless_small
+from tillhouse.runtime import in_parallel, is_small, stage
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_UPDATES, ORDER_LINES, RAW_TOTAL
 from tillhouse.sources import csv_files
 from tillhouse.sources.archive import restore_files
@@ -108,11 +108,12 @@ def _checked_with_repeats(lines: DataFrame, calendar: DateRange) -> DataFrame:
 
 
 def _screen(increment: DataFrame) -> DataFrame:
-    """The lines in a staged increment of `_checked_with_repeats`, screened and staged."""
+    """The lines in a staged increment of `_checked_with_repeats`, screened and cheap to read again."""
     checked_columns = (*ORDER_LINES.names, "order_day", "reason", *screening.DIGEST)
     lines = increment.where("line_no IS NOT NULL").selectExpr(*checked_columns)
-    repeated = increment.where("first_line_no IS NOT NULL").select(*screening.DIGEST, "first_line_no")
-    return stage(screening.mark_copies(lines, stage_unless_small(repeated)))
+    repeated = stage(increment.where("first_line_no IS NOT NULL").select(*screening.DIGEST, "first_line_no"))
+    screened = screening.mark_copies(lines, repeated)
+    return screened if is_small(repeated) else stage(screened)
 
 
 def _quarantine(store: Store, screened: DataFrame) -> None:
