@@ -94,7 +94,7 @@ def test_intervals_cover_about_four_in_five_unseen_months(spark):
     assert 0.76 < np.mean(covered) < 0.84
 
 
-def test_a_planted_change_of_slope_is_reported_and_a_straight_trend_has_none(spark, tmp_path):
+def test_a_planted_change_of_slope_is_significant_and_noise_is_not(spark, tmp_path):
     noise = np.random.default_rng(1).normal(0, 10, size=(2, 60))
     fall = [25 * max(month - 30, 0) for month in range(60)]
     facts = [
@@ -109,9 +109,8 @@ def test_a_planted_change_of_slope_is_reported_and_a_straight_trend_has_none(spa
     ]
     products = [{"product_key": 0, "category": "steady"}, {"product_key": 1, "category": "turning"}]
     data_dir = write_tables(tmp_path, fact_sales=facts, dim_product=products, dim_date=calendar())
-    steady, start, turn = forecasts.forecast_trend_changes(spark, data_dir).orderBy("category", "month_start").collect()
-    assert (steady.slope_change, start.slope_change, start.month_start) == (None, None, date(2020, 1, 1))
-    assert turn.month_start == date(2022, 7, 1)
+    steady, turn = forecasts.forecast_trend_changes(spark, data_dir).orderBy("category").collect()
+    assert (steady.is_significant, turn.is_significant, turn.month_start) == (False, True, date(2022, 7, 1))
     assert (steady.slope_after, turn.slope_before, turn.slope_after) == pytest.approx((10, 10, -15), abs=0.7)
 
 

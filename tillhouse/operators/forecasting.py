@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-COMPONENTS = ("trend", "yearly", "margin", "slope", "bend")
+COMPONENTS = ("trend", "yearly", "margin", "slope", "bend", "evidence")
 
 _MIN_MONTHS = 2
 _MIN_SEASONAL_MONTHS = 24
@@ -28,6 +28,7 @@ _BEND_RANGE = 0.8
 _PARAMETERS_PER_BEND = 3
 # Noise is taken to be at least this share of a series' level, so an exact fit still gets an interval and no bends.
 _NOISE_FLOOR = 1e-4
+_TINY = 1e-9
 
 
 @dataclass(frozen=True)
@@ -35,12 +36,14 @@ class Model:
     """Settings of the fit.
 
     A recent bend is weak evidence for the months ahead. `max_drift` is how far bends may pull the forecast away from
-    that of a straight trend, in multiples of the straight fit's typical error; beyond it they are damped.
+    that of a straight trend, in multiples of the straight fit's typical error; beyond it they are damped. With
+    `always_bend`, a trend gets its most likely bend even if noise could explain it.
     """
 
     horizon: int = 6
     coverage: float = 0.8
     max_drift: float = 2.0
+    always_bend: bool = False
 
     def __post_init__(self):
         if self.horizon < 1 or not 0 < self.coverage < 1:
@@ -56,10 +59,13 @@ def gather_series(points: DataFrame, keys: Sequence[str], value: str) -> DataFra
 def forecast(series: DataFrame, model: Model, with_history: bool = False, after: str | None = None) -> DataFrame:
     """Fit every gathered series of two or more months; give a row per future month, and optionally per observed one.
 
-    The future starts after the series' last month, or after the month in the column `after`.
-    Rows keep the series' other columns and add `month_no`, `is_future`, the prediction `fitted` and its parts `trend`
-    and `yearly`, the interval's half width `margin`, the trend's monthly `slope` from there on, and the `bend` by
-    which that slope has just changed. Series of under two years get a straight trend and no season.
+    The future starts after the series' last month, or after the month in the column `after`. Series of under two
+    years get a straight trend and no season. Rows keep the series' other columns and add:
+
+    - `month_no` and `is_future`;
+    - the prediction `fitted`, its parts `trend` and `yearly`, and the interval's half width `margin`;
+    - the trend's monthly `slope` from there on, and the `bend` by which that slope has just changed;
+    - the `evidence` for the series' bends as a whole, which is positive if the criterion prefers them to a line.
     """
     fields = ", ".join(f"{name} double" for name in COMPONENTS)
 
@@ -110,8 +116,9 @@ def _fit(timeline: np.ndarray, values: np.ndarray, model: Model) -> dict[str, np
     knots = timeline[_MONTHS_BETWEEN_BENDS:knots_end]
     ramps = np.maximum(timeline[:, None] - knots, 0)
     novelty = ramps - straight @ (solver @ ramps[:count])
-    bends = _select_bends(novelty[:count], knots, residuals, count * least_noise**2)
-    drift = _rms(novelty[count:] @ bends) / np.maximum(_rms(residuals), np.finfo(float).tiny)
+    bends = _select_bends(novelty[:count], knots, residuals, least_noise, insist=model.always_bend)
+    evidence = _evidence(_rms(residuals), _rms(residuals - novelty[:count] @ bends), least_noise, count)
+    drift = _rms(novelty[count:] @ bends) / (_rms(residuals) + _TINY)
     bends /= np.maximum(drift / model.max_drift, 1)
     weights = solver @ (values - ramps[:count] @ bends)
 
@@ -125,6 +132,7 @@ def _fit(timeline: np.ndarray, values: np.ndarray, model: Model) -> dict[str, np
         "margin": _student_quantile(0.5 + model.coverage / 2, spare) * np.outer(spread, noise),
         "slope": weights[1] + (timeline[:, None] >= knots) @ bends,
         "bend": (timeline[:, None] == knots) @ bends,
+        "evidence": (evidence - _PARAMETERS_PER_BEND * np.count_nonzero(bends, axis=0))[None],
     }
 
 
@@ -139,7 +147,12 @@ def _straight_design(timeline: np.ndarray, count: int) -> np.ndarray:
 
 
 def _select_bends(
-    ramps: np.ndarray, knots: np.ndarray, residuals: np.ndarray, least_error: np.ndarray, chosen: Sequence[int] = ()
+    ramps: np.ndarray,
+    knots: np.ndarray,
+    residuals: np.ndarray,
+    least_noise: np.ndarray,
+    chosen: Sequence[int] = (),
+    insist: bool = False,
 ) -> np.ndarray:
     """The change of slope per knot and series, by forward selection. Series that pick the same knot go on together."""
     chosen, count = list(chosen), len(residuals)
@@ -152,16 +165,23 @@ def _select_bends(
 
     unexplained = residuals - ramps @ bends
     candidates = ramps[:, free] - ramps[:, chosen] @ (solver @ ramps[:, free])
-    gains = (candidates.T @ unexplained) ** 2 / np.maximum((candidates**2).sum(axis=0), 1e-9)[:, None]
-    error = (unexplained**2).sum(axis=0) + least_error
-    pays_off = error - gains.max(axis=0) < error * count ** (-_PARAMETERS_PER_BEND / count)
+    gains = (candidates.T @ unexplained) ** 2 / ((candidates**2).sum(axis=0)[:, None] + _TINY)
+    error = _rms(unexplained)
+    error_with_best = np.sqrt(np.maximum(error**2 - gains.max(axis=0) / count, 0))
+    pays_off = insist | (_evidence(error, error_with_best, least_noise, count) > _PARAMETERS_PER_BEND)
     best = free[gains.argmax(axis=0)]
     for knot in np.unique(best[pays_off]):
         series = pays_off & (best == knot)
-        bends[:, series] = _select_bends(ramps, knots, residuals[:, series], least_error[series], [*chosen, knot])
+        bends[:, series] = _select_bends(ramps, knots, residuals[:, series], least_noise[series], [*chosen, knot])
     return bends
 
 
+def _evidence(error: np.ndarray, lower_error: np.ndarray, least_noise: np.ndarray, count: int) -> np.ndarray:
+    """How many parameters a drop in the typical error over `count` months is worth, by the information criterion."""
+    floor = least_noise + _TINY
+    return 2 * count * np.log(np.hypot(error, floor) / np.hypot(lower_error, floor)) / np.log(count)
+
+
 def _rms(values: np.ndarray) -> np.ndarray:
     return np.sqrt((values**2).mean(axis=0))
 

@@ -25,16 +25,29 @@ _NATURAL_KEYS = {
 
 
 def _unmatched_facts(star: Star) -> DataFrame:
-    """Facts that miss a dimension, with a column per dimension that is null where they miss it."""
-    markers = {primary_key(t): star.table(t).selectExpr(primary_key(t), f"true AS {t}") for t in DIMENSIONS}
-    return lookup(star.facts, markers, "left", spread_by="sale_key").where(any_null(DIMENSIONS))
+    """Facts that miss a dimension, with a column per dimension that is true where they miss it.
+
+    A large dimension only meets the facts' distinct keys. The facts then meet the few keys that it lacks.
+    """
+    listed_keys, is_missed = {}, {}
+    for table in DIMENSIONS:
+        key = primary_key(table)
+        keys = star.table(table).select(key)
+        if is_small(keys):
+            is_missed[table] = F.isnull(table)
+        else:
+            keys = stage(star.facts.select(key).distinct().join(keys, key, "left_anti"))
+            is_missed[table] = F.isnotnull(table)
+        listed_keys[key] = keys.withColumn(table, F.lit(True))
+    marked = lookup(star.facts, listed_keys, "left", spread_by="sale_key").withColumns(is_missed)
+    return marked.where(" OR ".join(DIMENSIONS))
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each fact and dimension that lacks the fact's key. A sound warehouse gives no rows."""
-    keys = ", ".join(f"struct('{t}' AS dimension, {primary_key(t)} AS missing_key, {t} AS found)" for t in DIMENSIONS)
+    keys = ", ".join(f"struct('{t}' AS dimension, {primary_key(t)} AS missing_key, {t} AS missed)" for t in DIMENSIONS)
     unmatched = _unmatched_facts(Star.open(spark, data_dir))
-    return unmatched.selectExpr("sale_key", f"inline(array({keys}))").where("found IS NULL").drop("found")
+    return unmatched.selectExpr("sale_key", f"inline(array({keys}))").where("missed").drop("missed")
 
 
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Approximate answers with stated error, for questions whose exact answer costs a shuffle of all facts."""
+"""Approximate answers with stated error, from summaries of bounded size: sketches and a uniform sample."""
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession

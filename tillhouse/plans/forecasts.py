@@ -166,21 +166,21 @@ def backtest_errors(backtest: DataFrame) -> DataFrame:
 def forecast_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and by how much the fitted revenue trend of each category changes its slope.
 
-    There is a row for each straight stretch of the trend: its first month, the `trend` level there, and slopes in
-    monthly revenue gained per month. A category's first stretch has no `slope_before` and no `slope_change`, so a
-    category with only that row has a trend that never bends by more than noise explains.
+    Slopes are in monthly revenue gained per month. Every category with two years of sales shows at least its most
+    likely change. `is_significant` says whether its changes explain more than noise would; only then do they enter
+    a forecast.
     """
     series = gather_series(monthly_totals(Star.open(spark, data_dir), ["category"]), ["category"], "revenue")
-    fitted = forecast(series.selectExpr("*", "months[0] AS first"), Model(max_drift=math.inf), with_history=True)
     return (
-        fitted.where("bend <> 0 OR month_no = first")
-        .withColumns({"month_start": month_start("month_no"), "slope_change": F.expr("nullif(bend, 0)")})
+        forecast(series, Model(max_drift=math.inf, always_bend=True), with_history=True)
+        .where("bend <> 0")
+        .withColumn("month_start", month_start("month_no"))
         .selectExpr(
             "category",
             "month_start",
-            "trend",
-            "slope - slope_change AS slope_before",
+            "slope - bend AS slope_before",
             "slope AS slope_after",
-            "slope_change",
+            "bend AS slope_change",
+            "evidence > 0 AS is_significant",
         )
     )
