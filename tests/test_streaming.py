@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -59,6 +60,35 @@ def test_stops_before_and_after_publishing_lose_and_double_nothing(spark, tmp_pa
     assert_matches_sql(run(), data_dir, sql_for(job))
 
 
+def test_a_running_stream_picks_up_a_file_however_old_its_time_stamp(spark, tmp_path, store_dir):
+    data_dir = write_tables(tmp_path, dim_product=[{}])
+    land(data_dir, "fact_sales", [{"sale_key": 1}])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(facts.stream_top_products, spark, data_dir, store_dir=store_dir, every="50 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            old_file = tmp_path / "old.parquet"
+            pq.write_table(as_table("fact_sales", [{"sale_key": 2}]), old_file)
+            os.utime(old_file, (time.time() - 365 * 86_400,) * 2)
+            old_file.rename(tmp_path / "fact_sales.parquet" / "old.parquet")
+            time.sleep(0.2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result()) == [(1, "Binder", None, 20, 2)]
+
+
+def test_a_table_that_jobs_write_is_refused_rather_than_followed_in_part(spark, tmp_path):
+    data_dir = write_tables(tmp_path, dim_product=[{}], fact_sales=[{"sale_key": 1}])
+    store = Store(spark, data_dir)
+    store.append("fact_sales", store.read("fact_sales"))
+    with pytest.raises(ValueError, match="jobs write fact_sales"):
+        facts.stream_top_products(spark, data_dir)
+
+
 def test_late_lines_are_booked_apart_and_kept(spark, tmp_path, store_dir):
     arrivals = [date(2025, 1, 31), date(2025, 2, 1)]
     lines = [{"line_no": n, "order_id": f"O{n}", "batch_date": day} for n, day in enumerate(arrivals)]

@@ -12,6 +12,7 @@ from types import UnionType
 from tillhouse.catalog import JOBS, options
 from tillhouse.functions.dates import DateRange
 from tillhouse.runtime import build_session
+from tillhouse.sources.store import FORMAT_OPTIONS
 
 
 def date_range(text: str) -> DateRange:
@@ -37,7 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--output", metavar="FOLDER", help="write the result as Parquet to this new folder")
+        command.add_argument("--output", metavar="FOLDER", help="write the result to this new folder")
+        command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="the format of --output")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print if there is no --output")
         for option in options(job):
             _add_option(command, option)
@@ -55,12 +57,13 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    chosen = vars(build_parser().parse_args(arguments))
-    job, data_dir, output, show = (chosen.pop(name) for name in ("job", "data_dir", "output", "show"))
+    chosen = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    result = JOBS[job](build_session(), data_dir, **chosen)
-    if output:
-        result.write.parquet(output)
+    job = JOBS[chosen.job]
+    settings = {option.name: getattr(chosen, option.name) for option in options(job)}
+    result = job(build_session(), chosen.data_dir, **settings)
+    if chosen.output:
+        result.write.save(chosen.output, chosen.format, **FORMAT_OPTIONS[chosen.format])
     else:
-        result.show(show, truncate=False)
+        result.show(chosen.show, truncate=False)

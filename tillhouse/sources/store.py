@@ -25,7 +25,7 @@ from tillhouse.schemas import TABLES
 from tillhouse.sources.folders import Folder
 
 # With these options every character of a text survives the trip through CSV.
-_FORMAT_OPTIONS = {
+FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
         "header": True,
@@ -198,14 +198,14 @@ class Store:
 
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet", **save_options: Any) -> str:
         part = f"{name}/{self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(f"{self.root}/{part}", file_format, **_FORMAT_OPTIONS[file_format], **save_options)
+        rows.write.save(f"{self.root}/{part}", file_format, **FORMAT_OPTIONS[file_format], **save_options)
         return part
 
     def _scan(self, parts: Sequence[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
         """`NAME.parquet` is read on its own, because it may have partition folders that the other parts lack."""
         if not parts:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format]).schema(schema)
+        reader = self.spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format]).schema(schema)
         groups = [parts[:1], parts[1:]] if parts[0].endswith(".parquet") else [parts]
         scans = (reader.load(self._locate(group)).selectExpr(*schema.names) for group in groups if group)
         return reduce(DataFrame.union, scans)

@@ -3,4 +3,5 @@
 A job follows the files of a table in `data_dir` and publishes to `store_dir`, which also holds its checkpoint. By
 default it catches up on what has landed, stops, and returns the stored result; the next run continues from there.
 With `every`, such as "1 minute", it keeps running. `files_per_increment` bounds what one increment takes on.
+Files must land whole, by renaming or as finished uploads.
 """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.runtime import scratch_scope
+from tillhouse.runtime import is_local, scratch_scope
 from tillhouse.schemas import TABLES
 from tillhouse.sources.store import Store
 
@@ -26,14 +26,18 @@ _STATE_SETTINGS = {
 
 def file_reader(spark: SparkSession, files_per_increment: int | None) -> DataStreamReader:
     """A reader that takes files in the order they landed: that many at a time, or all that are there."""
-    reader = spark.readStream
+    # By default Spark would pass over a file that lands with a time stamp a week older than the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_increment) if files_per_increment else reader
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_increment: int | None = None) -> DataFrame:
     """The rows of `NAME.parquet` as a stream with the table's declared schema."""
+    source = Store(spark, data_dir)
+    if source.folders(name) != [f"{source.root}/{name}.parquet"]:
+        raise ValueError(f"A stream follows the files that land in {name}.parquet, but jobs write {name} in {data_dir}")
     # As a pattern, the name matches a single file as well as a folder.
-    return file_reader(spark, files_per_increment).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_reader(spark, files_per_increment).schema(TABLES[name]).parquet(f"{source.root}/{{{name}.parquet}}")
 
 
 def follow(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None], every: str | None) -> None:
@@ -56,7 +60,7 @@ def follow(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFram
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_set(store.spark, _STATE_SETTINGS):
+    with _state_defaults(store.spark):
         query = writer.start(checkpointLocation=f"{store.root}/_checkpoints/{name}")
     try:
         query.awaitTermination()
@@ -65,8 +69,12 @@ def follow(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFram
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only for that moment."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A query copies them when it starts, so they are undone after."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each shuffle partition opens a state store, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])
