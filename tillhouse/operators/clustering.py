@@ -8,14 +8,15 @@ candidates, so the winner is near its optimum and needs only a few passes over a
 Points are rows with standardised double columns. Centres are arrays with one row per cluster.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.constants import constant
+
 _CENTRES_TYPE = "array<array<double>>"
 
 _MAX_CELLS = 20_000
@@ -38,12 +39,7 @@ class Clustering:
 
 def assign(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:
     """Add `cluster`, the number of the nearest centre, and the `squared` distance to it. Ties go to the lower."""
-    return _with_nearest(points.withColumn("_centres", _constant(centres.tolist(), _CENTRES_TYPE)), features)
-
-
-def _constant(value: list, data_type: str) -> Column:
-    """Centres enter a plan as one array, not as separate numbers, so every iteration reuses the same generated code."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return _with_nearest(points.withColumn("_centres", constant(centres.tolist(), _CENTRES_TYPE)), features)
 
 
 def _with_nearest(points: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -78,7 +74,7 @@ def refine(
 
 def _iterate(points: DataFrame, features: Sequence[str], all_centres: Sequence[np.ndarray]) -> list[Clustering]:
     """Assign every point and move every centre, in one aggregate with a row per clustering and cluster."""
-    each = F.posexplode(_constant([centres.tolist() for centres in all_centres], f"array<{_CENTRES_TYPE}>"))
+    each = F.posexplode(constant([centres.tolist() for centres in all_centres], f"array<{_CENTRES_TYPE}>"))
     clusters = (
         _with_nearest(points.select(*features, each.alias("clustering", "_centres")), features)
         .groupBy("clustering", "cluster")

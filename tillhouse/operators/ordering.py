@@ -1,46 +1,55 @@
 """Order-dependent results without sending a table, or one large group, through a single task.
 
-An ordinary window sorts each of its partitions in one task. Here the sort order is first cut into pieces of bounded
-size. Windows run within the pieces, and one summary row per piece carries counts and neighbours across the cuts.
+An ordinary window sorts each partition in one task. Here the sort order is first cut into ranges of similar size.
+Windows run within the ranges, and one summary row per range carries counts and neighbours across the cuts.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.functions.constants import constant
 from tillhouse.runtime import is_small, shuffle_partitions, stage, stage_unless_small
 
 # Several ranges per task even out the luck of hashing ranges to tasks.
 _RANGES_PER_TASK = 4
+_PROBES_PER_RANGE = 10
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Add a bigint column that counts from `after` + 1 without gaps. The order columns are read twice.
+    """Add a bigint column that counts from `after` + 1 without gaps, in the order of unique, non-null columns.
 
-    The order is a unique bigint, such as a line number, optionally preceded by a date. Because it is unique, cutting
-    off its low 16 bits gives blocks of at most 65,536 rows however the values are spread. Rows are numbered within
-    their block. The sizes of the blocks are summed up in the same way, in sections that cut off 24 bits more.
+    The cuts between the ranges are estimated once and become constants of the plan. Every scan and every retried
+    task therefore puts a row into the same range, and a poor estimate can only cost balance. The order columns are
+    read several times, so callers stage rows that are costly to compute.
     """
-    *leading, unique = order_by
-    section, block = [*leading, "_section"], [*leading, "_block"]
-
-    def rows_before(window: WindowSpec) -> Column:
-        return F.coalesce(F.sum("count").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    blocked = rows.withColumn("_block", F.shiftright(unique, 16))
-    blocks = blocked.groupBy(block).count().withColumn("_section", F.shiftright("_block", 24))
-    sections = blocks.groupBy(section).agg(F.sum("count").alias("count"))
-    sections = sections.select(*section, rows_before(Window.orderBy(section)).alias("_before_section"))
-    offsets = (
-        blocks.withColumn("_before_block", rows_before(Window.partitionBy(section).orderBy("_block")))
-        .join(sections, section)
-        .selectExpr(*block, f"{after:d}L + _before_section + _before_block AS _offset")
-    )
-    number = F.col("_offset") + F.row_number().over(Window.partitionBy(block).orderBy(unique))
-    # The hint keeps the small table of offsets on the build side, and the join then shares the window's shuffle.
-    return blocked.join(offsets.hint("shuffle_hash"), block).select(*rows.columns, number.alias(name))
+    key = order_by[0] if len(order_by) == 1 else f"struct({', '.join(order_by)})"
+    range_count = _range_count(rows)
+    steps = ", ".join(str(2**power) for power in reversed(range((range_count - 1).bit_length())))
+    binary_search = f"aggregate(array({steps}), 0, (n, step) -> IF(get(_cuts, n + step - 1) <= {key}, n + step, n))"
+    ranged = rows.withColumn("_cuts", _cuts(rows, key, range_count)).withColumn("_range", F.expr(binary_search))
+
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    offsets = list(accumulate((sizes.get(n, 0) for n in range(range_count)), initial=after))
+    offset = F.get(constant(offsets, "array<bigint>"), "_range")
+    within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
+    return ranged.drop("_cuts").withColumn(name, offset + within_range).drop("_range")
+
+
+def _range_count(rows: DataFrame) -> int:
+    return _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+
+def _cuts(rows: DataFrame, key: str, range_count: int) -> Column:
+    """A sorted array of the key values between ranges of similar size, from a fixed number of probes per range."""
+    keys = rows.selectExpr(f"{key} AS key")
+    probes = keys.sample(min(1.0, range_count * _PROBES_PER_RANGE / max(keys.count(), 1)), seed=0)
+    ordered = [probe.asDict(recursive=True)["key"] for probe in sorted(probes.collect())]
+    cuts = [ordered[n * len(ordered) // range_count] for n in range(1, range_count)] if ordered else []
+    return constant(cuts, f"array<{keys.dtypes[0][1]}>")
 
 
 @dataclass(frozen=True)
@@ -108,9 +117,8 @@ def split_window(
         return rows.withColumns({name: function.within(window) for name, function in functions.items()})
 
     # Staging pins each row to its range, so that both passes below agree even if tasks run again.
-    range_count = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    ranged = rows.repartitionByRange(range_count, *group_by, *order_by).withColumn("_range", F.spark_partition_id())
-    ranged = stage(ranged).withColumn("_group", F.struct(*group_by))
+    ranged = rows.repartitionByRange(_range_count(rows), *group_by, *order_by)
+    ranged = stage(ranged.withColumn("_range", F.spark_partition_id())).withColumn("_group", F.struct(*group_by))
 
     # Only the groups that a cut runs through need anything carried: at most two rows per range to broadcast.
     of_group = Window.partitionBy("_group")

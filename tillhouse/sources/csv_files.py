@@ -87,11 +87,13 @@ def order_records(lines: DataFrame) -> DataFrame:
         records.where("record_no = 0")
         .groupBy(file_id("file_name"), "file_name")
         .agg(F.expr("max(IF(runaway, NULL, fields)) AS header"))
+        # One task takes one row per file, which is no more than the listing that Spark already holds in memory.
+        .repartition(1)
+        .sortWithinPartitions("file_id", "file_name")
         .selectExpr(
             "file_id",
             "file_name",
-            # This window takes one row per file, no more than the listing that Spark already holds in memory.
-            "row_number() OVER (ORDER BY file_id, file_name) AS file_no",
+            "monotonically_increasing_id() + 1 AS file_no",
             "size(header) AS width",
             f"transform(array({headers}), name -> int(array_position(header, name)) - 1) AS positions",
         )
