@@ -117,12 +117,20 @@ def test_archived_files_are_ingested_once(spark, data_dir, store_dir):
         assert_same_rows(rows_of(stream_csv_ingest(spark, data_dir, store_dir=store_dir)), log_by_hand(data_dir))
 
 
+@pytest.fixture
+def checkpoint_compacted_often(spark):
+    spark.conf.set("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    yield
+    spark.conf.unset("spark.sql.streaming.fileSource.log.compactInterval")
+
+
+@pytest.mark.usefixtures("checkpoint_compacted_often")
 def test_files_are_ingested_as_they_land(spark, awkward_dir, store_dir, tmp_path):
     landing, files = tmp_path / "landing", read_rows(awkward_dir, "order_files")
     landing.mkdir()
     for arrivals in (files[4:], files[:4]):
         for file in arrivals:
-            (landing / f"{file['file_id']}_orders.csv").write_bytes(file["content"])
+            (landing / f"{file['file_id']}_May orders+é.csv").write_bytes(file["content"])
         log = stream_csv_ingest(spark, "unused", csv_dir=str(landing), store_dir=store_dir, files_per_increment=3)
     expected = log_by_hand(awkward_dir)
     assert_same_rows(rows_of(log), expected)

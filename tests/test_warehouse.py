@@ -1,5 +1,7 @@
 from datetime import date
 
+import pytest
+
 from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of
 from tests.tables import read_rows
 from tillhouse.cli import main
@@ -62,3 +64,14 @@ def test_the_command_line_passes_typed_options_and_prints_or_saves(spark, awkwar
     output = str(tmp_path / "lines")
     main(["clean_order_lines", awkward_dir, "--calendar", "2024-11-01..2024-11-02", "--output", output])
     assert {row.order_date for row in spark.read.parquet(output).collect()} == {date(2024, 11, 1)}
+
+
+def test_the_command_line_applies_one_record_and_empties_a_warehouse(spark, awkward_dir, store_dir, capsys):
+    record = ["--customer-id", "new", "--customer-name", "Bo", "--city", "Reno", "--effective", "2025-05-06"]
+    main(["scd2_apply_one_record", awkward_dir, *record, "--store-dir", store_dir])
+    assert "|Reno|NULL |2025-05-06|9999-12-31|true" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["empty_warehouse", store_dir])
+    main(["empty_warehouse", awkward_dir, "--store-dir", store_dir])
+    assert all(Store(spark, store_dir).read(name).isEmpty() for name in WAREHOUSE)
+    assert not any(Store(spark, awkward_dir).read(name).isEmpty() for name in WAREHOUSE)

@@ -34,14 +34,22 @@ def options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def is_required(option: inspect.Parameter) -> bool:
+    """Whether an option has no default."""
+    return option.default is option.empty
+
+
 def _is_job(function: Callable) -> bool:
     takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     return takes_folder and all(option.kind is option.KEYWORD_ONLY for option in options(function))
 
 
-JOBS: dict[str, Job] = {
+COMMANDS: dict[str, Job] = {
     name: function
     for module in (*_LOADING, *_ANALYSIS, *_STREAMING)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and not name.startswith("_") and _is_job(function)
 }
+
+# The commands that need nothing but a data folder.
+JOBS = {name: job for name, job in COMMANDS.items() if not any(map(is_required, options(job)))}

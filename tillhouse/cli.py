@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from types import UnionType
 
-from tillhouse.catalog import JOBS, options
+from tillhouse.catalog import COMMANDS, is_required, options
 from tillhouse.functions.dates import DateRange
 from tillhouse.runtime import build_session
 from tillhouse.sources.store import FORMAT_OPTIONS
@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run one job of the sales warehouse.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -52,7 +52,8 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         wanted = typing.get_args(wanted)[0]
     convert, placeholder = _CONVERTERS.get(wanted, (json.loads, "JSON"))
     flag = f"--{option.name.replace('_', '-')}"
-    command.add_argument(flag, type=convert, default=option.default, metavar=placeholder, help="default: %(default)s")
+    need = {"required": True} if is_required(option) else {"default": option.default, "help": "default: %(default)s"}
+    command.add_argument(flag, type=convert, metavar=placeholder, **need)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -60,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     chosen = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    job = JOBS[chosen.job]
+    job = COMMANDS[chosen.job]
     settings = {option.name: getattr(chosen, option.name) for option in options(job)}
     result = job(build_session(), chosen.data_dir, **settings)
     if chosen.output:

@@ -131,13 +131,16 @@ def _grid(points: DataFrame, features: Sequence[str], resolution: float) -> Clus
 
 
 def _best_starts(grid: Clustering, counts: Sequence[int], starts: int, random: np.random.Generator) -> list[Clustering]:
-    """Cluster the weighted cells. One start extends the previous count's winner, so cost cannot rise with count."""
+    """Cluster the weighted cells. One start extends the previous count's winner, so cost cannot rise with count.
+
+    Costs are compared in single precision, so that the order in which Spark summed the cells never picks a winner.
+    """
     none = grid.centres[:0]
     winners: list[Clustering] = []
     for count in counts:
         beginnings = [none] * starts + [winner.centres for winner in winners[-1:]]
         outcomes = (_settle(grid, _spread(grid, given, count, random)) for given in beginnings)
-        winners.append(min(outcomes, key=lambda outcome: float(f"{outcome.cost:.9e}")))
+        winners.append(min(outcomes, key=lambda outcome: np.float32(outcome.cost)))
     return winners
 
 
@@ -154,6 +157,7 @@ def _spread(grid: Clustering, centres: np.ndarray, count: int, random: np.random
 
 
 def _settle(grid: Clustering, centres: np.ndarray) -> Clustering:
+    """Lloyd's algorithm on the weighted cells."""
     cost = np.inf
     while True:
         distances = _squared_distances(grid, centres)

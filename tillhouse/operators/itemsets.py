@@ -110,6 +110,7 @@ def _roots(baskets: DataFrame, scopes: DataFrame) -> DataFrame:
 
 
 def _extend(found: DataFrame) -> DataFrame:
+    """Grow each itemset by each item of its `rest`. Only later items remain, so no itemset is reached twice."""
     others = [name for name in found.columns if name not in ("items", "rest")]
     return found.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
         *others, "array_append(items, item) AS items", "slice(rest, place + 2, size(rest)) AS rest"

@@ -148,12 +148,33 @@ def scd2_update_from_csv(
 
 
 def scd2_apply_each_record(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Apply every record of `customer_updates` in turn, so each change leaves a version, even within one day."""
+    """Apply every record of `customer_updates` in turn, so each change leaves a version, even within one day.
+
+    Returns the whole dimension with `version_no`. For one record given as five values, see `scd2_apply_one_record`.
+    """
     store = open_warehouse(spark, data_dir, store_dir, "dim_customer")
     apply_records(store, read_table(spark, data_dir, "customer_updates"))
     return versions.with_version_numbers(store.read("dim_customer"))
 
 
+def scd2_apply_one_record(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    customer_id: str,
+    customer_name: str,
+    segment: str | None = None,
+    city: str | None = None,
+    state: str | None = None,
+    effective: date | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Apply one customer's full new values, effective today or on the given day, and return their versions."""
+    store = open_warehouse(spark, data_dir, store_dir, "dim_customer")
+    apply_customer_record(store, customer_id, customer_name, segment, city, state, effective)
+    return store.read("dim_customer").where(F.col("customer_id") == customer_id).orderBy("customer_key")
+
+
 def scd2_daily_backfill(
     spark: SparkSession, data_dir: str, *, through: date | None = None, store_dir: str | None = None
 ) -> DataFrame:

@@ -166,7 +166,10 @@ def load_warehouse_from_csv(
     calendar: DateRange = CALENDAR,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Load the order files in `csv_dir`, or else the archived ones, and return the warehouse's counts and totals."""
+    """Load the order files in `csv_dir`, or else the archived ones, and return the warehouse's counts and totals.
+
+    The folder as a whole is one extract, so each delivery needs a folder of its own.
+    """
     store = Store(spark, store_dir)
     load_csv_folder(store, csv_folder(spark, data_dir, csv_dir), load_date, encoding, calendar)
     facts, sums = store.read("fact_sales"), {"total_revenue": "total_amount", "total_profit": "profit"}
@@ -198,6 +201,13 @@ def merge_new_products(
     return known.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
 
 
+def empty_warehouse(spark: SparkSession, data_dir: str, *, store_dir: str) -> DataFrame:
+    """Empty all five tables of the warehouse at `store_dir`, calendar included, and return their sizes."""
+    store = open_warehouse(spark, data_dir, store_dir)
+    reset_warehouse(store)
+    return _table_sizes(store)
+
+
 def reset_and_reload(
     spark: SparkSession,
     data_dir: str,
@@ -238,6 +248,7 @@ def daily_loads_with_history(
 ) -> DataFrame:
     """Run the days after the last finished one, up to `through`: first a day's customer batch, then its lines.
 
+    A new `store_dir` starts with the customers of `data_dir` and nothing else.
     Returns every loaded line with the attributes of the customer version that its fact points to.
     """
     source, store = Store(spark, data_dir), open_warehouse(spark, data_dir, store_dir, "dim_customer")

@@ -25,6 +25,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # A load has more stages than Spark keeps compiled code for by default.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Spark describes the plan anew after every stage, even without a UI.
         "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -62,13 +62,18 @@ def text_lines(reader: DataFrameReader | DataStreamReader, folder: str, encoding
     charset = _CHARSETS.get(codecs.lookup(encoding).name)
     if charset is None:
         raise ValueError(f"encoding must be one of {sorted(_CHARSETS.values())}, not {encoding!r}")
-    return reader.text(folder, lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS split",
-        f"decode(binary(value), '{charset}') AS text",
+    return reader.text(folder, lineSep="\n").select(
+        name_of_file("_metadata.file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.decode(F.col("value").cast("binary"), charset).alias("text"),
     )
 
 
+def name_of_file(address: str) -> Column:
+    """The plain `file_name` from a column with a URL-encoded name or path."""
+    return F.expr(f"url_decode(replace(substring_index({address}, '/', -1), '+', '%2B')) AS file_name")
+
+
 def file_id(file_name: Column | str) -> Column:
     """The number that a file's name starts with; null if there is none."""
     return F.regexp_extract(file_name, "^-?[0-9]+", 0).try_cast("bigint").alias("file_id")

@@ -46,12 +46,6 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 
-    def empty_files(self) -> list[str]:
-        """Names of the visible files without a single byte, which Spark's file sources pass over."""
-        entries = self._fs.listStatus(self._root)
-        names = (entry.getPath().getName() for entry in entries if entry.getLen() == 0 and entry.isFile())
-        return [name for name in names if not name.startswith(("_", "."))]
-
 
 class ScratchFolder(Folder):
     """A new folder with a name that nobody else has. It is the only kind of folder that the library ever removes."""

@@ -4,7 +4,6 @@ Order lines must land in `line_no` order and customer records in order of day an
 increment does not matter. By default an increment is everything that has landed, which is right for any files.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,9 +18,8 @@ from tillhouse.runtime import in_parallel, is_small, stage
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_UPDATES, ORDER_LINES, RAW_TOTAL
 from tillhouse.sources import csv_files
 from tillhouse.sources.archive import restore_files
-from tillhouse.sources.folders import Folder
 from tillhouse.sources.store import Store, read_table
-from tillhouse.streaming.increments import add_to_totals, file_reader, follow, stream_table
+from tillhouse.streaming.increments import add_to_totals, file_reader, files_of_increment, follow, stream_table
 
 INGEST_LOG = "ingest_log"
 ORDER_RECORDS = "order_records"
@@ -58,18 +56,17 @@ def stream_csv_ingest(
         csv_dir = restore_files(archive.join(store.read(INGEST_LOG), "file_id", "left_anti"), f"{store.root}/_landing")
 
     def apply(lines: DataFrame) -> None:
-        records = stage(csv_files.order_records(lines), read_in=spark)
+        records = stage(csv_files.order_records(lines).drop("file_no"), read_in=spark)
         typed = csv_files.well_formed(records).withColumn("order_date", parse_day("order_date"))
+        files = files_of_increment(store, "csv").select(csv_files.name_of_file("path"))
         in_parallel(
             spark,
             lambda: store.append(ORDER_RECORDS, typed),
             lambda: store.append(MALFORMED_RECORDS, csv_files.malformed(records)),
-            lambda: store.append(INGEST_LOG, _log_entries(records, lines.select("file_name"))),
+            lambda: store.append(INGEST_LOG, _log_entries(records, files)),
         )
-        _log_empty_files(store, csv_dir)
 
     follow(csv_files.text_lines(file_reader(spark, files_per_increment), csv_dir, encoding), store, "csv", apply, every)
-    _log_empty_files(store, csv_dir)
     return store.read(INGEST_LOG).drop("file_name")
 
 
@@ -88,16 +85,6 @@ def _log_entries(records: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _log_empty_files(store: Store, csv_dir: str) -> None:
-    """A file without a single byte never shows up in the stream, so it is looked for in the folder."""
-    if names := Folder(store.spark, csv_dir).empty_files():
-        log = store.read(INGEST_LOG)
-        unlogged = store.spark.createDataFrame(pa.table({"file_name": names})).join(log, "file_name", "left_anti")
-        if not unlogged.isEmpty():
-            zeros = (F.lit(0).cast(field.dataType).alias(field.name) for field in log.schema[2:])
-            store.append(INGEST_LOG, unlogged.select(csv_files.file_id("file_name"), "file_name", *zeros))
-
-
 def _checked_with_repeats(lines: DataFrame, calendar: DateRange) -> DataFrame:
     """The checked lines of a stream, and a row with the `first_line_no` of every digest that has come again.
 

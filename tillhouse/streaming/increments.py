@@ -46,28 +46,45 @@ def follow(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFram
     After a stop Spark may hand over the last increment again; the record shows whether it was published. `apply`
     must read an increment with state exactly once, so it stages one that it needs more often.
     """
-    progress = f"last increment of {name}"
 
     def publish(increment: DataFrame, number: int) -> None:
         with scratch_scope(), store.transaction():
-            if store.mark(progress) == number:
+            if store.mark(_progress(name)) == number:
                 # Spark's own state only advances if the increment is read.
                 increment.write.format("noop").mode("append").save()
                 return
+            store.set_mark(_progress(name), number)
             apply(increment)
-            store.set_mark(progress, number)
         log.info("Published increment %d of %s", number, name)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_defaults(store.spark):
-        query = writer.start(checkpointLocation=f"{store.root}/_checkpoints/{name}")
+        query = writer.start(checkpointLocation=_checkpoint(store, name))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def files_of_increment(store: Store, name: str) -> DataFrame:
+    """Within `apply`, the `path` of every file that the increment takes, even of those that yield no rows.
+
+    They come from the list that Spark's file source keeps in the checkpoint, as JSON lines after a version line.
+    """
+    number = store.mark(_progress(name))
+    listing = f"{_checkpoint(store, name)}/sources/0/{{{number},{number}.compact}}"
+    return store.spark.read.schema("path string, batchId long").json(listing).where(F.col("batchId") == number)
+
+
+def _progress(name: str) -> str:
+    return f"last increment of {name}"
+
+
+def _checkpoint(store: Store, name: str) -> str:
+    return f"{store.root}/_checkpoints/{name}"
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A query copies them when it starts, so they are undone after."""
