@@ -28,13 +28,16 @@ def lookup(
     *,
     spread_by: str,
     typical_rows: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to tables with few rows per key. `tables` maps each key to its table.
 
     A table that passes the size check is broadcast. For the others, one pass over the key columns finds the hot
     keys. Their rows are spread over many tasks by the column `spread_by`, and only their table rows are repeated.
-    A stream cannot be scanned ahead, so it passes `typical_rows` to be scanned in its place. Which keys count as
-    hot never affects the result.
+    Which keys count as hot never affects the result.
+
+    If `rows` are costly to scan ahead, or a stream, `typical_rows` are scanned in their place. Those may be counted
+    per key already, in the column `counted_in`.
     """
     joined, large = rows, []
     for key, table in tables.items():
@@ -44,7 +47,8 @@ def lookup(
         else:
             large.append((columns, table))
     if large:
-        hot = _salts_per_hot_key(rows if typical_rows is None else typical_rows, [columns for columns, _ in large])
+        scanned = rows if typical_rows is None else typical_rows
+        hot = _salts_per_hot_key(scanned, [columns for columns, _ in large], counted_in)
         for (columns, table), salts in zip(large, hot, strict=True):
             joined = _salted_join(joined, table, columns, how, salts, spread_by)
     return joined
@@ -54,11 +58,17 @@ def _key_hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"
 
 
-def _salts_per_hot_key(rows: DataFrame, keys: Sequence[list[str]]) -> list[dict[int, int]]:
+def _salts_per_hot_key(rows: DataFrame, keys: Sequence[list[str]], counted_in: str | None) -> list[dict[int, int]]:
     """For each join, the hashes of its hot keys, each with a number of salts in proportion to its rows."""
-    probes = rows.selectExpr(f"array({', '.join(map(_key_hash, keys))}) AS hashes").sample(_PROBE_SHARE, seed=0)
-    counts = probes.selectExpr("posexplode(hashes) AS (number, hash)").rollup("number", "hash").count()
-    heaviest = counts.orderBy(F.desc("count")).limit(_HEAVIEST_KEYS).collect()
+    hashed = rows.selectExpr(f"array({', '.join(map(_key_hash, keys))}) AS hashes", f"{counted_in or 1} AS count")
+    heaviest = (
+        (hashed if counted_in else hashed.sample(_PROBE_SHARE, seed=0))
+        .selectExpr("posexplode(hashes) AS (number, hash)", "count")
+        .rollup("number", "hash")
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"))
+        .take(_HEAVIEST_KEYS)
+    )
     salts: list[dict[int, int]] = [{} for _ in keys]
     if heaviest:
         # The rollup's grand total comes first.

@@ -22,15 +22,13 @@ def pair_rules(sales: DataFrame, item: str, min_baskets: int, min_confidence: fl
     """Rules `antecedent` -> `consequent` over the multi-item baskets, with the counts that `rule_measures` takes."""
     members = stage(sales.selectExpr("sale_id", f"{item} AS item").distinct())
     sizes = stage(members.groupBy("sale_id").agg(F.count("*").alias("size")).where("size > 1"))
-    members = lookup(members, {"sale_id": sizes}, spread_by="item").selectExpr(
+    members = lookup(members, {"sale_id": sizes}, spread_by="item", typical_rows=sizes, counted_in="size").selectExpr(
         "sale_id", "item", f"int(ceil(size / {_BLOCK})) AS blocks", f"int(ceil(log2(size / {_BLOCK}))) AS size_class"
     )
     items = stage(_plan_items(members, min_baskets, min_confidence))
-    members = stage(
-        lookup(members, {"item": items}, spread_by="sale_id").selectExpr(
-            "sale_id", "item", "blocks", "item_freq", "needed", "(size_class >= first_class_aside) IS TRUE AS is_aside"
-        )
-    )
+    members = lookup(members, {"item": items}, spread_by="sale_id", typical_rows=items, counted_in="item_freq")
+    is_aside = "(size_class >= first_class_aside) IS TRUE AS is_aside"
+    members = stage(members.selectExpr("sale_id", "item", "blocks", "item_freq", "needed", is_aside))
     candidates = stage(
         lookup(_search(members), {"item": items}, spread_by="partner", typical_rows=members)
         .where("shared + baskets_aside >= needed")

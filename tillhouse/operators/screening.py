@@ -67,9 +67,9 @@ def screen(checked: DataFrame) -> DataFrame:
 
 
 def repeated_content(checked: DataFrame) -> DataFrame:
-    """The `first_line_no` of each digest that several lines have. It works on a stream too."""
+    """The `first_line_no` and the `copies` of each digest that several lines have. It works on a stream too."""
     counted = checked.groupBy(*DIGEST).agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
-    return counted.where("copies > 1").drop("copies")
+    return counted.where("copies > 1")
 
 
 def mark_copies(checked: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def mark_copies(checked: DataFrame, repeated: DataFrame) -> DataFrame:
         "reason": F.expr(f"IF({is_copy}, 'duplicate', reason)"),
         "duplicate_of": F.expr(f"IF({is_copy}, first_line_no, NULL)"),
     }
-    return lookup(checked, {DIGEST: repeated}, "left", spread_by="line_no").withColumns(verdict).drop("first_line_no")
+    known = lookup(checked, {DIGEST: repeated}, "left", spread_by="line_no", typical_rows=repeated, counted_in="copies")
+    return known.withColumns(verdict).drop("first_line_no", "copies")
 
 
 def refused_lines(screened: DataFrame) -> DataFrame:

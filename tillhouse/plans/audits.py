@@ -103,24 +103,31 @@ def repair_double_load(spark: SparkSession, data_dir: str, *, store_dir: str | N
     """
     store = open_warehouse(spark, data_dir, store_dir)
     star = traced_star(store)
-    own_values = "sale_id, date_key, quantity, discount, total_amount, profit"
-    natural_keys = ("product_id", "customer_id", "region_name")
-
-    # A narrow hash finds the few facts that could be copies. Only those meet the dimensions and are compared exactly.
-    hashed = star.facts.selectExpr("*", f"xxhash64({own_values}) AS _hash")
-    shared = stage(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
-    suspects = stage(lookup(hashed, {"_hash": shared}, "left_semi", spread_by="sale_key"))
-    described = star.with_facts(suspects).sales(*natural_keys)
-    described = described.selectExpr("*", f"struct({own_values}, {', '.join(natural_keys)}) AS _content")
-    alike = described.groupBy("_content").agg(F.min("sale_key").alias("kept_sale_key"), F.count("*").alias("copies"))
-    originals = stage(alike.where("copies > 1"))
-    copies = lookup(described, {"_content": originals}, spread_by="sale_key").where("sale_key > kept_sale_key")
     with store.transaction():
-        removed = store.append("removed_facts", copies.select("sale_key", "kept_sale_key", "sale_id", "total_amount"))
+        removed = store.append("removed_facts", _later_copies(star))
         store.overwrite("fact_sales", star.facts.join(removed, "sale_key", "left_anti"))
     return removed
 
 
+def _later_copies(star: Star) -> DataFrame:
+    """A narrow hash finds the few facts that could be copies. Only those meet the dimensions and are compared."""
+    own_values = "sale_id, date_key, quantity, discount, total_amount, profit"
+    natural_keys = ("product_id", "customer_id", "region_name")
+    suspects = stage(_sharing(star.facts, f"xxhash64({own_values})").drop("kept_sale_key"))
+    described = star.with_facts(suspects).sales(*natural_keys)
+    copies = _sharing(described, f"struct({own_values}, {', '.join(natural_keys)})")
+    return copies.where("sale_key > kept_sale_key").select("sale_key", "kept_sale_key", "sale_id", "total_amount")
+
+
+def _sharing(facts: DataFrame, value: str) -> DataFrame:
+    """The facts that share the value of a SQL expression with others, and the lowest key among those."""
+    facts = facts.selectExpr("*", f"{value} AS _value")
+    groups = facts.groupBy("_value").agg(F.min("sale_key").alias("kept_sale_key"), F.count("*").alias("_size"))
+    shared = stage(groups.where("_size > 1"))
+    matched = lookup(facts, {"_value": shared}, spread_by="sale_key", typical_rows=shared, counted_in="_size")
+    return matched.drop("_value", "_size")
+
+
 def rebind_facts_to_sale_date(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Point facts to the customer version that was valid on the day of sale, and return those that moved.
 

@@ -98,7 +98,7 @@ def _screen(increment: DataFrame) -> DataFrame:
     """The lines in a staged increment of `_checked_with_repeats`, screened and cheap to read again."""
     checked_columns = (*ORDER_LINES.names, "order_day", "reason", *screening.DIGEST)
     lines = increment.where("line_no IS NOT NULL").selectExpr(*checked_columns)
-    repeated = stage(increment.where("first_line_no IS NOT NULL").select(*screening.DIGEST, "first_line_no"))
+    repeated = stage(increment.where("copies IS NOT NULL").select(*screening.DIGEST, "first_line_no", "copies"))
     screened = screening.mark_copies(lines, repeated)
     return screened if is_small(repeated) else stage(screened)
 
