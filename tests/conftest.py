@@ -1,6 +1,5 @@
 """The Spark session and the data folders that the tests share."""
 
-import itertools
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -57,17 +56,13 @@ def store_dir(tmp_path) -> str:
 
 @pytest.fixture
 def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable:
-    """`with stop_at(owner, "function"):` makes the job in the block fail at that call, after `calls` good ones."""
+    """`with stop_at(owner, "function"):` makes the job in the block fail when it calls that function."""
 
-    @contextmanager
-    def stopping(owner: object, name: str, calls: int = 0) -> Iterator[None]:
-        original, made = getattr(owner, name), itertools.count()
-
-        def stop(*args, **kwargs):
-            if next(made) >= calls:
-                raise RuntimeError("stopped by the test")
-            return original(*args, **kwargs)
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped by the test")
 
+    @contextmanager
+    def stopping(owner: object, name: str) -> Iterator[None]:
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
             patch.setattr(owner, name, stop)
             yield

@@ -10,6 +10,7 @@ from tillhouse.plans import extracts, history, loading
 from tillhouse.plans.extracts_sql import CLEAN_ORDER_LINES
 from tillhouse.sources import csv_files
 from tillhouse.sources.store import Store
+from tillhouse.streaming import increments
 from tillhouse.streaming.feeds import stream_csv_ingest
 
 
@@ -125,13 +126,20 @@ def checkpoint_compacted_often(spark):
 
 
 @pytest.mark.usefixtures("checkpoint_compacted_often")
-def test_files_are_ingested_as_they_land(spark, awkward_dir, store_dir, tmp_path):
+def test_files_are_ingested_as_they_land_despite_stops(spark, awkward_dir, store_dir, tmp_path, stop_at):
     landing, files = tmp_path / "landing", read_rows(awkward_dir, "order_files")
     landing.mkdir()
-    for arrivals in (files[4:], files[:4]):
+
+    def run():
+        return stream_csv_ingest(spark, "unused", csv_dir=str(landing), store_dir=store_dir, files_per_increment=3)
+
+    after_publishing, before_publishing = (increments.log, "info"), (Store, "_publish")
+    for arrivals, stop in [(files[4:], after_publishing), (files[:4], before_publishing)]:
         for file in arrivals:
             (landing / f"{file['file_id']}_May orders+é.csv").write_bytes(file["content"])
-        log = stream_csv_ingest(spark, "unused", csv_dir=str(landing), store_dir=store_dir, files_per_increment=3)
+        with stop_at(*stop):
+            run()
+        log = run()
     expected = log_by_hand(awkward_dir)
     assert_same_rows(rows_of(log), expected)
     assert Store(spark, store_dir).read("order_records").count() == sum(entry[1] for entry in expected)

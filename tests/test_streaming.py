@@ -97,7 +97,7 @@ def test_late_lines_are_booked_apart_and_kept(spark, tmp_path, store_dir):
     assert rows_of(Store(spark, store_dir).read(feeds.LATE_LINES).select("order_id")) == [("O1",)]
 
 
-def test_facts_keep_the_version_that_was_current_when_they_were_loaded(spark, tmp_path, store_dir):
+def test_facts_keep_the_version_that_was_current_when_they_were_loaded(spark, tmp_path, store_dir, stop_at):
     data_dir = write_tables(tmp_path, dim_customer=[{"city": "Salem"}])
 
     def line(number: int, day: int, **values) -> dict:
@@ -110,6 +110,8 @@ def test_facts_keep_the_version_that_was_current_when_they_were_loaded(spark, tm
     land(data_dir, "customer_updates", [move(1, 2, "Austin"), move(2, 2, "Boise")])
     land(data_dir, "order_lines", [line(4, 3), line(5, 4, customer_id="C2"), line(6, 4, order_id="O1")])
     land(data_dir, "customer_updates", [move(1, 2, "Austin"), move(3, 4, "Waco", customer_id="C2")])
+    with stop_at(increments.log, "info"):
+        feeds.stream_load_with_live_history(spark, data_dir, store_dir=store_dir, files_per_increment=1)
     loaded = feeds.stream_load_with_live_history(spark, data_dir, store_dir=store_dir, files_per_increment=1)
 
     assert dict(rows_of(loaded.select("line_no", "city"))) == {1: "Salem", 2: "Boise", 3: "Reno", 4: "Boise", 5: "Waco"}

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.constants import constant
 from tillhouse.runtime import is_small, shuffle_partitions, stage, stage_unless_small
 
-# Several ranges per task even out the luck of hashing ranges to tasks.
-_RANGES_PER_TASK = 4
-_PROBES_PER_RANGE = 10
+# Several ranges per task even out the luck of hashing ranges to tasks. Staged ranges cost a file each.
+_RANGES_PER_TASK = 16
+_STAGED_RANGES_PER_TASK = 4
+_PROBES_PER_RANGE = 5
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -27,7 +28,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int
     read several times, so callers stage rows that are costly to compute.
     """
     key = order_by[0] if len(order_by) == 1 else f"struct({', '.join(order_by)})"
-    range_count = _range_count(rows)
+    range_count = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
     steps = ", ".join(str(2**power) for power in reversed(range((range_count - 1).bit_length())))
     binary_search = f"aggregate(array({steps}), 0, (n, step) -> IF(get(_cuts, n + step - 1) <= {key}, n + step, n))"
     ranged = rows.withColumn("_cuts", _cuts(rows, key, range_count)).withColumn("_range", F.expr(binary_search))
@@ -39,10 +40,6 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int
     return ranged.drop("_cuts").withColumn(name, offset + within_range).drop("_range")
 
 
-def _range_count(rows: DataFrame) -> int:
-    return _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
-
-
 def _cuts(rows: DataFrame, key: str, range_count: int) -> Column:
     """A sorted array of the key values between ranges of similar size, from a fixed number of probes per range."""
     keys = rows.selectExpr(f"{key} AS key")
@@ -117,7 +114,8 @@ def split_window(
         return rows.withColumns({name: function.within(window) for name, function in functions.items()})
 
     # Staging pins each row to its range, so that both passes below agree even if tasks run again.
-    ranged = rows.repartitionByRange(_range_count(rows), *group_by, *order_by)
+    range_count = _STAGED_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(range_count, *group_by, *order_by)
     ranged = stage(ranged.withColumn("_range", F.spark_partition_id())).withColumn("_group", F.struct(*group_by))
 
     # Only the groups that a cut runs through need anything carried: at most two rows per range to broadcast.
