@@ -94,6 +94,17 @@ def test_intervals_cover_about_four_in_five_unseen_months(spark):
     assert 0.76 < np.mean(covered) < 0.84
 
 
+def test_a_forecast_follows_a_bend_but_only_as_far_as_the_drift_allows(spark):
+    values = [planted(month) + 30 * max(month - 40, 0) for month in range(66)]
+    series = dict(enumerate(values[:60]))
+    plain = PlainFit(series)
+    free, damped = ([row.fitted for row in fit(spark, [series], Model(max_drift=d))[0]] for d in (math.inf, 2))
+    straight = plain.predict(range(60, 66))
+    assert free == pytest.approx(values[60:])
+    assert (straight < damped).all() and np.less(damped, free).all()
+    assert rms(damped - straight) == pytest.approx(2 * plain.error)
+
+
 def test_a_planted_change_of_slope_is_significant_and_noise_is_not(spark, tmp_path):
     noise = np.random.default_rng(1).normal(0, 10, size=(2, 60))
     fall = [25 * max(month - 30, 0) for month in range(60)]
