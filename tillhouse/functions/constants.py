@@ -13,3 +13,12 @@ def constant(values: list, data_type: str) -> Column:
     and plans that differ only in the values share their generated code.
     """
     return F.from_json(F.lit(json.dumps(values, default=str)), data_type, {"mode": "FAILFAST"})
+
+
+def count_at_most(ordered: list, data_type: str, value: Column) -> Column:
+    """How many entries of a sorted list, whose elements have the given type, do not exceed a value: a binary search."""
+    entries = constant(ordered, f"array<{data_type}>")
+    steps = constant([2**power for power in reversed(range(len(ordered).bit_length()))], "array<int>")
+    return F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(entries, n + step - 1) <= value, n + step).otherwise(n)
+    )

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.constants import constant
+from tillhouse.functions.constants import constant, count_at_most
 from tillhouse.runtime import is_small, shuffle_partitions, stage, stage_unless_small
 
 # Several ranges per task even out the luck of hashing ranges to tasks. Staged ranges cost a file each.
@@ -29,24 +29,22 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int
     """
     key = order_by[0] if len(order_by) == 1 else f"struct({', '.join(order_by)})"
     range_count = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    steps = ", ".join(str(2**power) for power in reversed(range((range_count - 1).bit_length())))
-    binary_search = f"aggregate(array({steps}), 0, (n, step) -> IF(get(_cuts, n + step - 1) <= {key}, n + step, n))"
-    ranged = rows.withColumn("_cuts", _cuts(rows, key, range_count)).withColumn("_range", F.expr(binary_search))
+    ranged = rows.withColumn("_range", _range_number(rows, key, range_count))
 
     sizes = dict(ranged.groupBy("_range").count().collect())
     offsets = list(accumulate((sizes.get(n, 0) for n in range(range_count)), initial=after))
     offset = F.get(constant(offsets, "array<bigint>"), "_range")
     within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
-    return ranged.drop("_cuts").withColumn(name, offset + within_range).drop("_range")
+    return ranged.withColumn(name, offset + within_range).drop("_range")
 
 
-def _cuts(rows: DataFrame, key: str, range_count: int) -> Column:
-    """A sorted array of the key values between ranges of similar size, from a fixed number of probes per range."""
+def _range_number(rows: DataFrame, key: str, range_count: int) -> Column:
+    """In which of some ranges of similar size a key lies. The cuts come from a fixed number of probes per range."""
     keys = rows.selectExpr(f"{key} AS key")
     probes = keys.sample(min(1.0, range_count * _PROBES_PER_RANGE / max(keys.count(), 1)), seed=0)
     ordered = [probe.asDict(recursive=True)["key"] for probe in sorted(probes.collect())]
     cuts = [ordered[n * len(ordered) // range_count] for n in range(1, range_count)] if ordered else []
-    return constant(cuts, f"array<{keys.dtypes[0][1]}>")
+    return count_at_most(cuts, keys.dtypes[0][1], F.expr(key))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,5 @@
 """Session set-up, size checks, scratch space on shared storage, and running independent actions side by side."""
 
-import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -40,7 +39,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -53,14 +52,13 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    # In a single process, every task reaches the scratch space that Spark is configured to use itself.
+    return spark.conf.get("spark.local.dir", spark._jvm.System.getProperty("java.io.tmpdir")).split(",")[0]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

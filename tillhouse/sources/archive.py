@@ -1,17 +1,13 @@
 """The archive of received files: a table with one row per file that holds the file's bytes."""
 
-import re
-import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from tillhouse.runtime import scratch_folder
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, create_from_task
 
 
 def restore_files(archive: DataFrame, folder: str | None = None) -> str:
@@ -27,12 +23,8 @@ def restore_files(archive: DataFrame, folder: str | None = None) -> str:
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Hadoop's s3a scheme is Arrow's s3.
-    files, root = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe=":/@"))
     for batch in batches:
         for file_id, content in zip(*batch.columns, strict=True):
-            draft = f"{root}/_{uuid.uuid4().hex}"
-            with files.open_output_stream(draft) as stream:
+            with create_from_task(folder, f"{file_id}.csv") as stream:
                 stream.write(content.as_py())
-            files.move(draft, f"{root}/{file_id}.csv")
         yield batch.select(["file_id"])

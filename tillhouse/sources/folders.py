@@ -1,10 +1,32 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def reach_from_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path under which a Python worker, which has no JVM, finds an address that Spark gave."""
+    # Hadoop's s3a scheme is Arrow's s3.
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
+
+
+@contextmanager
+def create_from_task(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file from a Python worker. It appears by renaming, so a task that is lost or runs twice does no harm."""
+    files, root = reach_from_task(folder)
+    draft = f"{root}/_{uuid.uuid4().hex}"
+    with files.open_output_stream(draft) as stream:
+        yield stream
+    files.move(draft, f"{root}/{name}")
+
+
 class Folder:
     """A folder on the local disk, HDFS or an object store. Names are relative to it."""
 
