@@ -8,7 +8,6 @@ With the table stored, questions of truncation and budget are array lookups.
 
 import re
 from array import array
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,8 @@ _SPACE_SIGN = "▁"
 # No piece reaches beyond such a word, so the table of a text is made of the tables of its words.
 _WORD = re.compile(r" *[^ \n]+| +|\n+")
 
+_LONGEST_RESUMED = 32
+
 # A model that normalizes text, collapses blanks, lacks byte fallback or is no BPE counts this text differently.
 _TRIAL_TEXT = " Unquestionably  ﬁne,\tＡ１ 2048\n\né <s> \U0001f9ff  "
 
@@ -35,7 +36,7 @@ class _PrefixTables:
     def __init__(self, merges: dict[tuple, Merge], endings: dict[str, bool]):
         self._endings = endings
         self._is_encoding = Memo(lambda tokens: tuple(merge_symbols("".join(tokens), merges.get)) == tokens)
-        self._steps_of = Memo(self._word_steps).__getitem__
+        self._of_word = Memo(self._word_table)
 
     def __call__(self, texts: list[bytes]) -> pa.Array:
         tables = [self.of_text(decoded(text)) for text in texts]
@@ -44,28 +45,35 @@ class _PrefixTables:
     def of_text(self, text: str) -> np.ndarray:
         # The model puts a space before any text but the empty one.
         words = _WORD.findall(" " + text.replace(_SPACE_SIGN, " "))
-        counts = np.frombuffer(b"".join(map(self._steps_of, words)), np.int32).cumsum(dtype=np.int32)
+        counts = np.frombuffer(b"".join(map(self._of_word.__getitem__, words)), np.int16)[::2].cumsum(dtype=np.int32)
         counts[0] = 0
         return counts
 
-    def _word_steps(self, word: str) -> bytes:
-        """By how much each character of a word changes the count."""
-        endings, is_encoding = self._endings, self._is_encoding
-        last, counts = [()], [0]
-        for end in range(1, len(word) + 1):
-            # The last token is a single character unless a longer piece fits.
-            start, token = end - 1, word[end - 1]
-            for earlier in range(end - 2, -1, -1):
-                ending = word[earlier:end]
-                if ending not in endings:
+    def _word_table(self, word: str) -> bytes:
+        """Two numbers per character of a word: by how much it changes the count, and the length of the last token.
+
+        Most new words extend a known one by an ending or a sign, so the programme resumes from that word's table.
+        """
+        endings, is_encoding, table = self._endings, self._is_encoding, array("h")
+        for end in range(min(len(word) - 1, _LONGEST_RESUMED), 0, -1):
+            if known := self._of_word.get(word[:end]):
+                table.frombytes(known)
+                break
+        for end in range(len(table) // 2 + 1, len(word) + 1):
+            # Unless a longer piece fits, the last character is a token, or one token per byte if it has no piece.
+            entry = (1 if endings.get(word[end - 1]) else len(word[end - 1].encode()), 1)
+            for start in range(end - 2, -1, -1):
+                ending = word[start:end]
+                is_piece = endings.get(ending)
+                if is_piece is None:
                     break
-                if endings[ending] and is_encoding[(*last[earlier], ending)]:
-                    start, token = earlier, ending
+                if not is_piece:
+                    continue
+                if is_encoding[(word[start - table[2 * start - 1] : start], ending) if start else (ending,)]:
+                    entry = (1 - sum(table[2 * start :: 2]), end - start)
                     break
-            last.append((token,))
-            # A character without a piece takes one token for each of its bytes.
-            counts.append(counts[start] + (1 if endings.get(token) else len(token.encode())))
-        return array("i", [after - before for before, after in pairwise(counts)]).tobytes()
+            table.extend(entry)
+        return table.tobytes()
 
 
 class TokenCounter:
