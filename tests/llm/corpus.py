@@ -1,7 +1,9 @@
 """A small corpus of awkward rows. All of its texts are made up for the tests."""
 
 import random
+from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +61,14 @@ def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*table.to_pydict().values(), strict=True))
 
 
+def assert_matches_statement(result: DataFrame, folder: str, table: str, sql: str) -> None:
+    """Names and rows must be those that DuckDB gives over one table of a folder."""
+    with duckdb.connect() as connection:
+        stated = connection.register(table, pq.read_table(f"{folder}/{table}.parquet")).sql(sql)
+        assert result.columns == stated.columns
+        assert Counter(map(tuple, result.collect())) == Counter(stated.fetchall())
+
+
 def components_by_search(count: int, is_linked) -> list[int]:
     """For each of so many items the first item of its component, found by trying all pairs."""
     first = [-1] * count

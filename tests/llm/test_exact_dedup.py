@@ -10,8 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ROWS, smallest_ids
-from tillhouse.llm import exact_dedup, golomb
+from tests.llm.corpus import ROWS, assert_matches_statement, smallest_ids
+from tillhouse.llm import exact_dedup, golomb, jobs, jobs_sql
 from tillhouse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, is_suspect
 
 IDS = [doc_id for doc_id, _ in ROWS]
@@ -29,6 +29,13 @@ def test_codes_take_under_two_bits_more_than_the_mean_gap():
     assert 8 * len(golomb.encode(numbers)) < 12 * len(numbers)
 
 
+@pytest.mark.parametrize("corpus", ["sample_dir", "awkward_corpus"])
+def test_the_job_matches_sql(spark, corpus, request):
+    folder = request.getfixturevalue(corpus)
+    result = jobs.find_exact_duplicates(spark, folder)
+    assert_matches_statement(result, folder, "documents", jobs_sql.EXACT_DUPLICATE_GROUPS)
+
+
 @pytest.mark.parametrize("spare_bits", [10, -3])
 def test_groups_are_exact_even_if_most_hashes_collide(awkward_docs, spare_bits):
     rows = exact_duplicates(awkward_docs, spare_bits=spare_bits).collect()

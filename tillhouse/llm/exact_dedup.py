@@ -75,8 +75,8 @@ def drop_exact_duplicates(
     docs: DataFrame, *, spare_bits: int = 10, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns and their texts unchanged."""
-    suspect = is_suspect(docs, normalized(text_column), spare_bits)
-    marked = stage(docs.select(F.struct("*").alias("doc"), _precedence(id_column).alias("row"), suspect.alias("suspect")))
+    suspect = is_suspect(docs, normalized(text_column), spare_bits).alias("suspect")
+    marked = stage(docs.select(F.struct("*").alias("doc"), _precedence(id_column).alias("row"), suspect))
     groups = marked.where("suspect").groupBy(normalized(F.col("doc")[text_column]))
     keepers = groups.agg(F.min_by("doc", "row").alias("doc"))
     return marked.where("NOT suspect").select("doc.*").union(keepers.select("doc.*"))

@@ -3,12 +3,19 @@
 The jobs report digests in place of bulky results, which makes two runs cheap to store and to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import exact_dedup, packing, sharding, simhash, token_counts
+from tillhouse.llm import exact_dedup, packing, sharding, simhash, token_counts, warc
 from tillhouse.llm.bpe import BytePairTokenizer
+from tillhouse.llm.captures import assemble_captures
+from tillhouse.llm.embedding_dedup import Projections, near_duplicate_vectors
+from tillhouse.llm.examples import Examples, draw_examples, is_held_out
+from tillhouse.llm.quality import train_quality_model
 from tillhouse.llm.texts import tokenizer_path, utf8
+from tillhouse.llm.toxicity import train_toxicity_model
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
 SENTENCEPIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -22,13 +29,68 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+@dataclass(frozen=True)
+class Labelling:
+    """A column of `labels`, which of so many folds is never learned from, and the score from which label 1 is given.
+
+    Training reads at most `rows_per_class` documents and `bytes_per_class` of text for each label.
+    """
+
+    column: str
+    folds: int
+    held_out_fold: int
+    threshold: float
+    rows_per_class: int
+    bytes_per_class: int = 16 << 20
+
+    def held_out(self) -> Column:
+        """Whether a row's `doc_id` is in the fold that is kept for evaluation."""
+        return is_held_out("doc_id", self.folds, self.held_out_fold)
+
+    def examples(self, spark: SparkSession, data_dir: str) -> Examples:
+        """The training sample from the folder's `documents` and `labels`."""
+        docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+        bounds = {"rows_per_class": self.rows_per_class, "bytes_per_class": self.bytes_per_class}
+        return draw_examples(docs, labels.where(~self.held_out()), self.column, **bounds)
+
+    def report(self, docs: DataFrame, score: Column) -> DataFrame:
+        """Per document: `doc_id`, `held_out`, `score` and the `predicted` label."""
+        scored = docs.select("doc_id", self.held_out().alias("held_out"), score.alias("score"))
+        return scored.withColumn("predicted", (F.col("score") >= self.threshold).cast("int"))
+
+
+QUALITY = Labelling("quality", folds=3, held_out_fold=1, threshold=0.5, rows_per_class=2000)
+TOXICITY = Labelling("toxic", folds=4, held_out_fold=2, threshold=0.3, rows_per_class=4000)
+
+
+def quality_score(spark: SparkSession, data_dir: str, labelling: Labelling = QUALITY) -> Column:
+    """Train on the folder's labelled documents, and return the probability that column `text` is of good quality."""
+    return train_quality_model(labelling.examples(spark, data_dir)).score(spark, "text")
+
+
+def toxicity_score(spark: SparkSession, data_dir: str, labelling: Labelling = TOXICITY) -> Column:
+    """Train on the folder's labelled documents, and return the probability that column `text` is toxic."""
+    return train_toxicity_model(labelling.examples(spark, data_dir)).score("text")
+
+
+def score_quality(spark: SparkSession, data_dir: str, *, labelling: Labelling = QUALITY) -> DataFrame:
+    """Every document's quality score and predicted label, and whether it was held out of training."""
+    return labelling.report(read_table(spark, data_dir, "documents"), quality_score(spark, data_dir, labelling))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str, *, labelling: Labelling = TOXICITY) -> DataFrame:
+    """Every document's toxicity score and predicted label, and whether it was held out of training."""
+    return labelling.report(read_table(spark, data_dir, "documents"), toxicity_score(spark, data_dir, labelling))
+
+
 def packing_layout(
     docs: DataFrame, *, capacity: int = 1024, end_id: int = 0, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with the CRC-32 of its ids."""
     tokenizer = BytePairTokenizer(docs.sparkSession, tokenizer_path(BYTE_LEVEL_VOCABULARY, tokenizer_dir))
     pieces = packing.cut_pieces(docs, tokenizer, capacity, end_id=end_id)
-    return packing.pack(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"), capacity)
+    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return packing.pack(digests, capacity)
 
 
 def pack_documents(
@@ -81,6 +143,36 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def find_similar_embeddings(spark: SparkSession, data_dir: str, *, threshold: float = 0.95) -> DataFrame:
+    """Per vector: how many others reach the cosine `threshold` with it, and which stays of all that are so linked."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), Projections(threshold))
+
+
+def archive_pages(spark: SparkSession, data_dir: str, *, archive_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC files, to a new folder or scratch space, and report each as it is read back.
+
+    Size and digest are taken from the payload found in the archive, for a revisit from that of its original.
+    """
+    records = warc.read_records(spark, warc.write_archives(read_table(spark, data_dir, "pages"), archive_dir))
+    page_id = F.regexp_substr(F.col("payload").cast("string"), F.lit(r"(?<=page-id: )-?\d+")).cast("bigint")
+    facts = records.select(
+        "record_id",
+        "record_type",
+        "concurrent_to",
+        "refers_to",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        F.when(F.col("record_type") == "metadata", page_id).alias("page_id"),
+    )
+    return assemble_captures(facts).selectExpr(
+        "metadata[0].page_id AS page_id",
+        "coalesce(original.response, response).payload_bytes AS payload_bytes",
+        "coalesce(original.response, response).payload_digest AS payload_digest",
+        "response.record_type",
+        "original.metadata[0].page_id AS refers_to",
+    )
+
+
 def count_tokens(
     spark: SparkSession, data_dir: str, *, limit: int = 4096, tokenizer_dir: str | None = None
 ) -> DataFrame:
