@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -46,9 +48,11 @@ def test_random_mixes_of_blanks_signs_and_scripts_match_the_library(spark, libra
     common = [*"   \n\t\r\x1c\x85\xa0 'sdlt1.a", "<|endoftext|>"]
     rare = [chr(point) for point in range(0x34000) if not 0xD800 <= point < 0xE000]
     texts = ["".join(rng.choice(common if rng.random() < 0.7 else rare) for _ in range(40)) for _ in range(3000)]
-    rows = spark.createDataFrame([(text,) for text in texts], "text string").select("text", tokenizer.encode("text"))
-    for text, ids in rows.collect():
+    rows = spark.createDataFrame([(text,) for text in [*texts, " " * 1_100_000 + "x"]], "text string").coalesce(2)
+    in_bulk = tokenizer.encode_into("text", pa.array, "binary")
+    for text, ids, as_bytes in rows.select("text", tokenizer.encode("text"), in_bulk).collect():
         assert ids == library.encode(text, add_special_tokens=False).ids, ascii(text)
+        assert ids == np.frombuffer(as_bytes, "<u4").tolist(), ascii(text)
 
 
 def test_any_ids_decode_as_in_the_library(spark, library, tokenizer):

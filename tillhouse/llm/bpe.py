@@ -15,6 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -24,7 +25,7 @@ from tillhouse.llm.texts import Memo, SliceFunction, decoded, list_array, map_te
 ID_BYTES = 4
 
 # The words of byte-level BPE: contractions, letters, numbers, other signs and white space. Merges never cross them.
-_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORD = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 # A word always starts at such a space, whatever lies around it, and finding it is far cheaper than finding words.
 _LEADING_SPACE = re.compile(r" (?=\S)")
@@ -73,15 +74,12 @@ class _Encoder:
         self._after_space = Memo(lambda chunk: self._encode_chunk(" " + chunk)).__getitem__
 
     def encode(self, text: bytes) -> bytes:
-        ids = []
-        for part in self._around_added(decoded(text)):
-            if part in self._added:
-                ids.append(self._added[part])
-            else:
-                chunks = iter(_LEADING_SPACE.split(part))
-                ids.append(self._encode_chunk(next(chunks)))
-                ids.extend(map(self._after_space, chunks))
-        return b"".join(ids)
+        parts = self._around_added(decoded(text))
+        return b"".join(self._added.get(part) or self._encode_plain(part) for part in parts)
+
+    def _encode_plain(self, text: str) -> bytes:
+        chunks = iter(_LEADING_SPACE.split(text))
+        return self._encode_chunk(next(chunks)) + b"".join(map(self._after_space, chunks))
 
     def _encode_chunk(self, chunk: str) -> bytes:
         return b"".join(map(self._of_word, self._words(chunk)))
@@ -97,6 +95,24 @@ class _Encoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class _CompiledEncoder(_Encoder):
+    """The same ids from tiktoken's compiled code, which ranks merges by the ids of their results."""
+
+    def __init__(
+        self, byte_ids: list[int], merges: dict[tuple, Merge], added_ids: dict[str, int], strings: list[bytes]
+    ):
+        super().__init__(byte_ids, merges, added_ids)
+        ranks = {strings[n]: n for n in (*byte_ids, *(merged for _, merged in merges.values()))}
+        self._compiled = tiktoken.Encoding("merges", pat_str=_WORD, mergeable_ranks=ranks, special_tokens={})
+
+    def _encode_plain(self, text: str) -> bytes:
+        try:
+            return self._compiled.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
+        except ValueError:
+            # Its pattern matcher runs out of stack on a million blanks in a row.
+            return super()._encode_plain(text)
+
+
 class BytePairTokenizer:
     """A byte-level BPE vocabulary from a `tokenizers` JSON file. Executors get it by broadcast and need no file."""
 
@@ -111,6 +127,7 @@ class BytePairTokenizer:
         added_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         byte_ids = [ids[character] for character in sorted(byte_of, key=byte_of.get)]
         self._encoding = spark.sparkContext.broadcast((byte_ids, merges, added_ids))
+        self._ids_follow_ranks = all(earlier[1] < later[1] for earlier, later in pairwise(merges.values()))
 
         strings = {
             token_id: token.encode() if token in added_ids else bytes(map(byte_of.get, token))
@@ -123,22 +140,22 @@ class BytePairTokenizer:
 
         Nothing is added or cut off. The string of a special token within a text becomes that token's id.
         """
+        encoding = self._encoding
 
         def as_lists(ids: list[bytes]) -> pa.Array:
             return list_array(np.frombuffer(b"".join(ids), "<i4"), [len(row) // ID_BYTES for row in ids])
 
-        return self.encode_into(text, as_lists, "array<int>")
+        return _encoded(text, lambda: _Encoder(*encoding.value), as_lists, "array<int>")
 
     def encode_into(self, text: Column | str, shape: SliceFunction, data_type: str) -> Column:
-        """Encode texts and let `shape` make the column's values from their ids as little-endian 32-bit bytes."""
-        encoding = self._encoding
-
-        def prepare() -> SliceFunction:
-            encoder = _Encoder(*encoding.value)
-            return lambda texts: shape([encoder.encode(text) for text in texts])
+        """Let `shape` make a column's values from the same ids as little-endian 32-bit bytes, for bulk output.
 
-        # Otherwise Spark encodes anew for each Python function that takes the ids.
-        return map_texts(text, prepare, data_type, evaluate_once=True)
+        If ids are numbered in the order of their merges, as usual, this runs in compiled code and several times faster.
+        """
+        encoding, strings = self._encoding, self._strings
+        if self._ids_follow_ranks:
+            return _encoded(text, lambda: _CompiledEncoder(*encoding.value, strings.value), shape, data_type)
+        return _encoded(text, lambda: _Encoder(*encoding.value), shape, data_type)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of each array of ids, special tokens included.
@@ -160,6 +177,15 @@ class BytePairTokenizer:
         return F.arrow_udf(concatenate, "string")(ids)
 
 
+def _encoded(text: Column | str, new_encoder: Callable[[], _Encoder], shape: SliceFunction, data_type: str) -> Column:
+    def prepare() -> SliceFunction:
+        encoder = new_encoder()
+        return lambda texts: shape([encoder.encode(text) for text in texts])
+
+    # Otherwise Spark encodes anew for each Python function that takes the ids.
+    return map_texts(text, prepare, data_type, evaluate_once=True)
+
+
 def _bytes_by_character() -> dict[str, int]:
     visible = [byte for span in _VISIBLE_BYTES for byte in span]
     hidden = sorted(set(range(256)) - set(visible))
