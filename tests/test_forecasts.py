@@ -84,14 +84,36 @@ def test_short_constant_and_patchy_series_get_finite_forecasts(spark):
     assert single == []
     for rows, expected in [(line, [4, 5]), (constant, [7, 7]), (zero, [0, 0]), (patchy, [5, 5])]:
         assert [row.fitted for row in rows] == pytest.approx(expected)
-        assert all(0 <= row.margin < 1 for row in rows)
+        assert all(row.lower <= row.fitted <= row.upper for row in rows)
+    assert all(row.upper - row.lower < 1 for row in constant + zero + patchy)
+
+
+def coverage(spark, means: list[float], noise: float, model: Model = Model()) -> float:
+    values = np.random.default_rng(0).normal(means, noise, size=(300, len(means)))
+    results = fit(spark, [dict(enumerate(series[:-6])) for series in values], model)
+    return np.mean([row.lower <= values[row.n, row.month_no] <= row.upper for rows in results for row in rows])
 
 
 def test_intervals_cover_about_four_in_five_unseen_months(spark):
-    values = np.random.default_rng(0).normal([planted(month) for month in range(54)], 40, size=(300, 54))
-    results = fit(spark, [dict(enumerate(series[:48])) for series in values])
-    covered = [abs(values[row.n, row.month_no] - row.fitted) <= row.margin for rows in results for row in rows]
-    assert 0.76 < np.mean(covered) < 0.84
+    assert 0.76 < coverage(spark, [planted(month) for month in range(54)], 40) < 0.84
+
+
+@pytest.mark.parametrize("months", [2, 3, 10, 16, 20, 24])
+def test_intervals_of_short_series_hold(spark, months):
+    assert coverage(spark, [1000 + 10 * month for month in range(months + 6)], 300) > 0.72
+
+
+@pytest.mark.parametrize("max_drift", [1, 1.5, 2])
+def test_intervals_hold_where_a_bend_was_damped(spark, max_drift):
+    means = [planted(month) + 30 * max(month - 40, 0) for month in range(66)]
+    assert coverage(spark, means, 10, Model(max_drift=max_drift)) > 0.8
+
+
+def test_the_season_fades_in_as_months_recur(spark):
+    lengths = (12, 15, 18, 21, 24, 27)
+    results = fit(spark, [{month: planted(month) for month in range(length)} for length in lengths], with_history=True)
+    errors = [rms([row.yearly - planted(row.month_no) + 1000 + 10 * row.month_no for row in rows]) for rows in results]
+    assert errors[0] > 100 and errors[0] > errors[1] > errors[2] > errors[3] and max(errors[3:]) < 30
 
 
 def test_a_forecast_follows_a_bend_but_only_as_far_as_the_drift_allows(spark):
@@ -103,9 +125,12 @@ def test_a_forecast_follows_a_bend_but_only_as_far_as_the_drift_allows(spark):
     assert free == pytest.approx(values[60:])
     assert (straight < damped).all() and np.less(damped, free).all()
     assert rms(damped - straight) == pytest.approx(2 * plain.error)
+    (rows,) = fit(spark, [series], Model(max_drift=2), with_history=True)
+    assert [row.fitted for row in rows[:60]] == pytest.approx(values[:60])
+    assert plain.error <= np.mean([row.upper - row.lower for row in rows[60:]]) <= 6 * plain.slack
 
 
-def test_a_planted_change_of_slope_is_significant_and_noise_is_not(spark, tmp_path):
+def test_a_planted_change_of_slope_is_reported_and_noise_is_not(spark, tmp_path):
     noise = np.random.default_rng(1).normal(0, 10, size=(2, 60))
     fall = [25 * max(month - 30, 0) for month in range(60)]
     facts = [
@@ -121,7 +146,7 @@ def test_a_planted_change_of_slope_is_significant_and_noise_is_not(spark, tmp_pa
     products = [{"product_key": 0, "category": "steady"}, {"product_key": 1, "category": "turning"}]
     data_dir = write_tables(tmp_path, fact_sales=facts, dim_product=products, dim_date=calendar())
     steady, turn = forecasts.forecast_trend_changes(spark, data_dir).orderBy("category").collect()
-    assert (steady.is_significant, turn.is_significant, turn.month_start) == (False, True, date(2022, 7, 1))
+    assert (steady.month_start, steady.slope_change, turn.month_start) == (None, 0, date(2022, 7, 1))
     assert (steady.slope_after, turn.slope_before, turn.slope_after) == pytest.approx((10, 10, -15), abs=0.7)
 
 

@@ -1,8 +1,9 @@
 """Forecasting many monthly series at once with an additive model: piecewise-linear trend plus yearly seasonality.
 
 The model's form is that of Taylor and Letham, "Forecasting at Scale" (2018), fitted here by least squares. The
-season is one offset per month of the year, which is all that a Fourier series can tell from monthly points. The
-trend starts as a line and gains a bend only where the Bayesian information criterion supports one.
+season is one offset per month of the year, which is all that a Fourier series can tell from monthly points. A penalty
+holds the offsets near zero until months of the year recur, so one model serves series of any length. The trend starts
+as a line and gains a bend only where the Bayesian information criterion supports one.
 
 Spark sums the facts and gathers each series into one row, whose length the calendar bounds. An Arrow UDF then
 fits the rows batch by batch; series that cover the same months share one matrix solve.
@@ -18,16 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-COMPONENTS = ("trend", "yearly", "margin", "slope", "bend", "evidence")
+COMPONENTS = ("trend", "yearly", "lower", "upper", "slope", "bend")
 
 _MIN_MONTHS = 2
-_MIN_SEASONAL_MONTHS = 24
+# The penalty on seasonal offsets, in months' worth of data. It halves with each month of the year that recurs.
+_SEASON_PENALTY = 64.0
 _MONTHS_BETWEEN_BENDS = 6
 _BEND_RANGE = 0.8
 # A bend costs a slope and a freely chosen month, and the choice is worth about two parameters.
 _PARAMETERS_PER_BEND = 3
 # Noise is taken to be at least this share of a series' level, so an exact fit still gets an interval and no bends.
 _NOISE_FLOOR = 1e-4
+# A line through two months leaves no residual. Their noise is their spread then, and at least this share of the level.
+_UNKNOWN_NOISE = 0.1
 _TINY = 1e-9
 
 
@@ -36,14 +40,13 @@ class Model:
     """Settings of the fit.
 
     A recent bend is weak evidence for the months ahead. `max_drift` is how far bends may pull the forecast away from
-    that of a straight trend, in multiples of the straight fit's typical error; beyond it they are damped. With
-    `always_bend`, a trend gets its most likely bend even if noise could explain it.
+    that of a straight trend, in multiples of the straight fit's typical error; beyond it the forecast is damped. The
+    fitted history is never damped, and the interval stretches from the damped forecast over the undamped one's.
     """
 
     horizon: int = 6
     coverage: float = 0.8
     max_drift: float = 2.0
-    always_bend: bool = False
 
     def __post_init__(self):
         if self.horizon < 1 or not 0 < self.coverage < 1:
@@ -59,13 +62,12 @@ def gather_series(points: DataFrame, keys: Sequence[str], value: str) -> DataFra
 def forecast(series: DataFrame, model: Model, with_history: bool = False, after: str | None = None) -> DataFrame:
     """Fit every gathered series of two or more months; give a row per future month, and optionally per observed one.
 
-    The future starts after the series' last month, or after the month in the column `after`. Series of under two
-    years get a straight trend and no season. Rows keep the series' other columns and add:
+    The future starts after the series' last month, or after the month in the column `after`. Rows keep the series'
+    other columns and add:
 
     - `month_no` and `is_future`;
-    - the prediction `fitted`, its parts `trend` and `yearly`, and the interval's half width `margin`;
-    - the trend's monthly `slope` from there on, and the `bend` by which that slope has just changed;
-    - the `evidence` for the series' bends as a whole, which is positive if the criterion prefers them to a line.
+    - the prediction `fitted`, its parts `trend` and `yearly`, and the interval from `lower` to `upper`;
+    - the undamped trend's monthly `slope` from there on, and the `bend` by which that slope has just changed.
     """
     fields = ", ".join(f"{name} double" for name in COMPONENTS)
 
@@ -107,43 +109,53 @@ def _fit(timeline: np.ndarray, values: np.ndarray, model: Model) -> dict[str, np
     """`values` has a row per observed month and a column per series. The results have a row per month of `timeline`."""
     count = len(values)
     straight = _straight_design(timeline, count)
-    solver = np.linalg.pinv(straight[:count])
-    residuals = values - straight[:count] @ (solver @ values)
-    least_noise = _NOISE_FLOOR * np.abs(values).mean(axis=0)
+    solver = _penalised_solver(straight[:count], recurrences=count - len(np.unique(timeline[:count] % 12)))
+    unfitted = np.eye(count) - straight[:count] @ solver
+    residuals, spare = unfitted @ values, (unfitted**2).sum()
+    level = np.abs(values).mean(axis=0)
 
     # A ramp is flat up to its knot and then rises by 1 a month. Only what the straight model lacks of it is new.
-    knots_end = int(count * _BEND_RANGE) if count >= _MIN_SEASONAL_MONTHS else 0
-    knots = timeline[_MONTHS_BETWEEN_BENDS:knots_end]
+    knots = timeline[_MONTHS_BETWEEN_BENDS : int(count * _BEND_RANGE)]
     ramps = np.maximum(timeline[:, None] - knots, 0)
-    novelty = ramps - straight @ (solver @ ramps[:count])
-    bends = _select_bends(novelty[:count], knots, residuals, least_noise, insist=model.always_bend)
-    evidence = _evidence(_rms(residuals), _rms(residuals - novelty[:count] @ bends), least_noise, count)
-    drift = _rms(novelty[count:] @ bends) / (_rms(residuals) + _TINY)
-    bends /= np.maximum(drift / model.max_drift, 1)
-    weights = solver @ (values - ramps[:count] @ bends)
+    absorbed = solver @ ramps[:count]
+    novelty = ramps - straight @ absorbed
+    bends = _select_bends(novelty[:count], knots, residuals, _NOISE_FLOOR * level, spare)
 
-    # The interval is the straight model's: a trend that has bent before may bend again.
-    spare = max(count - straight.shape[1], 1)
-    noise = np.maximum(_rms(residuals) * np.sqrt(count / spare), least_noise)
+    drift = _rms(novelty[count:] @ bends) / (_rms(residuals) + _TINY)
+    trust = np.where(np.arange(len(timeline))[:, None] < count, 1, 1 / np.maximum(drift / model.max_drift, 1))
+    weights = solver @ values
+    trend = straight[:, :2] @ weights[:2] + trust * ((ramps - straight[:, :2] @ absorbed[:2]) @ bends)
+    yearly = straight[:, 2:] @ weights[2:] - trust * (straight[:, 2:] @ absorbed[2:] @ bends)
+
+    # The margin is the straight model's: a trend that has bent before may bend again.
+    if count > _MIN_MONTHS:
+        noise = np.maximum(_rms(residuals) * np.sqrt(count / spare), _NOISE_FLOOR * level)
+    else:
+        noise = np.maximum(values.std(axis=0, ddof=1), _UNKNOWN_NOISE * level)
     spread = np.sqrt(1 + ((straight @ solver) ** 2).sum(axis=1))
+    margin = _student_quantile(0.5 + model.coverage / 2, max(spare, 1)) * np.outer(spread, noise)
+    undamped = straight @ weights + novelty @ bends
     return {
-        "trend": straight[:, :2] @ weights[:2] + ramps @ bends,
-        "yearly": straight[:, 2:] @ weights[2:],
-        "margin": _student_quantile(0.5 + model.coverage / 2, spare) * np.outer(spread, noise),
-        "slope": weights[1] + (timeline[:, None] >= knots) @ bends,
+        "trend": trend,
+        "yearly": yearly,
+        "lower": np.minimum(undamped - margin, trend + yearly),
+        "upper": np.maximum(undamped + margin, trend + yearly),
+        "slope": weights[1] + ((timeline[:, None] >= knots) - absorbed[1]) @ bends,
         "bend": (timeline[:, None] == knots) @ bends,
-        "evidence": (evidence - _PARAMETERS_PER_BEND * np.count_nonzero(bends, axis=0))[None],
     }
 
 
 def _straight_design(timeline: np.ndarray, count: int) -> np.ndarray:
     """Level, slope, and month-of-year offsets that average zero over the history. A month never seen has none."""
-    line = np.column_stack([np.ones(len(timeline)), timeline - timeline[0]])
-    if count < _MIN_SEASONAL_MONTHS:
-        return line
     in_month = (timeline[:, None] % 12 == np.unique(timeline[:count] % 12)).astype(float)
     centred = (in_month - in_month[:count].mean(axis=0)) * in_month.any(axis=1, keepdims=True)
-    return np.hstack([line, centred[:, 1:]])
+    return np.column_stack([np.ones(len(timeline)), timeline - timeline[0], centred])
+
+
+def _penalised_solver(design: np.ndarray, recurrences: int) -> np.ndarray:
+    """The matrix that turns a series into the weights of the design, by ridge regression on the offsets alone."""
+    penalty = np.sqrt(max(_SEASON_PENALTY * 0.5**recurrences, _TINY)) * np.eye(design.shape[1])[2:]
+    return np.linalg.pinv(np.vstack([design, penalty]))[:, : len(design)]
 
 
 def _select_bends(
@@ -151,10 +163,13 @@ def _select_bends(
     knots: np.ndarray,
     residuals: np.ndarray,
     least_noise: np.ndarray,
+    spare: float,
     chosen: Sequence[int] = (),
-    insist: bool = False,
 ) -> np.ndarray:
-    """The change of slope per knot and series, by forward selection. Series that pick the same knot go on together."""
+    """The change of slope per knot and series, by forward selection. Series that pick the same knot go on together.
+
+    `spare` is the number of degrees of freedom that the residuals have.
+    """
     chosen, count = list(chosen), len(residuals)
     solver = np.linalg.pinv(ramps[:, chosen])
     bends = np.zeros((len(knots), residuals.shape[1]))
@@ -166,27 +181,21 @@ def _select_bends(
     unexplained = residuals - ramps @ bends
     candidates = ramps[:, free] - ramps[:, chosen] @ (solver @ ramps[:, free])
     gains = (candidates.T @ unexplained) ** 2 / ((candidates**2).sum(axis=0)[:, None] + _TINY)
-    error = _rms(unexplained)
-    error_with_best = np.sqrt(np.maximum(error**2 - gains.max(axis=0) / count, 0))
-    pays_off = insist | (_evidence(error, error_with_best, least_noise, count) > _PARAMETERS_PER_BEND)
+    variance, floor = _rms(unexplained) ** 2, (least_noise + _TINY) ** 2
+    improvement = (variance + floor) / (np.maximum(variance - gains.max(axis=0) / count, 0) + floor)
+    pays_off = (spare - len(chosen) - 1) * np.log(improvement) > _PARAMETERS_PER_BEND * np.log(count)
     best = free[gains.argmax(axis=0)]
     for knot in np.unique(best[pays_off]):
-        series = pays_off & (best == knot)
-        bends[:, series] = _select_bends(ramps, knots, residuals[:, series], least_noise[series], [*chosen, knot])
+        own = pays_off & (best == knot)
+        bends[:, own] = _select_bends(ramps, knots, residuals[:, own], least_noise[own], spare, [*chosen, knot])
     return bends
 
 
-def _evidence(error: np.ndarray, lower_error: np.ndarray, least_noise: np.ndarray, count: int) -> np.ndarray:
-    """How many parameters a drop in the typical error over `count` months is worth, by the information criterion."""
-    floor = least_noise + _TINY
-    return 2 * count * np.log(np.hypot(error, floor) / np.hypot(lower_error, floor)) / np.log(count)
-
-
 def _rms(values: np.ndarray) -> np.ndarray:
     return np.sqrt((values**2).mean(axis=0))
 
 
-def _student_quantile(probability: float, degrees: int) -> float:
+def _student_quantile(probability: float, degrees: float) -> float:
     """Student's t quantile, by the first terms of its expansion around the normal one."""
     z = NormalDist().inv_cdf(probability)
     return z + (z**3 + z) / (4 * degrees) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * degrees**2)

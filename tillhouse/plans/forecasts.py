@@ -5,7 +5,6 @@ needs two months to be forecast. Intervals cover 80%.
 """
 
 import logging
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -53,7 +52,7 @@ def save_forecast(store: Store, star: Star, horizon: int = 6) -> DataFrame:
 
 
 def _prediction() -> list[Column]:
-    named = ("fitted AS predicted_revenue", "fitted - margin AS lower_bound", "fitted + margin AS upper_bound")
+    named = ("fitted AS predicted_revenue", "lower AS lower_bound", "upper AS upper_bound")
     return [month_start("month_no").alias("month"), *map(F.expr, named)]
 
 
@@ -110,7 +109,7 @@ def forecast_product_demand(
             "transform(span, month -> coalesce(get(values, int(array_position(months, month)) - 1), 0)) AS values",
         )
     )
-    bounds = {"predicted_units": "fitted", "lower_bound": "fitted - margin", "upper_bound": "fitted + margin"}
+    bounds = {"predicted_units": "fitted", "lower_bound": "lower", "upper_bound": "upper"}
     predicted = forecast(series, Model(horizon, max_drift=_PRODUCT_DRIFT)).select(
         "product_id",
         month_start("month_no").alias("month"),
@@ -166,21 +165,22 @@ def backtest_errors(backtest: DataFrame) -> DataFrame:
 def forecast_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and by how much the fitted revenue trend of each category changes its slope.
 
-    Slopes are in monthly revenue gained per month. Every category with two years of sales shows at least its most
-    likely change. `is_significant` says whether its changes explain more than noise would; only then do they enter
-    a forecast.
+    Slopes are in monthly revenue gained per month. Only changes that explain more than noise would are reported, and
+    they are the ones that a forecast uses. A category without any has one row with a null month and a change of 0.
     """
     series = gather_series(monthly_totals(Star.open(spark, data_dir), ["category"]), ["category"], "revenue")
+    changes = F.collect_list(F.when(F.col("bend") != 0, F.struct("month_no", "slope", "bend")))
     return (
-        forecast(series, Model(max_drift=math.inf, always_bend=True), with_history=True)
-        .where("bend <> 0")
+        forecast(series, Model(), with_history=True)
+        .groupBy("category")
+        .agg(F.min_by("slope", "month_no").alias("first_slope"), changes.alias("changes"))
+        .select("category", "first_slope", F.inline_outer("changes"))
         .withColumn("month_start", month_start("month_no"))
         .selectExpr(
             "category",
             "month_start",
-            "slope - bend AS slope_before",
-            "slope AS slope_after",
-            "bend AS slope_change",
-            "evidence > 0 AS is_significant",
+            "coalesce(slope - bend, first_slope) AS slope_before",
+            "coalesce(slope, first_slope) AS slope_after",
+            "coalesce(bend, 0) AS slope_change",
         )
     )
