@@ -12,7 +12,6 @@ of the training samples, so that the dictionaries differ only where the classes
 
 import string
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,9 @@ _BLANK_SAMPLES = [bytes(32)] * 8
 
 _CALIBRATION_FOLDS = 5
 
+# With this much room, at most one new triple of words in eight passes for a known one.
+_SLOTS_PER_WORD = 8
+
 # Gains in bytes at which a window enters the next level of evidence. A word found in a dictionary saves about five.
 _GAIN_LEVELS = (0, 1, 7, 12)
 
@@ -107,8 +109,9 @@ class _Trainer:
     def __init__(self, texts: np.ndarray, labels: np.ndarray, settings: Compression):
         self._texts, self._labels, self._settings = texts, labels, settings
         used = [np.unique(words) for words in texts]
-        self._text_of_use = np.repeat(np.arange(len(texts)), list(map(len, used)))
-        self._vocabulary, self._word_of_use = np.unique(_joined(used), return_inverse=True)
+        self._text_of_use = np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, used)))
+        self._vocabulary = np.unique(np.concatenate(used))
+        self._word_of_use = np.concatenate([self._vocabulary.searchsorted(words).astype(np.int32) for words in used])
 
     def dictionaries(self, subset: np.ndarray, significance: float) -> tuple[bytes, bytes]:
         uses = [(subset & (self._labels == label))[self._text_of_use] for label in LABELS]
@@ -166,18 +169,14 @@ def _word_codes(text: bytes) -> np.ndarray:
 
 def _without_repeats(texts: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Leave out texts that mostly repeat earlier ones. Copies of one toxic text would taint its harmless words."""
-    triples = [words[:-2] + 3 * words[1:-1] + 7 * words[2:] for words in texts]
-    is_new = np.zeros(sum(map(len, triples)), bool)
-    is_new[np.unique(_joined(triples), return_index=True)[1]] = True
-    new = (is_new[start:end].sum() for start, end in pairwise(np.cumsum([0, *map(len, triples)])))
-    kept = [2 * count >= len(np.unique(own)) for own, count in zip(triples, new, strict=True)]
+    seen, kept = np.zeros(_SLOTS_PER_WORD * sum(map(len, texts)) + 1, bool), []
+    for words in texts:
+        triples = (words[:-2] + 3 * words[1:-1] + 7 * words[2:]) % len(seen)
+        kept.append(2 * seen[triples].sum() <= len(triples))
+        seen[triples] = True
     return np.fromiter(texts, object)[kept], np.array(labels, int)[kept]
 
 
-def _joined(arrays: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.uint64), *arrays])
-
-
 def _level_shares(levels: np.ndarray) -> np.ndarray:
     counts = np.bincount(levels, minlength=len(_GAIN_LEVELS) + 1) + 0.5
     return counts / counts.sum()
