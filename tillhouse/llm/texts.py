@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # Working memory is a multiple of one slice, however large Spark makes its Arrow batches.
 _SLICE_BYTES = 1 << 18
 
-_MEMO_ENTRIES = 400_000
+# About 120 MB, and just short of the size at which a dict doubles its table.
+_MEMO_ENTRIES = 690_000
 _MEMO_KEY_LENGTH = 48
 
 SliceFunction = Callable[[list[bytes]], pa.Array]
