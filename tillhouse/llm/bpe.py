@@ -50,14 +50,15 @@ def merge_symbols(start: Iterable[Hashable], merge_of: Callable[[tuple], Merge |
     while queue:
         _, left, pair, merged = heappop(queue)
         right = after[left]
-        if (symbols[left], symbols[right]) != pair:
+        if symbols[left] != pair[0] or symbols[right] != pair[1]:
             continue
         symbols[left], symbols[right] = merged, None
-        after[left] = after[right]
-        before[after[left]] = left
-        for at, pair in (before[left], (symbols[before[left]], merged)), (left, (merged, symbols[after[left]])):
-            if merge := merge_of(pair):
-                heappush(queue, (merge[0], at, pair, merge[1]))
+        previous, following = before[left], after[right]
+        after[left], before[following] = following, left
+        if merge := merge_of(pair := (symbols[previous], merged)):
+            heappush(queue, (merge[0], previous, pair, merge[1]))
+        if merge := merge_of(pair := (merged, symbols[following])):
+            heappush(queue, (merge[0], left, pair, merge[1]))
     return [symbol for symbol in symbols if symbol is not None]
 
 
@@ -71,7 +72,7 @@ class _Encoder:
         self._around_added = re.compile(f"({longest_first or '(?!)'})").split
         self._find_words = regex.compile(_WORD).findall
         self._of_word = Memo(self._merge_word).__getitem__
-        self._after_space = Memo(lambda chunk: self._encode_chunk(" " + chunk)).__getitem__
+        self._after_space = Memo(self._encode_after_space).__getitem__
 
     def encode(self, text: bytes) -> bytes:
         parts = self._around_added(decoded(text))
@@ -79,10 +80,14 @@ class _Encoder:
 
     def _encode_plain(self, text: str) -> bytes:
         chunks = iter(_LEADING_SPACE.split(text))
-        return self._encode_chunk(next(chunks)) + b"".join(map(self._after_space, chunks))
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self._of_word, self._words(chunk)))
+        return b"".join([*map(self._of_word, self._words(next(chunks))), *map(self._after_space, chunks)])
+
+    def _encode_after_space(self, chunk: str) -> bytes:
+        """Most chunks are one word, and most others start with one that is known as a chunk already."""
+        first, *others = (" " + chunk,) if chunk.isalpha() else self._words(" " + chunk)
+        if not others:
+            return self._merge_word(first)
+        return self._after_space(first[1:]) + b"".join(map(self._of_word, others))
 
     def _words(self, chunk: str) -> list[str]:
         if chunk.isascii() or "Cn" not in map(unicodedata.category, chunk):
