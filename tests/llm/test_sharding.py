@@ -52,6 +52,14 @@ def test_small_groups_of_copies_stay_together_and_a_huge_one_is_parted(spark):
     assert shards_per_text.pop("common") >= 4 and set(shards_per_text.values()) == {1}
 
 
+def test_a_key_that_a_third_of_the_rows_share_is_parted_and_the_order_kept(spark):
+    table = spark.range(9000).selectExpr("IF(id % 3 = 0, '5', string(id)) AS key", "10 AS size")
+    rows = shard_by_bytes(table, F.col("key"), F.col("size"), 12).collect()
+    assert all(abs(size - 7500) <= 30 for size in shard_sizes(rows, 12))
+    assert [row.key for row in sorted(rows, key=lambda row: (row.shard, row.slot))] == sorted(row.key for row in rows)
+    assert_gapless(rows)
+
+
 def test_awkward_rows_are_all_written_after_one_exchange(spark, awkward_docs, tmp_path):
     sharded = shard_by_bytes(awkward_docs, content_key("text", "doc_id"), F.col("n_chars"), 40)
     assert plan_of(sharded).count("Exchange") == 1

@@ -39,26 +39,32 @@ def content_key(text: Column | str, doc_id: Column | str, seed: int = 0) -> Colu
 def shard_by_bytes(rows: DataFrame, key: Column, size: Column, shards: int, *, tolerance: float = 0.002) -> DataFrame:
     """Add `shard`, rising with the string or binary `key`, and `slot`, a row's position in its shard from 0.
 
-    Each boundary misses its ideal place by at most `tolerance` times the mean size of a shard. Rows with equal keys,
-    such as repeated rows, are never parted; where they or one huge row prevent the tolerance, the nearest possible
-    boundary is taken, and shards may stay empty. A null key counts as empty, and a null or negative size as 0.
-    Columns named like the results are replaced. The rows are read twice and must be the same both times.
+    Each boundary misses its ideal place by at most `tolerance` times the mean size of a shard. Where a huge row
+    prevents that, the nearest possible boundary is taken, and shards may stay empty. Rows with equal keys, such as
+    repeated rows, come in any order and are parted where the tolerance needs it. A null key counts as empty, and a
+    null or negative size as 0. Columns named like the results are replaced. The rows are read twice and must be the
+    same both times.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    key = F.coalesce(key.cast("binary"), F.lit(b"")).alias("key")
-    sizes = stage(rows.select(key, F.greatest(size.cast("bigint"), F.lit(0)).alias("size")))
     parts = math.ceil(_PARTS_PER_TASK * shuffle_partitions(rows.sparkSession) / shards)
-    splitters, rows_below = _find_splitters(sizes, shards, parts, tolerance)
+    keyed = rows.select(
+        F.struct("*").dropFields("shard", "slot").alias("row"),
+        F.coalesce(key.cast("binary"), F.lit(b"")).alias("key"),
+        F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
+    )
+    if not (found := _find_splitters(stage(keyed.drop("row")), shards, parts, tolerance)):
+        # Row numbers tell the rows of a hot key apart, and staging keeps them the same for every reading.
+        number = F.lpad(F.hex(F.monotonically_increasing_id()), 16, "0")
+        keyed = stage(keyed.withColumn("key", F.concat_ws(" ", F.hex("key"), number).cast("binary")))
+        found = _find_splitters(keyed, shards, parts, tolerance)
+    splitters, rows_below = found
 
     first_slots = [below - rows_below[part - part % parts] for part, below in enumerate(rows_below)]
     within_part = F.row_number().over(Window.partitionBy("part").orderBy("key")) - 1
     slot = F.get(constant(first_slots, "array<bigint>"), "part") + within_part
-    return (
-        rows.select(F.struct("*").dropFields("shard", "slot").alias("row"), key)
-        .withColumn("part", _interval(splitters))
-        .select("row.*", F.expr(f"int(part DIV {parts})").alias("shard"), slot.alias("slot"))
-    )
+    shard = F.expr(f"int(part DIV {parts}) AS shard")
+    return keyed.withColumn("part", _interval(splitters)).select("row.*", shard, slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -66,8 +72,10 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _find_splitters(sizes: DataFrame, shards: int, parts: int, tolerance: float) -> tuple[list[bytes], list[int]]:
-    """The first key of every part but the first, and the number of rows before every part."""
+def _find_splitters(
+    sizes: DataFrame, shards: int, parts: int, tolerance: float
+) -> tuple[list[bytes], list[int]] | None:
+    """The first key of every part but the first, and the rows before every part; None if equal keys must be parted."""
     probes: set[bytes] = set()
     while bins := _histogram(sizes, sorted(probes)):
         edges = [*(interval.low for interval in bins), bins[-1].high + b"\0"]
@@ -82,7 +90,9 @@ def _find_splitters(sizes: DataFrame, shards: int, parts: int, tolerance: float)
             nearest_edges.append(nearest)
             allowed = part_bytes * (_PART_TOLERANCE if part % parts else tolerance * parts)
             around = bins[above - 1]
-            if miss > allowed and around.low < around.high:
+            if miss > allowed and around.rows > 1:
+                if around.low == around.high:
+                    return None
                 open_bins[around] = open_bins.get(around, 0) + 1
         if not open_bins:
             rows_below = list(accumulate((interval.rows for interval in bins), initial=0))
