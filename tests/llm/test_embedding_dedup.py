@@ -48,6 +48,13 @@ def test_crowds_far_larger_than_the_window_keep_all_their_links(spark, nothing_i
     assert found_in(spark, vectors, Projections(window=48, crowd=4, passes=40)) == brute_force(vectors)
 
 
+def test_vectors_at_the_edge_of_a_huge_crowd_keep_all_their_links(spark):
+    rng = np.random.default_rng(2)
+    centre = np.tile(rng.normal(size=32), (2000, 1))
+    vectors = np.vstack([at_cosine(centre, 0.99, rng), at_cosine(centre[:10], 0.945, rng)])
+    assert found_in(spark, vectors, Projections()) == brute_force(vectors)
+
+
 def test_awkward_vectors_have_a_defined_result(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.nan, 1.0], [math.inf, 0.0]]
     rows = [*enumerate(unusable), (10, [1.0, 0.0]), (10, [1.0, -0.0]), (11, [1e300, 1e298]), (None, [1e-300, 0.0])]

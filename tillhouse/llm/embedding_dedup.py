@@ -34,7 +34,7 @@ class Projections:
 
     Unless `passes` is given, there are enough that a pair right at the `threshold` is missed with `miss_chance` if
     the other vectors are spread evenly. Closer pairs are missed far more rarely. A vector is crowded if one pass
-    finds `crowd` partners for it. One shuffle holds each vector `passes_at_once` times.
+    finds `crowd` partners for it or for a partner. One shuffle holds each vector `passes_at_once` times.
     """
 
     threshold: float = 0.95
@@ -168,6 +168,8 @@ def _compare_block(rows: pa.Table, settings: Projections) -> pa.Table:
         pairs = np.hstack(pairs)
 
         is_crowded = np.bincount(pairs.ravel(), minlength=len(nodes)) >= settings.crowd
+        # A window shows only part of a crowd, so whatever links with one member may link with many unseen others.
+        is_crowded[pairs[:, is_crowded[pairs].any(axis=0)]] = True
         in_crowd = is_crowded[pairs].all(axis=0)
         found.append(_links(*np.sort(nodes[pairs[:, ~in_crowd]], axis=0), listed=True))
         found.append(_links(*spanning_links(*nodes[pairs[:, in_crowd]]), listed=False))
