@@ -120,6 +120,17 @@ def test_a_coarser_grid_is_used_when_there_would_be_too_many_cells(spark, monkey
     assert found.cost <= 1.01 * best_cost(points, 3)
 
 
+def test_the_start_that_costs_least_over_all_points_wins_whatever_the_grid_says(spark, monkeypatch, caplog):
+    corners = spark.createDataFrame([(x, y) for x in (-2.0, 2.0) for y in (-1.0, 1.0)], "x double, y double")
+    stacked, side_by_side = np.array([[0, -1.0], [0, 1.0]]), np.array([[-1.0, 0], [1.0, 0]])
+    misjudged = [clustering.Clustering(stacked, np.ones(2), 1.0), clustering.Clustering(side_by_side, np.ones(2), 9.0)]
+    monkeypatch.setattr(clustering, "_seed_starts", lambda *_: misjudged)
+    (found,) = clustering.fit(corners, ["x", "y"], [2])
+    assert (found.centres.tolist(), found.cost, caplog.text) == ([[-2, 0], [2, 0]], 4, "")
+    clustering.fit(corners, ["x", "y"], [2], iterations=1)
+    assert "still moving after 1 iterations" in caplog.text
+
+
 def test_a_refresh_runs_lloyd_from_the_given_centres_and_then_from_the_stored_ones(spark, sample_dir, store_dir):
     ids, values = features_by_hand(sample_dir)
     points, centres = standardised(values), np.array([*segments.DEFAULT_CENTRES, (-50, -50, -50)])

@@ -2,12 +2,13 @@
 
 MLlib's DataFrame API takes no starting centres and runs one start at a time, so the best of ten starts costs
 hundreds of passes over the data. Here each of Lloyd's iterations is one aggregate that advances all clusterings
-together. The starts compete beforehand on a grid summary of bounded size, much as k-means|| reduces its weighted
-candidates, so the winner is near its optimum and needs only a few passes over all points.
+together. Starts are seeded on a grid summary of bounded size, much as k-means|| reduces its weighted candidates, so
+each begins near an optimum. They then compete by their cost over all points.
 
 Points are rows with standardised double columns. Centres are arrays with one row per cluster.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.constants import constant
 
+log = logging.getLogger(__name__)
+
 _CENTRES_TYPE = "array<array<double>>"
 
 _MAX_CELLS = 20_000
@@ -54,22 +57,34 @@ def _with_nearest(points: DataFrame, features: Sequence[str]) -> DataFrame:
 def refine(
     points: DataFrame, features: Sequence[str], starts: Sequence[np.ndarray], iterations: int, tolerance: float = 0.0
 ) -> list[Clustering]:
-    """Run Lloyd's algorithm on all points from each set of centres. A centre without points stays where it is.
+    """Run Lloyd's algorithm on all points from each set of centres; give the best result per size, smallest first.
 
-    A clustering stops early once no centre moves by more than `tolerance` times the points' typical distance.
+    A centre without points stays where it is. A start stops early once no centre moves by more than `tolerance` times
+    the points' typical distance, or once it could not catch up with a rival even if it kept its pace to the end.
     """
     results = [Clustering(np.asarray(centres, float), np.zeros(len(centres), int), np.inf) for centres in starts]
     moving = list(range(len(results)))
-    for _ in range(iterations):
+    for remaining in reversed(range(iterations)):
         if not moving:
             break
-        steps = _iterate(points, features, [results[index].centres for index in moving])
-        for index, step in zip(list(moving), steps, strict=True):
-            shift = ((step.centres - results[index].centres) ** 2).sum(axis=1).max()
-            if shift * step.sizes.sum() <= tolerance**2 * step.cost or shift < _ROUNDING_NOISE:
-                moving.remove(index)
+        before = list(results)
+        for index, step in zip(moving, _iterate(points, features, [before[n].centres for n in moving]), strict=True):
             results[index] = step
-    return results
+        leaders = _cheapest(results)
+        for index in list(moving):
+            old, new = before[index], results[index]
+            shift = ((new.centres - old.centres) ** 2).sum(axis=1).max()
+            has_settled = shift * new.sizes.sum() <= tolerance**2 * new.cost or shift < _ROUNDING_NOISE
+            if has_settled or new.cost - leaders[len(new.sizes)].cost > (remaining + 1) * abs(old.cost - new.cost):
+                moving.remove(index)
+    if moving:
+        log.warning("%d of %d clusterings were still moving after %d iterations", len(moving), len(starts), iterations)
+    return [leader for _, leader in sorted(_cheapest(results).items())]
+
+
+def _cheapest(rivals: Sequence[Clustering]) -> dict[int, Clustering]:
+    """Costs are compared in single precision, so that the order in which Spark summed the points picks no winner."""
+    return {len(rival.sizes): rival for rival in reversed(sorted(rivals, key=lambda rival: np.float32(rival.cost)))}
 
 
 def _iterate(points: DataFrame, features: Sequence[str], all_centres: Sequence[np.ndarray]) -> list[Clustering]:
@@ -104,20 +119,20 @@ def fit(
 
     The result depends on the seed and the points, but not on their order or partitioning.
     """
-    resolution, winners = _FIRST_RESOLUTION, []
+    resolution, seeded = _FIRST_RESOLUTION, []
     while resolution < _FINEST_RESOLUTION:
         grid = _grid(points, features, resolution)
-        if len(grid.sizes) > _MAX_CELLS and not winners:
+        if len(grid.sizes) > _MAX_CELLS and not seeded:
             resolution /= 2
             continue
         if not 0 < len(grid.sizes) <= _MAX_CELLS:
             break
         counts = sorted({min(count, len(grid.sizes)) for count in cluster_counts})
-        winners = _best_starts(grid, counts, starts, np.random.default_rng(seed))
-        if grid.cost <= _HIDDEN_SHARE * winners[-1].cost:
+        seeded = _seed_starts(grid, counts, starts, np.random.default_rng(seed))
+        if grid.cost <= _HIDDEN_SHARE * min(start.cost for start in seeded):
             break
         resolution *= 3
-    return refine(points, features, [winner.centres for winner in winners], iterations, tolerance)
+    return refine(points, features, [start.centres for start in seeded], iterations, tolerance)
 
 
 def _grid(points: DataFrame, features: Sequence[str], resolution: float) -> Clustering:
@@ -130,18 +145,18 @@ def _grid(points: DataFrame, features: Sequence[str], resolution: float) -> Clus
     return Clustering(cells[:, 2:], cells[:, 0], float(cells[:, 0] @ cells[:, 1]))
 
 
-def _best_starts(grid: Clustering, counts: Sequence[int], starts: int, random: np.random.Generator) -> list[Clustering]:
-    """Cluster the weighted cells. One start extends the previous count's winner, so cost cannot rise with count.
+def _seed_starts(grid: Clustering, counts: Sequence[int], starts: int, random: np.random.Generator) -> list[Clustering]:
+    """The different clusterings of the weighted cells that the starts lead to.
 
-    Costs are compared in single precision, so that the order in which Spark summed the cells never picks a winner.
+    One start extends the best of the previous count, so that cost does not rise with the count.
     """
-    none = grid.centres[:0]
-    winners: list[Clustering] = []
+    none = best = grid.centres[:0]
+    seeded: list[Clustering] = []
     for count in counts:
-        beginnings = [none] * starts + [winner.centres for winner in winners[-1:]]
-        outcomes = (_settle(grid, _spread(grid, given, count, random)) for given in beginnings)
-        winners.append(min(outcomes, key=lambda outcome: np.float32(outcome.cost)))
-    return winners
+        outcomes = [_settle(grid, _spread(grid, given, count, random)) for given in [none] * starts + [best]]
+        seeded += {(np.float32(outcome.cost), *sorted(outcome.sizes)): outcome for outcome in outcomes}.values()
+        best = _cheapest(outcomes)[count].centres
+    return seeded
 
 
 def _spread(grid: Clustering, centres: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
