@@ -58,3 +58,17 @@ def test_supports_from_a_sample_are_close_and_repeatable(spark, sample_dir, samp
     assert found == again
     assert found == pytest.approx({items: true[items] for items in found}, abs=error)
     assert found.keys() >= {items for items, support in true.items() if support >= 0.005 + error}
+
+
+def test_the_default_sample_is_within_its_stated_error_on_many_orders(spark, tmp_path):
+    # Made-up orders of three lines, each for one of twelve unequally popular sub-categories.
+    data_dir = write_tables(tmp_path, dim_product=[{"product_key": n, "sub_category": f"S{n}"} for n in range(12)])
+    product = "bigint(12 * pow(pmod(xxhash64(id), 1000) / 1000, 2)) AS product_key"
+    facts = spark.range(4_500_000).selectExpr("id AS sale_key", "string(id DIV 3) AS sale_id", product)
+    facts.write.parquet(f"{data_dir}/fact_sales.parquet")
+    true = dict(query(data_dir, f"WITH {mining()} SELECT array_to_string(items, ' | '), freq / baskets FROM subsets"))
+    found = {row["items"]: row.approx_support for row in estimates.approx_frequent_itemsets(spark, data_dir).collect()}
+    assert found != {items: true[items] for items in found}
+    assert found == pytest.approx({items: true[items] for items in found}, abs=0.002, rel=0.05)
+    required, allowed = ({items for items, support in true.items() if support >= least} for least in (0.007, 0.003))
+    assert required <= found.keys() <= allowed
