@@ -1,3 +1,4 @@
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -59,16 +60,34 @@ def test_a_file_is_split_even_inside_quoted_line_breaks(spark, tmp_path):
     assert_same_rows(rows_of(result), typed_by_hand({7: by_hand.read_csv(content)}))
 
 
-def test_a_stray_quote_spoils_only_the_rest_of_its_own_file(spark, tmp_path):
+@pytest.mark.usefixtures("tiny_splits")
+def test_a_quote_inside_an_unquoted_field_is_text_wherever_the_file_is_split(spark, tmp_path):
+    fields = ['12" wide', 'a""b"', "plain", '"x,\n""y"",z"', '"\n"', '"5"" tall\n\n7"', '"""\n,"', '"a,b"c"', ""]
+    rng = random.Random(0)
+    content = "\n".join(["Product Name,City", *(",".join(rng.choices(fields, k=2)) for _ in range(1500))]).encode()
+    (tmp_path / "7.csv").write_bytes(content)
+    result = rows_of(extracts.read_order_csv(spark, "unused", csv_dir=str(tmp_path)))
+    assert len(result) == 1500
+    assert_same_rows(result, typed_by_hand({7: by_hand.read_csv(content)}))
+
+
+def test_a_record_is_well_formed_however_long_it_is(spark, tmp_path):
+    name = ("x" * 2**20 + "\n") * 65
+    (tmp_path / "1.csv").write_text(f'Order ID,Product Name\nO1,"{name}"\n')
+    records = csv_files.well_formed(csv_files.read_order_records(spark, str(tmp_path)))
+    assert rows_of(records.selectExpr("order_id", "length(product_name)")) == [("O1", len(name))]
+
+
+def test_a_quote_that_never_closes_spoils_only_the_rest_of_its_own_file(spark, tmp_path):
     # Both files are made up; the first is broken on purpose.
-    (tmp_path / "a b+c.csv").write_text('Order ID,City\nO1,Zürich\nO2,12" wide\nO3,Bern\n', encoding="utf-8")
+    (tmp_path / "a b+c.csv").write_text('Order ID,City\nO1,Zürich\nO2,"12 wide\nO3,Bern\n', encoding="utf-8")
     (tmp_path / "d.csv").write_text("Order ID,City\nO4,Genève\n", encoding="utf-8")
     records = csv_files.read_order_records(spark, str(tmp_path), "utf8")
     assert_same_rows(
         rows_of(csv_files.well_formed(records).select("file_name", "file_no", "city")),
         [("a b+c.csv", 1, "Zürich"), ("d.csv", 2, "Genève")],
     )
-    assert_same_rows(rows_of(csv_files.malformed(records).select("text")), [('O2,12" wide',), ("O3,Bern",)])
+    assert_same_rows(rows_of(csv_files.malformed(records).select("text")), [('O2,"12 wide',), ("O3,Bern",)])
 
 
 def test_encodings_that_cannot_be_split_at_line_feeds_are_refused(spark, tmp_path):
@@ -99,7 +118,8 @@ def test_customer_batch_from_csv_takes_each_customers_first_record(spark, awkwar
     expected = by_hand.Dimension(read_rows(awkward_dir, "dim_customer"))
     for record in firsts.values():
         expected.apply(record, date(2027, 1, 1))
-    assert_same_rows(rows_of(history.scd2_update_from_csv(spark, awkward_dir)), expected.as_tuples())
+    merged = history.scd2_update_from_csv(spark, awkward_dir, effective=date(2027, 1, 1))
+    assert_same_rows(rows_of(merged), expected.as_tuples())
 
 
 def log_by_hand(data_dir: str) -> list[tuple]:

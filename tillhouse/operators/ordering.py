@@ -25,8 +25,11 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int
 
     The cuts between the ranges are estimated once and become constants of the plan. Every scan and every retried
     task therefore puts a row into the same range, and a poor estimate can only cost balance. The order columns are
-    read several times, so callers stage rows that are costly to compute.
+    read several times, so callers stage rows that are costly to compute. Rows that pass the size check form one range.
     """
+    if is_small(rows):
+        in_one_task = rows.coalesce(1).sortWithinPartitions(*order_by)
+        return in_one_task.withColumn(name, F.monotonically_increasing_id() + after + 1)
     key = order_by[0] if len(order_by) == 1 else f"struct({', '.join(order_by)})"
     range_count = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
     ranged = rows.withColumn("_range", _range_number(rows, key, range_count))

@@ -2,19 +2,22 @@
 
 Spark's CSV source cannot do this job. It applies one column order to all files, does not number records, and gives
 a whole file to one task as soon as fields may hold line breaks. So the files are read as text lines, which Spark
-splits freely, and windows over the quote counts tell which lines start a record. A file of any size is spread over
-the cluster. Quoting follows RFC 4180; lines caught between stray quotes come out as malformed, never lost.
+splits freely, and windows over what each line does to an open quote tell which lines start a record. A file of any
+size is spread over the cluster. Quoting follows RFC 4180, but a quote opens a field only at its start, so an inch
+mark is plain text. The lines after a quote that never closes come out as malformed, never lost.
 """
 
 import codecs
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.numbers import parse_number
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import number_rows
 from tillhouse.runtime import stage
 from tillhouse.schemas import MEASURE_TYPES
 
@@ -44,11 +47,10 @@ ORDER_HEADERS = {
 # Python's and Spark's names for the encodings in which a line feed is one byte that occurs nowhere else.
 _CHARSETS = {"iso8859-1": LATIN_1, "utf-8": "UTF-8", "ascii": "US-ASCII"}
 
-# A quote that is still open after this many bytes was a stray one.
-_MAX_RECORD_BYTES = 64 * 2**20
-
 _LINE_NUMBERS_PER_FILE = 10**12
-_FIELD_AND_COMMA = '("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_OPEN_FIELD = '"[^"]*+(?:""[^"]*+)*+'
+_FIELD_AND_COMMA = f'({_OPEN_FIELD}"[^,]*+|[^,]*+),'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 _RECORD = ("file_name", "record_no")
 
 
@@ -69,6 +71,14 @@ def text_lines(reader: DataFrameReader | DataStreamReader, folder: str, encoding
     )
 
 
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of each file in a folder that has no bytes. Spark lists those, but gives no row for them."""
+    files = spark.read.format("binaryFile").load(folder)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    with_bytes = files.where("length > 0").select(name_of_file("_metadata.file_name"))
+    return listed.select(name_of_file("path")).join(with_bytes, "file_name", "left_anti")
+
+
 def name_of_file(address: str) -> Column:
     """The plain `file_name` from a column with a URL-encoded name or path."""
     return F.expr(f"url_decode(replace(substring_index({address}, '/', -1), '+', '%2B')) AS file_name")
@@ -92,18 +102,16 @@ def order_records(lines: DataFrame) -> DataFrame:
         records.where("record_no = 0")
         .groupBy(file_id("file_name"), "file_name")
         .agg(F.expr("max(IF(runaway, NULL, fields)) AS header"))
-        # One task takes one row per file, which is no more than the listing that Spark already holds in memory.
-        .repartition(1)
-        .sortWithinPartitions("file_id", "file_name")
         .selectExpr(
             "file_id",
             "file_name",
-            "monotonically_increasing_id() + 1 AS file_no",
+            f"coalesce(file_id, {-(2**63)}L) AS known_id",
             "size(header) AS width",
             f"transform(array({headers}), name -> int(array_position(header, name)) - 1) AS positions",
         )
     )
-    body = lookup(records.where("record_no > 0 OR runaway"), {"file_name": stage(files)}, spread_by="record_no")
+    files = stage(number_rows(stage(files), ["known_id", "file_name"], "file_no"))
+    body = lookup(records.where("record_no > 0 OR runaway"), {"file_name": files}, spread_by="record_no")
     in_order = body.selectExpr("*", "transform(positions, place -> nullif(get(fields, place), '')) AS values")
     picked = in_order.selectExpr(
         "file_id",
@@ -128,10 +136,10 @@ def malformed(records: DataFrame) -> DataFrame:
 
 
 def as_order_lines(records: DataFrame, batch_date: date) -> DataFrame:
-    """The well-formed records as one staged extract. `line_no` rises with file and position, with gaps."""
+    """The well-formed records as one extract. `line_no` rises with file and position, with gaps."""
     line_no = f"file_no * {_LINE_NUMBERS_PER_FILE} + record_no AS line_no"
     columns = (line_no, f"DATE '{batch_date}' AS batch_date", *ORDER_HEADERS.values(), *_RECORD)
-    return stage(well_formed(records).selectExpr(*columns))
+    return well_formed(records).selectExpr(*columns)
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
@@ -140,47 +148,63 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     A split does not know whether it begins inside quotes, so it counts its record starts for both cases. A window
     over one row per split then settles the case and how many records came before.
     """
-    in_split = Window.partitionBy("file_name", "split").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0)
-    starts = (F.expr(f"count_if(filled AND parity = {case})").over(in_split) for case in (0, 1))
+    in_split = Window.partitionBy("file_name", "split").orderBy("ordinal")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
+    ends_open = (F.concat(F.lit(opening), "text").rlike(_ENDS_IN_QUOTES).cast("int") for opening in ("", '"'))
+    effect = F.when(F.col("text").contains('"'), F.array(*ends_open)).otherwise(F.expr("array(0, 1)"))
+    starts = (F.expr(f"count_if(filled AND before[{case}] = 0)").over(so_far) for case in (0, 1))
     counted = (
         # Taken at the scan, the ids follow the order of the lines within a split.
-        lines.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS ordinal",
-            """octet_length(text) - octet_length(replace(text, '"')) AS quotes""",
-            r"text NOT IN ('', '\r') AS filled",
-        )
-        .withColumn("parity", (F.sum("quotes").over(in_split) - F.col("quotes")) % 2)
+        lines.selectExpr("*", "monotonically_increasing_id() AS ordinal", r"text NOT IN ('', '\r') AS filled")
+        .withColumn("effect", effect)
+        .transform(_with_state_before, in_split)
         .withColumn("starts", F.array(*starts))
     )
-    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file_name").orderBy("split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         counted.groupBy("file_name", "split")
-        .agg(F.sum("quotes").alias("quotes"), F.expr("array(max(starts[0]), max(starts[1])) AS starts"))
-        .withColumn("in_quotes", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).cast("int"))
+        .agg(
+            F.expr("array(max_by(effect[before[0]], ordinal), max_by(effect[before[1]], ordinal)) AS effect"),
+            F.expr("array(max(starts[0]), max(starts[1])) AS starts"),
+        )
+        .transform(_with_state_before, in_file)
+        .withColumn("in_quotes", F.col("before")[0])
         .withColumn("records_before", F.coalesce(F.expr("sum(starts[in_quotes])").over(earlier), F.lit(0)))
-        .drop("quotes", "starts")
+        .drop("effect", "before", "starts")
     )
     return (
         counted.join(splits, ["file_name", "split"])
-        .where("filled OR parity <> in_quotes")
+        .where("filled OR before[in_quotes] = 1")
         .selectExpr(
             "file_name",
             "records_before + starts[in_quotes] - 1 AS record_no",
             "struct(split, ordinal) AS place",
             "text",
-            "quotes",
-            "parity = in_quotes AND quotes % 2 = 0 AS whole_record",
+            "effect[before[in_quotes]] = 0 AS ends_record",
+            "before[in_quotes] = 0 AND effect[0] = 0 AS whole_record",
         )
     )
 
 
+def _with_state_before(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add `before`: whether a row begins in quotes (1) or not (0), by the state that its window begins in.
+
+    A row's `effect` is its own end state by its start state. So it keeps the state, swaps it, or sets it regardless.
+    """
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn("swaps", F.expr("count_if(effect[0] > effect[1])").over(earlier))
+        .withColumn("last_set", F.expr("last(IF(effect[0] = effect[1], effect[0] + swaps, NULL), true)").over(earlier))
+        .withColumn("before", F.array(*(F.expr(f"int((coalesce(last_set, {case}) + swaps) % 2)") for case in (0, 1))))
+        .drop("swaps", "last_set")
+    )
+
+
 def _join_lines(numbered: DataFrame) -> DataFrame:
     """Put the few records of several lines together. A `runaway` one, whose quote does not close, stays in lines."""
     pieces = numbered.where("NOT whole_record")
-    verdicts = pieces.groupBy(*_RECORD).agg(
-        F.expr(f"sum(quotes) % 2 = 1 OR sum(octet_length(text) + 1) > {_MAX_RECORD_BYTES} AS runaway")
-    )
+    verdicts = pieces.groupBy(*_RECORD).agg(F.expr("NOT any(ends_record) AS runaway"))
     joined = (
         lookup(pieces, {_RECORD: verdicts}, spread_by="place")
         .groupBy(*_RECORD, "runaway", F.expr("IF(runaway, place, NULL)"))
@@ -193,6 +217,7 @@ def _join_lines(numbered: DataFrame) -> DataFrame:
 
 
 def _fields() -> Column:
-    unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    inside, after = (f"""regexp_extract(field, '(?s)({_OPEN_FIELD})"(.*)', {group})""" for group in (1, 2))
+    unquoted = f"""IF(field LIKE '"%', replace(substr({inside}, 2), '""', '"') || {after}, field)"""
     with_quotes = f"transform(regexp_extract_all(text || ',', '{_FIELD_AND_COMMA}'), field -> {unquoted})"
     return F.expr(f"""IF(contains(text, '"'), {with_quotes}, split(text, ','))""")
