@@ -5,7 +5,7 @@ from itertools import permutations
 import pytest
 
 from tests.compare import assert_same_rows, query, rows_of
-from tests.tables import write_tables
+from tests.tables import calendar, write_tables
 from tillhouse.operators import pairs
 from tillhouse.plans import baskets, segments
 from tillhouse.plans.baskets_sql import mining
@@ -73,10 +73,18 @@ def test_each_learned_segment_gets_the_strongest_rules_of_its_own_orders(spark,
             SELECT scope, array_to_string(antecedents, ' | ') AS a, array_to_string(consequents, ' | ') AS c,
                    support, confidence, lift
             FROM rules
-            WHERE len(items) <= 3 AND freq > 1
+            WHERE freq > 1
         )
         SELECT scope, row_number() OVER (PARTITION BY scope ORDER BY lift DESC, a, c) AS position, * EXCLUDE (scope)
         FROM described
         QUALIFY position <= 15
     """
     assert_same_rows(rows_of(baskets.rules_by_learned_segment(spark, sample_dir)), query(sample_dir, expected))
+
+
+def test_a_rule_of_four_items_can_top_its_segment(spark, tmp_path):
+    # Each item is common, and so is each pair but ab and cd, which only ever occur together.
+    data_dir = shop(tmp_path, ["abcd"] * 2 + ["ac", "ad", "bc", "bd"] * 5)
+    write_tables(tmp_path, dim_customer=[{}], dim_date=calendar())
+    strongest = baskets.rules_by_learned_segment(spark, data_dir).where("position = 1").first()
+    assert (strongest.antecedents, strongest.consequents, strongest.lift) == ("a | b", "c | d", 11)

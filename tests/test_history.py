@@ -5,7 +5,7 @@ import pytest
 from tests import by_hand
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import read_rows, write_tables
-from tillhouse.plans import audits, history
+from tillhouse.plans import audits, history, loading
 from tillhouse.schemas import OPEN_END
 from tillhouse.sources.store import Store
 
@@ -70,3 +70,27 @@ def test_single_records_leave_a_sound_history(spark, tmp_path):
     assert history.customers_as_of(spark, folder, day=day).first().customer_key == 3
     with pytest.raises(ValueError, match="over_limit"):
         history.apply_customer_record(store, "C" * 21, "Ana", None, None, None)
+
+
+@pytest.mark.parametrize("job", [history.scd2_apply_each_record, history.scd2_daily_backfill])
+def test_a_late_record_is_applied_unless_its_customer_has_moved_on(spark, tmp_path, store_dir, job):
+    def record(number: int, day: int, customer: str) -> dict:
+        return {"update_no": number, "batch_date": date(2025, 1, day), "customer_id": customer, "city": f"#{number}"}
+
+    first = write_tables(tmp_path / "first", dim_customer=[], customer_updates=[record(1, 5, "C1")])
+    second = write_tables(tmp_path / "second", customer_updates=[record(2, 4, "C2"), record(3, 4, "C1")])
+    for delivery in (first, second, second, first):
+        dimension = job(spark, delivery, store_dir=store_dir)
+    versions = rows_of(dimension.select("customer_id", "city", "start_date"))
+    assert_same_rows(versions, [("C1", "#1", date(2025, 1, 5)), ("C2", "#2", date(2025, 1, 4))])
+    refused = Store(spark, store_dir).read(history.REFUSED_RECORDS)
+    assert rows_of(refused.select("update_no", "reason")) == [(3, "overtaken")]
+
+
+def test_batches_and_loads_take_effect_today_unless_told_otherwise(spark, tmp_path):
+    update, line = {"update_no": 1, "city": "Reno"}, {"line_no": 1, "customer_id": "C2"}
+    folder = write_tables(tmp_path, dim_customer=[{}], customer_updates=[update], order_lines=[line])
+    started = date.today()
+    loading.incremental_load(spark, folder, store_dir=folder)
+    current = history.scd2_batch_update(spark, folder).where("is_current").collect()
+    assert len(current) == 2 and all(started <= version.start_date <= date.today() for version in current)

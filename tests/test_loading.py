@@ -7,6 +7,7 @@ import pytest
 from tests import by_hand
 from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of
 from tests.tables import read_rows, write_tables
+from tillhouse.operators import screening
 from tillhouse.plans import (
     audits,
     baskets,
@@ -118,6 +119,46 @@ def test_daily_loads_in_two_runs_equal_running_day_by_day(spark, awkward_dir, st
     assert store.read(extracts.REFUSED_LINES).count() == len(lines) - len(accepted)
 
 
+def test_no_line_is_lost_when_customers_run_ahead_or_lines_come_late(spark, tmp_path, store_dir):
+    def line(number: int, day: int, **values) -> dict:
+        return {"line_no": number, "order_id": f"O{number}", "batch_date": date(2025, 1, day), **values}
+
+    def move(number: int, day: int, city: str, customer: str = "C1") -> dict:
+        return {"update_no": number, "batch_date": date(2025, 1, day), "city": city, "customer_id": customer}
+
+    deliveries = [
+        ([line(1, 1)], [move(1, 3, "Austin"), move(2, 5, "Boise"), move(3, 5, "Reno", "C2")]),
+        ([line(1, 1), line(2, 3), line(3, 5), line(4, 5, order_id="O1")], []),
+        ([line(5, 2), line(6, 2, customer_id="C2"), line(7, 2, sales=None)], [move(4, 4, "Waco")]),
+    ]
+    for number, (lines, updates) in enumerate([*deliveries, deliveries[-1]]):
+        tables = {"dim_customer": [{"city": "Salem"}], "order_lines": lines, "customer_updates": updates}
+        delivery = write_tables(tmp_path / str(number), **tables)
+        loaded = loading.daily_loads_with_history(spark, delivery, store_dir=store_dir)
+    cities = [(1, "Salem"), (2, "Austin"), (3, "Boise"), (5, "Salem"), (6, "Reno")]
+    assert_same_rows(rows_of(loaded.select("line_no", "city")), cities)
+    store = Store(spark, store_dir)
+    refused = store.read(extracts.REFUSED_LINES).select("line_no", "reason")
+    assert_same_rows(rows_of(refused), [(4, "duplicate"), (7, "incomplete")])
+    assert rows_of(store.read("refused_records").select("update_no", "reason")) == [(4, "overtaken")]
+
+
+def test_lines_that_only_share_a_digest_are_not_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(screening, "_hash", lambda *_: "7L")
+    lines = [{"line_no": n, "order_id": order} for n, order in enumerate(["O1", "O2", "O1", "O2", "O3"])]
+    refused = extracts.quarantine_order_lines(spark, write_tables(tmp_path, order_lines=lines))
+    assert_same_rows(rows_of(refused), [(2, "duplicate", 0), (3, "duplicate", 1)])
+
+
+def test_a_refresh_after_a_reset_builds_everything_again(spark, tmp_path, store_dir):
+    data_dir = write_tables(tmp_path / "data", order_lines=[{"line_no": 1}, {"line_no": 2, "order_date": "2/1/2025"}])
+    counts = rows_of(refresh.full_refresh_with_restart(spark, data_dir, store_dir=store_dir))
+    loading.empty_warehouse(spark, data_dir, store_dir=store_dir)
+    assert list(filter(Store(spark, store_dir).has, refresh.OUTPUTS)) == list(WAREHOUSE)
+    assert_same_rows(rows_of(refresh.full_refresh_with_restart(spark, data_dir, store_dir=store_dir)), counts)
+    assert dict(counts)["fact_sales"] == 2
+
+
 def test_a_full_refresh_resumes_after_its_last_finished_stage(spark, awkward_dir, store_dir, stop_at, caplog):
     with stop_at(baskets, "strongest_rules"):
         refresh.full_refresh_with_restart(spark, awkward_dir, store_dir=store_dir)
@@ -162,3 +203,21 @@ def test_repairs_keep_the_line_that_each_fact_came_from(spark, tmp_path, store_d
     audits.rebind_facts_to_sale_date(spark, store_dir, store_dir=store_dir)
     audits.repair_double_load(spark, store_dir, store_dir=store_dir)
     assert rows_of(warehouse.traced_star(Store(spark, store_dir)).facts.select("sale_key", "line_no")) == [(1, 7)]
+
+
+def test_after_both_repairs_the_audits_find_nothing_and_a_second_run_changes_nothing(spark, awkward_dir, store_dir):
+    def repair() -> list[list[tuple]]:
+        audits.repair_customer_history(spark, awkward_dir, store_dir=store_dir)
+        statuses = audits.restore_referential_integrity(spark, awkward_dir, store_dir=store_dir)
+        tables = map(Store(spark, store_dir).read, [*WAREHOUSE, audits.QUARANTINED_FACTS])
+        return [rows_of(rows) for rows in (statuses, *tables)]
+
+    once = repair()
+    # A customer who had no current version has left, and a repair does not bring them back.
+    assert audits.customer_history_audit(spark, store_dir).where("issue <> 'no_current'").isEmpty()
+    assert audits.orphan_facts(spark, store_dir).isEmpty()
+    assert sum(row[-1] for row in once[0]) == sum(fact["total_amount"] for fact in read_rows(awkward_dir, "fact_sales"))
+    orphans = rows_of(audits.orphan_facts(spark, awkward_dir).select("sale_key", "dimension"))
+    assert_same_rows([(row[0], dimension) for row in once[-1] for dimension in row[-1]], orphans)
+    for again, before in zip(repair(), once, strict=True):
+        assert_same_rows(again, before)

@@ -1,11 +1,14 @@
 """What keeps the reports fast on large tables is visible in their plans."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from tests.tables import write_tables
 from tillhouse.catalog import JOBS
-from tillhouse.plans import history, reports, summary
+from tillhouse.plans import history, loading, reports, summary, warehouse
+from tillhouse.sources.store import Store
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__ == reports.__name__]
 
@@ -47,3 +50,20 @@ def test_large_dimensions_are_not_broadcast_but_met_by_sums_or_salted_facts(spar
     salted = plan_of(summary.monthly_sales_summary(spark, sample_dir))
     assert "_salt" in salted
     assert "Broadcast" not in summed + salted
+
+
+def test_a_stored_warehouse_is_read_only_in_the_months_that_a_job_needs(spark, awkward_dir, store_dir, monkeypatch):
+    def months_read(result) -> set[str]:
+        assert re.search(r"PartitionFilters: \[[^]]*year_month", result._jdf.queryExecution().executedPlan().toString())
+        return {re.search(r"year_month=(\d+)", file)[1] for file in result.inputFiles() if "/fact_sales/" in file}
+
+    warehouse.create_warehouse(spark, awkward_dir, store_dir=store_dir)
+    loading.incremental_load(spark, awkward_dir, store_dir=store_dir)
+    for job in (reports.monthly_trend, summary.monthly_sales_summary):
+        assert {month[:4] for month in months_read(job(spark, store_dir, year=2024))} == {"2024"}
+
+    restated = []
+    monkeypatch.setattr(Store, "upsert", lambda store, name, rows, keys: restated.append(months_read(rows)))
+    write_tables(Path(store_dir), order_lines=[{"line_no": 1, "order_date": "3/9/2022"}])
+    summary.summary_incremental_refresh(spark, store_dir)
+    assert restated == [{"202203"}]

@@ -12,13 +12,15 @@ from pyspark.sql import SparkSession
 
 from tests.compare import assert_matches_sql, sql_for
 from tillhouse.catalog import JOBS
+from tillhouse.plans import year_end
 
 STATED = [name for name, job in JOBS.items() if sql_for(job)]
 CASES = [*product(["sample", "awkward"], STATED), *product(["empty"], JOBS)]
 
 
 def compare(session: SparkSession, name: str, data_dir: str) -> None:
-    result = JOBS[name](session, data_dir)
+    # The statements of dated jobs are those for the closing day.
+    result = getattr(year_end, name, JOBS[name])(session, data_dir)
     if sql := sql_for(JOBS[name]):
         assert_matches_sql(result, data_dir, sql)
     else:

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import write_tables
 from tillhouse.runtime import in_parallel, scratch_folder, scratch_scope
-from tillhouse.sources import store as store_module
-from tillhouse.sources.store import Store
+from tillhouse.schemas import FACT_SALES, TRACED_FACTS, Layout
+from tillhouse.sources.store import MAX_FOLDERS, Store
 
 
 def pairs(spark, values: str):
@@ -63,18 +63,50 @@ def test_the_newest_of_many_versions_is_found(spark, store_dir):
         assert Store(spark, store_dir).mark("number") == number
 
 
-def test_upserts_replace_all_rows_of_a_key_and_get_compacted(spark, store_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
-    store = Store(spark, store_dir)
-    store.upsert("table", pairs(spark, "(1, 'a'), (1, 'b'), (2, 'c'), (NULL, 'd')"), ["key"])
+def test_upserts_replace_all_rows_of_a_key_and_rewrite_only_their_partitions(spark, store_dir):
+    store, first = Store(spark, store_dir), pairs(spark, "(1, 'a'), (1, 'b'), (2, 'c'), (NULL, 'd')")
+    store.create("table", first.schema, Layout("parity", "key % 2"))
+    store.upsert("table", first, ["key"])
+    (even,) = (folder for folder in store.folders("table") if folder.endswith("parity=0"))
     store.upsert("table", pairs(spark, "(1, 'e'), (NULL, 'f')"), ["key"])
     store.upsert("table", pairs(spark, "(NULL, 'g'), (3, 'h')"), ["key"])
     assert_same_rows(rows_of(store.read("table")), [(1, "e"), (2, "c"), (3, "h"), (None, "g")])
+    assert even in store.folders("table")
     store.upsert("table", pairs(spark, "(2, 'i')"), ["key"])
-    assert len(store.folders("table")) == 1
+    assert len(store.folders("table")) == 3
     assert_same_rows(rows_of(store.read("table")), [(1, "e"), (2, "i"), (3, "h"), (None, "g")])
 
 
+def test_forty_appends_leave_few_folders_with_every_row_and_column(spark, store_dir):
+    store = Store(spark, store_dir)
+    store.create("fact_sales", FACT_SALES)
+
+    def append(first: int, count: int) -> None:
+        keys = (f"id AS {name}_key" for name in ("sale", "product", "customer", "region"))
+        columns = *keys, "md5(string(id)) AS sale_id", "20240105L AS date_key", "-id AS line_no"
+        store.append("fact_sales", spark.range(first, first + count, 1, 1).selectExpr(*columns))
+
+    append(40, 50_000)
+    (large,) = store.folders("fact_sales")
+    for number in range(40):
+        append(number, 1)
+    reader = Store(spark, store_dir)
+    assert large in reader.folders("fact_sales") and len(reader.folders("fact_sales")) <= MAX_FOLDERS
+    traced = reader.read("fact_sales", TRACED_FACTS).select("sale_key", "line_no")
+    assert_same_rows(rows_of(traced), [(number, -number) for number in range(50_040)])
+
+
+def test_an_export_replaces_the_one_before_and_touches_no_other_file(spark, store_dir):
+    Store(spark, store_dir).export("numbers", spark.range(0, 30, 1, 3))
+    Path(store_dir, "numbers", "_notes.txt").write_text("someone else's")
+    exported = Store(spark, store_dir).export("numbers", spark.range(5, 7, 1, 1))
+    assert rows_of(exported) == rows_of(spark.read.csv(f"{store_dir}/numbers", "id long", header=True)) == [(5,), (6,)]
+    with pytest.raises(Exception, match="stopped"):
+        Store(spark, store_dir).export("numbers", spark.range(3).selectExpr("bigint(raise_error('stopped')) AS id"))
+    assert rows_of(Store(spark, store_dir).read("numbers")) == [(5,), (6,)]
+    assert Path(store_dir, "numbers", "_notes.txt").exists()
+
+
 def test_a_plain_folder_can_be_extended_in_place_and_copied(spark, tmp_path):
     folder = write_tables(tmp_path / "plain", dim_region=[{"region_key": 1, "region_name": "West"}])
     store = Store(spark, folder)
@@ -105,7 +137,7 @@ _TEXTS = st.none() | st.text() | st.text(',"\\\r\n \t\x00#﻿ a')
 @given(st.lists(st.tuples(_TEXTS, _TEXTS), min_size=150, max_size=200))
 def test_any_text_survives_csv_except_that_empty_becomes_null(spark, texts):
     rows = [(first, number, last) for number, (first, last) in enumerate(texts)]
-    stored = Store(spark).overwrite("texts", spark.createDataFrame(rows, "a string, n int, b string"), "csv")
+    stored = Store(spark).export("texts", spark.createDataFrame(rows, "a string, n int, b string"))
     assert_same_rows(rows_of(stored), [(first or None, number, last or None) for first, number, last in rows])
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, rows_of, sql_for
 from tests.tables import as_table, awkward_tables, write_tables
-from tillhouse.plans import audits
+from tillhouse.plans import audits, loading
 from tillhouse.schemas import DIMENSIONS
 from tillhouse.sources.store import Store
 from tillhouse.streaming import facts, feeds, increments
@@ -81,12 +81,46 @@ def test_a_running_stream_picks_up_a_file_however_old_its_time_stamp(spark, tmp_
     assert rows_of(running.result()) == [(1, "Binder", None, 20, 2)]
 
 
-def test_a_table_that_jobs_write_is_refused_rather_than_followed_in_part(spark, tmp_path):
-    data_dir = write_tables(tmp_path, dim_product=[{}], fact_sales=[{"sale_key": 1}])
+def test_a_feed_that_jobs_write_is_refused_rather_than_followed_in_part(spark, tmp_path):
+    data_dir = write_tables(tmp_path, order_lines=[{"line_no": 1}])
     store = Store(spark, data_dir)
-    store.append("fact_sales", store.read("fact_sales"))
-    with pytest.raises(ValueError, match="jobs write fact_sales"):
-        facts.stream_top_products(spark, data_dir)
+    store.append("order_lines", store.read("order_lines"))
+    with pytest.raises(ValueError, match="jobs write order_lines"):
+        feeds.stream_daily_revenue(spark, data_dir)
+
+
+def test_a_stream_follows_published_loads_with_their_new_products(spark, tmp_path, store_dir, stop_at):
+    folder = write_tables(tmp_path / "the warehouse", dim_product=[{}], fact_sales=[{"sale_key": 1}])
+
+    def load(product: str) -> None:
+        line = {"line_no": 1, "product_id": product, "product_name": product}
+        loading.incremental_load(spark, write_tables(tmp_path / product, order_lines=[line]), store_dir=folder)
+
+    def wait_for(products: list[str]) -> None:
+        deadline = time.time() + 120
+        while not Store(spark, store_dir).has("top_products") or sold() != [(name, 10) for name in products]:
+            assert time.time() < deadline and not running.done()
+            time.sleep(0.2)
+
+    def sold() -> list[tuple]:
+        return sorted(rows_of(Store(spark, store_dir).read("top_products").select("product_name", "revenue")))
+
+    load("Cable")
+    with stop_at(Store, "_publish"):
+        load("Never published")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(facts.stream_top_products, spark, folder, store_dir=store_dir, every="50 milliseconds")
+        try:
+            wait_for(["Binder", "Cable"])
+            load("Desk")
+            wait_for(["Binder", "Cable", "Desk"])
+            audits.repair_double_load(spark, folder, store_dir=folder)
+            assert "changed or removed" in str(running.exception(timeout=120))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    anew = facts.stream_top_products(spark, folder)
+    assert sorted(rows_of(anew.select("product_name", "revenue"))) == sold()
 
 
 def test_late_lines_are_booked_apart_and_kept(spark, tmp_path, store_dir):

@@ -1,12 +1,13 @@
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of
-from tests.tables import read_rows
+from tests.tables import calendar, read_rows, write_tables
 from tillhouse.cli import main
 from tillhouse.functions.dates import DateRange
-from tillhouse.plans import summary, summary_sql, warehouse, warehouse_sql
+from tillhouse.plans import baskets, loading, segments, summary, summary_sql, warehouse, warehouse_sql
 from tillhouse.schemas import WAREHOUSE
 from tillhouse.sources.store import Store
 
@@ -36,9 +37,37 @@ def test_a_summary_refresh_writes_only_the_touched_months(spark, awkward_dir, st
     for _ in range(2):
         refreshed = summary.summary_incremental_refresh(spark, awkward_dir, store_dir=store_dir)
     assert_matches_sql(refreshed, awkward_dir, summary_sql.SUMMARY_INCREMENTAL_REFRESH)
-    base, restated, _ = (spark.read.parquet(folder) for folder in Store(spark, store_dir).folders(summary.SUMMARY))
-    assert not base.where("year = 2022").isEmpty()
-    assert restated.where("year = 2022").isEmpty()
+    writes = {folder[-6:]: folder.split("/")[-2] for folder in Store(spark, store_dir).folders(summary.SUMMARY)}
+    assert writes["202203"] == writes["202204"] != writes["202411"]
+
+
+def test_the_summary_pools_all_extracts_and_counts_each_once(spark, tmp_path, store_dir):
+    folder = write_tables(tmp_path / "warehouse", fact_sales=[], dim_product=[], dim_region=[], dim_date=calendar())
+
+    def refresh(amount: int) -> list[tuple]:
+        line = {"line_no": 1, "order_id": f"O{amount}", "sales": Decimal(amount), "category": f"as of {amount}"}
+        write_tables(tmp_path / "warehouse", order_lines=[line])
+        refreshed = summary.summary_incremental_refresh(spark, folder, store_dir=store_dir)
+        return rows_of(refreshed.select("category", "total_revenue", "num_orders"))
+
+    assert [refresh(amount) for amount in (100, 7, 100, 7)] == [[("as of 100", 100, 1)], *[[("as of 100", 107, 2)]] * 3]
+    # Once the warehouse has loaded an extract, its lines count as facts and not a second time.
+    loading.incremental_load(spark, folder, store_dir=folder)
+    assert refresh(20) == [("as of 7", 127, 3)]
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (warehouse.export_flat_sales_csv, warehouse.FLAT_SALES),
+        (segments.segment_customers, segments.SEGMENTS),
+        (baskets.market_basket_top_rules, baskets.TOP_RULES),
+    ],
+)
+def test_other_tools_find_one_copy_of_an_export_after_two_runs(spark, awkward_dir, store_dir, job, name):
+    counts = [job(spark, awkward_dir, store_dir=store_dir).count() for _ in range(2)]
+    exported = spark.read.csv(f"{store_dir}/{name}", header=True, multiLine=True, escape='"')
+    assert counts == [exported.count()] * 2 and counts[0]
 
 
 def test_the_fact_layout_skips_other_months_and_pushes_keys_down(spark, awkward_dir, store_dir, capsys):

@@ -53,12 +53,17 @@ class Itemsets:
     levels: Sequence[DataFrame]
 
     @classmethod
-    def mine(cls, counted: DataFrame, min_support: float, max_size: int | None = None) -> "Itemsets":
-        """Find the itemsets in at least `min_support` of a scope's multi-item baskets, given by `count_baskets`."""
+    def mine(
+        cls, counted: DataFrame, min_support: float, max_size: int | None = None, min_orders: int = 1
+    ) -> "Itemsets":
+        """Find the itemsets in at least `min_support` of a scope's multi-item baskets, given by `count_baskets`.
+
+        However few baskets a scope has, an itemset must also be in `min_orders` of them.
+        """
         if not 0 < min_support <= 1:
             raise ValueError("min_support must be above 0 and at most 1")
         counted = multi_item(counted)
-        is_frequent = F.col("freq") >= least_count("baskets", min_support)
+        is_frequent = F.col("freq") >= F.greatest(least_count("baskets", min_support), F.lit(min_orders))
         scopes = stage(_scopes(counted, is_frequent))
         first = scopes.select("scope", "baskets", F.inline("frequent_items"))
         levels = [first.selectExpr("scope", "array(item) AS items", "baskets", "freq")]
@@ -71,7 +76,7 @@ class Itemsets:
             # A frequent itemset of size n + 1 has n + 1 frequent subsets of size n.
             if len(levels[-1].head(len(levels) + 1)) <= len(levels):
                 break
-            found = _keep_frequent(candidates, levels[-1])
+            found = stage(_keep_frequent(candidates.where("size(rest) > 0"), levels[-1]))
         return cls(scopes, levels)
 
     @property

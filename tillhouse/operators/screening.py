@@ -1,7 +1,8 @@
 """Deciding which order lines may enter the warehouse, and why the others may not.
 
 Copies are found by a 128-bit digest of a line's content, so the search shuffles 16 bytes per line instead of the
-line. The chance that any two of a trillion different lines share a digest is about one in 10^15.
+line. A batch then compares the few suspects by value. A stream keeps only the digests of earlier lines; the chance
+that any two of a trillion different lines share one is about one in 10^15.
 """
 
 from pyspark.sql import DataFrame
@@ -62,8 +63,17 @@ def accepted_lines(checked: DataFrame, *content: str) -> DataFrame:
 
 
 def screen(checked: DataFrame) -> DataFrame:
-    """All checked lines, with the later copies among the valid ones refused as well; see `mark_copies`."""
-    return mark_copies(checked, stage(repeated_content(checked)))
+    """All checked lines, staged without digests, and with later copies refused as well; see `mark_copies`."""
+    lines = stage(_with_first_line(checked, stage(repeated_content(checked))).drop(*DIGEST))
+    content = F.struct(*CONTENT).alias("content")
+    suspects = valid_lines(lines).where("first_line_no IS NOT NULL")
+    by_value = suspects.groupBy("first_line_no", content).agg(F.min("line_no").alias("first_equal"))
+    mistaken = by_value.where("first_equal <> first_line_no").drop("first_line_no")
+    if not mistaken.isEmpty():
+        lines = lookup(lines.select("*", content), {"content": stage(mistaken)}, "left", spread_by="line_no")
+        first = F.coalesce("first_equal", "first_line_no")
+        lines = lines.withColumn("first_line_no", first).drop("content", "first_equal")
+    return _refuse_copies(lines)
 
 
 def repeated_content(checked: DataFrame) -> DataFrame:
@@ -74,13 +84,21 @@ def repeated_content(checked: DataFrame) -> DataFrame:
 
 def mark_copies(checked: DataFrame, repeated: DataFrame) -> DataFrame:
     """Give valid lines that repeat an earlier one the `reason` 'duplicate', and that line as `duplicate_of`."""
+    return _refuse_copies(_with_first_line(checked, repeated))
+
+
+def _with_first_line(checked: DataFrame, repeated: DataFrame) -> DataFrame:
+    known = lookup(checked, {DIGEST: repeated}, "left", spread_by="line_no", typical_rows=repeated, counted_in="copies")
+    return known.drop("copies")
+
+
+def _refuse_copies(lines: DataFrame) -> DataFrame:
     is_copy = "reason IS NULL AND line_no <> first_line_no"
     verdict = {
         "reason": F.expr(f"IF({is_copy}, 'duplicate', reason)"),
         "duplicate_of": F.expr(f"IF({is_copy}, first_line_no, NULL)"),
     }
-    known = lookup(checked, {DIGEST: repeated}, "left", spread_by="line_no", typical_rows=repeated, counted_in="copies")
-    return known.withColumns(verdict).drop("first_line_no", "copies")
+    return lines.withColumns(verdict).drop("first_line_no")
 
 
 def refused_lines(screened: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def summed_facts() -> list[Column]:
 
 @dataclass(frozen=True)
 class Star:
-    """The five warehouse tables. `table` reads one by name, and is only called for the tables in use."""
+    """The five warehouse tables. `table` reads one like `Store.read`, and is only called for those in use."""
 
-    table: Callable[[str], DataFrame]
+    table: Callable[..., DataFrame]
     typical_facts: DataFrame | None = None
 
     @classmethod
@@ -44,16 +44,18 @@ class Star:
 
     def with_table(self, name: str, rows: DataFrame) -> "Star":
         """The same star with other rows in one of its tables."""
-        return replace(self, table=lambda wanted: rows if wanted == name else self.table(wanted))
+        return replace(self, table=lambda wanted, **part: rows if wanted == name else self.table(wanted, **part))
 
     def with_facts(self, facts: DataFrame, typical_facts: DataFrame | None = None) -> "Star":
         """The same dimensions around other facts. A stream of facts comes with a batch that shows its hot keys."""
         return replace(self.with_table("fact_sales", facts), typical_facts=typical_facts)
 
     def during(self, days: DataFrame) -> "Star":
-        """The star narrowed to some rows of its calendar. Their key range reaches the fact scan, which skips files."""
-        first, last = days.agg(F.min("date_key"), F.max("date_key")).first()
-        return self.with_table("dim_date", days).with_facts(self.facts.where(F.col("date_key").between(first, last)))
+        """The star narrowed to some rows of its calendar. The fact scan skips the other months and days."""
+        keys = [key for (key,) in days.select("date_key").collect() if key is not None]
+        facts = self.table("fact_sales", partitions=sorted({int(key / 100) for key in keys}))
+        within = F.col("date_key").between(min(keys, default=None), max(keys, default=None))
+        return self.with_table("dim_date", days).with_facts(facts.where(within))
 
     def in_year(self, year: int) -> "Star":
         """The star narrowed to one calendar year."""

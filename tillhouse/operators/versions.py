@@ -15,6 +15,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import (
     first_per_key,
     following,
+    group_max,
     last_per_key,
     number_rows,
     previous,
@@ -129,20 +130,47 @@ def first_order_records(lines: DataFrame, customers: DataFrame, records: DataFra
 def keys_on_arrival(lines: DataFrame, customers: DataFrame, opened: DataFrame) -> DataFrame:
     """For each `customer_id` and `batch_date` among the lines, the `customer_key` that is current when that day ends.
 
-    `customers` is the dimension as it was before the versions in `opened`. The as-of match runs on one row per
-    customer and day, so the calendar bounds its window however many lines and versions a customer has.
+    `customers` is the dimension as it was before the versions in `opened`. A day before a customer's first version
+    gets the key of that version's day. The as-of match runs on one row per customer and day, so the calendar bounds
+    its window however many lines and versions a customer has.
     """
     earlier = customer_keys(customers).selectExpr("customer_id", "date(NULL) AS batch_date", "customer_key")
     later = opened.selectExpr("customer_id", "start_date AS batch_date", "customer_key")
     arrivals = lines.selectExpr("customer_id", "batch_date", "true AS has_lines")
     # A customer's keys rise with each version, so the highest so far is the current one.
     so_far = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("batch_date"))
+    first_key = F.min("customer_key").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
         earlier.union(later)
         .unionByName(arrivals, allowMissingColumns=True)
         .groupBy("customer_id", "batch_date")
         .agg(F.max("customer_key").alias("customer_key"), F.bool_or("has_lines").alias("has_lines"))
-        .withColumn("customer_key", F.max("customer_key").over(so_far))
+        .withColumn("customer_key", F.coalesce(F.max("customer_key").over(so_far), first_key))
         .where("has_lines")
         .drop("has_lines")
     )
+
+
+def merge_runs(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A sound history in which each run of equal consecutive versions is one, and the `merged_key` of every old row.
+
+    A merged version has the key and start of its run's first row, and counts its `source_rows`. It ends where the
+    next one starts. The last stays open if any of the customer's rows was current; else it ends with its last row.
+    """
+    customer, order, values = ["customer_id"], ["start_date", "customer_key"], F.struct(*CUSTOMER_ATTRIBUTES)
+    compared = split_window(customers, customer, order, before=previous(values), active=group_max(F.col("is_current")))
+    starts_run = (~F.equal_null(values, "before")).cast("int")
+    rows = stage(split_window(compared, customer, order, run=running_sum(starts_run)))
+    runs = rows.groupBy("customer_id", "run", "active", *CUSTOMER_ATTRIBUTES).agg(
+        F.min(F.struct(*order)).alias("first"),
+        F.max_by(F.greatest("start_date", "end_date"), F.struct(*order)).alias("last_day"),
+        F.count("*").alias("source_rows"),
+    )
+    runs = runs.select("*", "first.*")
+    runs = stage(split_window(runs, customer, ["run"], next_start=following(F.col("start_date"))))
+
+    end_date = F.coalesce("next_start", F.when(F.col("active"), F.lit(OPEN_END)), "last_day")
+    merged = runs.withColumns({"end_date": end_date, "is_current": F.isnull("next_start") & (end_date == OPEN_END)})
+    first_keys = runs.selectExpr("customer_id", "run", "customer_key AS merged_key")
+    keys = lookup(rows, {("customer_id", "run"): first_keys}, spread_by="customer_key")
+    return merged.select(*DIM_CUSTOMER.names, "source_rows"), keys.select("customer_key", "merged_key")

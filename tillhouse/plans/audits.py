@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import CALENDAR, DateRange
+from tillhouse.functions.numbers import total
 from tillhouse.functions.rules import any_null, any_over_limit, names_where
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import following, group_max, previous, split_window
+from tillhouse.operators.ordering import following, group_max, last_per_key, previous, split_window
 from tillhouse.operators.star import Star
 from tillhouse.operators.validity import valid_versions
+from tillhouse.operators.versions import merge_runs
 from tillhouse.plans.warehouse import open_warehouse, traced_star
-from tillhouse.runtime import is_small, stage
-from tillhouse.schemas import CUSTOMER_ATTRIBUTES, DIMENSIONS, OPEN_END, WAREHOUSE, primary_key
-from tillhouse.sources.store import read_table
+from tillhouse.runtime import in_parallel, is_small, stage
+from tillhouse.schemas import CUSTOMER_ATTRIBUTES, DIMENSIONS, OPEN_END, TOTAL, WAREHOUSE, primary_key
+from tillhouse.sources.store import Store, read_table
+
+QUARANTINED_FACTS = "quarantined_facts"
+REMOVED_FACTS = "removed_facts"
+REPOINTED_FACTS = "repointed_facts"
 
 # What should stand only once in each dimension; null where a row does not take part.
 _NATURAL_KEYS = {
@@ -23,9 +29,11 @@ _NATURAL_KEYS = {
     "dim_customer": "IF(is_current, customer_id, NULL)",
 }
 
+_MISSES_ANY = " OR ".join(DIMENSIONS)
+
 
-def _unmatched_facts(star: Star) -> DataFrame:
-    """Facts that miss a dimension, with a column per dimension that is true where they miss it.
+def _with_misses(star: Star) -> DataFrame:
+    """The facts, with a column per dimension that is true where they miss it.
 
     A large dimension only meets the facts' distinct keys. The facts then meet the few keys that it lacks.
     """
@@ -39,21 +47,20 @@ def _unmatched_facts(star: Star) -> DataFrame:
             keys = stage(star.facts.select(key).distinct().join(keys, key, "left_anti"))
             is_missed[table] = F.isnotnull(table)
         listed_keys[key] = keys.withColumn(table, F.lit(True))
-    marked = lookup(star.facts, listed_keys, "left", spread_by="sale_key").withColumns(is_missed)
-    return marked.where(" OR ".join(DIMENSIONS))
+    return lookup(star.facts, listed_keys, "left", spread_by="sale_key").withColumns(is_missed)
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each fact and dimension that lacks the fact's key. A sound warehouse gives no rows."""
     keys = ", ".join(f"struct('{t}' AS dimension, {primary_key(t)} AS missing_key, {t} AS missed)" for t in DIMENSIONS)
-    unmatched = _unmatched_facts(Star.open(spark, data_dir))
+    unmatched = _with_misses(Star.open(spark, data_dir)).where(_MISSES_ANY)
     return unmatched.selectExpr("sale_key", f"inline(array({keys}))").where("missed").drop("missed")
 
 
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of every table's null, key, length and foreign-key rules, and doubled natural keys."""
     star = Star.open(spark, data_dir)
-    findings = [_count_violations(_unmatched_facts(star), "fact_sales", foreign_key="count(*)")]
+    findings = [_count_violations(_with_misses(star).where(_MISSES_ANY), "fact_sales", foreign_key="count(*)")]
     for name, schema in WAREHOUSE.items():
         required = (column.name for column in schema if not column.nullable)
         rules = {
@@ -104,7 +111,7 @@ def repair_double_load(spark: SparkSession, data_dir: str, *, store_dir: str | N
     store = open_warehouse(spark, data_dir, store_dir)
     star = traced_star(store)
     with store.transaction():
-        removed = store.append("removed_facts", _later_copies(star))
+        removed = store.append(REMOVED_FACTS, _later_copies(star))
         store.overwrite("fact_sales", star.facts.join(removed, "sale_key", "left_anti"))
     return removed
 
@@ -158,3 +165,70 @@ def _key_corrections(star: Star) -> DataFrame:
     places = customers.selectExpr("customer_key AS valid_key", "city", "state")
     moved = lookup(pairs, {customer_day: valid.join(places, "valid_key")}, spread_by="customer_key")
     return stage(moved.where("valid_key <> customer_key").withColumnRenamed("valid_key", "new_customer_key"))
+
+
+def repair_customer_history(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Merge needless customer versions, close gaps and overlaps, correct the flags and move the facts along.
+
+    Dimension and facts are published together. Returns the repaired dimension with each version's `source_rows`, and
+    the number and revenue of its stored facts.
+    """
+    store = open_warehouse(spark, data_dir, store_dir, "dim_customer", "fact_sales")
+    facts = traced_star(store).facts
+    merged, keys = merge_runs(store.read("dim_customer"))
+    moves = stage(keys.where("merged_key <> customer_key"))
+    moved = lookup(facts, {"customer_key": moves}, "left", spread_by="sale_key")
+    moved = moved.withColumn("customer_key", F.coalesce("merged_key", "customer_key")).select(facts.columns)
+    with store.transaction():
+        in_parallel(
+            spark,
+            lambda: store.overwrite("dim_customer", merged.drop("source_rows")),
+            lambda: moves.isEmpty() or store.overwrite("fact_sales", moved),
+        )
+    measures = F.count("*").alias("facts"), total("total_amount").alias("revenue")
+    sold = store.read("fact_sales").groupBy("customer_key").agg(*measures)
+    return (
+        store.read("dim_customer")
+        .join(merged.select("customer_key", "source_rows"), "customer_key")
+        .join(sold, "customer_key", "left")
+        .withColumns({"facts": F.expr("coalesce(facts, 0)"), "revenue": F.expr("coalesce(revenue, 0)").cast(TOTAL)})
+    )
+
+
+def restore_referential_integrity(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Merge doubled product and region rows, re-point their facts, and set aside the facts that miss a dimension.
+
+    Of rows with the same product id or region name, the one with the highest key stays. Unmatched facts move to
+    `quarantined_facts`, with the dimensions that they miss. All tables are published together. Returns every fact as
+    stored, with its `status`: kept, repointed or quarantined.
+    """
+    store = open_warehouse(spark, data_dir, store_dir)
+    star = traced_star(store)
+    marked, columns = _with_misses(star), star.facts.columns
+    with store.transaction():
+        moves = {primary_key(table): _merge_doubles(store, table) for table in ("dim_product", "dim_region")}
+        matched = marked.where(f"NOT ({_MISSES_ANY})")
+        matched = lookup(matched, moves, "left", spread_by="sale_key", typical_rows=star.facts)
+        corrected = matched.withColumns({key: F.coalesce(f"staying_{key}", key) for key in moves}).select(columns)
+        repointed = matched.where(" OR ".join(f"staying_{key} IS NOT NULL" for key in moves)).select("sale_key", *moves)
+        missing = names_where({table: table for table in DIMENSIONS}).alias("missing_dimensions")
+        in_parallel(
+            spark,
+            lambda: store.overwrite("fact_sales", corrected),
+            lambda: store.append(REPOINTED_FACTS, repointed),
+            lambda: store.append(QUARANTINED_FACTS, marked.where(_MISSES_ANY).select(*columns, missing)),
+        )
+
+    statuses = store.read(REPOINTED_FACTS).selectExpr("sale_key", "'repointed' AS status").distinct()
+    stored = Star(store.read).sales("product_name", "region_name").join(statuses, "sale_key", "left")
+    quarantined = store.read(QUARANTINED_FACTS).withColumn("status", F.lit("quarantined"))
+    everything = stored.fillna({"status": "kept"}).unionByName(quarantined, allowMissingColumns=True)
+    return everything.select("sale_key", "status", *moves, "product_name", "region_name", "total_amount")
+
+
+def _merge_doubles(store: Store, table: str) -> DataFrame:
+    """Keep one row per natural key of a dimension, and return the key of each other row with the one that stays."""
+    rows, natural_key, key = store.read(table), _NATURAL_KEYS[table], primary_key(table)
+    staying = store.overwrite(table, last_per_key(rows, [natural_key], [key]))
+    successors = lookup(rows, {natural_key: staying.selectExpr(natural_key, f"{key} AS staying_{key}")}, spread_by=key)
+    return stage(successors.where(f"{key} <> staying_{key}").select(key, f"staying_{key}"))

@@ -71,3 +71,47 @@ JOIN dim_customer valid
 QUALIFY row_number() OVER (PARTITION BY sale_key ORDER BY valid.start_date DESC, valid.customer_key DESC) = 1
     AND old_customer_key <> new_customer_key
 """
+
+REPAIR_CUSTOMER_HISTORY = """
+WITH compared AS (
+    SELECT *, [customer_name, segment, city, state] AS attributes,
+           lag([customer_name, segment, city, state]) OVER history AS before,
+           bool_or(is_current) OVER (PARTITION BY customer_id) AS active, row_number() OVER history AS place
+    FROM dim_customer
+    WINDOW history AS (PARTITION BY customer_id ORDER BY start_date, customer_key)
+), numbered AS (
+    SELECT *, count_if(attributes IS DISTINCT FROM before) OVER (PARTITION BY customer_id ORDER BY place) AS run
+    FROM compared
+    NATURAL LEFT JOIN (SELECT customer_key, count(*) AS n, sum(total_amount) AS amount FROM fact_sales GROUP BY ALL)
+), runs AS (
+    SELECT customer_id, run, customer_name, segment, city, state, active, arg_min(customer_key, place) AS first_key,
+           min(start_date) AS first_day, arg_max(greatest(start_date, end_date), place) AS last_day,
+           count(*) AS source_rows, coalesce(sum(n), 0)::BIGINT AS facts,
+           coalesce(sum(amount), 0)::DECIMAL(22, 2) AS revenue
+    FROM numbered
+    GROUP BY ALL
+)
+SELECT first_key AS customer_key, customer_id, customer_name, segment, city, state, first_day AS start_date,
+       coalesce(next_day, IF(active, DATE '9999-12-31', last_day)) AS end_date,
+       next_day IS NULL AND end_date = DATE '9999-12-31' AS is_current, source_rows, facts, revenue
+FROM (SELECT *, lead(first_day) OVER (PARTITION BY customer_id ORDER BY run) AS next_day FROM runs)
+"""
+
+RESTORE_REFERENTIAL_INTEGRITY = """
+WITH products AS (
+    SELECT product_key, max(product_key) OVER id AS new_product, arg_max(product_name, product_key) OVER id AS name
+    FROM dim_product
+    WINDOW id AS (PARTITION BY product_id)
+), regions AS (
+    SELECT region_key, region_name, max(region_key) OVER (PARTITION BY region_name) AS new_region FROM dim_region
+), matched AS (
+    SELECT sale_key, IF(new_product = product_key AND new_region = region_key, 'kept', 'repointed') AS status,
+           new_product AS product_key, new_region AS region_key, name AS product_name, region_name, total_amount
+    FROM fact_sales JOIN products USING (product_key) JOIN regions USING (region_key)
+    JOIN dim_date USING (date_key) JOIN dim_customer USING (customer_key)
+)
+FROM matched
+UNION ALL
+SELECT sale_key, 'quarantined', product_key, region_key, NULL, NULL, total_amount
+FROM fact_sales ANTI JOIN matched USING (sale_key)
+"""

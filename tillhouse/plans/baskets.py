@@ -64,7 +64,7 @@ def save_top_rules(
     orders = counted.selectExpr("sum(IF(size(basket) > 1, orders, 0))", "sum(orders)").fillna(0)
     rules, order_counts, frequent = in_parallel(store.spark, lambda: stage(strongest), orders.first, itemsets.count)
     log.info("%d of %d orders have several items; %d itemsets are frequent", *order_counts, frequent)
-    store.overwrite(TOP_RULES, rules, "csv")
+    store.export(TOP_RULES, rules)
     return rules
 
 
@@ -149,19 +149,21 @@ def rules_by_learned_segment(
     n: int = RULE_COUNT,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
-    max_size: int | None = 3,
+    min_orders: int = 2,
+    max_size: int | None = None,
 ) -> DataFrame:
     """Cluster the customers as `segment_customers` does, and give the `n` rules of highest lift in each segment.
 
-    A small segment's support threshold can be a single order, so a rule must also hold in at least two.
+    Rules may have any number of items. In a small segment `min_support` can amount to a single order, which would
+    make every part of every basket a rule, so a rule must also hold in `min_orders`.
     """
     star = Star.open(spark, data_dir)
     segments = learn_segments(star).select("customer_id", "segment_label")
     versions = lookup(star.table("dim_customer"), {"customer_id": segments}, spread_by="customer_key")
     labels = stage(versions.select("customer_key", "segment_label"))
     sales = lookup(star.sales(ITEM), {"customer_key": labels}, spread_by="sale_key", typical_rows=star.facts)
-    itemsets = _mine(gather_baskets(sales, ITEM, scope="segment_label"), min_support, max_size).table
-    rules = derive_rules(itemsets.where("freq > 1"), min_confidence)
+    counted = count_baskets(gather_baskets(sales, ITEM, scope="segment_label"))
+    rules = derive_rules(Itemsets.mine(counted, min_support, max_size, min_orders).table, min_confidence)
     return strongest_rules(rules, n, SEPARATOR).withColumnRenamed("scope", "segment_label")
 
 

@@ -1,6 +1,6 @@
 """The data behind the sales dashboard."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,17 @@ from tillhouse.functions.numbers import total
 from tillhouse.operators.star import Star, summed_facts
 from tillhouse.plans import reports
 from tillhouse.plans.baskets import TOP_RULES
-from tillhouse.plans.forecasts import FORECAST
-from tillhouse.plans.segments import SEGMENTS, sizes
+from tillhouse.plans.forecasts import FORECAST, FORECAST_HISTORY, save_forecast
+from tillhouse.plans.segments import SEGMENTS, learn_segments, sizes
 from tillhouse.plans.warehouse import read_saved
-from tillhouse.runtime import stage
+from tillhouse.runtime import in_parallel, stage
 from tillhouse.schemas import DIMENSIONS, KEY, TEXT, TOTAL, primary_key
 from tillhouse.sources.store import Store
 
 PANELS = "dashboard_panels"
+SEGMENT_SIZES = "dashboard_segment_sizes"
+SAVED_RESULTS = (SEGMENTS, TOP_RULES, FORECAST, FORECAST_HISTORY)
+TABLES = (PANELS, SEGMENT_SIZES, *(f"dashboard_{name}" for name in SAVED_RESULTS))
 
 _PANEL_COLUMNS = {"label": TEXT, "detail": TEXT, "revenue": TOTAL, "profit": TOTAL, "tally": KEY}
 _TOP_PRODUCTS = 10
@@ -27,17 +30,59 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, *, store_dir: str | No
     """Compute the seven warehouse panels, publish them in place of the previous refresh, and return them.
 
     There is one row per `panel` and `label`. `tally` is the number of orders for 'kpi', of lines for 'day_type', of
-    customers for 'segment' and of units for 'product'. The segments, rules and forecast that are saved in either
-    store are published alongside as `dashboard_NAME`; a missing one is logged and left out.
+    customers for 'segment' and of units for 'product'. The model results that are saved in either store are
+    published alongside, as `publish_saved_results` describes.
     """
     source, store = Store(spark, data_dir), Store(spark, store_dir)
     with store.transaction():
-        for name in (SEGMENTS, TOP_RULES, FORECAST):
-            if (saved := read_saved(store if store.has(name) else source, name)) is not None:
-                store.overwrite(f"dashboard_{name}", sizes(saved) if name == SEGMENTS else saved)
+        publish_saved_results(store, source)
         return store.overwrite(PANELS, _panels(Star(source.read)))
 
 
+def publish_saved_results(store: Store, source: Store) -> None:
+    """Publish the saved segments, rules, forecast and fitted history as `dashboard_NAME`, and the segments' sizes.
+
+    Each is read from `store` or else from `source`. A missing one is logged, and its earlier publication withdrawn.
+    """
+    saved = {name: read_saved(store if store.has(name) else source, name) for name in SAVED_RESULTS}
+    found = {f"dashboard_{name}": rows for name, rows in saved.items() if rows is not None}
+    if saved[SEGMENTS] is not None:
+        found[SEGMENT_SIZES] = sizes(saved[SEGMENTS])
+    with store.transaction():
+        for name in set(TABLES) - {PANELS, *found}:
+            store.drop(name)
+        if found:
+            in_parallel(store.spark, *(partial(store.overwrite, name, rows) for name, rows in found.items()))
+
+
+def publish_model_panels(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Segment the customers and forecast revenue, save both, publish them for the dashboard and return their rows.
+
+    Panel 'customer' has every customer's features and segment. Panel 'month' has the actual and the fitted revenue
+    of every month and of the six to come, with trend, season and an 80% interval.
+    """
+    source, store = Store(spark, data_dir), Store(spark, store_dir)
+    star = Star(source.read)
+    with store.transaction():
+        in_parallel(spark, lambda: store.export(SEGMENTS, learn_segments(star)), lambda: save_forecast(store, star))
+    publish_saved_results(store, source)
+    customers = store.read(f"dashboard_{SEGMENTS}").selectExpr(
+        "'customer' AS panel", "customer_id AS label", "monetary AS revenue", "recency", "frequency", "segment_label"
+    )
+    months = store.read(f"dashboard_{FORECAST_HISTORY}").selectExpr(
+        "'month' AS panel",
+        "date_format(month, 'yyyy-MM') AS label",
+        "revenue",
+        "trend",
+        "yearly",
+        "predicted_revenue AS fitted",
+        "lower_bound",
+        "upper_bound",
+    )
+    # CSV gives an empty id back as null, which an id never is.
+    return customers.fillna({"label": ""}).unionByName(months, allowMissingColumns=True)
+
+
 def _panels(star: Star) -> DataFrame:
     """One pass sums the facts by each of their four keys, and all panels but the order count start from that.
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import CALENDAR, DEFAULT_RUN_DATE, DateRange, parse_day
+from tillhouse.functions.dates import CALENDAR, DateRange, parse_day
 from tillhouse.functions.numbers import total_or_zero
 from tillhouse.functions.rules import any_null, over_limit
 from tillhouse.operators import dimensions, screening
@@ -38,6 +38,14 @@ log = logging.getLogger(__name__)
 REFUSED_LINES = "refused_lines"
 MALFORMED_RECORDS = "malformed_records"
 
+# The marks that say what has gone into the warehouse start with this, so that a reset can forget them.
+LOADED = "loaded"
+
+
+def extract_mark(lines: DataFrame) -> str:
+    """The mark by which a warehouse knows that it has loaded these lines, whichever day they arrived on."""
+    return f"{LOADED} extract {screening.fingerprint(lines.select('line_no', *ORDER_FIELDS.names))}"
+
 
 def checked_extract(spark: SparkSession, data_dir: str, calendar: DateRange = CALENDAR) -> DataFrame:
     """The `order_lines` of a store, each with its `order_day` and the `reason` against it, if any."""
@@ -167,11 +175,11 @@ def build_dim_product(spark: SparkSession, data_dir: str, *, calendar: DateRange
 
 
 def build_dim_customer(
-    spark: SparkSession, data_dir: str, *, load_date: date = DEFAULT_RUN_DATE, calendar: DateRange = CALENDAR
+    spark: SparkSession, data_dir: str, *, load_date: date | None = None, calendar: DateRange = CALENDAR
 ) -> DataFrame:
-    """The first version of each customer of an extract, open from the load date, keyed in order of first line."""
+    """The first version of each customer of an extract, open from `load_date` or today, keyed by first line."""
     lines = _member_lines(spark, data_dir, calendar)
-    return dimensions.new_customers(lines, empty_table(spark, DIM_CUSTOMER), load_date)
+    return dimensions.new_customers(lines, empty_table(spark, DIM_CUSTOMER), load_date or date.today())
 
 
 def build_dim_region(

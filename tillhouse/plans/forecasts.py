@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 FORECAST = "forecast"
 FORECAST_HISTORY = "forecast_history"
+REGIONAL_FORECAST = "forecast_by_region_category"
+DEMAND_FORECAST = "forecast_product_demand"
 
 # The thinner a series, the less a bend in its trend is trusted; see `Model.max_drift`.
 _REGIONAL_DRIFT = 1.5
@@ -88,7 +90,7 @@ def forecast_by_region_category(
     keys = ["region_name", "category"]
     series = gather_series(monthly_totals(Star.open(spark, data_dir), keys), keys, "revenue")
     predicted = forecast(series, Model(horizon, max_drift=_REGIONAL_DRIFT)).select(*keys, *_prediction())
-    return Store(spark, store_dir).overwrite("forecast_by_region_category", predicted)
+    return Store(spark, store_dir).overwrite(REGIONAL_FORECAST, predicted)
 
 
 def forecast_product_demand(
@@ -116,7 +118,7 @@ def forecast_product_demand(
         "history_months",
         *(F.expr(f"greatest({value}, 0) AS {name}") for name, value in bounds.items()),
     )
-    return Store(spark, store_dir).overwrite("forecast_product_demand", predicted)
+    return Store(spark, store_dir).overwrite(DEMAND_FORECAST, predicted)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, *, horizon: int = 6, origins: int = 3) -> DataFrame:

@@ -11,27 +11,30 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DEFAULT_RUN_DATE
 from tillhouse.functions.numbers import total_or_zero
 from tillhouse.operators import versions
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import last_per_key
 from tillhouse.operators.screening import fingerprint
 from tillhouse.operators.star import Star
-from tillhouse.plans.extracts import MALFORMED_RECORDS, csv_folder
-from tillhouse.plans.warehouse import LOADED, open_warehouse
-from tillhouse.runtime import in_parallel
+from tillhouse.plans.extracts import LOADED, MALFORMED_RECORDS, csv_folder
+from tillhouse.plans.warehouse import open_warehouse
+from tillhouse.runtime import in_parallel, stage
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_UPDATES
 from tillhouse.sources import csv_files
 from tillhouse.sources.store import Store, read_table
 
 REFUSED_RECORDS = "refused_records"
 
-_LAST_RECORD = f"{LOADED} customer records through"
+# A record that changes nothing leaves no version, so this table says which ones a feed has delivered before.
+SEEN_RECORDS = "seen_records"
+
+_RECORD_IDENTITY = ("customer_id", *versions.FEED_ORDER)
 _LAST_DAY = f"{LOADED} customer days through"
 
 
 def store_versions(store: Store, changes: DataFrame) -> DataFrame:
-    """Write closed and new versions to the dimension, leaving all other rows unwritten, and return them."""
+    """Merge closed and new versions into the dimension, and return them."""
     return store.upsert("dim_customer", changes, ["customer_key"])
 
 
@@ -51,50 +54,54 @@ def merge_batch(store: Store, feed: DataFrame, effective: date) -> bool:
     return True
 
 
-def is_unapplied(store: Store) -> Column:
-    """True for the records that come after the last one that was admitted."""
-    if not (last := store.mark(_LAST_RECORD)):
-        return F.lit(True)
-    day, update_no = date.fromisoformat(last[0]), last[1]
-    return (F.col("batch_date") > day) | ((F.col("batch_date") == day) & (F.col("update_no") > update_no))
-
-
-def admit(store: Store, feed: DataFrame) -> DataFrame:
-    """Move the store's position to the end of a feed, and return the distinct usable records passed on the way.
+def admit(store: Store, feed: DataFrame, *, daily: bool = False, all_new: bool = False) -> DataFrame:
+    """Return the distinct usable records of a feed that are still to be applied, and quarantine the other new ones.
 
-    The unusable ones are quarantined. The caller applies the others within the same transaction.
+    Records that the store has seen are passed over, unless the feed is `all_new`, as a stream's increment is. A late
+    record is admitted if its customer has nothing later, and is otherwise refused as 'overtaken'. In `daily` batches
+    only a customer's first record of a day counts. The caller applies the result within the same transaction.
     """
-    pending = feed.where(is_unapplied(store))
-    if last := pending.agg(F.max(F.struct(*versions.FEED_ORDER))).first()[0]:
-        store.append(REFUSED_RECORDS, versions.unusable_records(pending))
-        store.set_mark(_LAST_RECORD, [last.batch_date.isoformat(), last.update_no])
-    return versions.usable_records(pending).distinct()
+    first_day, last_day = feed.agg(F.min("batch_date"), F.max("batch_date")).first()
+    finished, is_overtaken = store.mark(_LAST_DAY) or "", F.lit(False)
+    if first_day and first_day.isoformat() <= finished:
+        seen = store.read(SEEN_RECORDS).where(F.col("batch_date") >= first_day)
+        if not all_new:
+            identity = F.struct(*_RECORD_IDENTITY).alias("identity")
+            feed = feed.select("*", identity).join(seen.select(identity), "identity", "left_anti").drop("identity")
+        position = F.struct("batch_date") if daily else F.struct(*versions.FEED_ORDER)
+        latest = seen.where("usable").groupBy("customer_id").agg(F.max(position).alias("latest"))
+        feed = stage(lookup(feed, {"customer_id": latest}, "left", spread_by="update_no"))
+        is_overtaken = F.coalesce(position <= F.col("latest"), F.lit(False))
+
+    usable, unusable = versions.usable_records(feed), versions.unusable_records(feed)
+    if last_day:
+        refused = unusable.union(usable.where(is_overtaken).withColumn("reason", F.lit("overtaken")))
+        delivered = usable.selectExpr("*", "true AS usable").union(unusable.withColumn("reason", F.lit(False)))
+        in_parallel(
+            store.spark,
+            lambda: store.append(REFUSED_RECORDS, refused.select(*CUSTOMER_UPDATES.names, "reason")),
+            lambda: note_seen(store, delivered, last_day),
+        )
+    admitted = usable.where(~is_overtaken).select(*CUSTOMER_UPDATES.names)
+    return versions.first_of_each_day(admitted) if daily else admitted.distinct()
 
 
-def apply_records(store: Store, feed: DataFrame) -> None:
-    """Apply, one by one and each on its `batch_date`, the records that come after those already applied."""
-    with store.transaction():
-        store_versions(store, versions.sequence_changes(store.read("dim_customer"), admit(store, feed)))
+def note_seen(store: Store, records: DataFrame, last_day: date) -> None:
+    """Remember records up to a day, and whether each was `usable`, so that `admit` can place later deliveries."""
+    store.append(SEEN_RECORDS, records.select(*_RECORD_IDENTITY, "usable"))
+    store.set_mark(_LAST_DAY, max(store.mark(_LAST_DAY) or "", last_day.isoformat()))
 
 
-def apply_daily_batches(store: Store, feed: DataFrame, through: date | None = None) -> None:
-    """Apply the daily batches after the last applied day, up to `through`, as if each had run on its own day."""
+def apply_records(store: Store, feed: DataFrame, *, daily: bool = False, all_new: bool = False) -> None:
+    """Apply the records that `admit` lets through, one by one and each on its `batch_date`."""
     with store.transaction():
-        pending = feed.where(days_between(store.mark(_LAST_DAY), through))
-        if last_day := pending.agg(F.max("batch_date")).first()[0]:
-            records = versions.first_of_each_day(versions.usable_records(pending))
-            in_parallel(
-                store.spark,
-                lambda: store_versions(store, versions.sequence_changes(store.read("dim_customer"), records)),
-                lambda: store.append(REFUSED_RECORDS, versions.unusable_records(pending)),
-            )
-            store.set_mark(_LAST_DAY, last_day.isoformat())
+        records = admit(store, feed, daily=daily, all_new=all_new)
+        store_versions(store, versions.sequence_changes(store.read("dim_customer"), records))
 
 
-def days_between(finished: str | None, through: date | None) -> Column:
-    """True if `batch_date` is after the `finished` day, in ISO form, and not after `through`. Either may be None."""
-    is_after = F.col("batch_date") > date.fromisoformat(finished) if finished else F.lit(True)
-    return is_after & (F.col("batch_date") <= through) if through else is_after
+def is_due(through: date | None) -> Column:
+    """True if `batch_date` is not after `through`, or if there is no such limit."""
+    return F.col("batch_date") <= through if through else F.lit(True)
 
 
 def apply_customer_record(
@@ -117,11 +124,11 @@ def apply_customer_record(
 
 
 def scd2_batch_update(
-    spark: SparkSession, data_dir: str, *, effective: date = DEFAULT_RUN_DATE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, effective: date | None = None, store_dir: str | None = None
 ) -> DataFrame:
-    """Merge `customer_updates` into the dimension as one batch, and return the whole dimension."""
+    """Merge `customer_updates` into the dimension as one batch, effective today or on a given day; return it."""
     store = open_warehouse(spark, data_dir, store_dir, "dim_customer")
-    merge_batch(store, read_table(spark, data_dir, "customer_updates"), effective)
+    merge_batch(store, read_table(spark, data_dir, "customer_updates"), effective or date.today())
     return store.read("dim_customer")
 
 
@@ -131,13 +138,15 @@ def scd2_update_from_csv(
     *,
     csv_dir: str | None = None,
     encoding: str = csv_files.LATIN_1,
-    effective: date = DEFAULT_RUN_DATE,
+    effective: date | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Merge the customer columns of CSV files into the dimension as one batch, and return the whole dimension.
 
     The files are those in `csv_dir`, or else the archived order files. A customer's first record in file order counts.
+    The batch takes effect today or on the given day.
     """
+    effective = effective or date.today()
     store = open_warehouse(spark, data_dir, store_dir, "dim_customer")
     records = csv_files.read_order_records(spark, csv_folder(spark, data_dir, csv_dir), encoding)
     feed = csv_files.as_order_lines(records, effective).withColumnRenamed("line_no", "update_no")
@@ -180,7 +189,7 @@ def scd2_daily_backfill(
 ) -> DataFrame:
     """Catch up on all unapplied daily batches at once, with the history that running them day by day would leave."""
     store = open_warehouse(spark, data_dir, store_dir, "dim_customer")
-    apply_daily_batches(store, read_table(spark, data_dir, "customer_updates"), through)
+    apply_records(store, read_table(spark, data_dir, "customer_updates").where(is_due(through)), daily=True)
     return versions.with_version_numbers(store.read("dim_customer"))
 
 

@@ -3,34 +3,55 @@
 A load validates first and sends refused lines, with their reasons, to the table `refused_lines`. It then writes the
 dimension rows that are missing and after them the facts, and publishes all of it at once. Keys continue without
 gaps in `line_no` order. A load that stops publishes nothing, and an extract that was loaded is not loaded again.
+New customers are valid from the `load_date`, which is today unless it is given.
 """
 
 import logging
 from collections.abc import Callable
 from datetime import date
 from functools import reduce
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import CALENDAR, DEFAULT_RUN_DATE, DateRange
+from tillhouse.functions.dates import CALENDAR, DateRange
 from tillhouse.functions.numbers import total_or_zero
 from tillhouse.operators import dimensions, screening, versions
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import Star
-from tillhouse.plans.extracts import MALFORMED_RECORDS, REFUSED_LINES, checked_extract, csv_folder
-from tillhouse.plans.history import REFUSED_RECORDS, days_between, store_versions
-from tillhouse.plans.warehouse import LOADED, create_tables, fill_calendar, open_warehouse, traced_star
+from tillhouse.plans import audits, dashboard, forecasts, history, segments, summary
+from tillhouse.plans.extracts import LOADED, MALFORMED_RECORDS, REFUSED_LINES, checked_extract, csv_folder, extract_mark
+from tillhouse.plans.warehouse import create_tables, fill_calendar, open_warehouse, traced_star
 from tillhouse.runtime import in_parallel, stage, stage_unless_small
-from tillhouse.schemas import CUSTOMER_ATTRIBUTES, FACT_SALES, WAREHOUSE, primary_key
+from tillhouse.schemas import CUSTOMER_ATTRIBUTES, FACT_SALES, TRACED_FACTS, WAREHOUSE, primary_key
 from tillhouse.sources import csv_files
 from tillhouse.sources.store import Store, read_table
 
 log = logging.getLogger(__name__)
 
-_LAST_DAY = f"{LOADED} days through"
+_LAST_DAY = f"{LOADED} line days through"
 _LAST_FACTS = f"{LOADED} facts"
 
+# The customers as they were before the first daily load. A late line finds the version of its day from there.
+_OPENING = "opening_"
+_OPENING_CUSTOMERS = f"{_OPENING}dim_customer"
+
+_QUARANTINES = (REFUSED_LINES, history.REFUSED_RECORDS, MALFORMED_RECORDS, audits.QUARANTINED_FACTS)
+_DERIVED = (
+    _OPENING_CUSTOMERS,
+    history.SEEN_RECORDS,
+    audits.REMOVED_FACTS,
+    audits.REPOINTED_FACTS,
+    summary.SUMMARY,
+    summary.SUMMARIZED_LINES,
+    forecasts.REGIONAL_FORECAST,
+    forecasts.DEMAND_FORECAST,
+    segments.SEGMENT_MOVES,
+    *dashboard.SAVED_RESULTS,
+    *dashboard.TABLES,
+)
+
 
 def load_lines(store: Store, lines: DataFrame, load_date: date) -> DataFrame:
     """Add staged, accepted lines to the star, each under its customer's current version, and return their facts.
@@ -45,19 +66,24 @@ def load_lines(store: Store, lines: DataFrame, load_date: date) -> DataFrame:
     return _load_facts(store, lines, customer_keys)
 
 
-def load_with_history(store: Store, lines: DataFrame, records: DataFrame) -> DataFrame:
+def load_with_history(store: Store, lines: DataFrame, records: DataFrame, opening: DataFrame) -> DataFrame:
     """Apply distinct usable customer records and load staged, accepted lines, interleaved by `batch_date`.
 
-    Each fact points to the version that is current once its day's records are applied. Any number of days is
-    handled in one go, with the result that running them one after another would have. Returns the new facts.
+    Each fact points to the version that is current once its day's records are applied, counting from the `opening`
+    state of the dimension. Any number of days is handled in one go, with the result that running them one after
+    another would have. Returns the new facts.
     """
 
     def customer_keys() -> DataFrame:
         customers = store.read("dim_customer")
-        all_records = stage(records.unionByName(versions.first_order_records(lines, customers, records)))
-        changes = store_versions(store, versions.sequence_changes(customers, all_records))
-        opened = changes.where(F.col("customer_key") > dimensions.highest_key(customers))
-        return stage_unless_small(versions.keys_on_arrival(lines, customers, opened))
+        first_orders = stage(versions.first_order_records(lines, customers, records))
+        if last_day := first_orders.agg(F.max("batch_date")).first()[0]:
+            # These versions overtake earlier records too, but their line numbers are not those of the feed.
+            unnumbered = first_orders.withColumns({"update_no": F.lit(None).cast("bigint"), "usable": F.lit(True)})
+            history.note_seen(store, unnumbered, last_day)
+        history.store_versions(store, versions.sequence_changes(customers, stage(records).unionByName(first_orders)))
+        opened = store.read("dim_customer").where(F.col("customer_key") > dimensions.highest_key(opening))
+        return stage_unless_small(versions.keys_on_arrival(lines, opening, opened))
 
     return _load_facts(store, lines, customer_keys)
 
@@ -74,31 +100,37 @@ def _load_facts(store: Store, lines: DataFrame, customer_keys: Callable[[], Data
         return dimensions.region_keys(_extend(store, "dim_region", added))
 
     with store.transaction():
-        *keys, last = in_parallel(store.spark, customer_keys, product_keys, region_keys, lambda: _last_sale_key(store))
+        *keys, last, count = in_parallel(
+            store.spark, customer_keys, product_keys, region_keys, lambda: _last_sale_key(store), lines.count
+        )
         facts = store.append("fact_sales", dimensions.new_facts(lines, keys, last))
-        store.set_mark(_LAST_FACTS, {"folder": store.folders("fact_sales")[-1], "after": last})
+        store.set_mark(_LAST_FACTS, {"folders": _fact_folders_checksum(store), "sale_key": last + count})
     return facts
 
 
 def _extend(store: Store, dimension: str, added: DataFrame) -> DataFrame:
     store.append(dimension, added)
-    store.compact(dimension)
     return store.read(dimension)
 
 
+def _fact_folders_checksum(store: Store) -> int:
+    return crc32("\n".join(store.folders("fact_sales")).encode())
+
+
 def _last_sale_key(store: Store) -> int:
-    """If the last thing to change the facts was a load, only that load's facts need to be read."""
+    """If the last thing to change the facts was a load, they need not be read."""
     last_load = store.mark(_LAST_FACTS)
-    if last_load and store.folders("fact_sales")[-1:] == [last_load["folder"]]:
-        loaded = store.spark.read.schema(FACT_SALES).parquet(last_load["folder"])
-        return last_load["after"] + loaded.count()
+    if last_load and last_load["folders"] == _fact_folders_checksum(store):
+        return last_load["sale_key"]
     return dimensions.highest_key(store.read("fact_sales"))
 
 
-def load_extract(store: Store, extract: DataFrame, load_date: date, calendar: DateRange = CALENDAR) -> DataFrame | None:
+def load_extract(
+    store: Store, extract: DataFrame, load_date: date | None = None, calendar: DateRange = CALENDAR
+) -> DataFrame | None:
     """Validate and load raw order lines. Return their facts, or None if the same extract was loaded before."""
-    screened = stage(screening.screen(screening.check_lines(extract, calendar)))
-    identity = f"{LOADED} extract {screening.fingerprint(screened.select('line_no', *screening.DIGEST))}"
+    screened = screening.screen(screening.check_lines(extract, calendar))
+    identity = extract_mark(screened)
     with store.transaction():
         if store.mark(identity):
             log.info("%s has already %s", store.root, identity)
@@ -106,39 +138,48 @@ def load_extract(store: Store, extract: DataFrame, load_date: date, calendar: Da
         create_tables(store)
         facts, *_ = in_parallel(
             store.spark,
-            lambda: load_lines(store, screening.valid_lines(screened), load_date),
+            lambda: load_lines(store, screening.valid_lines(screened), load_date or date.today()),
             lambda: store.append(REFUSED_LINES, screening.refused_lines(screened)),
             lambda: fill_calendar(store, calendar),
         )
-        counts = row_counts(store).first().asDict()
+        counts = row_counts(store.added).first().asDict()
         store.set_mark(identity, counts)
-    log.info("%s has %s and now holds %s", store.root, identity, counts)
+    log.info("%s has %s, which added %s", store.root, identity, counts)
     return facts
 
 
 def load_csv_folder(
-    store: Store, csv_dir: str, load_date: date, encoding: str = csv_files.LATIN_1, calendar: DateRange = CALENDAR
+    store: Store,
+    csv_dir: str,
+    load_date: date | None = None,
+    encoding: str = csv_files.LATIN_1,
+    calendar: DateRange = CALENDAR,
 ) -> None:
     """Load all order files of a folder as one extract. Malformed records go to the table `malformed_records`."""
-    records = csv_files.read_order_records(store.spark, csv_dir, encoding)
+    records, load_date = csv_files.read_order_records(store.spark, csv_dir, encoding), load_date or date.today()
     with store.transaction():
         if load_extract(store, csv_files.as_order_lines(records, load_date), load_date, calendar) is not None:
             store.append(MALFORMED_RECORDS, csv_files.malformed(records))
 
 
 def reset_warehouse(store: Store) -> None:
-    """Empty the five tables and the quarantines, keeping their schemas. Keys restart, and past loads are forgotten."""
+    """Empty the five tables and the quarantines, keeping their schemas, and withdraw what was derived from them.
+
+    Keys restart, and past loads and refreshes are forgotten.
+    """
     with store.transaction():
-        for name in (*WAREHOUSE, REFUSED_LINES, REFUSED_RECORDS, MALFORMED_RECORDS):
+        for name in (*WAREHOUSE, *_QUARANTINES):
             if store.has(name):
                 store.truncate(name)
+        for name in _DERIVED:
+            store.drop(name)
         store.clear_marks(LOADED)
 
 
-def row_counts(store: Store) -> DataFrame:
-    """One row with the numbers of stored `products`, `customers`, `regions` and `sales`."""
+def row_counts(read: Callable[[str], DataFrame]) -> DataFrame:
+    """One row with the numbers of `products`, `customers`, `regions` and `sales` in the tables that `read` gives."""
     tables = {"products": "dim_product", "customers": "dim_customer", "regions": "dim_region", "sales": "fact_sales"}
-    tagged = (store.read(table).selectExpr(f"'{name}' AS kind") for name, table in tables.items())
+    tagged = (read(table).selectExpr(f"'{name}' AS kind") for name, table in tables.items())
     return reduce(DataFrame.union, tagged).selectExpr(*(f"count_if(kind = '{name}') AS {name}" for name in tables))
 
 
@@ -146,7 +187,7 @@ def load_star_schema(
     spark: SparkSession,
     data_dir: str,
     *,
-    load_date: date = DEFAULT_RUN_DATE,
+    load_date: date | None = None,
     calendar: DateRange = CALENDAR,
     store_dir: str | None = None,
 ) -> DataFrame:
@@ -162,7 +203,7 @@ def load_warehouse_from_csv(
     *,
     csv_dir: str | None = None,
     encoding: str = csv_files.LATIN_1,
-    load_date: date = DEFAULT_RUN_DATE,
+    load_date: date | None = None,
     calendar: DateRange = CALENDAR,
     store_dir: str | None = None,
 ) -> DataFrame:
@@ -173,14 +214,15 @@ def load_warehouse_from_csv(
     store = Store(spark, store_dir)
     load_csv_folder(store, csv_folder(spark, data_dir, csv_dir), load_date, encoding, calendar)
     facts, sums = store.read("fact_sales"), {"total_revenue": "total_amount", "total_profit": "profit"}
-    return row_counts(store).withColumns({name: facts.agg(total_or_zero(of)).scalar() for name, of in sums.items()})
+    totals = {name: facts.agg(total_or_zero(column)).scalar() for name, column in sums.items()}
+    return row_counts(store.read).withColumns(totals)
 
 
 def incremental_load(
     spark: SparkSession,
     data_dir: str,
     *,
-    load_date: date = DEFAULT_RUN_DATE,
+    load_date: date | None = None,
     calendar: DateRange = CALENDAR,
     store_dir: str | None = None,
 ) -> DataFrame:
@@ -212,7 +254,7 @@ def reset_and_reload(
     spark: SparkSession,
     data_dir: str,
     *,
-    load_date: date = DEFAULT_RUN_DATE,
+    load_date: date | None = None,
     calendar: DateRange = CALENDAR,
     store_dir: str | None = None,
 ) -> DataFrame:
@@ -246,40 +288,49 @@ def daily_loads_with_history(
     calendar: DateRange = CALENDAR,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Run the days after the last finished one, up to `through`: first a day's customer batch, then its lines.
+    """Run what the two feeds hold up to `through` and the store has not seen: a day's customers, then its lines.
 
-    A new `store_dir` starts with the customers of `data_dir` and nothing else.
+    Each feed has its own last finished day, so one may run ahead. A line that comes for a finished day is loaded
+    under the version of that day. A new `store_dir` starts with the customers of `data_dir` and nothing else.
     Returns every loaded line with the attributes of the customer version that its fact points to.
     """
     source, store = Store(spark, data_dir), open_warehouse(spark, data_dir, store_dir, "dim_customer")
     with store.transaction():
         create_tables(store)
-        _load_days(store, source.read("order_lines"), source.read("customer_updates"), through, calendar)
+        store.adopt(store, ["dim_customer"], prefix=_OPENING)
+        screened, records = in_parallel(
+            spark,
+            lambda: _screen_unseen(store, source.read("order_lines"), through, calendar),
+            lambda: history.admit(store, source.read("customer_updates").where(history.is_due(through)), daily=True),
+        )
+        in_parallel(
+            spark,
+            lambda: load_with_history(store, screening.valid_lines(screened), records, store.read(_OPENING_CUSTOMERS)),
+            lambda: fill_calendar(store, calendar),
+            lambda: store.append(REFUSED_LINES, screening.refused_lines(screened)),
+        )
     attributes = ("customer_id", *CUSTOMER_ATTRIBUTES)
     loaded = traced_star(store).sales(*attributes).where("line_no IS NOT NULL")
     return loaded.select("line_no", "batch_date", *attributes)
 
 
-def _load_days(store: Store, lines: DataFrame, feed: DataFrame, through: date | None, calendar: DateRange) -> None:
-    finished = store.mark(_LAST_DAY)
-    is_due = days_between(finished, through)
-    feed = feed.where(is_due)
-    last_day = lines.where(is_due).select("batch_date").union(feed.select("batch_date")).agg(F.max("batch_date"))
-    if not (last_day := last_day.first()[0]):
-        return
-    checked = screening.check_lines(lines, calendar)
-    due = checked.where(is_due)
+def _screen_unseen(store: Store, lines: DataFrame, through: date | None, calendar: DateRange) -> DataFrame:
+    """Screen the due lines that were neither loaded nor refused before, and move the last finished day past them."""
+    finished, checked = store.mark(_LAST_DAY) or "", screening.check_lines(lines, calendar)
+    is_due = history.is_due(through)
+    first_day, last_day = lines.where(is_due).agg(F.min("batch_date"), F.max("batch_date")).first()
+    if last_day:
+        store.set_mark(_LAST_DAY, max(finished, last_day.isoformat()))
+    if not through and (not first_day or first_day.isoformat() > finished):
+        return screening.screen(checked)
+
+    line = ["line_no", "batch_date"]
+    unseen = checked.where(is_due).select(*line, *screening.DIGEST)
     if finished:
-        # A due line may repeat one of any day, but of the other days' lines only those with a due digest matter.
-        digests = stage(due.select(*screening.DIGEST).distinct())
-        checked = lookup(checked, {screening.DIGEST: digests}, "left_semi", spread_by="line_no")
-    screened = stage(screening.mark_copies(due, stage(screening.repeated_content(checked))))
-    records = versions.first_of_each_day(versions.usable_records(feed))
-    in_parallel(
-        store.spark,
-        lambda: load_with_history(store, screening.valid_lines(screened), records),
-        lambda: fill_calendar(store, calendar),
-        lambda: store.append(REFUSED_LINES, screening.refused_lines(screened)),
-        lambda: store.append(REFUSED_RECORDS, versions.unusable_records(feed)),
-    )
-    store.set_mark(_LAST_DAY, last_day.isoformat())
+        seen = store.read("fact_sales", TRACED_FACTS).select(line).union(store.read(REFUSED_LINES).select(line))
+        unseen = unseen.join(seen.where(F.col("batch_date") >= first_day), line, "left_anti")
+    unseen = stage(unseen)
+    # An unseen line may repeat any other, but of the seen lines only those with one of their digests matter.
+    digests = unseen.select(*screening.DIGEST).distinct()
+    related = lookup(checked, {screening.DIGEST: digests}, "left_semi", spread_by="line_no")
+    return stage(screening.screen(related).join(unseen, line, "left_semi"))

@@ -6,10 +6,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.dates import CALENDAR, DEFAULT_RUN_DATE, DateRange
+from tillhouse.functions.dates import CALENDAR, DateRange
 from tillhouse.operators.screening import fingerprint
 from tillhouse.operators.star import Star
 from tillhouse.plans import baskets, forecasts, loading, segments, summary, warehouse
+from tillhouse.plans.extracts import LOADED
 from tillhouse.runtime import scratch_scope
 from tillhouse.schemas import WAREHOUSE
 from tillhouse.sources.store import Store, read_table
@@ -18,25 +19,27 @@ log = logging.getLogger(__name__)
 
 OUTPUTS = (*WAREHOUSE, summary.SUMMARY, forecasts.FORECAST, segments.SEGMENTS, baskets.TOP_RULES)
 
+_PROGRESS = f"{LOADED} by a full refresh"
+
 
 def full_refresh_with_restart(
     spark: SparkSession,
     data_dir: str,
     *,
-    load_date: date = DEFAULT_RUN_DATE,
+    load_date: date | None = None,
     calendar: DateRange = CALENDAR,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Build the warehouse, summary, forecast, segments and rules from `order_lines`; return each one's row count.
 
     A stage is published together with the record that it finished, or not at all, so running again with the same
-    extract and settings skips the finished stages. With another extract the warehouse is emptied and built anew.
+    extract and settings skips the finished stages. With another extract, or after a reset, all is built anew.
     """
     store, extract = Store(spark, store_dir), read_table(spark, data_dir, "order_lines")
     star, this_run = Star(store.read), f"extract {fingerprint(extract)} on {load_date} for {calendar}"
 
     def load() -> None:
-        if store.folders("fact_sales"):
+        if any(store.folders(name) for name in WAREHOUSE if name != "dim_date"):
             loading.reset_warehouse(store)
         loading.load_extract(store, extract, load_date, calendar)
 
@@ -46,16 +49,17 @@ def full_refresh_with_restart(
         "load": load,
         "summary": lambda: summary.save_summary(store, star),
         "forecast": lambda: forecasts.save_forecast(store, star),
-        "segments": lambda: store.overwrite(segments.SEGMENTS, segments.learn_segments(star), "csv"),
+        "segments": lambda: store.export(segments.SEGMENTS, segments.learn_segments(star)),
         "rules": lambda: baskets.save_top_rules(store, star),
     }
+    finished = (store.mark(_PROGRESS) or {}).get(this_run, [])
     for name, run in stages.items():
-        if store.mark(f"refreshed {name}") == this_run:
+        if name in finished:
             log.info("Stage %s has finished before", name)
             continue
         with scratch_scope(), store.transaction():
             run()
-            store.set_mark(f"refreshed {name}", this_run)
+            store.set_mark(_PROGRESS, {this_run: (finished := [*finished, name])})
         log.info("Stage %s finished", name)
     counts = (store.read(name).selectExpr(f"'{name}' AS output", "count(*) AS row_count") for name in OUTPUTS)
     return reduce(DataFrame.union, counts)

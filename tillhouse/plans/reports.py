@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import period_label
+from tillhouse.functions.dates import month_number, month_start, period_label
 from tillhouse.functions.numbers import growth_percent, ratio, total
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import running_sum, split_window, top
@@ -207,3 +207,36 @@ def customer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("prev_year_revenue", F.max("revenue").over(a_year_ago))
         .select("*", _growth())
     )
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first purchase: how many buy in each later month, and what they have spent.
+
+    Every cohort has a row for each month through the last one with any sales, also if none of its customers bought.
+    """
+    star = Star.open(spark, data_dir)
+    months = star.table("dim_date").withColumn("full_date", F.trunc("full_date", "month"))
+    # A customer has at most one row per month of the calendar here, however much they buy.
+    purchases = star.with_table("dim_date", months).totals("customer_id", "full_date")
+    activity = stage(
+        purchases.withColumn("month_no", month_number("full_date"))
+        .withColumn("cohort", F.min("month_no").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort", "month_no")
+        .agg(F.count("*").alias("active"), total("revenue").alias("spent"))
+    )
+    every_month = F.explode(F.sequence("cohort", "last_month")).alias("month_no")
+    cohorts = activity.where("month_no = cohort").withColumn("last_month", activity.agg(F.max("month_no")).scalar())
+    so_far = Window.partitionBy("cohort").orderBy("month_no")
+    return (
+        cohorts.select("cohort", F.col("active").alias("cohort_size"), every_month)
+        .join(activity, ["cohort", "month_no"], "left")
+        .select(
+            month_start("cohort").alias("cohort_month"),
+            F.expr("month_no - cohort AS months_since"),
+            "cohort_size",
+            F.expr("coalesce(active, 0) AS active_customers"),
+            F.expr("coalesce(active, 0) / cohort_size AS retention"),
+            F.expr("coalesce(spent, 0)").cast(TOTAL).alias("revenue"),
+            F.sum("spent").over(so_far).cast(TOTAL).alias("cumulative_revenue"),
+        )
+    )

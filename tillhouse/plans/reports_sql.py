@@ -156,3 +156,24 @@ SELECT m.*,
 FROM months m
 LEFT JOIN months e ON e.customer_id = m.customer_id AND e.year = m.year - 1 AND e.month = m.month
 """
+
+CUSTOMER_COHORT_RETENTION = """
+WITH sales AS (
+    SELECT customer_id, total_amount, date_trunc('month', full_date)::DATE AS sold,
+           date_trunc('month', min(full_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    FROM fact_sales JOIN dim_customer USING (customer_key) JOIN dim_date USING (date_key)
+), months AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size,
+           unnest(generate_series(0, date_diff('month', cohort_month, (SELECT max(sold) FROM sales))))::INT AS since
+    FROM sales
+    GROUP BY cohort_month
+), totals AS (
+    SELECT m.cohort_month, since AS months_since, cohort_size, count(DISTINCT customer_id) AS active_customers,
+           active_customers / cohort_size AS retention, coalesce(sum(total_amount), 0)::DECIMAL(22, 2) AS revenue
+    FROM months m
+    LEFT JOIN sales s ON s.cohort_month = m.cohort_month AND date_diff('month', s.cohort_month, sold) = since
+    GROUP BY m.cohort_month, since, cohort_size
+)
+SELECT *, (sum(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since))::DECIMAL(22, 2) AS cumulative_revenue
+FROM totals
+"""

@@ -26,6 +26,7 @@ from tillhouse.sources.store import Store
 log = logging.getLogger(__name__)
 
 SEGMENTS = "customer_segments"
+SEGMENT_MOVES = "segment_moves"
 
 # The names of the segments, from the highest mean spend to the lowest.
 LABELS = ("High-Value Loyal", "Steady Regulars", "At-Risk", "Low-Engagement")
@@ -51,8 +52,8 @@ class SegmentModel:
         scaling = Scaling.of(customers)
         found = clustering.fit(scaling.standardise(customers), STANDARDISED, [len(labels)], seed=seed)
         centres = found[0].centres.tolist() if found else []
-        # Equal mean spend goes by the lower recency. The last digits of a mean are noise, and must not decide.
-        centres.sort(key=lambda centre: (-round(centre[2], 10), round(centre[0], 10), centre[1]))
+        # Equal mean spend goes by the lower recency. The last digits of a mean may be noise, and decide last.
+        centres.sort(key=lambda centre: (-round(centre[2], 10), round(centre[0], 10), -centre[2], centre[1]))
         return cls(scaling, centres, list(labels[: len(centres)]))
 
     @classmethod
@@ -105,7 +106,7 @@ def segment_customers(
     """Cluster the customers into one segment per label, save the assignments as CSV and log each segment's profile."""
     assignments = learn_segments(Star.open(spark, data_dir), labels, seed)
     _, segments = in_parallel(
-        spark, lambda: Store(spark, store_dir).overwrite(SEGMENTS, assignments, "csv"), profile(assignments).collect
+        spark, lambda: Store(spark, store_dir).export(SEGMENTS, assignments), profile(assignments).collect
     )
     for segment in segments:
         log.info("%s: mean recency %.1f, frequency %.1f, spend %.2f; %d customers", *segment)
@@ -125,15 +126,14 @@ def segment_sizes(spark: SparkSession, data_dir: str, *, store_dir: str | None =
 def _saved_segments(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
     store = Store(spark, store_dir)
     if not store.has(SEGMENTS):
-        store.overwrite(SEGMENTS, learn_segments(Star.open(spark, data_dir)), "csv")
+        store.export(SEGMENTS, learn_segments(Star.open(spark, data_dir)))
     return store.read(SEGMENTS)
 
 
 def segment_count_sweep(spark: SparkSession, data_dir: str, *, most: int = 8, seed: int = 42) -> DataFrame:
     """Compare clusterings with 2 to `most` segments by the share of the customers' scatter that they explain."""
     points = customer_rfm(spark, data_dir)
-    # Only costs are reported, and they settle long before the centres do.
-    found = clustering.fit(points, STANDARDISED, range(1, most + 1), seed=seed, tolerance=0.05)
+    found = clustering.fit(points, STANDARDISED, range(1, most + 1), seed=seed)
     rows = {
         "k": pa.array([len(result.sizes) for result in found[1:]], pa.int32()),
         "num_customers": pa.array([result.sizes.sum() for result in found[1:]], pa.int64()),
@@ -182,7 +182,7 @@ def segment_migration(
     then = model.assign(before).selectExpr("customer_id", "segment_label AS label_before")
     now = model.assign(after).selectExpr("customer_id", "segment_label AS label_after")
     migration = then.join(now, "customer_id", "right").where(F.lit(len(model.labels) == len(LABELS)))
-    for move in store.overwrite("segment_moves", migration.groupBy("label_before", "label_after").count()).collect():
+    for move in store.overwrite(SEGMENT_MOVES, migration.groupBy("label_before", "label_after").count()).collect():
         log.info("From %s to %s: %d customers", *move)
     return migration
 

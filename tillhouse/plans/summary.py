@@ -1,6 +1,6 @@
 """The monthly sales summary: revenue, profit and distinct orders by month, region and category."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import CALENDAR, DateRange
@@ -9,13 +9,21 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import first_per_key, last_per_key
 from tillhouse.operators.screening import accepted_lines, in_warehouse_types
 from tillhouse.operators.star import Star
-from tillhouse.plans.extracts import checked_extract
-from tillhouse.runtime import in_parallel, stage, stage_unless_small
+from tillhouse.plans.extracts import LOADED, checked_extract, extract_mark
+from tillhouse.runtime import in_parallel, stage_unless_small
+from tillhouse.schemas import Layout
 from tillhouse.sources.store import Store
 
 SUMMARY = "monthly_sales_summary"
 GRAIN = ("year", "month", "region_name", "category")
 MONTH = ["year", "month"]
+BY_MONTH = Layout("year_month", "year * 100 + month")
+
+# The accepted lines of the extracts that the summary holds ahead of the facts.
+SUMMARIZED_LINES = "summarized_lines"
+
+_VIEW_GRAIN = ("year", "month", "month_name", "region_name", "category")
+_EXTRACTS = f"{LOADED} into the summary"
 
 
 def summarize(sales: DataFrame, grain: tuple[str, ...] = GRAIN) -> DataFrame:
@@ -29,20 +37,22 @@ def summarize(sales: DataFrame, grain: tuple[str, ...] = GRAIN) -> DataFrame:
 
 def register_summary_view(star: Star) -> None:
     """Create or replace the view `monthly_sales_summary`."""
-    grain = ("year", "month", "month_name", "region_name", "category")
-    summarize(star.sales(*grain), grain).createOrReplaceTempView(SUMMARY)
+    summarize(star.sales(*_VIEW_GRAIN), _VIEW_GRAIN).createOrReplaceTempView(SUMMARY)
 
 
 def save_summary(store: Store, star: Star) -> DataFrame:
     """Store the summary of all of the star's facts."""
-    return store.overwrite(SUMMARY, summarize(star.sales(*GRAIN)))
+    totals = summarize(star.sales(*GRAIN))
+    with store.transaction():
+        store.create(SUMMARY, totals.schema, BY_MONTH)
+        return store.overwrite(SUMMARY, totals)
 
 
 def monthly_sales_summary(spark: SparkSession, data_dir: str, *, year: int | None = None) -> DataFrame:
     """Create or replace the view `monthly_sales_summary` and return its rows, for all years or one."""
-    register_summary_view(Star.open(spark, data_dir))
-    view = spark.table(SUMMARY)
-    return view if year is None else view.where(F.col("year") == year)
+    star = Star.open(spark, data_dir)
+    register_summary_view(star)
+    return spark.table(SUMMARY) if year is None else summarize(star.in_year(year).sales(*_VIEW_GRAIN), _VIEW_GRAIN)
 
 
 def summary_incremental_refresh(
@@ -51,11 +61,31 @@ def summary_incremental_refresh(
     """Bring the stored summary up to date with an extract that is not among the facts yet, and return it.
 
     If there is no stored summary, that of the warehouse is stored first. Distinct orders do not add up, so each
-    month that the extract touches, however old, is restated from its facts and lines. Other months are not written.
+    month that the extract touches, however old, is restated from its facts and from the lines of all extracts so
+    far, except those that the warehouse has loaded since. Other months are not written. An extract counts once.
     """
-    star, store = Star.open(spark, data_dir), Store(spark, store_dir)
+    source, store = Store(spark, data_dir), Store(spark, store_dir)
+    star, extract = Star(source.read), extract_mark(source.read("order_lines"))
+    with store.transaction():
+        extracts = store.mark(_EXTRACTS) or []
+        if extract not in extracts:
+            accepted = _summary_lines(spark, data_dir, calendar).withColumn("extract_no", F.lit(len(extracts)))
+            store.create(SUMMARIZED_LINES, accepted.schema, BY_MONTH)
+            store.set_mark(_EXTRACTS, extracts := [*extracts, extract])
+            lines, _ = in_parallel(
+                spark,
+                lambda: store.append(SUMMARIZED_LINES, accepted),
+                lambda: store.has(SUMMARY) or save_summary(store, star),
+            )
+            is_pending = F.col("extract_no").isin([n for n, known in enumerate(extracts) if not source.mark(known)])
+            months = [month for (month,) in lines.selectExpr(BY_MONTH.value).distinct().collect()]
+            store.upsert(SUMMARY, _restated(store, star, months, is_pending), MONTH)
+    return store.read(SUMMARY)
+
+
+def _summary_lines(spark: SparkSession, data_dir: str, calendar: DateRange) -> DataFrame:
     content = ("order_day", "region", "product_id", "category", "order_id", "sales", "profit")
-    accepted = in_warehouse_types(accepted_lines(checked_extract(spark, data_dir, calendar), *content)).selectExpr(
+    return in_warehouse_types(accepted_lines(checked_extract(spark, data_dir, calendar), *content)).selectExpr(
         "line_no",
         "year(order_day) AS year",
         "month(order_day) AS month",
@@ -66,18 +96,19 @@ def summary_incremental_refresh(
         "sales AS total_amount",
         "profit",
     )
-    lines, _ = in_parallel(spark, lambda: stage(accepted), lambda: store.has(SUMMARY) or save_summary(store, star))
 
-    categories = stage_unless_small(_category_per_product(lines, star.table("dim_product")))
-    new_sales = lookup(lines.drop("category"), {"product_id": categories}, spread_by="line_no")
-    touched_days = stage(star.table("dim_date").join(lines.select(MONTH).distinct(), MONTH, "left_semi"))
-    pooled = star.during(touched_days).sales(*GRAIN).unionByName(new_sales, allowMissingColumns=True)
-    store.upsert(SUMMARY, summarize(pooled), MONTH)
-    return store.read(SUMMARY)
+
+def _restated(store: Store, star: Star, months: list[int], is_pending: Column) -> DataFrame:
+    categories = _category_per_product(store.read(SUMMARIZED_LINES).where(is_pending), star.table("dim_product"))
+    lines = store.read(SUMMARIZED_LINES, partitions=months).where(is_pending).drop("category")
+    new_sales = lookup(lines, {"product_id": stage_unless_small(categories)}, spread_by="line_no")
+    days = star.table("dim_date").where(F.expr(BY_MONTH.value).isin(months))
+    return summarize(star.during(days).sales(*GRAIN).unionByName(new_sales, allowMissingColumns=True))
 
 
 def _category_per_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The category that a load would file each product under: its newest dimension row's, or else its first line's."""
     known = last_per_key(products, ["product_id"], ["product_key"]).select("product_id", "category")
-    described = first_per_key(lines.select("product_id", "category", "line_no"), ["product_id"], ["line_no"])
-    return known.union(described.join(known, "product_id", "left_anti").drop("line_no"))
+    order = ["extract_no", "line_no"]
+    described = first_per_key(lines.select("product_id", "category", *order), ["product_id"], order)
+    return known.union(described.join(known, "product_id", "left_anti").drop(*order))

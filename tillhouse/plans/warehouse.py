@@ -11,19 +11,16 @@ from tillhouse.functions.dates import CALENDAR, DateRange
 from tillhouse.functions.numbers import total
 from tillhouse.operators.dimensions import calendar_days
 from tillhouse.operators.star import Star
+from tillhouse.plans.extracts import LOADED
 from tillhouse.plans.summary import register_summary_view
-from tillhouse.runtime import in_parallel, shuffle_partitions
+from tillhouse.runtime import in_parallel
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, DIM_DATE, DIMENSIONS, PRODUCT_ATTRIBUTES, TRACED_FACTS, WAREHOUSE
 from tillhouse.sources.store import Store, read_table
 
 log = logging.getLogger(__name__)
 
-FACTS_BY_MONTH = "facts_by_month"
 FLAT_SALES = "flat_sales"
 
-# The marks that say what has gone into the warehouse start with this, so that a reset can forget them.
-LOADED = "loaded"
-
 REVENUE_BY_PERIOD = """
     SELECT year, month, sum(total_amount) AS revenue, format_string('%d-%02d', year, month) AS period
     FROM fact_sales JOIN dim_date USING (date_key)
@@ -31,12 +28,6 @@ REVENUE_BY_PERIOD = """
     ORDER BY year, month
 """
 
-_BLOOM_FILTERS = {
-    "parquet.bloom.filter.enabled#product_key": True,
-    "parquet.bloom.filter.enabled#customer_key": True,
-    "parquet.bloom.filter.adaptive.enabled": True,
-}
-
 
 def create_tables(store: Store) -> None:
     """Declare the five warehouse tables. Those that exist are left alone."""
@@ -129,21 +120,14 @@ def warehouse_sql_query(spark: SparkSession, data_dir: str, *, sql: str = REVENU
 
 
 def write_fact_layout(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Store the facts so that `find_facts` skips most data, in place of indexes; return control totals per month.
+    """Rewrite all facts in the layout that loads use, in place of indexes, and return control totals per month.
 
-    Each month is a folder. Within it facts are sorted by region and product, so Parquet's value ranges skip the
-    others, and Bloom filters do the same for customers. The sort ends in `sale_key`, so that a hot month or
-    product is split over many files.
+    Each month is a folder, which reports on other months never open. Within it facts are sorted by region and
+    product, so Parquet's value ranges skip the others, and Bloom filters do the same for customers.
     """
-    order = ("year_month", "region_key", "product_key", "sale_key")
-    arranged = (
-        read_table(spark, data_dir, "fact_sales")
-        .selectExpr("*", "date_key div 100 AS year_month")
-        .repartitionByRange(shuffle_partitions(spark), *order)
-        .sortWithinPartitions(*order)
-    )
-    stored = Store(spark, store_dir).overwrite(FACTS_BY_MONTH, arranged, partitionBy="year_month", **_BLOOM_FILTERS)
-    return stored.groupBy("year_month").agg(
+    store = open_warehouse(spark, data_dir, store_dir, "fact_sales")
+    stored = store.overwrite("fact_sales", traced_star(store).facts)
+    return stored.groupBy(F.expr("date_key div 100 AS year_month")).agg(
         F.count("*").alias("facts"),
         F.min("date_key").alias("min_date_key"),
         F.max("date_key").alias("max_date_key"),
@@ -155,15 +139,16 @@ def write_fact_layout(spark: SparkSession, data_dir: str, *, store_dir: str | No
 
 
 def find_facts(store: Store, days: DateRange | None = None, **keys: int) -> DataFrame:
-    """Facts stored by `write_fact_layout`, for a range of days and keys such as `customer_key=7`."""
-    facts = store.read(FACTS_BY_MONTH)
+    """The facts of a range of days and of keys such as `customer_key=7`. Most other data is skipped."""
     if days:
         first, last = (int(f"{day:%Y%m%d}") for day in days)
-        facts = facts.where(F.col("year_month").between(first // 100, last // 100))
-        facts = facts.where(F.col("date_key").between(first, last))
+        months = [month for month in range(first // 100, last // 100 + 1) if 1 <= month % 100 <= 12]
+        facts = store.read("fact_sales", partitions=months).where(F.col("date_key").between(first, last))
+    else:
+        facts = store.read("fact_sales")
     for name, value in keys.items():
         facts = facts.where(F.col(name) == value)
-    return facts.drop("year_month")
+    return facts
 
 
 def export_flat_sales_csv(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -172,7 +157,6 @@ def export_flat_sales_csv(spark: SparkSession, data_dir: str, *, store_dir: str
     sales = Star.open(spark, data_dir).sales(*attributes)
     flat = sales.selectExpr("sale_key", "sale_id", *attributes, "quantity", "discount", "total_amount", "profit")
     store = Store(spark, store_dir)
-    # A CSV file with line breaks in its fields is read by one task, so no file may grow without bound.
-    store.overwrite(FLAT_SALES, flat, "csv", maxRecordsPerFile=500_000)
+    store.export(FLAT_SALES, flat)
     log.info("Exported the flat sales to %s", *store.folders(FLAT_SALES))
     return read_saved(store, FLAT_SALES)

@@ -1,5 +1,7 @@
 """Declared schemas of the feeds and the warehouse, and the limits that stored values must respect."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql.types import (
@@ -122,6 +124,26 @@ FEEDS = {"order_lines": ORDER_LINES, "order_files": ORDER_FILES, "customer_updat
 TABLES = {**WAREHOUSE, **FEEDS}
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table is stored: a folder `column=N` for each whole number that the SQL expression `value` gives.
+
+    Within files, Parquet's value ranges let readers skip by the `sort_by` columns, and Bloom filters by others.
+    """
+
+    column: str
+    value: str
+    sort_by: Sequence[str] = ()
+    bloom_filters: Sequence[str] = ()
+
+
+# These take the place of a database's indexes.
+LAYOUTS = {
+    "fact_sales": Layout("year_month", "date_key div 100", ("region_key", "product_key"), ("customer_key",)),
+    "dim_customer": Layout("key_range", "customer_key div 1000000"),
+}
+
+
 def primary_key(table: str) -> str:
     """Name of the key column of a warehouse table."""
     return WAREHOUSE[table].names[0]

@@ -31,6 +31,7 @@ class Folder:
     """A folder on the local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -49,6 +50,14 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._fs.exists(self._path(name))
 
+    def entries(self, name: str = "") -> list[str]:
+        """The sorted names of what lies in the folder, or in one of its subfolders."""
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(name)))
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(name))
@@ -72,11 +81,19 @@ class Folder:
 class ScratchFolder(Folder):
     """A new folder with a name that nobody else has. It is the only kind of folder that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        super().__init__(spark, f"{parent}/tillhouse-{purpose}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, purpose: str, hidden: bool = False):
+        super().__init__(spark, f"{parent}/{'.' * hidden}tillhouse-{purpose}-{uuid.uuid4().hex}")
         self.create()
         self._fs.deleteOnExit(self._root)
 
+    def publish(self, name: str, target: Folder, as_name: str) -> None:
+        """Write a finished file to another folder, over any file of the same name there."""
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        source, destination = self._path(name), target._path(as_name)
+        # Renaming moves no data, but some file systems refuse it where the name is taken.
+        if not self._fs.rename(source, destination):
+            copy(self._fs, source, target._fs, destination, False, True, self._fs.getConf())
+
     def remove(self) -> None:
         """Remove the folder now instead of when the application ends."""
         self._fs.delete(self._root, True)

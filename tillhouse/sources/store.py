@@ -2,15 +2,16 @@
 
 Plain Parquet has no transactions, yet a load must show its dimensions and facts together or not at all. So every
 write goes to a folder of its own, and a small numbered JSON file says which folders make up which table. Readers
-follow the newest such file; a job that stops before writing it has published nothing. No file is ever changed or
-removed, so a reader that started earlier is never disturbed. One job writes to a store at a time.
+follow the newest such file; a job that stops before writing it has published nothing. Rows change by replacing
+whole partitions, so a read is always a plain scan. No Parquet file is ever changed or removed, and a reader that
+started earlier is never disturbed. One job writes to a store at a time.
 
 A folder that simply holds feeds or warehouse tables as `NAME.parquet` is a store too.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -20,39 +21,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.runtime import scratch_folder
-from tillhouse.schemas import TABLES
+from tillhouse.runtime import scratch_folder, stage
+from tillhouse.schemas import LAYOUTS, TABLES, Layout
+from tillhouse.sources.exports import CSV_OPTIONS, overwrite_csv
 from tillhouse.sources.folders import Folder
 
-# With these options every character of a text survives the trip through CSV.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": True,
-        "encoding": "UTF-8",
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "quoteAll": True,
-        "multiLine": True,
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
-}
-
-# `compact` rewrites a table that has spread over more folders than this.
-MAX_FOLDERS = 16
+FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+VERSIONS = "_versions"
+
+# An append that spreads a partition over more folders than this joins the small ones.
+MAX_FOLDERS = 12
 
 
 @dataclass(frozen=True)
 class _Table:
-    """Where a table's rows are. Rows in `changes` take the place of earlier rows with the same `keys`."""
+    """Where a table's rows are.
+
+    `more_columns` were stored besides those of the declared `schema`. `added` has the folders with the rows that this
+    version appended, or is None if it changed or removed any.
+    """
 
     schema: dict
+    layout: Layout | None = None
     file_format: str = "parquet"
     parts: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
+    more_columns: list[dict] = field(default_factory=list)
+    added: list[str] | None = field(default_factory=list)
+
+    @property
+    def stored_schema(self) -> StructType:
+        return StructType.fromJson({"fields": self.schema["fields"] + self.more_columns})
 
 
 class Store:
@@ -63,7 +61,7 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, root or scratch_folder(spark, "store"))
         self.root = self._folder.uri
-        self._version = 0
+        self.version = 0
         self._in_transaction = False
         self._load_newest()
 
@@ -92,69 +90,90 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the table now."""
+        return self._locate(self._table(name).parts)
+
+    def read(self, name: str, schema: StructType | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table, or some partitions of it, with its declared schema or the given one. Later writes do not show."""
         table = self._table(name)
-        return self._locate(table.parts + table.changes)
+        return self._scan(table, table.parts, schema, partitions)
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The table with its declared schema or the given one. Later writes do not affect the result."""
+    def added(self, name: str) -> DataFrame:
+        """The rows that the current transaction has appended to a table that it has not changed otherwise."""
         table = self._table(name)
-        schema = schema or StructType.fromJson(table.schema)
-        rows = self._scan(table.parts, schema, table.file_format)
-        changes = [self._scan([part], schema) for part in table.changes]
-        return _overlay(rows, changes, table.keys) if changes else rows
+        return self._scan(table, table.parts if table.added is None else table.added)
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Declare an empty table, unless one of that name exists."""
+    def create(self, name: str, schema: StructType, layout: Layout | None = None) -> None:
+        """Declare an empty table, unless one of that name exists. Known tables have their own layout."""
         with self.transaction():
             if not self.has(name):
-                self._tables[name] = _Table(schema.jsonValue())
+                self._tables[name] = _Table(schema.jsonValue(), LAYOUTS.get(name, layout))
 
-    def adopt(self, source: "Store", names: Iterable[str]) -> None:
+    def adopt(self, source: "Store", names: Iterable[str], prefix: str = "") -> None:
         """Start the tables that this store lacks from those of another, without copying or ever changing them."""
         with self.transaction():
             for name in names:
-                if source.has(name) and not self.has(name):
+                if source.has(name) and not self.has(prefix + name):
                     table = source._table(name)
-                    parts, changes = source._locate(table.parts), source._locate(table.changes)
-                    self._tables[name] = replace(table, parts=parts, changes=changes)
+                    parts = table.parts if source.root == self.root else source._locate(table.parts)
+                    self._tables[prefix + name] = replace(table, parts=parts, added=None)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as stored."""
         with self.transaction():
             self.create(name, rows.schema)
-            table = self._table(name)
-            part = self._write(name, rows, table.file_format)
-            self._tables[name] = replace(table, parts=[*table.parts, part])
-        return self._scan([part], rows.schema, table.file_format)
-
-    def overwrite(self, name: str, rows: DataFrame, file_format: str = "parquet", **save_options: Any) -> DataFrame:
-        """Replace a table as a whole, as Parquet or CSV, and return it as stored. Known tables keep their schema."""
+            earlier = self._table(name).added
+            written = self._replace(name, [], rows)
+            table = self._tables[name]
+            if crowded := self._small_parts_of_crowded_partitions(table.parts):
+                self._replace(name, crowded, self._scan(table, crowded, table.stored_schema))
+            self._tables[name] = replace(self._tables[name], added=None if earlier is None else earlier + written)
+        return self._scan(table, written, rows.schema)
+
+    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table as a whole and return it as stored. It keeps its layout, and a known table its schema."""
         with self.transaction():
-            part = self._write(name, rows, file_format, **save_options)
-            self._tables[name] = _Table(TABLES.get(name, rows.schema).jsonValue(), file_format, [part])
+            layout = self._table(name).layout if self.has(name) else LAYOUTS.get(name)
+            self._tables[name] = _Table(TABLES.get(name, rows.schema).jsonValue(), layout)
+            self._replace(name, [], rows)
         return self.read(name)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Let `rows` take the place of all stored rows with the same keys. Only they are written, and returned."""
+        """Let `rows` take the place of all stored rows with the same keys, null keys too, and return them.
+
+        The partitions that they fall into are written anew, so the keys must determine the partition.
+        """
         with self.transaction():
             self.create(name, rows.schema)
-            if not self.folders(name):
+            table = self._table(name)
+            if not table.parts:
                 return self.append(name, rows)
-            table, part = self._table(name), self._write(name, rows)
-            self._tables[name] = replace(table, changes=[*table.changes, part], keys=list(keys))
-            self.compact(name)
-        return self._scan([part], rows.schema)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one folder if it has spread over many."""
+            rows, key = stage(rows, read_in=self.spark), F.struct(*keys).alias("_key")
+            if touched := rows.selectExpr(table.layout.value if table.layout else "0").distinct().collect():
+                old = _within(table.parts, [value for (value,) in touched])
+                stored = self._scan(table, old, table.stored_schema).select("*", key)
+                kept = stored.join(rows.select(key), "_key", "left_anti").drop("_key")
+                self._replace(name, old, kept.unionByName(rows, allowMissingColumns=True))
+        return rows
+
+    def export(self, name: str, rows: DataFrame) -> DataFrame:
+        """Overwrite the CSV files in the folder `name`, which other tools can read as it is, and return their rows.
+
+        The folder is the same for every run, so unlike a Parquet table it changes before the transaction ends.
+        """
         with self.transaction():
-            if len(self.folders(name)) > MAX_FOLDERS:
-                self.overwrite(name, self.read(name))
+            overwrite_csv(rows, f"{self.root}/{name}")
+            self._tables[name] = _Table(rows.schema.jsonValue(), file_format="csv", parts=[name], added=None)
+        return self.read(name)
 
     def truncate(self, name: str) -> None:
         """Empty a table and keep its schema."""
         with self.transaction():
-            self._tables[name] = replace(self._table(name), parts=[], changes=[])
+            self._tables[name] = replace(self._table(name), parts=[], added=None)
+
+    def drop(self, name: str) -> None:
+        """Stop publishing a table that a job wrote, if there is one. Its files stay."""
+        with self.transaction():
+            self._tables.pop(name, None)
 
     def mark(self, name: str) -> Any:
         """What a job last recorded under that name, or None."""
@@ -174,41 +193,86 @@ class Store:
         """Versions are numbered without gaps, so doubling and halving steps find the last without a listing."""
         step = 1
         while step:
-            if self._folder.has(_version_file(self._version + step)):
-                self._version, step = self._version + step, step * 2
+            if self._folder.has(_version_file(self.version + step)):
+                self.version, step = self.version + step, step * 2
             else:
                 step //= 2
-        state = json.loads(self._folder.read_text(_version_file(self._version))) if self._version else {}
-        self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
+        state = json.loads(self._folder.read_text(_version_file(self.version))) if self.version else {}
+        self._tables = {
+            name: _Table(**table | {"layout": table["layout"] and Layout(**table["layout"]), "added": []})
+            for name, table in state.get("tables", {}).items()
+        }
         self._marks = state.get("marks", {})
 
     def _publish(self) -> None:
-        state = {"tables": {name: asdict(table) for name, table in self._tables.items()}, "marks": self._marks}
-        self._folder.create_text(_version_file(self._version + 1), json.dumps(state))
-        self._version += 1
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        state = {"version": self.version + 1, "tables": tables, "marks": self._marks}
+        self._folder.create_text(_version_file(self.version + 1), json.dumps(state))
+        self.version += 1
 
     def _table(self, name: str) -> _Table:
         if not self.has(name):
             raise LookupError(f"{self.root} holds no table {name!r}")
-        return self._tables.get(name) or _Table(TABLES[name].jsonValue(), parts=[f"{name}.parquet"])
+        return self._tables.get(name) or _Table(TABLES[name].jsonValue(), LAYOUTS.get(name), parts=[f"{name}.parquet"])
 
     def _locate(self, parts: Iterable[str]) -> list[str]:
         """A store's own parts are relative, so that it can be moved. Adopted ones are full addresses."""
         return [part if ":" in part else f"{self.root}/{part}" for part in parts]
 
-    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet", **save_options: Any) -> str:
-        part = f"{name}/{self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(f"{self.root}/{part}", file_format, **FORMAT_OPTIONS[file_format], **save_options)
-        return part
+    def _replace(self, name: str, old: Collection[str], rows: DataFrame) -> list[str]:
+        """Write rows in place of some of a table's folders, and return the new ones: one for each partition."""
+        table, folder = self._table(name), f"{name}/write=v{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        if table.layout:
+            _write_partitions(rows, table.layout, f"{self.root}/{folder}")
+            written = [f"{folder}/{entry}" for entry in self._folder.entries(folder) if _partition(entry)]
+        else:
+            rows.write.parquet(f"{self.root}/{folder}")
+            written = [folder]
+        known = table.stored_schema.names
+        more_columns = table.more_columns + [column.jsonValue() for column in rows.schema if column.name not in known]
+        parts = [part for part in table.parts if part not in old] + written
+        self._tables[name] = replace(table, parts=parts, more_columns=more_columns, added=None)
+        return written
+
+    def _small_parts_of_crowded_partitions(self, parts: Sequence[str]) -> list[str]:
+        """A folder is only joined with others of half its size together, so a small load never rewrites a large one."""
+        by_partition: dict[str | None, list[str]] = {}
+        for part in parts:
+            if not is_plain(part):
+                by_partition.setdefault(_partition(part), []).append(part)
+        small = []
+        for crowded in (folders for folders in by_partition.values() if len(folders) > MAX_FOLDERS):
+            sizes, joined = [Folder(self.spark, folder).size() for folder in self._locate(crowded)], 0
+            for rank, (size, part) in enumerate(sorted(zip(sizes, crowded, strict=True))):
+                if rank < 2 or size <= 2 * joined:
+                    small.append(part)
+                    joined += size
+        return small
+
+    def _scan(
+        self,
+        table: _Table,
+        parts: Sequence[str],
+        schema: StructType | None = None,
+        partitions: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The folders that jobs wrote to one place are one scan. `NAME.parquet` may be partitioned in its own way."""
+        schema = schema or StructType.fromJson(table.schema)
+        by_place: dict[str, list[str]] = {}
+        for folder in self._locate(parts if partitions is None else _within(parts, partitions)):
+            by_place.setdefault(folder.rsplit("/write=", 1)[0], []).append(folder)
+
+        def scan(place: str, folders: list[str]) -> DataFrame:
+            reader = self.spark.read.format(table.file_format).options(**FORMAT_OPTIONS[table.file_format])
+            is_laid_out = _partition(folders[0]) is not None
+            rows = reader.load(folders, schema=schema, **({"basePath": place} if is_laid_out else {}))
+            if partitions is not None:
+                partition = table.layout.column if is_laid_out else table.layout.value
+                rows = rows.where(f"{partition} IN ({', '.join(map(str, partitions)) or 'NULL'})")
+            return rows.selectExpr(*schema.names)
 
-    def _scan(self, parts: Sequence[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
-        """`NAME.parquet` is read on its own, because it may have partition folders that the other parts lack."""
-        if not parts:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format]).schema(schema)
-        groups = [parts[:1], parts[1:]] if parts[0].endswith(".parquet") else [parts]
-        scans = (reader.load(self._locate(group)).selectExpr(*schema.names) for group in groups if group)
-        return reduce(DataFrame.union, scans)
+        scans = [scan(*group) for group in by_place.items()]
+        return reduce(DataFrame.union, scans) if scans else empty_table(self.spark, schema)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -222,17 +286,30 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def is_plain(folder: str) -> bool:
+    """Whether one of a table's folders is a `NAME.parquet` that no job of this library wrote."""
+    return folder.endswith(".parquet")
+
+
 def _version_file(version: int) -> str:
-    return f"_versions/{version:010d}.json"
-
-
-def _overlay(rows: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """For each key, the rows of the last change that has it, or else those of the table. Null keys match too."""
-    key = F.struct(*keys).alias("_key")
-    numbered = (change.select("*", key, F.lit(number).alias("_change")) for number, change in enumerate(changes))
-    changed = reduce(DataFrame.union, numbered)
-    untouched = rows.select("*", key).join(changed, "_key", "left_anti")
-    if len(changes) > 1:
-        newest = changed.groupBy("_key").agg(F.max("_change").alias("_change"))
-        changed = changed.join(newest, ["_key", "_change"], "left_semi")
-    return untouched.drop("_key").union(changed.drop("_key", "_change"))
+    return f"{VERSIONS}/{version:010d}.json"
+
+
+def _partition(folder: str) -> str | None:
+    """The value in the name of a partition's folder; None for any other folder."""
+    column, _, value = folder.rpartition("/")[2].partition("=")
+    return value if value and column != "write" else None
+
+
+def _within(parts: Sequence[str], partitions: Collection[int | None]) -> list[str]:
+    """The folders that may hold rows of some partitions."""
+    wanted = {None, *("__HIVE_DEFAULT_PARTITION__" if value is None else str(value) for value in partitions)}
+    return [part for part in parts if _partition(part) in wanted]
+
+
+def _write_partitions(rows: DataFrame, layout: Layout, folder: str) -> None:
+    """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+    arranged = rows.withColumn(layout.column, F.expr(layout.value)).hint("rebalance", layout.column)
+    filters = {f"parquet.bloom.filter.enabled#{column}": True for column in layout.bloom_filters}
+    writer = arranged.sortWithinPartitions(layout.column, *layout.sort_by).write.partitionBy(layout.column)
+    writer.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True).parquet(folder)

@@ -1,4 +1,4 @@
-"""Totals that stay current as facts arrive, in any order and however late, while the dimensions stand still.
+"""Totals that stay current as facts arrive, in any order and however late, as files or from loads.
 
 Running totals and the orders seen so far live in Spark's state store, so an increment costs what it holds and not
 what came before it. No watermark is set: the results are exact, and an order never closes.
@@ -16,15 +16,15 @@ from tillhouse.operators.star import Star, summed_facts
 from tillhouse.plans import reports, summary
 from tillhouse.plans.baskets import ITEM
 from tillhouse.runtime import stage
+from tillhouse.schemas import Layout
 from tillhouse.sources.store import Store
-from tillhouse.streaming.increments import add_to_totals, first_sightings, follow, stream_table
+from tillhouse.streaming.increments import add_to_totals, first_sightings, follow
+from tillhouse.streaming.published import follow_facts
 
 FILES_PER_INCREMENT = 1_000
 
-
-def _arriving(spark: SparkSession, data_dir: str, files_per_increment: int | None) -> Star:
-    star = Star.open(spark, data_dir)
-    return star.with_facts(stream_table(spark, data_dir, "fact_sales", files_per_increment), star.facts)
+_BY_CUSTOMER = Layout("bucket", "pmod(xxhash64(customer_id), 16)")
+_BY_PRODUCT = Layout("key_range", "product_key div 1000000")
 
 
 def _totals_with_orders(sales: DataFrame, keys: Sequence[str], orders: str, *totals: Column) -> DataFrame:
@@ -34,10 +34,11 @@ def _totals_with_orders(sales: DataFrame, keys: Sequence[str], orders: str, *tot
     return both.groupBy(*keys).agg(*totals, F.count("_new_order").alias(orders))
 
 
-def _keep_current(totals: DataFrame, keys: Sequence[str], store: Store, table: str, every: str | None) -> DataFrame:
-    store.create(table, totals.schema)
+def _keep_current(
+    totals: DataFrame, keys: Sequence[str], store: Store, table: str, layout: Layout, every: str | None
+) -> None:
+    store.create(table, totals.schema, layout)
     follow(totals, store, table, lambda changed: store.upsert(table, changed, keys), every)
-    return store.read(table)
 
 
 def stream_monthly_summary(
@@ -49,14 +50,15 @@ def stream_monthly_summary(
     every: str | None = None,
 ) -> DataFrame:
     """Keep revenue, profit and distinct orders by month, region and category current."""
-    totals = _totals_with_orders(
-        _arriving(spark, data_dir, files_per_increment).sales(*summary.GRAIN),
-        summary.GRAIN,
-        "num_orders",
-        total("total_amount").alias("total_revenue"),
-        total("profit").alias("total_profit"),
-    )
-    return _keep_current(totals, summary.GRAIN, Store(spark, store_dir), summary.SUMMARY, every)
+    store = Store(spark, store_dir)
+
+    def run(star: Star) -> None:
+        sums = total("total_amount").alias("total_revenue"), total("profit").alias("total_profit")
+        totals = _totals_with_orders(star.sales(*summary.GRAIN), summary.GRAIN, "num_orders", *sums)
+        _keep_current(totals, summary.GRAIN, store, summary.SUMMARY, summary.BY_MONTH, every)
+
+    follow_facts(data_dir, store, files_per_increment, run)
+    return store.read(summary.SUMMARY)
 
 
 def stream_customer_rfm(
@@ -71,15 +73,15 @@ def stream_customer_rfm(
 
     Recency changes for everyone with each new day, so only the last purchase is stored and recency follows on reading.
     """
-    totals = _totals_with_orders(
-        _arriving(spark, data_dir, files_per_increment).sales("customer_id", "full_date"),
-        ["customer_id"],
-        "frequency",
-        F.max("full_date").alias("last_purchase"),
-        total("total_amount").alias("monetary"),
-    )
-    customers = _keep_current(totals, ["customer_id"], Store(spark, store_dir), "customer_activity", every)
-    return with_recency(customers).select("customer_id", "last_purchase", *FEATURES)
+    store = Store(spark, store_dir)
+
+    def run(star: Star) -> None:
+        activity = F.max("full_date").alias("last_purchase"), total("total_amount").alias("monetary")
+        totals = _totals_with_orders(star.sales("customer_id", "full_date"), ["customer_id"], "frequency", *activity)
+        _keep_current(totals, ["customer_id"], store, "customer_activity", _BY_CUSTOMER, every)
+
+    follow_facts(data_dir, store, files_per_increment, run)
+    return with_recency(store.read("customer_activity")).select("customer_id", "last_purchase", *FEATURES)
 
 
 def stream_top_products(
@@ -92,20 +94,24 @@ def stream_top_products(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the `n` products with the highest revenue current. Returns can unseat one, so all totals are kept."""
-    star, store = _arriving(spark, data_dir, files_per_increment), Store(spark, store_dir)
-    totals = star.facts.groupBy("product_key").agg(*summed_facts())
-    store.create("product_totals", totals.schema)
+    store = Store(spark, store_dir)
 
-    def leaders() -> DataFrame:
-        products = reports.product_sales(star.with_facts(store.read("product_totals")))
-        return top(products, n, reports.by_revenue(*reports.PRODUCT))
+    def run(star: Star) -> None:
+        totals = star.facts.groupBy("product_key").agg(*summed_facts())
+        store.create("product_totals", totals.schema, _BY_PRODUCT)
 
-    def apply(changed: DataFrame) -> None:
-        store.upsert("product_totals", changed, ["product_key"])
-        store.overwrite("top_products", leaders())
+        def leaders() -> DataFrame:
+            products = reports.product_sales(star.with_facts(store.read("product_totals")))
+            return top(products, n, reports.by_revenue(*reports.PRODUCT))
 
-    store.create("top_products", leaders().schema)
-    follow(totals, store, "top_products", apply, every)
+        def apply(changed: DataFrame) -> None:
+            store.upsert("product_totals", changed, ["product_key"])
+            store.overwrite("top_products", leaders())
+
+        store.create("top_products", leaders().schema)
+        follow(totals, store, "top_products", apply, every)
+
+    follow_facts(data_dir, store, files_per_increment, run)
     return store.read("top_products")
 
 
@@ -119,17 +125,19 @@ def stream_basket_pairs(
 ) -> DataFrame:
     """Keep the count, support and lift of sub-category pairs current while an order's lines arrive at any times."""
     store = Store(spark, store_dir)
-    sales = _arriving(spark, data_dir, files_per_increment).sales(ITEM)
-    members = sales.selectExpr("sale_id", f"{ITEM} AS item").where("item IS NOT NULL")
-    # For every order that it touches, an increment yields the whole basket so far and the items that are new in it.
-    baskets = members.groupBy("sale_id").agg(F.sort_array(F.collect_set("item")).alias("basket"))
-    events = baskets.unionByName(first_sightings(members), allowMissingColumns=True)
 
     def apply(increment: DataFrame) -> None:
         add_to_totals(store, "basket_counts", _count_changes(increment, spark), ["items"])
 
+    def run(star: Star) -> None:
+        members = star.sales(ITEM).selectExpr("sale_id", f"{ITEM} AS item").where("item IS NOT NULL")
+        # For every order that it touches, an increment yields the whole basket so far and the items new in it.
+        baskets = members.groupBy("sale_id").agg(F.sort_array(F.collect_set("item")).alias("basket"))
+        events = baskets.unionByName(first_sightings(members), allowMissingColumns=True)
+        follow(events, store, "basket_counts", apply, every)
+
     store.create("basket_counts", spark.sql("SELECT array('') AS items, 0L AS freq").schema)
-    follow(events, store, "basket_counts", apply, every)
+    follow_facts(data_dir, store, files_per_increment, run)
     return _pair_measures(store.read("basket_counts"))
 
 

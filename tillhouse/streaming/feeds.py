@@ -15,11 +15,11 @@ from tillhouse.operators import screening, versions
 from tillhouse.plans import history, loading, warehouse
 from tillhouse.plans.extracts import MALFORMED_RECORDS, REFUSED_LINES
 from tillhouse.runtime import in_parallel, is_small, stage
-from tillhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_UPDATES, ORDER_LINES, RAW_TOTAL
+from tillhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_UPDATES, ORDER_LINES, RAW_TOTAL, Layout
 from tillhouse.sources import csv_files
 from tillhouse.sources.archive import restore_files
 from tillhouse.sources.store import Store, read_table
-from tillhouse.streaming.increments import add_to_totals, file_reader, files_of_increment, follow, stream_table
+from tillhouse.streaming.increments import add_to_totals, file_reader, follow, stream_table
 
 INGEST_LOG = "ingest_log"
 ORDER_RECORDS = "order_records"
@@ -58,7 +58,9 @@ def stream_csv_ingest(
     def apply(lines: DataFrame) -> None:
         records = stage(csv_files.order_records(lines).drop("file_no"), read_in=spark)
         typed = csv_files.well_formed(records).withColumn("order_date", parse_day("order_date"))
-        files = files_of_increment(store, "csv").select(csv_files.name_of_file("path"))
+        # A file without a byte starts an increment like any other, but gives it no lines to be known by.
+        empty = csv_files.empty_files(spark, csv_dir).join(store.read(INGEST_LOG), "file_name", "left_anti")
+        files = stage(lines.select("file_name").distinct(), read_in=spark).union(empty)
         in_parallel(
             spark,
             lambda: store.append(ORDER_RECORDS, typed),
@@ -158,7 +160,7 @@ def stream_daily_revenue(
     """
     store = Store(spark, store_dir)
     schema = StructType.fromDDL(_DAILY_REVENUE_COLUMNS)
-    store.create(DAILY_REVENUE, schema)
+    store.create(DAILY_REVENUE, schema, Layout("order_year", "year(order_date)"))
     is_late = f"datediff(batch_date, order_day) > {open_days:d}"
 
     def apply(increment: DataFrame) -> None:
@@ -196,21 +198,12 @@ def stream_scd2(
     store = warehouse.open_warehouse(spark, data_dir, store_dir, "dim_customer")
 
     def apply(increment: DataFrame) -> None:
-        feed = stage(increment, read_in=spark)
-        _quarantine_overtaken(store, feed)
-        history.apply_records(store, feed)
+        history.apply_records(store, stage(increment, read_in=spark), all_new=True)
 
     follow(stream_table(spark, data_dir, "customer_updates", files_per_increment), store, "customers", apply, every)
     return versions.with_version_numbers(store.read("dim_customer"))
 
 
-def _quarantine_overtaken(store: Store, feed: DataFrame) -> None:
-    """Records that are delivered again, or after later ones were applied, cannot be applied any more."""
-    overtaken = feed.where(~history.is_unapplied(store))
-    if not overtaken.isEmpty():
-        store.append(history.REFUSED_RECORDS, overtaken.withColumn("reason", F.lit("overtaken")))
-
-
 def stream_load_with_live_history(
     spark: SparkSession,
     data_dir: str,
@@ -233,11 +226,13 @@ def stream_load_with_live_history(
     def apply(increment: DataFrame) -> None:
         increment = stage(increment, read_in=spark)
         feed = increment.where("update_no IS NOT NULL").select(*CUSTOMER_UPDATES.names)
-        _quarantine_overtaken(store, feed)
-        screened, records = in_parallel(spark, lambda: _screen(increment), lambda: history.admit(store, feed))
+        screened, records = in_parallel(
+            spark, lambda: _screen(increment), lambda: history.admit(store, feed, all_new=True)
+        )
+        accepted, customers = screening.valid_lines(screened), store.read("dim_customer")
         in_parallel(
             spark,
-            lambda: loading.load_with_history(store, screening.valid_lines(screened), records),
+            lambda: loading.load_with_history(store, accepted, records, customers),
             lambda: _quarantine(store, screened),
         )
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tillhouse.runtime import is_local, scratch_scope
 from tillhouse.schemas import TABLES
@@ -36,8 +37,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_increm
     source = Store(spark, data_dir)
     if source.folders(name) != [f"{source.root}/{name}.parquet"]:
         raise ValueError(f"A stream follows the files that land in {name}.parquet, but jobs write {name} in {data_dir}")
+    return stream_files(spark, *source.folders(name), TABLES[name], files_per_increment)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_increment: int | None) -> DataFrame:
+    """The rows of a Parquet file, or of the files that land in a folder, as a stream."""
+    parent, _, name = path.rpartition("/")
     # As a pattern, the name matches a single file as well as a folder.
-    return file_reader(spark, files_per_increment).schema(TABLES[name]).parquet(f"{source.root}/{{{name}.parquet}}")
+    return file_reader(spark, files_per_increment).schema(schema).parquet(f"{parent}/{{{name}}}")
 
 
 def follow(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None], every: str | None) -> None:
@@ -46,45 +53,28 @@ def follow(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFram
     After a stop Spark may hand over the last increment again; the record shows whether it was published. `apply`
     must read an increment with state exactly once, so it stages one that it needs more often.
     """
+    progress = f"last increment of {name}"
 
     def publish(increment: DataFrame, number: int) -> None:
         with scratch_scope(), store.transaction():
-            if store.mark(_progress(name)) == number:
+            if store.mark(progress) == number:
                 # Spark's own state only advances if the increment is read.
                 increment.write.format("noop").mode("append").save()
                 return
-            store.set_mark(_progress(name), number)
+            store.set_mark(progress, number)
             apply(increment)
         log.info("Published increment %d of %s", number, name)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_defaults(store.spark):
-        query = writer.start(checkpointLocation=_checkpoint(store, name))
+        query = writer.start(checkpointLocation=f"{store.root}/_checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def files_of_increment(store: Store, name: str) -> DataFrame:
-    """Within `apply`, the `path` of every file that the increment takes, even of those that yield no rows.
-
-    They come from the list that Spark's file source keeps in the checkpoint, as JSON lines after a version line.
-    """
-    number = store.mark(_progress(name))
-    listing = f"{_checkpoint(store, name)}/sources/0/{{{number},{number}.compact}}"
-    return store.spark.read.schema("path string, batchId long").json(listing).where(F.col("batchId") == number)
-
-
-def _progress(name: str) -> str:
-    return f"last increment of {name}"
-
-
-def _checkpoint(store: Store, name: str) -> str:
-    return f"{store.root}/_checkpoints/{name}"
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A query copies them when it starts, so they are undone after."""
@@ -118,7 +108,7 @@ def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def add_to_totals(store: Store, table: str, amounts: DataFrame, keys: list[str]) -> None:
-    """Add amounts to the stored totals of their keys, which are never null. Only changed totals are written."""
+    """Add amounts to the stored totals of their keys, which are never null."""
     sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts.drop(*keys).schema]
     totals = amounts.groupBy(keys).agg(*sums)
     if store.has(table):
