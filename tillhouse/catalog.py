@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -40,16 +41,22 @@ def is_required(option: inspect.Parameter) -> bool:
 
 
 def _is_job(function: Callable) -> bool:
-    takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    return takes_folder and all(option.kind is option.KEYWORD_ONLY for option in options(function))
+    signature = inspect.signature(function)
+    has_shape = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    return has_shape and all(option.kind is option.KEYWORD_ONLY for option in options(function))
 
 
-COMMANDS: dict[str, Job] = {
-    name: function
-    for module in (*_LOADING, *_ANALYSIS, *_STREAMING)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and not name.startswith("_") and _is_job(function)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs of some modules, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and not name.startswith("_") and _is_job(function)
+    }
+
+
+COMMANDS = jobs_in(*_LOADING, *_ANALYSIS, *_STREAMING)
 
 # The commands that need nothing but a data folder.
 JOBS = {name: job for name, job in COMMANDS.items() if not any(map(is_required, options(job)))}

@@ -5,11 +5,11 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 
-from tillhouse.catalog import COMMANDS, is_required, options
+from tillhouse.catalog import COMMANDS, Job, is_required, options
 from tillhouse.functions.dates import DateRange
 from tillhouse.runtime import build_session
 from tillhouse.sources.store import FORMAT_OPTIONS
@@ -29,11 +29,11 @@ _CONVERTERS: dict[type, tuple[Callable, str]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run one job of the sales warehouse.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -56,12 +56,12 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     command.add_argument(flag, type=convert, metavar=placeholder, **need)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = COMMANDS) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    chosen = build_parser().parse_args(arguments)
+    chosen = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    job = COMMANDS[chosen.job]
+    job = jobs[chosen.job]
     settings = {option.name: getattr(chosen, option.name) for option in options(job)}
     result = job(build_session(), chosen.data_dir, **settings)
     if chosen.output:
