@@ -130,17 +130,20 @@ def test_no_line_is_lost_when_customers_run_ahead_or_lines_come_late(spark, tmp_
         ([line(1, 1)], [move(1, 3, "Austin"), move(2, 5, "Boise"), move(3, 5, "Reno", "C2")]),
         ([line(1, 1), line(2, 3), line(3, 5), line(4, 5, order_id="O1")], []),
         ([line(5, 2), line(6, 2, customer_id="C2"), line(7, 2, sales=None)], [move(4, 4, "Waco")]),
+        # A copy of a line that only an earlier delivery held, and new content under numbers that were used before.
+        ([line(8, 9, order_id="O2"), line(3, 5, order_id="other")], [move(2, 5, "Provo")]),
     ]
     for number, (lines, updates) in enumerate([*deliveries, deliveries[-1]]):
         tables = {"dim_customer": [{"city": "Salem"}], "order_lines": lines, "customer_updates": updates}
         delivery = write_tables(tmp_path / str(number), **tables)
         loaded = loading.daily_loads_with_history(spark, delivery, store_dir=store_dir)
-    cities = [(1, "Salem"), (2, "Austin"), (3, "Boise"), (5, "Salem"), (6, "Reno")]
+    cities = [(1, "Salem"), (2, "Austin"), (3, "Boise"), (3, "Boise"), (5, "Salem"), (6, "Reno")]
     assert_same_rows(rows_of(loaded.select("line_no", "city")), cities)
     store = Store(spark, store_dir)
     refused = store.read(extracts.REFUSED_LINES).select("line_no", "reason")
-    assert_same_rows(rows_of(refused), [(4, "duplicate"), (7, "incomplete")])
-    assert rows_of(store.read("refused_records").select("update_no", "reason")) == [(4, "overtaken")]
+    assert_same_rows(rows_of(refused), [(4, "duplicate"), (7, "incomplete"), (8, "duplicate")])
+    overtaken = store.read("refused_records").select("city", "reason")
+    assert_same_rows(rows_of(overtaken), [("Waco", "overtaken"), ("Provo", "overtaken")])
 
 
 def test_lines_that_only_share_a_digest_are_not_copies(spark, tmp_path, monkeypatch):

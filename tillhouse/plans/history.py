@@ -29,7 +29,7 @@ REFUSED_RECORDS = "refused_records"
 # A record that changes nothing leaves no version, so this table says which ones a feed has delivered before.
 SEEN_RECORDS = "seen_records"
 
-_RECORD_IDENTITY = ("customer_id", *versions.FEED_ORDER)
+_RECORD_IDENTITY = ("customer_id", *versions.FEED_ORDER, "digest")
 _LAST_DAY = f"{LOADED} customer days through"
 
 
@@ -67,7 +67,8 @@ def admit(store: Store, feed: DataFrame, *, daily: bool = False, all_new: bool =
         seen = store.read(SEEN_RECORDS).where(F.col("batch_date") >= first_day)
         if not all_new:
             identity = F.struct(*_RECORD_IDENTITY).alias("identity")
-            feed = feed.select("*", identity).join(seen.select(identity), "identity", "left_anti").drop("identity")
+            feed = _with_digest(feed).select("*", identity).join(seen.select(identity), "identity", "left_anti")
+            feed = feed.select(*CUSTOMER_UPDATES.names)
         position = F.struct("batch_date") if daily else F.struct(*versions.FEED_ORDER)
         latest = seen.where("usable").groupBy("customer_id").agg(F.max(position).alias("latest"))
         feed = stage(lookup(feed, {"customer_id": latest}, "left", spread_by="update_no"))
@@ -76,7 +77,7 @@ def admit(store: Store, feed: DataFrame, *, daily: bool = False, all_new: bool =
     usable, unusable = versions.usable_records(feed), versions.unusable_records(feed)
     if last_day:
         refused = unusable.union(usable.where(is_overtaken).withColumn("reason", F.lit("overtaken")))
-        delivered = usable.selectExpr("*", "true AS usable").union(unusable.withColumn("reason", F.lit(False)))
+        delivered = usable.unionByName(unusable, allowMissingColumns=True).withColumn("usable", F.isnull("reason"))
         in_parallel(
             store.spark,
             lambda: store.append(REFUSED_RECORDS, refused.select(*CUSTOMER_UPDATES.names, "reason")),
@@ -88,10 +89,14 @@ def admit(store: Store, feed: DataFrame, *, daily: bool = False, all_new: bool =
 
 def note_seen(store: Store, records: DataFrame, last_day: date) -> None:
     """Remember records up to a day, and whether each was `usable`, so that `admit` can place later deliveries."""
-    store.append(SEEN_RECORDS, records.select(*_RECORD_IDENTITY, "usable"))
+    store.append(SEEN_RECORDS, _with_digest(records).select(*_RECORD_IDENTITY, "usable"))
     store.set_mark(_LAST_DAY, max(store.mark(_LAST_DAY) or "", last_day.isoformat()))
 
 
+def _with_digest(records: DataFrame) -> DataFrame:
+    return records.withColumn("digest", F.xxhash64(F.to_json(F.struct(*CUSTOMER_ATTRIBUTES))))
+
+
 def apply_records(store: Store, feed: DataFrame, *, daily: bool = False, all_new: bool = False) -> None:
     """Apply the records that `admit` lets through, one by one and each on its `batch_date`."""
     with store.transaction():

@@ -24,13 +24,16 @@ from tillhouse.plans import audits, dashboard, forecasts, history, segments, sum
 from tillhouse.plans.extracts import LOADED, MALFORMED_RECORDS, REFUSED_LINES, checked_extract, csv_folder, extract_mark
 from tillhouse.plans.warehouse import create_tables, fill_calendar, open_warehouse, traced_star
 from tillhouse.runtime import in_parallel, stage, stage_unless_small
-from tillhouse.schemas import CUSTOMER_ATTRIBUTES, FACT_SALES, TRACED_FACTS, WAREHOUSE, primary_key
+from tillhouse.schemas import CUSTOMER_ATTRIBUTES, FACT_SALES, WAREHOUSE, primary_key
 from tillhouse.sources import csv_files
 from tillhouse.sources.store import Store, read_table
 
 log = logging.getLogger(__name__)
 
-_LAST_DAY = f"{LOADED} line days through"
+# Where the daily loads have got to in the order feed: the place and the digest of every line that they have handled.
+SEEN_LINES = "seen_lines"
+_LINE_PLACE = ["line_no", "batch_date"]
+
 _LAST_FACTS = f"{LOADED} facts"
 
 # The customers as they were before the first daily load. A late line finds the version of its day from there.
@@ -40,6 +43,7 @@ _OPENING_CUSTOMERS = f"{_OPENING}dim_customer"
 _QUARANTINES = (REFUSED_LINES, history.REFUSED_RECORDS, MALFORMED_RECORDS, audits.QUARANTINED_FACTS)
 _DERIVED = (
     _OPENING_CUSTOMERS,
+    SEEN_LINES,
     history.SEEN_RECORDS,
     audits.REMOVED_FACTS,
     audits.REPOINTED_FACTS,
@@ -290,7 +294,7 @@ def daily_loads_with_history(
 ) -> DataFrame:
     """Run what the two feeds hold up to `through` and the store has not seen: a day's customers, then its lines.
 
-    Each feed has its own last finished day, so one may run ahead. A line that comes for a finished day is loaded
+    Each feed resumes where it left off, so one may run ahead. A line that comes for a finished day is loaded
     under the version of that day. A new `store_dir` starts with the customers of `data_dir` and nothing else.
     Returns every loaded line with the attributes of the customer version that its fact points to.
     """
@@ -315,22 +319,26 @@ def daily_loads_with_history(
 
 
 def _screen_unseen(store: Store, lines: DataFrame, through: date | None, calendar: DateRange) -> DataFrame:
-    """Screen the due lines that were neither loaded nor refused before, and move the last finished day past them."""
-    finished, checked = store.mark(_LAST_DAY) or "", screening.check_lines(lines, calendar)
-    is_due = history.is_due(through)
-    first_day, last_day = lines.where(is_due).agg(F.min("batch_date"), F.max("batch_date")).first()
-    if last_day:
-        store.set_mark(_LAST_DAY, max(finished, last_day.isoformat()))
-    if not through and (not first_day or first_day.isoformat() > finished):
-        return screening.screen(checked)
-
-    line = ["line_no", "batch_date"]
-    unseen = checked.where(is_due).select(*line, *screening.DIGEST)
-    if finished:
-        seen = store.read("fact_sales", TRACED_FACTS).select(line).union(store.read(REFUSED_LINES).select(line))
-        unseen = unseen.join(seen.where(F.col("batch_date") >= first_day), line, "left_anti")
-    unseen = stage(unseen)
-    # An unseen line may repeat any other, but of the seen lines only those with one of their digests matter.
-    digests = unseen.select(*screening.DIGEST).distinct()
-    related = lookup(checked, {screening.DIGEST: digests}, "left_semi", spread_by="line_no")
-    return stage(screening.screen(related).join(unseen, line, "left_semi"))
+    """Screen the lines up to `through` that no run has handled before, and remember them."""
+    checked, identity = screening.check_lines(lines, calendar), [*_LINE_PLACE, *screening.DIGEST]
+    due = checked.where(history.is_due(through)).select(identity)
+    if not through and not store.has(SEEN_LINES):
+        return in_parallel(store.spark, lambda: screening.screen(checked), lambda: store.append(SEEN_LINES, due))[0]
+
+    store.create(SEEN_LINES, due.schema)
+    seen = store.read(SEEN_LINES)
+    unseen = store.append(SEEN_LINES, due.join(seen, identity, "left_anti"))
+    # An unseen line may repeat any other, in this delivery or an earlier one, but only lines with its digest matter.
+    digests = {screening.DIGEST: stage(unseen.select(*screening.DIGEST).distinct())}
+    related, earlier = (lookup(rows, digests, "left_semi", spread_by="line_no") for rows in (checked, seen))
+    if store.has(REFUSED_LINES):
+        earlier = earlier.join(store.read(REFUSED_LINES), _LINE_PLACE, "left_anti")
+    firsts = stage(earlier.groupBy(*screening.DIGEST).agg(F.min("line_no").alias("seen_as")))
+    unseen = lookup(unseen, {screening.DIGEST: firsts}, "left", spread_by="line_no").drop(*screening.DIGEST)
+
+    is_copy = F.isnull("reason") & F.isnotnull("seen_as")
+    verdict = {
+        "reason": F.when(is_copy, "duplicate").otherwise(F.col("reason")),
+        "duplicate_of": F.when(is_copy, F.col("seen_as")).otherwise(F.col("duplicate_of")),
+    }
+    return stage(screening.screen(related).join(unseen, _LINE_PLACE).withColumns(verdict).drop("seen_as"))
