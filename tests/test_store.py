@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import write_tables
-from tillhouse.runtime import in_parallel, scratch_folder, scratch_scope
+from tillhouse.runtime import in_parallel, scratch_folder, scratch_scope, stage, stage_in_turn
 from tillhouse.schemas import FACT_SALES, TRACED_FACTS, Layout
 from tillhouse.sources.store import MAX_FOLDERS, Store
 
@@ -151,3 +151,15 @@ def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
         assert all(folder.exists() for folder in inner)
     assert outer.exists()
     assert not any(folder.exists() for folder in inner)
+
+
+def test_a_chain_of_steps_leaves_only_its_input_and_its_last_result(spark):
+    source, files = stage(spark.range(10)), []
+
+    def halve(rows):
+        halved = stage(rows.selectExpr("id DIV 2 AS id"))
+        files.extend([*rows.inputFiles(), *halved.inputFiles()])
+        return halved.distinct()
+
+    assert sorted(rows_of(stage_in_turn(source, [halve, halve]))) == [(0,), (1,), (2,)]
+    assert {file for file in files if Path(urlparse(file).path).exists()} == set(source.inputFiles())

@@ -1,6 +1,6 @@
 """Session set-up, size checks, scratch space on shared storage, and running independent actions side by side."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.folders import ScratchFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -63,10 +64,14 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder under the session's checkpoint directory. It lasts as long as the application or its scope."""
+    return _new_scratch_folder(spark, purpose).uri
+
+
+def _new_scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     folder = ScratchFolder(spark, _shared_root(spark), purpose)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    return folder.uri
+    return folder
 
 
 @contextmanager
@@ -82,6 +87,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block Spark frees a query's shuffle files when it ends, and not at some later garbage collection.
+
+    This suits a chain of steps that each write their result: the disks then hold one step's shuffle at a time.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def stage(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there, in their own session or another.
 
@@ -94,6 +113,24 @@ def stage(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the staged result of the one before, and return the last result, staged as well.
+
+    Once a result is written, the one before it is removed, along with all that its step staged or shuffled. So the
+    space that a chain needs is that of its largest step, however long it is.
+    """
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        folder = _new_scratch_folder(spark, "stage")
+        with scratch_scope(), releasing_shuffles(spark):
+            result = step(rows)
+            result.write.mode("append").parquet(folder.uri)
+        if previous:
+            previous.remove()
+        rows, previous = spark.read.schema(result.schema).parquet(folder.uri), folder
+    return rows
+
+
 def stage_unless_small(rows: DataFrame) -> DataFrame:
     """Stage rows whose estimated size is large; afterwards `is_small` answers from their true size."""
     return rows if is_small(rows) else stage(rows)
