@@ -9,7 +9,7 @@ columns, whatever these are named, and gives no rows for no rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import exact_dedup, jobs, simhash
-from tillhouse.runtime import stage
+from tillhouse.runtime import stage_in_turn
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +47,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each result is written as Parquet to shared storage and reread."""
+    """Apply all stages to the folder's `documents`.
+
+    Each result is written as Parquet to shared storage and reread, and is kept until the next one is complete.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    return stage_in_turn(docs, [lambda kept, apply=apply: apply(spark, kept, sf_dir) for _, apply in STAGES])
