@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import components_by_search
-from tillhouse.llm import crowds, jobs
-from tillhouse.llm.embedding_dedup import Projections, near_duplicate_vectors
+from tillhouse.llm import crowds, jobs, projections
+from tillhouse.llm.embedding_dedup import near_duplicate_vectors
+from tillhouse.llm.projections import Projections
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -32,11 +33,12 @@ def at_cosine(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> n
     return cosine * units + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
 
 
-def test_pairs_just_above_the_threshold_link_and_those_just_below_do_not(spark):
+@pytest.mark.parametrize("settings", [Projections(), Projections(window=32, block=100, passes_at_once=8)])
+def test_pairs_just_above_the_threshold_link_and_those_just_below_do_not(spark, settings):
     rng = np.random.default_rng(0)
     spread = rng.normal(size=(2400, 32))
     vectors = np.vstack([spread, at_cosine(spread[:200], 0.9501, rng), at_cosine(spread[200:400], 0.9499, rng)])
-    assert found_in(spark, vectors, Projections()) == brute_force(vectors)
+    assert found_in(spark, vectors, settings) == brute_force(vectors)
 
 
 def test_crowds_far_larger_than_the_window_keep_all_their_links(spark, nothing_is_small, monkeypatch):
@@ -45,7 +47,18 @@ def test_crowds_far_larger_than_the_window_keep_all_their_links(spark, nothing_i
     tight, loose = rng.normal(size=(2, 32))
     crowd = tight + rng.normal(size=(400, 32)) * rng.uniform(0.02, 0.25, (400, 1))
     vectors = np.vstack([crowd, crowd[:20], loose + 0.15 * rng.normal(size=(150, 32)), rng.normal(size=(400, 32))])
-    assert found_in(spark, vectors, Projections(window=48, crowd=4, passes=40)) == brute_force(vectors)
+    settings = Projections(window=48, crowd=4, passes=40, block=100, passes_at_once=20)
+    assert found_in(spark, vectors, settings) == brute_force(vectors)
+
+
+def test_a_crowd_whose_signs_all_agree_is_spread_over_ranges_and_stays_one_component(spark):
+    rng = np.random.default_rng(3)
+    vectors = np.vstack([rng.normal(size=32) * rng.uniform(1, 2, (600, 1)), rng.normal(size=(600, 32))])
+    settings = Projections(window=32, block=100, passes_at_once=8)
+    nodes = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA).toDF("node", "vector")
+    keyed = projections._keyed(nodes, projections._cuts_per_pass(nodes, settings), settings.seed)
+    assert max(size for _, size in keyed.groupBy("range").count().collect()) < 2 * settings.block
+    assert found_in(spark, vectors, settings) == brute_force(vectors)
 
 
 def test_vectors_at_the_edge_of_a_huge_crowd_keep_all_their_links(spark):

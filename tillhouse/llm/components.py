@@ -28,15 +28,21 @@ def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace the links that one task has found by at most one per node, to the least node that they connect it to."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    root = least_connected(len(nodes), ends.reshape(2, -1))
+    linked = nodes != nodes[root]
+    return nodes[linked], nodes[root[linked]]
+
+
+def least_connected(count: int, ends: np.ndarray) -> np.ndarray:
+    """For each number below `count`, the least that it is connected to by links, whose `ends` are two rows."""
+    root = np.arange(count)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, root[root]):
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    linked = nodes != nodes[root]
-    return nodes[linked], nodes[root[linked]]
+    return root
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.vectors import unit_vectors
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import stage
 
@@ -22,24 +23,21 @@ _TILE_ROWS = 2048
 _CORE_MARGIN = 1e-9
 
 
-def unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of finite, non-zero vectors: their positions, and them as a matrix of unit rows of doubles."""
-    lengths = vectors.value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix = vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(len(rows), length)
-        # Scaling first keeps the squares of very large and very small components in range.
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def count_links_within(members: DataFrame, threshold: float) -> DataFrame:
     """Rows `node`, `links` that add up, per node, to the `copies` of those it links with in its `component`."""
+    reach = math.cos(math.acos(threshold) / 2) + _CORE_MARGIN
+
+    @F.arrow_udf("boolean")
+    def in_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        inside = np.zeros(len(vectors), bool)
+        for rows, units in unit_vectors(vectors):
+            centre = centres.take(rows).flatten().to_numpy().reshape(units.shape)
+            inside[rows] = (units * centre).sum(axis=1) > reach * np.linalg.norm(centre, axis=1)
+        return pa.array(inside)
+
     members = stage(members.select("node", "component", "copies", "vector"))
     beside_centre = lookup(members, {"component": _centres(members)}, spread_by="node")
-    closeness = _dot(_scaled("vector"), F.col("centre")) / F.sqrt(_dot(_scaled("vector"), _scaled("vector")))
-    reach = (math.cos(math.acos(threshold) / 2) + _CORE_MARGIN) * F.sqrt(_dot(F.col("centre"), F.col("centre")))
-    members = stage(beside_centre.withColumn("in_core", closeness > reach).drop("centre"))
+    members = stage(beside_centre.withColumn("in_core", in_core("vector", "centre")).drop("centre"))
 
     # The fringe takes the first tiles of its crowd, and the core the others.
     crowds = members.groupBy("component").agg(
@@ -66,19 +64,21 @@ def count_links_within(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _centres(members: DataFrame) -> DataFrame:
-    components = members.select("component", F.posexplode(_scaled("vector")).alias("axis", "value"))
-    means = components.groupBy("component", "axis").agg(F.avg("value").alias("mean"))
-    in_order = F.array_sort(F.collect_list(F.struct("axis", "mean")))
-    return stage(means.groupBy("component").agg(in_order["mean"].alias("centre")))
-
-
-def _scaled(vector: str) -> Column:
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector)).cast("double")
-    return F.zip_with(vector, F.array_repeat(largest, F.size(vector)), lambda value, scale: value / scale)
-
-
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, product: total + product)
+    """Per `component`, the sum of its unit vectors. Each batch is summed first, so a huge crowd shuffles little."""
+    partial_sums = members.select("component", "vector").mapInArrow(_sum_crowds, "component bigint, sum array<double>")
+    values = partial_sums.select("component", F.posexplode("sum").alias("axis", "value"))
+    sums = values.groupBy("component", "axis").agg(F.sum("value").alias("sum"))
+    in_order = F.array_sort(F.collect_list(F.struct("axis", "sum")))
+    return stage(sums.groupBy("component").agg(in_order["sum"].alias("centre")))
+
+
+def _sum_crowds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, units in unit_vectors(batch["vector"]):
+            crowds, crowd_of = np.unique(batch["component"].to_numpy()[rows], return_inverse=True)
+            sums = np.zeros((len(crowds), units.shape[1]))
+            np.add.at(sums, crowd_of, units)
+            yield pa.record_batch({"component": crowds, "sum": pa.array(list(sums))})
 
 
 def _count_between_tiles(rows: pa.Table, threshold: float) -> pa.Table:

@@ -1,60 +1,19 @@
-"""Near duplicates among embeddings, by sorted projections (Charikar, 2002).
+"""Near duplicates among embeddings: vectors link if their cosine reaches a threshold.
 
-In each pass a vector's key is the signs of its projections on random directions, one after the other. Close vectors
-tend to share a long start of the key, so after sorting, each vector is compared with only a window of those that
-follow. Every pair is verified by its cosine in double precision, and the pairs of all passes are united.
-
-A crowd of near copies would overflow any window, and its pairs would be too many to list. Between crowded vectors
-the passes therefore only establish what is connected, and `crowds` then counts all their links exactly.
+Equal vectors become one node, and `projections` finds the close nodes in several sorted passes. A crowd of near
+copies would overflow any window, and its pairs would be too many to list. Between crowded vectors the passes therefore
+only establish what is connected, and `crowds` then counts all their links exactly.
 """
 
-import math
-from dataclasses import dataclass
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.components import smallest_reachable, spanning_links
-from tillhouse.llm.crowds import count_links_within, unit_vectors
-from tillhouse.llm.texts import list_array
+from tillhouse.llm.components import smallest_reachable
+from tillhouse.llm.crowds import count_links_within
+from tillhouse.llm.projections import Projections, close_links
+from tillhouse.llm.vectors import digests
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import number_rows
-from tillhouse.runtime import stage
-
-_KEY_BITS = 63
-_WINDOWS_PER_BLOCK = 8
-
-
-@dataclass(frozen=True)
-class Projections:
-    """What links, and how hard to look.
-
-    Unless `passes` is given, there are enough that a pair right at the `threshold` is missed with `miss_chance` if
-    the other vectors are spread evenly. Closer pairs are missed far more rarely. A vector is crowded if one pass
-    finds `crowd` partners for it or for a partner. One shuffle holds each vector `passes_at_once` times.
-    """
-
-    threshold: float = 0.95
-    window: int = 256
-    passes: int | None = None
-    miss_chance: float = 1e-4
-    crowd: int = 32
-    passes_at_once: int = 8
-    seed: int = 0
-
-    def __post_init__(self):
-        if not (0 < self.threshold < 1 and 1 <= self.crowd <= self.window):
-            raise ValueError("needs a threshold between 0 and 1, and a crowd that fits into the window")
-
-    def passes_for(self, vectors: int) -> int:
-        """A pair shares a window if its keys agree on about as many bits as leave half a window of other vectors."""
-        if self.passes or vectors <= self.window:
-            return self.passes or 1
-        found = (1 - math.acos(self.threshold) / math.pi) ** math.log2(2 * vectors / self.window)
-        return math.ceil(math.log(self.miss_chance) / math.log(1 - found))
+from tillhouse.runtime import releasing_shuffles, stage
 
 
 def near_duplicate_vectors(
@@ -68,21 +27,22 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or holds a null, NaN or infinity, links with nothing, and neither do vectors
     of different lengths. Repeated rows link like other copies, and all rows with the component's id are kept. A null
-    id is the smallest only if the component has no other. Other columns are ignored.
+    id is the smallest only if the component has no other. Other columns are ignored, and no rows give no rows. The
+    rows are read twice and must be the same both times.
     """
-    rows = vectors.select(F.col(id_column).alias("id"), _if_usable(F.col(vector_column)).alias("vector"))
-    rows = stage(rows.withColumn("row", F.monotonically_increasing_id()))
-    usable = rows.where("vector IS NOT NULL")
-    summary = map(F.expr, ("min(row) AS node", "min(id) AS id", "count(*) AS copies"))
-    nodes = stage(usable.groupBy("vector").agg(*summary))
-
-    found = _compare_windows(nodes, settings)
-    labels = smallest_reachable(nodes, found)
-    results = nodes.drop("id").join(labels, "node").join(_count_links(nodes, labels, found, settings), "node", "left")
-    results = stage(results.selectExpr("vector", "copies - 1 + coalesce(links, 0) AS links", "smallest"))
-
-    linked = lookup(usable, {"vector": results}, spread_by="row", typical_rows=nodes, counted_in="copies")
-    alone = rows.where("vector IS NULL").withColumns({"links": F.lit(0), "smallest": F.col("id")})
+    rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
+    # Marked so that the optimizer does not compute the digest once more for the filter on it.
+    rows = rows.withColumn("digest", F.arrow_udf(digests, "binary").asNondeterministic()("vector"))
+    with releasing_shuffles(vectors.sparkSession):
+        per_vector = rows.where("digest IS NOT NULL").groupBy("digest", "vector")
+        nodes = per_vector.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
+        results = _search(nodes, settings)
+
+    rows = stage(rows.select("id", "digest", F.monotonically_increasing_id().alias("row")))
+    usable = rows.where("digest IS NOT NULL")
+    linked = lookup(usable, {"digest": results}, spread_by="row", typical_rows=nodes, counted_in="copies")
+    alone = rows.where("digest IS NULL").withColumns({"links": F.lit(0), "smallest": F.col("id")})
     return linked.unionByName(alone).select(
         F.col("id").alias(id_column),
         F.col("links").alias("n_links"),
@@ -91,42 +51,12 @@ def near_duplicate_vectors(
     )
 
 
-def _if_usable(vector: Column) -> Column:
-    # Spark orders NaN above infinity, and a null component makes the test null.
-    is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return F.when(is_finite & F.exists(vector, lambda value: value != 0), F.transform(vector, _without_negative_zero))
-
-
-def _without_negative_zero(value: Column) -> Column:
-    return F.when(value == 0, F.abs(value)).otherwise(value)
-
-
-def _compare_windows(nodes: DataFrame, settings: Projections) -> DataFrame:
-    """Rows `a`, `b`, `listed`. A listed row is a verified pair, a < b. The others tie a crowded `a` to its crowd."""
-    count = nodes.count()
-    passes, block = settings.passes_for(count), _WINDOWS_PER_BLOCK * settings.window
-
-    @F.arrow_udf("array<bigint>")
-    def keys(vectors: pa.Array) -> pa.Array:
-        return _sort_keys(vectors, passes, settings.seed)
-
-    def compare(rows: pa.Table) -> pa.Table:
-        return _compare_block(rows, settings)
-
-    # Only the keys are sorted. Every pass holds every node, so a rank tells both the pass and the place in it.
-    keyed = nodes.select("node", F.size("vector").alias("length"), F.posexplode(keys("vector")).alias("pass", "key"))
-    ranked = number_rows(stage(keyed), ["pass", "length", "key", "node"], "rank", after=-1)
-    places = stage(ranked.selectExpr("node", "pass", f"rank - pass * {count}L AS place"))
-
-    # The first window of a block also goes to the block before, so that no window is cut short.
-    blocks = F.expr(f"sequence(greatest(place - {settings.window}, 0) DIV {block}, place DIV {block})")
-    found = []
-    for first in range(0, passes, settings.passes_at_once):
-        some = places.where(F.col("pass").between(first, first + settings.passes_at_once - 1))
-        placed = some.join(nodes.select("node", "vector"), "node").withColumn("block", F.explode(blocks))
-        pairs = placed.groupBy("pass", "block").applyInArrow(compare, "a bigint, b bigint, listed boolean")
-        found.append(stage(pairs.distinct()))
-    return reduce(DataFrame.union, found)
+def _search(nodes: DataFrame, settings: Projections) -> DataFrame:
+    """Per `digest`, the `links` of each row with that vector and the `smallest` id of its component; staged."""
+    found = close_links(nodes, settings)
+    labels = smallest_reachable(nodes, found)
+    results = nodes.drop("id").join(labels, "node").join(_count_links(nodes, labels, found, settings), "node", "left")
+    return stage(results.selectExpr("digest", "copies - 1 + coalesce(links, 0) AS links", "smallest"))
 
 
 def _count_links(nodes: DataFrame, labels: DataFrame, found: DataFrame, settings: Projections) -> DataFrame:
@@ -134,7 +64,7 @@ def _count_links(nodes: DataFrame, labels: DataFrame, found: DataFrame, settings
     crowded = stage(found.where("NOT listed").selectExpr("a AS node", "true AS crowded").distinct())
     known = nodes.select("node", "copies").join(crowded, "node", "left")
     both_ways = "inline(array((a AS node, b AS other), (b AS node, a AS other)))"
-    pairs = found.where("listed").distinct().selectExpr(both_ways)
+    pairs = found.where("listed").selectExpr(both_ways)
     links = (
         pairs.join(known.toDF("other", "links", "other_crowded"), "other")
         .join(crowded, "node", "left")
@@ -145,37 +75,3 @@ def _count_links(nodes: DataFrame, labels: DataFrame, found: DataFrame, settings
         members = nodes.join(crowded, "node").join(labels, "node")
         links = links.union(count_links_within(members, settings.threshold))
     return links.groupBy("node").agg(F.sum("links").alias("links"))
-
-
-def _sort_keys(vectors: pa.Array, passes: int, seed: int) -> pa.Array:
-    keys = np.zeros((len(vectors), passes), np.int64)
-    for rows, units in unit_vectors(vectors):
-        for number in range(passes):
-            directions = np.random.default_rng([seed, number]).normal(size=(units.shape[1], _KEY_BITS))
-            keys[rows, number] = (units @ directions > 0) @ (1 << np.arange(_KEY_BITS))
-    return list_array(keys.ravel(), [passes] * len(vectors))
-
-
-def _compare_block(rows: pa.Table, settings: Projections) -> pa.Table:
-    rows, window = rows.sort_by("place"), settings.window
-    found = []
-    for same_length, units in unit_vectors(rows["vector"].combine_chunks()):
-        nodes, pairs = rows["node"].to_numpy()[same_length], []
-        for start in range(0, len(units), window):
-            close = units[start : start + window] @ units[start : start + 2 * window].T >= settings.threshold
-            left, right = np.nonzero(close)
-            pairs.append(start + np.array([left, right])[:, (left < right) & (right <= left + window)])
-        pairs = np.hstack(pairs)
-
-        is_crowded = np.bincount(pairs.ravel(), minlength=len(nodes)) >= settings.crowd
-        # A window shows only part of a crowd, so whatever links with one member may link with many unseen others.
-        is_crowded[pairs[:, is_crowded[pairs].any(axis=0)]] = True
-        in_crowd = is_crowded[pairs].all(axis=0)
-        found.append(_links(*np.sort(nodes[pairs[:, ~in_crowd]], axis=0), listed=True))
-        found.append(_links(*spanning_links(*nodes[pairs[:, in_crowd]]), listed=False))
-        found.append(_links(nodes[is_crowded], nodes[is_crowded], listed=False))
-    return pa.concat_tables(found)
-
-
-def _links(a: np.ndarray, b: np.ndarray, *, listed: bool) -> pa.Table:
-    return pa.table({"a": a, "b": b, "listed": np.full(len(a), listed)})
