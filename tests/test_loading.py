@@ -6,7 +6,7 @@ import pytest
 
 from tests import by_hand
 from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of
-from tests.tables import read_rows, write_tables
+from tests.tables import calendar, read_rows, write_tables
 from tillhouse.operators import screening
 from tillhouse.plans import (
     audits,
@@ -224,3 +224,37 @@ def test_after_both_repairs_the_audits_find_nothing_and_a_second_run_changes_not
     assert_same_rows([(row[0], dimension) for row in once[-1] for dimension in row[-1]], orphans)
     for again, before in zip(repair(), once, strict=True):
         assert_same_rows(again, before)
+
+
+@pytest.mark.parametrize(
+    ("repair", "months"),
+    [
+        (audits.repair_double_load, {"202301"}),
+        (audits.rebind_facts_to_sale_date, {"202302"}),
+        (audits.repair_customer_history, {"202302"}),
+        (audits.restore_referential_integrity, {"202303", "202304"}),
+    ],
+)
+def test_a_repair_writes_only_the_months_that_it_changes(spark, tmp_path, store_dir, repair, months):
+    second_version = {"customer_key": 2, "start_date": date(2024, 1, 1)}
+    flawed = [{}, {}, {"date_key": 20230201, "customer_key": 2}, {"date_key": 20230301, "product_key": 0}]
+    facts = [*flawed, {"date_key": 20230401, "region_key": 7}, {"date_key": 20230501}]
+    folder = write_tables(
+        tmp_path / "flawed",
+        fact_sales=[fact | {"sale_key": n} for n, fact in enumerate(facts)],
+        dim_customer=[{"end_date": date(2024, 1, 1), "is_current": False}, second_version],
+        dim_product=[{"product_key": 0}, {}],
+        dim_region=[{"region_name": "West"}],
+        dim_date=calendar(),
+    )
+    store = Store(spark, store_dir)
+    store.append("fact_sales", Store(spark, folder).read("fact_sales").selectExpr("*", "'kept' AS remark"))
+
+    def folders_after_repair() -> set[str]:
+        repair(spark, folder, store_dir=store_dir)
+        return set(Store(spark, store_dir).folders("fact_sales"))
+
+    repaired = folders_after_repair()
+    assert {replaced[-6:] for replaced in set(store.folders("fact_sales")) - repaired} == months
+    assert {row.remark for month in repaired for row in spark.read.parquet(month).collect()} == {"kept"}
+    assert folders_after_repair() == repaired

@@ -4,6 +4,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -90,7 +91,8 @@ def test_a_feed_that_jobs_write_is_refused_rather_than_followed_in_part(spark, t
 
 
 def test_a_stream_follows_published_loads_with_their_new_products(spark, tmp_path, store_dir, stop_at):
-    folder = write_tables(tmp_path / "the warehouse", dim_product=[{}], fact_sales=[{"sale_key": 1}])
+    doubled = [{"sale_key": key, "total_amount": Decimal(5)} for key in (1, 2)]
+    folder = write_tables(tmp_path / "the warehouse", dim_product=[{}], fact_sales=doubled)
 
     def load(product: str) -> None:
         line = {"line_no": 1, "product_id": product, "product_name": product}
@@ -112,6 +114,8 @@ def test_a_stream_follows_published_loads_with_their_new_products(spark, tmp_pat
         running = pool.submit(facts.stream_top_products, spark, folder, store_dir=store_dir, every="50 milliseconds")
         try:
             wait_for(["Binder", "Cable"])
+            # A repair that changes no fact leaves the stream running.
+            assert audits.rebind_facts_to_sale_date(spark, folder, store_dir=folder).isEmpty()
             load("Desk")
             wait_for(["Binder", "Cable", "Desk"])
             audits.repair_double_load(spark, folder, store_dir=folder)
@@ -120,7 +124,7 @@ def test_a_stream_follows_published_loads_with_their_new_products(spark, tmp_pat
             for query in spark.streams.active:
                 query.stop()
     anew = facts.stream_top_products(spark, folder)
-    assert sorted(rows_of(anew.select("product_name", "revenue"))) == sold()
+    assert sorted(rows_of(anew.select("product_name", "revenue"))) == [("Binder", 5), ("Cable", 10), ("Desk", 10)]
 
 
 def test_late_lines_are_booked_apart_and_kept(spark, tmp_path, store_dir):

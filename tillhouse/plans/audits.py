@@ -1,6 +1,9 @@
-"""Finding and repairing what a database would have prevented. Files enforce no keys and no history rules."""
+"""Finding and repairing what a database would have prevented. Files enforce no keys and no history rules.
 
-from functools import reduce
+A repair writes only the months in which it changes facts, so on a sound warehouse it writes none.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import CALENDAR, DateRange
 from tillhouse.functions.numbers import total
 from tillhouse.functions.rules import any_null, any_over_limit, names_where
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import JoinKey, lookup
 from tillhouse.operators.ordering import following, group_max, last_per_key, previous, split_window
 from tillhouse.operators.star import Star
 from tillhouse.operators.validity import valid_versions
@@ -109,11 +112,10 @@ def repair_double_load(spark: SparkSession, data_dir: str, *, store_dir: str | N
     The lowest `sale_key` of each set stays, as does every fact that misses one of those dimensions.
     """
     store = open_warehouse(spark, data_dir, store_dir)
-    star = traced_star(store)
     with store.transaction():
-        removed = store.append(REMOVED_FACTS, _later_copies(star))
-        store.overwrite("fact_sales", star.facts.join(removed, "sale_key", "left_anti"))
-    return removed
+        removed = store.append(REMOVED_FACTS, _later_copies(Star(store.read)))
+        store.rewrite("fact_sales", removed, lambda facts: facts.join(removed, "sale_key", "left_anti"))
+    return removed.drop("date_key")
 
 
 def _later_copies(star: Star) -> DataFrame:
@@ -123,7 +125,8 @@ def _later_copies(star: Star) -> DataFrame:
     suspects = stage(_sharing(star.facts, f"xxhash64({own_values})").drop("kept_sale_key"))
     described = star.with_facts(suspects).sales(*natural_keys)
     copies = _sharing(described, f"struct({own_values}, {', '.join(natural_keys)})")
-    return copies.where("sale_key > kept_sale_key").select("sale_key", "kept_sale_key", "sale_id", "total_amount")
+    later = copies.where("sale_key > kept_sale_key")
+    return later.select("sale_key", "kept_sale_key", "sale_id", "date_key", "total_amount")
 
 
 def _sharing(facts: DataFrame, value: str) -> DataFrame:
@@ -141,15 +144,20 @@ def rebind_facts_to_sale_date(spark: SparkSession, data_dir: str, *, store_dir:
     A load binds a fact to the version current at load time. Where no version was valid on the day, that key stays.
     """
     store = open_warehouse(spark, data_dir, store_dir)
-    star = traced_star(store)
-    facts = lookup(star.facts, {("customer_key", "date_key"): _key_corrections(star)}, "left", spread_by="sale_key")
-    corrected = facts.withColumn("customer_key", F.coalesce("new_customer_key", "customer_key"))
-    store.overwrite("fact_sales", corrected.selectExpr(*star.facts.columns))
-    return facts.where("new_customer_key IS NOT NULL").selectExpr(
+    star = Star(store.read)
+    key, moves = ("customer_key", "date_key"), _key_corrections(star)
+    moved = lookup(star.facts, {key: moves}, spread_by="sale_key")
+    store.rewrite("fact_sales", moves, partial(_with_new_customer_keys, key, moves))
+    return moved.selectExpr(
         "sale_key", "customer_id", "full_date", "customer_key AS old_customer_key", "new_customer_key", "city", "state"
     )
 
 
+def _with_new_customer_keys(key: JoinKey, moves: DataFrame, facts: DataFrame) -> DataFrame:
+    moved = lookup(facts, {key: moves}, "left", spread_by="sale_key")
+    return moved.withColumn("customer_key", F.coalesce("new_customer_key", "customer_key")).select(facts.columns)
+
+
 def _key_corrections(star: Star) -> DataFrame:
     """The proper version for each pair of `customer_key` and `date_key` among the facts that has another."""
     pairs = star.facts.select("customer_key", "date_key").distinct()
@@ -174,16 +182,14 @@ def repair_customer_history(spark: SparkSession, data_dir: str, *, store_dir: st
     the number and revenue of its stored facts.
     """
     store = open_warehouse(spark, data_dir, store_dir, "dim_customer", "fact_sales")
-    facts = traced_star(store).facts
     merged, keys = merge_runs(store.read("dim_customer"))
-    moves = stage(keys.where("merged_key <> customer_key"))
-    moved = lookup(facts, {"customer_key": moves}, "left", spread_by="sale_key")
-    moved = moved.withColumn("customer_key", F.coalesce("merged_key", "customer_key")).select(facts.columns)
+    moves = stage(keys.where("merged_key <> customer_key").withColumnRenamed("merged_key", "new_customer_key"))
+    moved = lookup(store.read("fact_sales"), {"customer_key": moves}, "left_semi", spread_by="sale_key")
     with store.transaction():
         in_parallel(
             spark,
             lambda: store.overwrite("dim_customer", merged.drop("source_rows")),
-            lambda: moves.isEmpty() or store.overwrite("fact_sales", moved),
+            lambda: store.rewrite("fact_sales", moved, partial(_with_new_customer_keys, "customer_key", moves)),
         )
     measures = F.count("*").alias("facts"), total("total_amount").alias("revenue")
     sold = store.read("fact_sales").groupBy("customer_key").agg(*measures)
@@ -204,21 +210,25 @@ def restore_referential_integrity(spark: SparkSession, data_dir: str, *, store_d
     """
     store = open_warehouse(spark, data_dir, store_dir)
     star = traced_star(store)
-    marked, columns = _with_misses(star), star.facts.columns
+    marked, missing = _with_misses(star), names_where({table: table for table in DIMENSIONS})
+    unmatched = marked.where(_MISSES_ANY).select(*star.facts.columns, missing.alias("missing_dimensions"))
     with store.transaction():
         moves = {primary_key(table): _merge_doubles(store, table) for table in ("dim_product", "dim_region")}
-        matched = marked.where(f"NOT ({_MISSES_ANY})")
-        matched = lookup(matched, moves, "left", spread_by="sale_key", typical_rows=star.facts)
-        corrected = matched.withColumns({key: F.coalesce(f"staying_{key}", key) for key in moves}).select(columns)
-        repointed = matched.where(" OR ".join(f"staying_{key} IS NOT NULL" for key in moves)).select("sale_key", *moves)
-        missing = names_where({table: table for table in DIMENSIONS}).alias("missing_dimensions")
-        in_parallel(
+        beside_moves = partial(lookup, tables=moves, how="left", spread_by="sale_key", typical_rows=star.facts)
+        is_moved = " OR ".join(f"staying_{key} IS NOT NULL" for key in moves)
+        moved = beside_moves(marked.where(f"NOT ({_MISSES_ANY})")).where(is_moved)
+        repointed, set_aside = in_parallel(
             spark,
-            lambda: store.overwrite("fact_sales", corrected),
-            lambda: store.append(REPOINTED_FACTS, repointed),
-            lambda: store.append(QUARANTINED_FACTS, marked.where(_MISSES_ANY).select(*columns, missing)),
+            lambda: store.append(REPOINTED_FACTS, moved.select("sale_key", "date_key", *moves)),
+            lambda: store.append(QUARANTINED_FACTS, unmatched),
         )
 
+        def corrected(facts: DataFrame) -> DataFrame:
+            matched = beside_moves(facts.join(set_aside, "sale_key", "left_anti"), typical_rows=facts)
+            return matched.withColumns({key: F.coalesce(f"staying_{key}", key) for key in moves}).select(facts.columns)
+
+        store.rewrite("fact_sales", repointed.select("date_key").union(set_aside.select("date_key")), corrected)
+
     statuses = store.read(REPOINTED_FACTS).selectExpr("sale_key", "'repointed' AS status").distinct()
     stored = Star(store.read).sales("product_name", "region_name").join(statuses, "sale_key", "left")
     quarantined = store.read(QUARANTINED_FACTS).withColumn("status", F.lit("quarantined"))

@@ -11,7 +11,7 @@ A folder that simply holds feeds or warehouse tables as `NAME.parquet` is a stor
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -144,17 +144,28 @@ class Store:
         """
         with self.transaction():
             self.create(name, rows.schema)
-            table = self._table(name)
-            if not table.parts:
+            if not self._table(name).parts:
                 return self.append(name, rows)
             rows, key = stage(rows, read_in=self.spark), F.struct(*keys).alias("_key")
-            if touched := rows.selectExpr(table.layout.value if table.layout else "0").distinct().collect():
-                old = _within(table.parts, [value for (value,) in touched])
-                stored = self._scan(table, old, table.stored_schema).select("*", key)
-                kept = stored.join(rows.select(key), "_key", "left_anti").drop("_key")
-                self._replace(name, old, kept.unionByName(rows, allowMissingColumns=True))
+
+            def merged(stored: DataFrame) -> DataFrame:
+                kept = stored.select("*", key).join(rows.select(key), "_key", "left_anti").drop("_key")
+                return kept.unionByName(rows, allowMissingColumns=True)
+
+            self.rewrite(name, rows, merged)
         return rows
 
+    def rewrite(self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that the `touched` rows fall into by what `change` makes of their stored rows.
+
+        Without such rows nothing is written. A folder that is not laid out in partitions is replaced as a whole.
+        """
+        with self.transaction():
+            table = self._table(name)
+            if partitions := touched.selectExpr(table.layout.value if table.layout else "0").distinct().collect():
+                old = _within(table.parts, [value for (value,) in partitions])
+                self._replace(name, old, change(self._scan(table, old, table.stored_schema)))
+
     def export(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the CSV files in the folder `name`, which other tools can read as it is, and return their rows.
 
