@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -41,6 +42,15 @@ def test_pairs_just_above_the_threshold_link_and_those_just_below_do_not(spark,
     assert found_in(spark, vectors, settings) == brute_force(vectors)
 
 
+def test_pairs_hidden_in_a_dense_cluster_get_more_passes_than_were_planned(spark):
+    rng = np.random.default_rng(4)
+    cluster = at_cosine(np.tile(rng.normal(size=64), (1800, 1)), 0.95, rng)
+    vectors = np.vstack([cluster, at_cosine(cluster[:200], 0.951, rng)])
+    settings = Projections(window=16, crowd=8, block=200, passes_at_once=32)
+    as_planned = replace(settings, passes=settings.passes_for(len(vectors)))
+    assert found_in(spark, vectors, settings) == brute_force(vectors) != found_in(spark, vectors, as_planned)
+
+
 def test_crowds_far_larger_than_the_window_keep_all_their_links(spark, nothing_is_small, monkeypatch):
     monkeypatch.setattr(crowds, "_TILE_ROWS", 50)
     rng = np.random.default_rng(1)
@@ -56,7 +66,8 @@ def test_a_crowd_whose_signs_all_agree_is_spread_over_ranges_and_stays_one_compo
     vectors = np.vstack([rng.normal(size=32) * rng.uniform(1, 2, (600, 1)), rng.normal(size=(600, 32))])
     settings = Projections(window=32, block=100, passes_at_once=8)
     nodes = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA).toDF("node", "vector")
-    keyed = projections._keyed(nodes, projections._cuts_per_pass(nodes, settings), settings.seed)
+    cuts = projections._cuts_per_pass(nodes, len(vectors), range(4), settings)
+    keyed = projections._keyed(nodes, cuts, settings.seed)
     assert max(size for _, size in keyed.groupBy("range").count().collect()) < 2 * settings.block
     assert found_in(spark, vectors, settings) == brute_force(vectors)
 
@@ -85,6 +96,13 @@ def test_the_job_matches_brute_force_on_the_sample(spark, sample_dir):
     assert sorted(map(tuple, found)) == brute_force(np.array(vectors))
 
 
+@pytest.mark.parametrize(
+    ("new_pairs", "passes"), [({}, 10), ({0: 9, 4: 1}, 10), ({0: 1000, 5: 50}, 16), ({0: 9, 5: 8}, 20), ({9: 1}, 20)]
+)
+def test_late_discoveries_prolong_the_search(new_pairs, passes):
+    assert Projections().passes_after(10, new_pairs) == passes
+
+
 def test_larger_tables_get_more_passes():
     assert 1 == Projections().passes_for(200) < Projections().passes_for(10**5) < Projections().passes_for(10**10) < 200
     with pytest.raises(ValueError, match="threshold"):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.components import smallest_reachable
 from tillhouse.llm.crowds import count_links_within
-from tillhouse.llm.projections import Projections, close_links
+from tillhouse.llm.projections import Projections, close_links, crowded_nodes, outside_crowds
 from tillhouse.llm.vectors import digests
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import releasing_shuffles, stage
@@ -61,16 +61,9 @@ def _search(nodes: DataFrame, settings: Projections) -> DataFrame:
 
 def _count_links(nodes: DataFrame, labels: DataFrame, found: DataFrame, settings: Projections) -> DataFrame:
     """Per `node`, its `links` to rows with other vectors: by the listed pairs, and exactly between crowded nodes."""
-    crowded = stage(found.where("NOT listed").selectExpr("a AS node", "true AS crowded").distinct())
-    known = nodes.select("node", "copies").join(crowded, "node", "left")
-    both_ways = "inline(array((a AS node, b AS other), (b AS node, a AS other)))"
-    pairs = found.where("listed").selectExpr(both_ways)
-    links = (
-        pairs.join(known.toDF("other", "links", "other_crowded"), "other")
-        .join(crowded, "node", "left")
-        .where("crowded IS NULL OR other_crowded IS NULL")
-        .select("node", "links")
-    )
+    pairs = outside_crowds(found).selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))")
+    links = pairs.join(nodes.selectExpr("node AS other", "copies AS links"), "other").select("node", "links")
+    crowded = stage(crowded_nodes(found))
     if not crowded.isEmpty():
         members = nodes.join(crowded, "node").join(labels, "node")
         links = links.union(count_links_within(members, settings.threshold))

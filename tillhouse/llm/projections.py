@@ -32,7 +32,8 @@ _TIE_BITS = 24
 _RANGES_PER_TASK = 4
 _PROBES_PER_RANGE = 32
 
-_LINKS = "a bigint, b bigint, listed boolean"
+_LINK = ["a", "b", "listed"]
+_LINKS = "a bigint, b bigint, listed boolean, pass bigint"
 
 Cuts = Mapping[int, Sequence[int]]
 
@@ -42,9 +43,12 @@ class Projections:
     """What links, and how hard to look.
 
     Unless `passes` is given, there are enough that a pair right at the `threshold` is missed with `miss_chance` if
-    the other vectors are spread evenly. Closer pairs are missed far more rarely. A task holds one `block` of vectors
-    at a time, two at most, and compares it in so many `orders`. A vector is crowded if one order shows `crowd`
-    partners for it or for a partner. The disks hold each vector `passes_at_once` times for the shuffle.
+    the other vectors are spread evenly. Clusters hide pairs better, so more passes follow for as long as the rate at
+    which new pairs turn up shows that a larger share is still missing.
+
+    A task holds one `block` of vectors at a time, two at most, and compares it in so many `orders`. A vector is
+    crowded if one order shows `crowd` partners for it or for a partner. The disks hold each vector `passes_at_once`
+    times for the shuffle.
     """
 
     threshold: float = 0.95
@@ -70,6 +74,20 @@ class Projections:
         found = self._together(blocks) * (1 - in_no_window)
         return math.ceil(math.log(self.miss_chance) / math.log(1 - found))
 
+    def passes_after(self, done: int, new_pairs: Mapping[int, int]) -> int:
+        """How many passes it takes, judged by how many pairs each of those `done` was the first to find.
+
+        If half of the passes miss a share of all pairs, the other half finds that share of what the first did.
+        """
+        half = math.ceil(done / 2)
+        late = sum(pairs for number, pairs in new_pairs.items() if number >= half)
+        early = sum(new_pairs.values()) - late
+        if not late:
+            return done
+        # The estimate is poor while much is missing, so it is made again after doubling the passes at most.
+        needed = half * math.log(self.miss_chance) / math.log(late / early) if late < early else math.inf
+        return math.ceil(min(needed, 2 * done))
+
     def _together(self, parts: float) -> float:
         """The chance that a pair at the threshold is not parted. Cuts at arbitrary keys cost about one bit extra."""
         return (1 - math.acos(self.threshold) / math.pi) ** math.log2(2 * parts) if parts > 1 else 1.0
@@ -78,24 +96,46 @@ class Projections:
 def close_links(nodes: DataFrame, settings: Projections) -> DataFrame:
     """Rows `a`, `b`, `listed` for staged `nodes` with a unique bigint `node` and a finite, non-zero `vector`.
 
-    A listed row is a verified pair, a < b, and comes once. The others tie a crowded `a` to a node of its crowd.
-    Each batch of passes adds only its new rows to a table on shared storage, so a lost executor costs one batch.
+    A listed row is a verified pair, a < b. The others tie a crowded `a` to a node of its crowd. Each row comes once,
+    with the first `pass` that found it. Every batch of passes adds its new rows to a table on shared storage, so a
+    lost executor costs one batch at most.
     """
-    spark, cuts = nodes.sparkSession, _cuts_per_pass(nodes, settings)
+    spark, count = nodes.sparkSession, nodes.count()
     folder = scratch_folder(spark, "links")
     so_far = partial(spark.read.schema(_LINKS).parquet, folder)
-    for first in range(0, len(cuts), settings.passes_at_once):
-        keyed = _keyed(nodes, dict(list(cuts.items())[first : first + settings.passes_at_once]), settings.seed)
-        ordered = keyed.repartition("range").sortWithinPartitions("range", "key", "node").drop("pass", "key")
-        found = ordered.mapInArrow(partial(_compare_blocks, settings), _LINKS).distinct()
-        found.join(so_far(), found.columns, "left_anti").write.mode("append").parquet(folder)
+    passes = range(settings.passes_for(count))
+    while passes:
+        cuts = _cuts_per_pass(nodes, count, passes, settings)
+        for first in range(0, len(passes), settings.passes_at_once):
+            batch = {number: cuts[number] for number in passes[first : first + settings.passes_at_once]}
+            _run_passes(nodes, batch, settings).join(so_far(), _LINK, "left_anti").write.mode("append").parquet(folder)
+        new_pairs = {} if settings.passes else dict(outside_crowds(so_far()).groupBy("pass").count().collect())
+        passes = range(passes.stop, settings.passes_after(passes.stop, new_pairs))
     return so_far()
 
 
-def _cuts_per_pass(nodes: DataFrame, settings: Projections) -> Cuts:
+def crowded_nodes(links: DataFrame) -> DataFrame:
+    """Each `node` that `close_links` has found in a crowd."""
+    return links.where("NOT listed").selectExpr("a AS node").distinct()
+
+
+def outside_crowds(links: DataFrame) -> DataFrame:
+    """The listed pairs of `close_links` with at most one crowded node. Of the others, only a few are ever listed."""
+    pairs = links.where("listed")
+    for end in "ab":
+        pairs = pairs.join(crowded_nodes(links).selectExpr(f"node AS {end}", f"true AS crowded_{end}"), end, "left")
+    return pairs.where("crowded_a IS NULL OR crowded_b IS NULL").select(links.columns)
+
+
+def _run_passes(nodes: DataFrame, cuts: Cuts, settings: Projections) -> DataFrame:
+    ordered = _keyed(nodes, cuts, settings.seed).repartition("range").sortWithinPartitions("range", "key", "node")
+    links = ordered.drop("pass", "key").mapInArrow(partial(_compare_blocks, settings), _LINKS)
+    return links.groupBy(_LINK).agg(F.min("pass").alias("pass"))
+
+
+def _cuts_per_pass(nodes: DataFrame, count: int, passes: range, settings: Projections) -> Cuts:
     """Keys that cut each pass into ranges of similar size. Their number is bound by the tasks, not by the vectors."""
-    count = nodes.count()
-    uncut = dict.fromkeys(range(settings.passes_for(count)), ())
+    uncut = dict.fromkeys(passes, ())
     ranges = min(math.ceil(count / settings.block), _RANGES_PER_TASK * shuffle_partitions(nodes.sparkSession))
     if ranges <= 1:
         return uncut
@@ -149,10 +189,12 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 
 def _compare_blocks(settings: Projections, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches, settings.block):
-        # The last number keeps these directions apart from those that made the pass's own keys.
-        rng = np.random.default_rng([settings.seed, *divmod(block["range"][0].as_py(), 2**32), 1])
+        number, within_pass = divmod(block["range"][0].as_py(), 2**32)
+        # The final 1 keeps these directions apart from those that made the pass's own keys.
+        rng = np.random.default_rng([settings.seed, number, within_pass, 1])
         for same_length, units in unit_vectors(block["vector"].combine_chunks()):
-            yield from _compare_orders(block["node"].to_numpy()[same_length], units, settings, rng)
+            for links in _compare_orders(block["node"].to_numpy()[same_length], units, settings, rng):
+                yield links.append_column("pass", pa.array(np.full(len(links), number)))
 
 
 def _compare_orders(
@@ -160,8 +202,10 @@ def _compare_orders(
 ) -> Iterator[pa.RecordBatch]:
     count = len(nodes)
     crowd_of, is_crowded = np.arange(count), np.zeros(count, bool)
+    # What the vectors of a block have in common would give most of them the same signs.
+    centred = units - units.mean(axis=0)
     for turn in range(settings.orders):
-        order = np.argsort(_signs(units, rng), kind="stable") if turn else np.arange(count)
+        order = np.argsort(_signs(centred, rng), kind="stable") if turn else np.arange(count)
         pairs = order[_close_in_windows(units[order], crowd_of[order], settings)]
         is_crowded |= np.bincount(pairs.ravel(), minlength=count) >= settings.crowd
         # A window shows only part of a crowd, so whatever links with one member may link with many unseen others.
