@@ -3,6 +3,8 @@
 import importlib
 import importlib.util
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -71,3 +73,17 @@ def _alike(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The steps by which Spark would compute the rows."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(like: DataFrame, monkeypatch) -> Iterator[list[str]]:
+    """The plans of all that is collected inside the block."""
+    plans, collect = [], type(like).collect
+    with monkeypatch.context() as patch:
+        patch.setattr(type(like), "collect", lambda rows: plans.append(physical_plan(rows)) or collect(rows))
+        yield plans

@@ -7,7 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.compare import assert_same_rows, query, rows_of
+from tests.compare import assert_same_rows, query, recorded_plans, rows_of
 from tests.tables import calendar, write_tables
 from tillhouse.operators import clustering
 from tillhouse.plans import segments
@@ -165,3 +165,18 @@ def test_a_fact_without_a_customer_does_not_extend_the_snapshots(spark, tmp_path
     facts = [{"sale_key": 1, "date_key": 20230331}, {"sale_key": 2, "date_key": 20240101, "customer_key": 99}]
     data_dir = write_tables(tmp_path, fact_sales=facts, dim_customer=[{}], dim_date=calendar())
     assert rows_of(segments.rfm_quarterly_snapshots(spark, data_dir)) == [("C1", date(2023, 3, 31), 1, 1, 10)]
+
+
+def test_an_iteration_sums_points_in_their_tasks_without_repeating_them_for_each_start(spark, monkeypatch):
+    values = np.random.default_rng(0).integers(-3, 4, (500, 2)).astype(float)
+    points = spark.createDataFrame(values.tolist(), "x double, y double")
+    starts = [np.array([[-1.0, 0], [1, 0]]), np.array([[0, -1.0], [0, 1], [99, 99]])]
+    with recorded_plans(points, monkeypatch) as plans:
+        found = clustering.refine(points, ["x", "y"], starts, iterations=1)
+    assert len(plans) == 1 and "Generate" not in plans[0]
+    for start, result in zip(starts, found, strict=True):
+        nearest = distances(values, start).argmin(axis=1)
+        means = np.array([values[nearest == n].mean(axis=0) if n in nearest else at for n, at in enumerate(start)])
+        assert result.sizes.tolist() == np.bincount(nearest, minlength=len(start)).tolist()
+        assert result.centres == pytest.approx(means)
+        assert result.cost == pytest.approx(((values - means[nearest]) ** 2).sum())

@@ -1,7 +1,7 @@
 """K-means over a DataFrame: from given centres, or the best of many starts, for several k in the same passes.
 
 MLlib's DataFrame API takes no starting centres and runs one start at a time, so the best of ten starts costs
-hundreds of passes over the data. Here each of Lloyd's iterations is one aggregate that advances all clusterings
+hundreds of passes over the data. Here each of Lloyd's iterations is one pass that advances all clusterings
 together. Starts are seeded on a grid summary of bounded size, much as k-means|| reduces its weighted candidates, so
 each begins near an optimum. They then compete by their cost over all points.
 
@@ -9,10 +9,11 @@ Points are rows with standardised double columns. Centres are arrays with one ro
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +43,10 @@ class Clustering:
 
 def assign(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:
     """Add `cluster`, the number of the nearest centre, and the `squared` distance to it. Ties go to the lower."""
-    return _with_nearest(points.withColumn("_centres", constant(centres.tolist(), _CENTRES_TYPE)), features)
-
-
-def _with_nearest(points: DataFrame, features: Sequence[str]) -> DataFrame:
     squared = " + ".join(f"({name} - centre[{axis}]) * ({name} - centre[{axis}])" for axis, name in enumerate(features))
     return (
-        points.selectExpr("*", f"transform(_centres, centre -> {squared}) AS _all")
+        points.withColumn("_centres", constant(centres.tolist(), _CENTRES_TYPE))
+        .selectExpr("*", f"transform(_centres, centre -> {squared}) AS _all")
         .selectExpr("*", "int(array_position(_all, array_min(_all))) - 1 AS cluster", "array_min(_all) AS squared")
         .drop("_centres", "_all")
     )
@@ -88,12 +86,33 @@ def _cheapest(rivals: Sequence[Clustering]) -> dict[int, Clustering]:
 
 
 def _iterate(points: DataFrame, features: Sequence[str], all_centres: Sequence[np.ndarray]) -> list[Clustering]:
-    """Assign every point and move every centre, in one aggregate with a row per clustering and cluster."""
-    each = F.posexplode(constant([centres.tolist() for centres in all_centres], f"array<{_CENTRES_TYPE}>"))
+    """Assign every point and move every centre. Each task sums its points into a row per clustering and cluster."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((len(centres), 2 + len(features))) for centres in all_centres]
+        for batch in batches:
+            axes = [column.to_numpy() for column in batch.columns]
+            for centres, sums in zip(all_centres, totals, strict=True):
+                nearest, least = np.zeros(len(batch), int), np.full(len(batch), np.inf)
+                for cluster, centre in enumerate(centres):
+                    squared = sum((axis - at) ** 2 for axis, at in zip(axes, centre, strict=True))
+                    nearest, least = np.where(squared < least, cluster, nearest), np.minimum(squared, least)
+                sums += np.column_stack([np.bincount(nearest, values, len(centres)) for values in (None, least, *axes)])
+        yield pa.RecordBatch.from_pylist(
+            [
+                {"clustering": index, "cluster": cluster, "sums": values}
+                for index, sums in enumerate(totals)
+                for cluster, values in enumerate(sums.tolist())
+            ]
+        )
+
+    count, scatter, *coordinates = (F.sum(F.col("sums")[n]) for n in range(2 + len(features)))
     clusters = (
-        _with_nearest(points.select(*features, each.alias("clustering", "_centres")), features)
+        points.select(*features)
+        .mapInArrow(partial_sums, "clustering bigint, cluster bigint, sums array<double>")
+        .where("sums[0] > 0")
         .groupBy("clustering", "cluster")
-        .agg(F.count("*"), F.sum("squared"), *map(F.avg, features))
+        .agg(count.cast("bigint"), scatter, *(total / count for total in coordinates))
         .collect()
     )
     means = [centres.copy() for centres in all_centres]
