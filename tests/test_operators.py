@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tillhouse.functions.dates import month_number, month_start, parse_day
 from tillhouse.functions.numbers import fraction_order, growth_percent, least_count
+from tillhouse.operators import joins
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import following, group_max, number_rows, previous, running_sum, split_window
 
@@ -93,3 +94,12 @@ def test_fractions_too_close_for_doubles_are_still_ordered(spark):
     fractions = [(big, big + 1, big - 1), (big, big, big), (big, big + 2, big - 2), (1, 3, 1), (3, 1, 1)]
     ordered = spark.createDataFrame(fractions, "n long, a long, b long").orderBy(fraction_order("n", "a", "b"))
     assert rows_of(ordered) == sorted(fractions, key=lambda row: Fraction(row[0], row[1] * row[2]))
+
+
+@pytest.mark.parametrize(("words", "most_flagged"), [(1 << 20, 1_200), (1, 20_000)])
+def test_a_bloom_filter_flags_every_match_however_full_it_is(spark, monkeypatch, words, most_flagged):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    table = spark.range(0, 20_000, 20).selectExpr("int(id) AS id")
+    flags = dict(rows_of(joins.flag_candidates(spark.range(20_000), table, ["id"], "flag")))
+    assert len(flags) == 20_000 and all(flags[key] for key in range(0, 20_000, 20))
+    assert sum(flags.values()) <= most_flagged

@@ -5,9 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.compare import assert_same_rows, rows_of
 from tests.tables import write_tables
 from tillhouse.catalog import JOBS
-from tillhouse.plans import history, loading, reports, summary, warehouse
+from tillhouse.operators import screening
+from tillhouse.plans import extracts, history, loading, reports, summary, warehouse
+from tillhouse.runtime import stage
 from tillhouse.sources.store import Store
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__ == reports.__name__]
@@ -67,3 +70,25 @@ def test_a_stored_warehouse_is_read_only_in_the_months_that_a_job_needs(spark, a
     write_tables(Path(store_dir), order_lines=[{"line_no": 1, "order_date": "3/9/2022"}])
     summary.summary_incremental_refresh(spark, store_dir)
     assert restated == [{"202203"}]
+
+
+@pytest.fixture
+def few_copies_dir(tmp_path) -> str:
+    """A thousand different made-up lines of ten customers and five products, and then a copy of the first ten."""
+    lines = [
+        {"line_no": n, "order_id": f"O{n % 1000}", "customer_id": f"C{n % 10}", "product_id": f"P{n % 5}"}
+        for n in range(1010)
+    ]
+    return write_tables(tmp_path, order_lines=lines, dim_product=[], dim_customer=[{}], customer_updates=[])
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_only_suspects_are_shuffled_to_meet_their_first_copy(spark, few_copies_dir, monkeypatch):
+    joined, lookup = [], screening.lookup
+    monkeypatch.setattr(screening, "lookup", lambda rows, *a, **k: joined.append(rows.count()) or lookup(rows, *a, **k))
+    checked = extracts.checked_extract(spark, few_copies_dir)
+    repeated = stage(screening.repeated_content(checked))
+    for screened in (screening.mark_copies(checked, repeated), screening.screen(checked)):
+        expected = [(n, None, None) if n < 1000 else (n, "duplicate", n - 1000) for n in range(1010)]
+        assert_same_rows(rows_of(screened.select("line_no", "reason", "duplicate_of")), expected)
+    assert len(joined) == 2 and max(joined) < 50

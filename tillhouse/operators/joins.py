@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import is_small, shuffle_partitions
+from tillhouse.runtime import is_small, shuffle_partitions, stage
 
 # A key is hot if it alone would fill this share of an average task. Only the heaviest keys can be.
 _HOT_SHARE_OF_TASK = 0.25
@@ -18,6 +18,11 @@ _PIECES_PER_TASK = 32
 # Any key that is large enough to matter also stands out in this share of the rows.
 _PROBE_SHARE = 0.01
 
+# A Bloom filter has at most 8 MB of 64-bit words. Until it is that large, under 1% of the other keys pass it.
+_FILTER_WORDS = 1 << 20
+_KEYS_PER_WORD = 3
+_BITS_PER_KEY = 3
+
 JoinKey = str | tuple[str, ...]
 
 
@@ -54,6 +59,21 @@ def lookup(
     return joined
 
 
+def flag_candidates(rows: DataFrame, table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add a flag that is true for every row whose key is in the staged `table`, and for a few others.
+
+    The rows are not shuffled: they meet a broadcast Bloom filter of bounded size. Where few rows have a match, only
+    the flagged ones then need to go through an exact join. A table that overfills the filter just flags more rows.
+    """
+    key_hash, size = _key_hash(key), min(table.count() // _KEYS_PER_WORD + 1, _FILTER_WORDS)
+    word = F.expr(f"pmod(shiftright({key_hash}, {6 * _BITS_PER_KEY}), {size})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    keys = table.select(*(F.col(column).cast(rows.schema[column].dataType) for column in key))
+    words = stage(keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    return probed.select(*rows.columns, F.expr(f"(~coalesce(_bits, 0L) & ({bits})) = 0").alias(name))
+
+
 def _key_hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"
 

@@ -3,15 +3,19 @@
 Copies are found by a 128-bit digest of a line's content, so the search shuffles 16 bytes per line instead of the
 line. A batch then compares the few suspects by value. A stream keeps only the digests of earlier lines; the chance
 that any two of a trillion different lines share one is about one in 10^15.
+
+Whole lines are only shuffled if they are suspects. The others are told apart where they lie, by a Bloom filter.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import CALENDAR, DateRange, date_key, parse_day
 from tillhouse.functions.rules import any_null, any_over_limit, first_name_where
-from tillhouse.operators.joins import lookup
-from tillhouse.runtime import stage
+from tillhouse.operators.joins import flag_candidates, lookup
+from tillhouse.runtime import is_small, stage
 from tillhouse.schemas import MEASURE_TYPES, ORDER_FIELDS
 
 ESSENTIAL_COLUMNS = ("order_id", "customer_id", "product_id", "sales", "quantity")
@@ -44,8 +48,11 @@ def check_lines(lines: DataFrame, calendar: DateRange = CALENDAR) -> DataFrame:
         "missing_name": any_null(NAME_COLUMNS),
         "over_limit": any_over_limit(ORDER_FIELDS.names),
     }
-    digest = {half: F.expr(_hash(CONTENT, seed)) for seed, half in enumerate(DIGEST)}
-    return with_order_day(lines).withColumns({"reason": first_name_where(rules), **digest})
+    return _with_digest(with_order_day(lines).withColumn("reason", first_name_where(rules)))
+
+
+def _with_digest(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({half: F.expr(_hash(CONTENT, seed)) for seed, half in enumerate(DIGEST)})
 
 
 def valid_lines(checked: DataFrame) -> DataFrame:
@@ -64,7 +71,7 @@ def accepted_lines(checked: DataFrame, *content: str) -> DataFrame:
 
 def screen(checked: DataFrame) -> DataFrame:
     """All checked lines, staged without digests, and with later copies refused as well; see `mark_copies`."""
-    lines = stage(_with_first_line(checked, stage(repeated_content(checked))).drop(*DIGEST))
+    lines = _with_first_line(checked, stage(repeated_content(checked)), keep=stage)
     content = F.struct(*CONTENT).alias("content")
     suspects = valid_lines(lines).where("first_line_no IS NOT NULL")
     by_value = suspects.groupBy("first_line_no", content).agg(F.min("line_no").alias("first_equal"))
@@ -83,13 +90,26 @@ def repeated_content(checked: DataFrame) -> DataFrame:
 
 
 def mark_copies(checked: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Give valid lines that repeat an earlier one the `reason` 'duplicate', and that line as `duplicate_of`."""
-    return _refuse_copies(_with_first_line(checked, repeated))
+    """Give valid lines that repeat an earlier one the `reason` 'duplicate', and that line as `duplicate_of`.
+
+    Both tables should be staged. The result, which has no digests, is then cheap to read again.
+    """
+    return _refuse_copies(_with_first_line(checked, repeated, keep=lambda lines: lines))
+
+
+def _with_first_line(checked: DataFrame, repeated: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the digest by `first_line_no`, null if it is not repeated. `keep` may stage the pass over all lines."""
 
+    def joined(lines: DataFrame) -> DataFrame:
+        tables = {DIGEST: repeated}
+        known = lookup(lines, tables, "left", spread_by="line_no", typical_rows=repeated, counted_in="copies")
+        return known.drop("copies", *DIGEST)
 
-def _with_first_line(checked: DataFrame, repeated: DataFrame) -> DataFrame:
-    known = lookup(checked, {DIGEST: repeated}, "left", spread_by="line_no", typical_rows=repeated, counted_in="copies")
-    return known.drop("copies")
+    if is_small(repeated):
+        return keep(joined(checked))
+    flagged = keep(flag_candidates(checked, repeated, DIGEST[:1], "_suspect").drop(*DIGEST))
+    suspects = stage(joined(_with_digest(flagged.where("_suspect"))))
+    return flagged.where("NOT _suspect").unionByName(suspects, allowMissingColumns=True).drop("_suspect")
 
 
 def _refuse_copies(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.functions.rules import any_null
 from tillhouse.operators import screening, versions
 from tillhouse.plans import history, loading, warehouse
 from tillhouse.plans.extracts import MALFORMED_RECORDS, REFUSED_LINES
-from tillhouse.runtime import in_parallel, is_small, stage
+from tillhouse.runtime import in_parallel, stage
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_UPDATES, ORDER_LINES, RAW_TOTAL, Layout
 from tillhouse.sources import csv_files
 from tillhouse.sources.archive import restore_files
@@ -101,8 +101,7 @@ def _screen(increment: DataFrame) -> DataFrame:
     checked_columns = (*ORDER_LINES.names, "order_day", "reason", *screening.DIGEST)
     lines = increment.where("line_no IS NOT NULL").selectExpr(*checked_columns)
     repeated = stage(increment.where("copies IS NOT NULL").select(*screening.DIGEST, "first_line_no", "copies"))
-    screened = screening.mark_copies(lines, repeated)
-    return screened if is_small(repeated) else stage(screened)
+    return screening.mark_copies(lines, repeated)
 
 
 def _quarantine(store: Store, screened: DataFrame) -> None:
