@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.tables import write_tables
 from tillhouse.catalog import JOBS
-from tillhouse.operators import screening
+from tillhouse.operators import dimensions, screening
 from tillhouse.plans import extracts, history, loading, reports, summary, warehouse
 from tillhouse.runtime import stage
 from tillhouse.sources.store import Store
@@ -92,3 +92,18 @@ def test_only_suspects_are_shuffled_to_meet_their_first_copy(spark, few_copies_d
         expected = [(n, None, None) if n < 1000 else (n, "duplicate", n - 1000) for n in range(1010)]
         assert_same_rows(rows_of(screened.select("line_no", "reason", "duplicate_of")), expected)
     assert len(joined) == 2 and max(joined) < 50
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_facts_meet_large_dimensions_unsorted_and_are_numbered_afterwards(spark, few_copies_dir):
+    lines = stage(extracts.checked_extract(spark, few_copies_dir))
+    members = {"customer_id": "C1", "product_id": "P1", "region": "West"}
+    keys = [
+        stage(spark.createDataFrame([(value, 7)], f"{name} string, {name.removesuffix('_id')}_key long"))
+        for name, value in members.items()
+    ]
+    facts = dimensions.new_facts(lines, keys, last_key=5)
+    plan = physical_plan(facts)
+    assert "SortMergeJoin" not in plan and plan.index("Window") < plan.index("ShuffledHashJoin")
+    expected = [(n, n + 6, 7 if n % 10 == 1 else None) for n in range(1010)]
+    assert_same_rows(rows_of(facts.select("line_no", "sale_key", "customer_key")), expected)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange, date_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import hashed_if_it_fits, lookup
 from tillhouse.operators.ordering import first_per_key, number_rows
 from tillhouse.operators.screening import in_warehouse_types
 from tillhouse.runtime import in_parallel, stage
@@ -68,14 +68,17 @@ def resolve_keys(lines: DataFrame, key_tables: Iterable[DataFrame], typical_line
 
     `typical_lines` are cheap to scan and show the hot keys.
     """
-    tables = {tuple(table.columns[:-1]): table for table in key_tables}
+    tables = {tuple(table.columns[:-1]): hashed_if_it_fits(table) for table in key_tables}
     return lookup(lines, tables, "left", spread_by="line_no", typical_rows=typical_lines)
 
 
 def new_facts(lines: DataFrame, key_tables: Iterable[DataFrame], last_key: int) -> DataFrame:
-    """One fact per accepted line, keyed in `line_no` order after `last_key`. `lines` should be staged."""
-    numbered = number_rows(in_warehouse_types(lines), ["line_no"], "sale_key", after=last_key)
-    facts = resolve_keys(numbered, key_tables, lines)
+    """One fact per accepted line, keyed in `line_no` order after `last_key`. `lines` should be staged.
+
+    Each key table has at most one row for a line. Numbering comes last, when ids and names have shrunk to keys.
+    """
+    keyed = resolve_keys(in_warehouse_types(lines), key_tables, lines)
+    facts = number_rows(keyed, ["line_no"], "sale_key", after=last_key, ordered_like=lines)
     return facts.withColumnsRenamed({"order_id": "sale_id", "sales": "total_amount"}).selectExpr(*TRACED_FACTS.names)
 
 

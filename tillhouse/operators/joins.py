@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import is_small, shuffle_partitions, stage
+from tillhouse.runtime import estimated_bytes, is_small, shuffle_partitions, stage
 
 # A key is hot if it alone would fill this share of an average task. Only the heaviest keys can be.
 _HOT_SHARE_OF_TASK = 0.25
@@ -18,6 +18,9 @@ _PIECES_PER_TASK = 32
 # Any key that is large enough to matter also stands out in this share of the rows.
 _PROBE_SHARE = 0.01
 
+# A task's hash table cannot spill, and takes several times the size that its rows have in files.
+_HASHED_BYTES_PER_TASK = 16 << 20
+
 # A Bloom filter has at most 8 MB of 64-bit words. Until it is that large, under 1% of the other keys pass it.
 _FILTER_WORDS = 1 << 20
 _KEYS_PER_WORD = 3
@@ -59,6 +62,15 @@ def lookup(
     return joined
 
 
+def hashed_if_it_fits(table: DataFrame) -> DataFrame:
+    """Have a table that is too large to broadcast joined by hashing, if each task can hold its share of it.
+
+    The rows that are looked up then stream past it, instead of being sorted and spilled.
+    """
+    fits = estimated_bytes(table) <= _HASHED_BYTES_PER_TASK * shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash") if fits and not is_small(table) else table
+
+
 def flag_candidates(rows: DataFrame, table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add a flag that is true for every row whose key is in the staged `table`, and for a few others.
 

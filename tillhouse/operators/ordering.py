@@ -20,34 +20,40 @@ _STAGED_RANGES_PER_TASK = 4
 _PROBES_PER_RANGE = 5
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order_by: Sequence[str], name: str, after: int = 0, ordered_like: DataFrame | None = None
+) -> DataFrame:
     """Add a bigint column that counts from `after` + 1 without gaps, in the order of unique, non-null columns.
 
     The cuts between the ranges are estimated once and become constants of the plan. Every scan and every retried
     task therefore puts a row into the same range, and a poor estimate can only cost balance. The order columns are
-    read several times, so callers stage rows that are costly to compute. Rows that pass the size check form one range.
+    read several times, so callers stage rows that are costly to compute, or give cheaper rows with exactly the same
+    values in those columns as `ordered_like`. Rows that pass the size check form one range.
     """
-    if is_small(rows):
-        in_one_task = rows.coalesce(1).sortWithinPartitions(*order_by)
+    scanned = rows if ordered_like is None else ordered_like
+    if is_small(scanned):
+        # Coalescing would pull the work of computing costly rows into the one task as well.
+        gathered = rows.coalesce(1) if ordered_like is None else rows.repartition(1)
+        in_one_task = gathered.sortWithinPartitions(*order_by)
         return in_one_task.withColumn(name, F.monotonically_increasing_id() + after + 1)
     key = order_by[0] if len(order_by) == 1 else f"struct({', '.join(order_by)})"
     range_count = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    ranged = rows.withColumn("_range", _range_number(rows, key, range_count))
+    with_range = _ranges(scanned, key, range_count)
 
-    sizes = dict(ranged.groupBy("_range").count().collect())
+    sizes = dict(with_range(scanned).groupBy("_range").count().collect())
     offsets = list(accumulate((sizes.get(n, 0) for n in range(range_count)), initial=after))
     offset = F.get(constant(offsets, "array<bigint>"), "_range")
     within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
-    return ranged.withColumn(name, offset + within_range).drop("_range")
+    return with_range(rows).withColumn(name, offset + within_range).drop("_range")
 
 
-def _range_number(rows: DataFrame, key: str, range_count: int) -> Column:
-    """In which of some ranges of similar size a key lies. The cuts come from a fixed number of probes per range."""
+def _ranges(rows: DataFrame, key: str, range_count: int) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds the `_range` in which a key lies. A fixed number of probes per range makes the sizes similar."""
     keys = rows.selectExpr(f"{key} AS key")
     probes = keys.sample(min(1.0, range_count * _PROBES_PER_RANGE / max(keys.count(), 1)), seed=0)
     ordered = [probe.asDict(recursive=True)["key"] for probe in sorted(probes.collect())]
     cuts = [ordered[n * len(ordered) // range_count] for n in range(1, range_count)] if ordered else []
-    return count_at_most(cuts, keys.dtypes[0][1], F.expr(key))
+    return lambda table: table.withColumn("_range", count_at_most(cuts, keys.dtypes[0][1], F.expr(key)))
 
 
 @dataclass(frozen=True)

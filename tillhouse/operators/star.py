@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import hashed_if_it_fits, lookup
 from tillhouse.runtime import is_small
 from tillhouse.schemas import DIMENSIONS, primary_key
 from tillhouse.sources.store import Store
@@ -63,7 +63,8 @@ class Star:
 
     def sales(self, *attributes: str) -> DataFrame:
         """Facts with the named dimension attributes added. Facts that miss one of those dimensions drop out."""
-        return lookup(self.facts, self.dimensions(attributes), spread_by="sale_key", typical_rows=self.typical_facts)
+        tables = {key: hashed_if_it_fits(table) for key, table in self.dimensions(attributes).items()}
+        return lookup(self.facts, tables, spread_by="sale_key", typical_rows=self.typical_facts)
 
     def totals(self, *attributes: str) -> DataFrame:
         """`revenue`, `profit`, `units` and `lines` for each combination of dimension attributes that has facts.
