@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.tables import write_tables
 from tillhouse.catalog import JOBS
-from tillhouse.operators import dimensions, screening
+from tillhouse.operators import dimensions, ordering, screening
 from tillhouse.plans import extracts, history, loading, reports, summary, warehouse
 from tillhouse.runtime import stage
 from tillhouse.sources.store import Store
@@ -107,3 +107,26 @@ def test_facts_meet_large_dimensions_unsorted_and_are_numbered_afterwards(spark,
     assert "SortMergeJoin" not in plan and plan.index("Window") < plan.index("ShuffledHashJoin")
     expected = [(n, n + 6, 7 if n % 10 == 1 else None) for n in range(1010)]
     assert_same_rows(rows_of(facts.select("line_no", "sale_key", "customer_key")), expected)
+
+
+def count_picked_from(module, monkeypatch) -> list[int]:
+    """A list that gets the number of rows each time the module calls `first_per_key`."""
+    counts, pick = [], ordering.first_per_key
+    monkeypatch.setattr(module, "first_per_key", lambda rows, *by: counts.append(rows.count()) or pick(rows, *by))
+    return counts
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_new_members_are_found_without_sorting_all_their_lines(spark, few_copies_dir, monkeypatch):
+    source, counts = Store(spark, few_copies_dir), count_picked_from(dimensions, monkeypatch)
+    added = dimensions.new_products(source.read("order_lines"), source.read("dim_product"))
+    assert_same_rows(rows_of(added), [(n + 1, f"P{n}", "Binder", None, None) for n in range(5)])
+    assert max(counts) < 50
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_numbering_finds_each_rows_range_in_compiled_code(spark):
+    numbered = ordering.number_rows(spark.range(900).selectExpr("id % 3 AS a", "-id AS b"), ["a", "b"], "n")
+    assert "lambdafunction" not in physical_plan(numbered)
+    expected = sorted((n % 3, -n) for n in range(900))
+    assert_same_rows(rows_of(numbered), [(*row, n) for n, row in enumerate(expected, start=1)])

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DateRange, date_key
-from tillhouse.operators.joins import hashed_if_it_fits, lookup
+from tillhouse.operators.joins import candidates, hashed_if_it_fits, lookup
 from tillhouse.operators.ordering import first_per_key, number_rows
 from tillhouse.operators.screening import in_warehouse_types
-from tillhouse.runtime import in_parallel, stage
+from tillhouse.runtime import in_parallel, is_small, stage
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, OPEN_END, PRODUCT_ATTRIBUTES, TRACED_FACTS
 
 DEFAULT_COUNTRY = "United States"
@@ -101,7 +101,12 @@ def new_regions(lines: DataFrame, regions: DataFrame, country: str = DEFAULT_COU
 
 def _new_members(lines: DataFrame, dimension: DataFrame, known: DataFrame, attributes: Sequence[str]) -> DataFrame:
     natural_key, surrogate_key = known.columns
-    firsts = first_per_key(lines.select(natural_key, "line_no", *attributes), [natural_key], ["line_no"])
+    lines = lines.select(natural_key, "line_no", *attributes)
+    first_lines = lines.groupBy(natural_key).agg(F.min("line_no").alias("line_no"))
+    if attributes and not is_small(lines):
+        # Picking whole rows makes Spark sort them, so the lines that cannot be first are dropped beforehand.
+        lines = candidates(lines, first_lines.select("line_no"))
+    firsts = first_per_key(lines, [natural_key], ["line_no"]) if attributes else first_lines
     unknown, last_key = in_parallel(
         lines.sparkSession, lambda: stage(firsts.join(known, natural_key, "left_anti")), lambda: highest_key(dimension)
     )

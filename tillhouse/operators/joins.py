@@ -86,6 +86,11 @@ def flag_candidates(rows: DataFrame, table: DataFrame, key: Sequence[str], name:
     return probed.select(*rows.columns, F.expr(f"(~coalesce(_bits, 0L) & ({bits})) = 0").alias(name))
 
 
+def candidates(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `table` in all its columns, and a few others; see `flag_candidates`."""
+    return flag_candidates(rows, stage(table), table.columns, "_flag").where("_flag").drop("_flag")
+
+
 def _key_hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"
 

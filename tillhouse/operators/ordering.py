@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.constants import constant, count_at_most
+from tillhouse.functions.constants import constant
 from tillhouse.runtime import is_small, shuffle_partitions, stage, stage_unless_small
 
 # Several ranges per task even out the luck of hashing ranges to tasks. Staged ranges cost a file each.
@@ -53,7 +53,17 @@ def _ranges(rows: DataFrame, key: str, range_count: int) -> Callable[[DataFrame]
     probes = keys.sample(min(1.0, range_count * _PROBES_PER_RANGE / max(keys.count(), 1)), seed=0)
     ordered = [probe.asDict(recursive=True)["key"] for probe in sorted(probes.collect())]
     cuts = [ordered[n * len(ordered) // range_count] for n in range(1, range_count)] if ordered else []
-    return lambda table: table.withColumn("_range", count_at_most(cuts, keys.dtypes[0][1], F.expr(key)))
+    entries = constant(cuts, f"array<{keys.dtypes[0][1]}>")
+
+    def with_range(table: DataFrame) -> DataFrame:
+        # A binary search with a projection per step: Spark compiles those, but would interpret a lambda for each row.
+        table, found = table.withColumns({"_key": F.expr(key), "_range": F.lit(0)}), F.col("_range")
+        for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
+            is_beyond = F.get(entries, found + (step - 1)) <= F.col("_key")
+            table = table.withColumn("_range", found + F.when(is_beyond, step).otherwise(0))
+        return table.drop("_key")
+
+    return with_range
 
 
 @dataclass(frozen=True)
