@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_same_rows, physical_plan, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of, sql_for
 from tests.tables import write_tables
 from tillhouse.catalog import JOBS
 from tillhouse.operators import dimensions, ordering, screening
@@ -130,3 +130,19 @@ def test_numbering_finds_each_rows_range_in_compiled_code(spark):
     assert "lambdafunction" not in physical_plan(numbered)
     expected = sorted((n % 3, -n) for n in range(900))
     assert_same_rows(rows_of(numbered), [(*row, n) for n, row in enumerate(expected, start=1)])
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_cleaning_groups_only_suspects_by_their_text(spark, few_copies_dir, monkeypatch):
+    frame, grouped = type(spark.range(0)), []
+    group_by = frame.groupBy
+
+    def counting(rows, *keys):
+        if "product_name" in map(str, keys):
+            grouped.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame, "groupBy", counting)
+    cleaned = extracts.clean_order_lines(spark, few_copies_dir)
+    assert_matches_sql(cleaned, few_copies_dir, sql_for(extracts.clean_order_lines))
+    assert max(grouped) < 50

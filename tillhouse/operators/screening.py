@@ -16,7 +16,7 @@ from tillhouse.functions.dates import CALENDAR, DateRange, date_key, parse_day
 from tillhouse.functions.rules import any_null, any_over_limit, first_name_where
 from tillhouse.operators.joins import flag_candidates, lookup
 from tillhouse.runtime import is_small, stage
-from tillhouse.schemas import MEASURE_TYPES, ORDER_FIELDS
+from tillhouse.schemas import MEASURE_TYPES, ORDER_FIELDS, TEXT
 
 ESSENTIAL_COLUMNS = ("order_id", "customer_id", "product_id", "sales", "quantity")
 NAME_COLUMNS = ("customer_name", "product_name", "region")
@@ -63,10 +63,20 @@ def valid_lines(checked: DataFrame) -> DataFrame:
 def accepted_lines(checked: DataFrame, *content: str) -> DataFrame:
     """The first copy of every valid line: its `line_no`, its `batch_date` and the named content columns.
 
-    This is one aggregate, so a line that was sent a billion times shrinks before the shuffle.
+    Copies meet in an aggregate, so a line that was sent a billion times shrinks before the shuffle. Text would fill
+    that aggregate's memory, so of many lines with text only the suspects enter it.
     """
     first = (F.min("line_no").alias("line_no"), F.min_by("batch_date", "line_no").alias("batch_date"))
-    return valid_lines(checked).groupBy(*DIGEST, *content).agg(*first).drop(*DIGEST)
+    valid = valid_lines(checked)
+
+    def first_copies(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*DIGEST, *content).agg(*first).drop(*DIGEST)
+
+    if is_small(valid) or all(valid.schema[name].dataType != TEXT for name in content):
+        return first_copies(valid)
+    flagged = flag_candidates(valid, stage(repeated_content(checked).select(DIGEST[0])), DIGEST[:1], "_suspect")
+    single = flagged.where("NOT _suspect").select(*content, "line_no", "batch_date")
+    return single.unionByName(first_copies(flagged.where("_suspect")))
 
 
 def screen(checked: DataFrame) -> DataFrame:
