@@ -1,6 +1,7 @@
 """What keeps the reports fast on large tables is visible in their plans."""
 
 import re
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of, sql_for
 from tests.tables import write_tables
 from tillhouse.catalog import JOBS
-from tillhouse.operators import dimensions, ordering, screening
+from tillhouse.operators import dimensions, ordering, screening, versions
 from tillhouse.plans import extracts, history, loading, reports, summary, warehouse
 from tillhouse.runtime import stage
 from tillhouse.sources.store import Store
@@ -146,3 +147,15 @@ def test_cleaning_groups_only_suspects_by_their_text(spark, few_copies_dir, monk
     cleaned = extracts.clean_order_lines(spark, few_copies_dir)
     assert_matches_sql(cleaned, few_copies_dir, sql_for(extracts.clean_order_lines))
     assert max(grouped) < 50
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_first_orders_are_picked_only_from_the_first_day_of_unknown_buyers(spark, tmp_path, monkeypatch):
+    days = [date(2025, 1, 1) + timedelta(n) for n in range(100)]
+    lines = [{"line_no": n, "customer_id": f"C{n % 4}", "batch_date": days[99 - n // 8]} for n in range(800)]
+    updates = [{"update_no": n, "customer_id": f"C{n + 2}", "batch_date": days[n]} for n in range(2)]
+    source = Store(spark, write_tables(tmp_path, order_lines=lines, dim_customer=[{}], customer_updates=updates))
+    counts = count_picked_from(versions, monkeypatch)
+    found = versions.first_order_records(*map(source.read, ("order_lines", "dim_customer", "customer_updates")))
+    assert_same_rows(rows_of(found.select("update_no", "customer_id")), [(792, "C0"), (795, "C3")])
+    assert max(counts) < 50

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import any_null, any_over_limit, first_name_where, names_where
 from tillhouse.operators.dimensions import customer_keys, highest_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import candidates, lookup
 from tillhouse.operators.ordering import (
     first_per_key,
     following,
@@ -22,7 +22,7 @@ from tillhouse.operators.ordering import (
     running_sum,
     split_window,
 )
-from tillhouse.runtime import stage
+from tillhouse.runtime import is_small, stage
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_UPDATES, DIM_CUSTOMER, OPEN_END
 
 FEED_ORDER = ("batch_date", "update_no")
@@ -118,13 +118,22 @@ def first_order_records(lines: DataFrame, customers: DataFrame, records: DataFra
     """A record, made from their earliest line, for each buyer who has no current version when that line arrives."""
     as_records = lines.selectExpr("line_no AS update_no", *CUSTOMER_UPDATES.names[1:])
     first_known = records.groupBy("customer_id").agg(F.min("batch_date").alias("known_from"))
-    return (
-        first_per_key(as_records, ["customer_id"], FEED_ORDER)
-        .join(customer_keys(customers), "customer_id", "left_anti")
-        .join(first_known, "customer_id", "left")
-        .where("known_from IS NULL OR batch_date < known_from")
-        .select(*CUSTOMER_UPDATES.names)
-    )
+
+    def of_unknown_buyers(arrivals: DataFrame) -> DataFrame:
+        return (
+            arrivals.join(customer_keys(customers), "customer_id", "left_anti")
+            .join(first_known, "customer_id", "left")
+            .where("known_from IS NULL OR batch_date < known_from")
+        )
+
+    if not is_small(as_records):
+        # Ids and days show who is unknown, so names and addresses are only sorted and shuffled for those buyers.
+        first_day = F.expr("IF(bool_or(batch_date IS NULL), NULL, min(batch_date)) AS batch_date")
+        first_days = as_records.groupBy("customer_id").agg(first_day)
+        unknown, key = stage(of_unknown_buyers(first_days).select(*first_days.columns)), F.struct(*first_days.columns)
+        firsts = first_per_key(candidates(as_records, unknown), ["customer_id"], FEED_ORDER).withColumn("_key", key)
+        return firsts.join(unknown.select(key.alias("_key")), "_key", "left_semi").select(*CUSTOMER_UPDATES.names)
+    return of_unknown_buyers(first_per_key(as_records, ["customer_id"], FEED_ORDER)).select(*CUSTOMER_UPDATES.names)
 
 
 def keys_on_arrival(lines: DataFrame, customers: DataFrame, opened: DataFrame) -> DataFrame:

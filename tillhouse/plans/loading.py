@@ -79,13 +79,13 @@ def load_with_history(store: Store, lines: DataFrame, records: DataFrame, openin
     """
 
     def customer_keys() -> DataFrame:
-        customers = store.read("dim_customer")
-        first_orders = stage(versions.first_order_records(lines, customers, records))
+        customers, staged = store.read("dim_customer"), stage(records)
+        first_orders = stage(versions.first_order_records(lines, customers, staged))
         if last_day := first_orders.agg(F.max("batch_date")).first()[0]:
             # These versions overtake earlier records too, but their line numbers are not those of the feed.
             unnumbered = first_orders.withColumns({"update_no": F.lit(None).cast("bigint"), "usable": F.lit(True)})
             history.note_seen(store, unnumbered, last_day)
-        history.store_versions(store, versions.sequence_changes(customers, stage(records).unionByName(first_orders)))
+        history.store_versions(store, versions.sequence_changes(customers, staged.unionByName(first_orders)))
         opened = store.read("dim_customer").where(F.col("customer_key") > dimensions.highest_key(opening))
         return stage_unless_small(versions.keys_on_arrival(lines, opening, opened))
 
