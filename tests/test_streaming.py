@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +16,7 @@ from tests.tables import as_table, awkward_tables, write_tables
 from tillhouse.plans import audits, loading
 from tillhouse.schemas import DIMENSIONS
 from tillhouse.sources.store import Store
-from tillhouse.streaming import facts, feeds, increments
+from tillhouse.streaming import facts, feeds, increments, published
 
 ARRIVAL_ORDER = {"fact_sales": (), "order_lines": ("line_no",), "customer_updates": ("batch_date", "update_no")}
 
@@ -156,3 +157,11 @@ def test_facts_keep_the_version_that_was_current_when_they_were_loaded(spark, tm
     assert audits.customer_history_audit(spark, store_dir).isEmpty()
     assert audits.orphan_facts(spark, store_dir).isEmpty()
     assert rows_of(Store(spark, store_dir).read("refused_records").select("update_no", "reason")) == [(1, "overtaken")]
+
+
+def test_fact_files_that_differ_in_their_required_columns_are_read_with_one_schema(tmp_path):
+    strict = as_table("fact_sales", [{"sale_key": 1}])
+    pq.write_table(strict, tmp_path / "strict.parquet")
+    pq.write_table(pa.table(strict.columns, names=strict.column_names), tmp_path / "lax.parquet")
+    files = pa.record_batch({"file": [f"file:{tmp_path}/{name}.parquet" for name in ("strict", "lax")]})
+    assert pa.Table.from_batches(published._read_files([files])).to_pylist() == 2 * strict.to_pylist()

@@ -83,4 +83,6 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for address in (address for batch in batches for address in batch["file"].to_pylist()):
         files, path = reach_from_task(address)
         with pq.ParquetFile(path, filesystem=files) as source:
-            yield from source.iter_batches(columns=FACT_SALES.names, use_threads=False)
+            for facts in source.iter_batches(columns=FACT_SALES.names, use_threads=False):
+                # Files differ in which columns they declare as required, but a task's batches must share one schema.
+                yield pa.record_batch(facts.columns, names=facts.schema.names)
