@@ -1,5 +1,6 @@
 """Prefix token counts against encoding every prefix with the sentencepiece library."""
 
+import copy
 import random
 from collections import Counter
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import TEXTS, plan_of, table_rows
-from tillhouse.llm import jobs
+from tillhouse.llm import jobs, token_counts
 from tillhouse.llm.texts import tokenizer_path
 from tillhouse.llm.token_counts import TokenCounter, longest_prefix, tokens_in_prefix
 
@@ -66,3 +67,15 @@ def test_no_rows_give_no_rows(no_docs, counter):
 def test_all_answers_come_from_one_pass(spark, sample_dir):
     plan = plan_of(jobs.count_tokens(spark, sample_dir))
     assert plan.count("over_texts(") == 1 and "Exchange" not in plan
+
+
+def test_short_words_are_worked_out_together_and_kept_for_the_next_task(library, counter, monkeypatch):
+    # Made-up words from the vocabulary's pieces and characters that it lacks.
+    rng, pieces = random.Random(1), [library.id_to_piece(n) for n in range(259, len(library))]
+    parts = [piece for piece in pieces if len(piece) < 9] + ["\U0001f9ff", "\x00", "\t"] * 500
+    texts = ["".join(rng.choices(parts, k=4)) for _ in range(3000)]
+    expected = [encode_every_prefix(library, text) for text in texts]
+    vocabulary = copy.copy(counter._vocabulary.value)
+    for unused in ("_word_table", "_word_tables"):
+        monkeypatch.setattr(token_counts._PrefixTables, unused, None)
+        assert vocabulary.programme([text.encode() for text in texts]).to_pylist() == expected

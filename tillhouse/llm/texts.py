@@ -16,6 +16,7 @@ _SLICE_BYTES = 1 << 18
 # About 120 MB, and just short of the size at which a dict doubles its table.
 _MEMO_ENTRIES = 690_000
 _MEMO_KEY_LENGTH = 48
+_COMPUTED_AT_ONCE = 20_000
 
 SliceFunction = Callable[[list[bytes]], pa.Array]
 
@@ -80,3 +81,17 @@ class Memo(dict):
                 self.clear()
             self[key] = value
         return value
+
+    def of_all(self, keys: list, compute_many: Callable[[list], list]) -> list:
+        """The results, never None, for distinct keys. The short ones that are missing are worked out many at a time."""
+        values = [*map(self.get, keys)]
+        missing = [n for n, value in enumerate(values) if value is None]
+        for start in range(0, len(missing), _COMPUTED_AT_ONCE):
+            places = missing[start : start + _COMPUTED_AT_ONCE]
+            if len(self) + len(places) > _MEMO_ENTRIES:
+                self.clear()
+            if short := [keys[n] for n in places if len(keys[n]) <= _MEMO_KEY_LENGTH]:
+                self.update(zip(short, compute_many(short), strict=True))
+            for n in places:
+                values[n] = self[keys[n]]
+        return values

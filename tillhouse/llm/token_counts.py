@@ -8,8 +8,11 @@ With the table stored, questions of truncation and budget are array lookups.
 
 import re
 from array import array
+from functools import cache, cached_property
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -25,34 +28,104 @@ _SPACE_SIGN = "▁"
 _WORD = re.compile(r" *[^ \n]+| +|\n+")
 
 _LONGEST_RESUMED = 32
+_PAIRS_KEPT = 600_000
+_CODE_POINTS = 0x110000
 
 # A model that normalizes text, collapses blanks, lacks byte fallback or is no BPE counts this text differently.
 _TRIAL_TEXT = " Unquestionably  ﬁne,\tＡ１ 2048\n\né <s> \U0001f9ff  "
 
 
+def _words(texts: list[str]) -> pa.Array:
+    """Every `_WORD` of some texts that are not empty, found in all their bytes at once."""
+    encoded = [text.encode() for text in texts]
+    content = np.frombuffer(b"".join(encoded), np.uint8)
+    is_space, is_break = content == ord(" "), content == ord("\n")
+    is_edge = np.ones(len(content) + 1, bool)
+    is_edge[1:-1] = (is_space[1:] & ~is_space[:-1]) | (is_break[1:] != is_break[:-1])
+    is_edge[np.cumsum([*map(len, encoded)])] = True
+    edges = np.flatnonzero(is_edge).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(content))
+
+
 class _PrefixTables:
-    """One task's dynamic programme, with the words and pairs of tokens that it has worked out so far."""
+    """One worker's dynamic programme, with the words and pairs of tokens that it has worked out so far."""
 
     def __init__(self, merges: dict[tuple, Merge], endings: dict[str, bool]):
         self._endings = endings
         self._is_encoding = Memo(lambda tokens: tuple(merge_symbols("".join(tokens), merges.get)) == tokens)
         self._of_word = Memo(self._word_table)
 
-    def __call__(self, texts: list[bytes]) -> pa.Array:
-        tables = [self.of_text(decoded(text)) for text in texts]
-        return list_array(np.concatenate(tables), [len(table) for table in tables])
+        # In arrays the endings go by number. Number 0, the empty one, also stands for the start of a word.
+        names = ["", *endings]
+        numbers = {name: number for number, name in enumerate(names)}
+        self._extended = pd.Index([-1, *(numbers[name[1:]] * _CODE_POINTS + ord(name[0]) for name in endings)])
+        self._lengths, self._is_piece = np.array([*map(len, names)]), np.array([False, *endings.values()])
+        self._shortened = np.array([numbers[name[1:]] for name in names])
+        self._longest_token = np.arange(len(names))
+        while (is_no_token := ~(self._is_piece | (self._lengths < 2))[self._longest_token]).any():
+            self._longest_token[is_no_token] = self._shortened[self._longest_token[is_no_token]]
 
-    def of_text(self, text: str) -> np.ndarray:
+        @cache
+        def may_follow(pair: int) -> bool:
+            before, last = divmod(pair, len(names))
+            left = names[before] if before >= 0 else chr(~before)
+            return merge_symbols(left + names[last], merges.get) == [left, names[last]][not left :]
+
+        self._may_follow = may_follow
+
+    def __call__(self, texts: list[bytes]) -> pa.Array:
         # The model puts a space before any text but the empty one.
-        words = _WORD.findall(" " + text.replace(_SPACE_SIGN, " "))
-        counts = np.frombuffer(b"".join(map(self._of_word.__getitem__, words)), np.int16)[::2].cumsum(dtype=np.int32)
-        counts[0] = 0
-        return counts
+        spaced = [" " + decoded(text).replace(_SPACE_SIGN, " ") for text in texts]
+        words, sizes = _words(spaced).dictionary_encode(), [*map(len, spaced)]
+        tables = self._of_word.of_all(words.dictionary.to_numpy(zero_copy_only=False).tolist(), self._word_tables)
+        joined = pa.array(tables, pa.large_binary()).take(words.indices).buffers()[2]
+        counts = np.frombuffer(joined, np.int16, 2 * sum(sizes))[::2].astype(np.int32)
+        for of_text in np.split(counts, np.cumsum(sizes[:-1], dtype=int)):
+            of_text.cumsum(out=of_text)
+            of_text[0] = 0
+        return list_array(counts, sizes)
+
+    def _word_tables(self, words: list[str]) -> list[bytes]:
+        """The `_word_table` of many words: each step of the programme handles the same position in all of them."""
+        if self._may_follow.cache_info().currsize > _PAIRS_KEPT:
+            self._may_follow.cache_clear()
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+        sizes = np.array([*map(len, words)])
+        starts = sizes.cumsum() - sizes
+        last = self._longest_tokens(codes, np.arange(len(codes)) - starts.repeat(sizes))
+        counts = np.zeros(len(codes), np.int64)
+        table = np.empty((len(codes), 2), np.int16)
+        for place in range(sizes.max()):
+            trying = ends = starts[sizes > place] + place
+            while len(trying := trying[self._lengths[last[trying]] > 1]):
+                lengths = self._lengths[last[trying]]
+                # A character that is no ending has no number, and goes by the complement of its code point.
+                before = np.where(last[trying - lengths], last[trying - lengths], ~codes[trying - lengths])
+                pairs = np.where(lengths > place, 0, before) * len(self._lengths) + last[trying]
+                trying = trying[~np.fromiter(map(self._may_follow, pairs.tolist()), bool, len(pairs))]
+                last[trying] = self._longest_token[self._shortened[last[trying]]]
+            lengths = np.maximum(self._lengths[last[ends]], 1)
+            in_bytes = np.searchsorted([0, 0x80, 0x800, 0x10000], codes[ends], "right")
+            tokens = np.where(self._is_piece[last[ends]], 1, in_bytes)
+            counts[ends] = np.where(lengths > place, 0, counts[ends - lengths]) + tokens
+            table[ends, 0], table[ends, 1] = counts[ends] - (counts[ends - 1] if place else 0), lengths
+        packed = table.tobytes()
+        return [packed[start:end] for start, end in pairwise([*(starts * table[0].nbytes).tolist(), len(packed)])]
+
+    def _longest_tokens(self, codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For characters at those places in their words, the longest piece that ends with each, or else itself."""
+        found, growing = np.zeros(len(codes), np.int64), np.arange(len(codes))
+        for back in range(self._lengths.max()):
+            growing = growing[places[growing] >= back]
+            longer = self._extended.get_indexer(found[growing] * _CODE_POINTS + codes[growing - back])
+            growing = growing[longer > 0]
+            found[growing] = longer[longer > 0]
+        return self._longest_token[found]
 
     def _word_table(self, word: str) -> bytes:
         """Two numbers per character of a word: by how much it changes the count, and the length of the last token.
 
-        Most new words extend a known one by an ending or a sign, so the programme resumes from that word's table.
+        This is for long words, which are too few to share steps. It resumes from the table of a known beginning.
         """
         endings, is_encoding, table = self._endings, self._is_encoding, array("h")
         for end in range(min(len(word) - 1, _LONGEST_RESUMED), 0, -1):
@@ -76,6 +149,17 @@ class _PrefixTables:
         return table.tobytes()
 
 
+class _Vocabulary:
+    """What is broadcast. A Python worker keeps it between tasks, and with it all that its programme has worked out."""
+
+    def __init__(self, merges: dict[tuple, Merge], endings: dict[str, bool]):
+        self._merges, self._endings = merges, endings
+
+    @cached_property
+    def programme(self) -> _PrefixTables:
+        return _PrefixTables(self._merges, self._endings)
+
+
 class TokenCounter:
     """A SentencePiece BPE model with byte fallback and no normalization. Executors get it by broadcast."""
 
@@ -96,18 +180,18 @@ class TokenCounter:
         endings = {right: False for _, right in halves} | dict.fromkeys(ranks, True)
 
         expected = [len(model.encode(_TRIAL_TEXT[:end])) for end in range(len(_TRIAL_TEXT) + 1)]
-        counted = _PrefixTables(merges, endings).of_text(_TRIAL_TEXT).tolist()
+        (counted,) = _PrefixTables(merges, endings)([_TRIAL_TEXT.encode()]).to_pylist()
         if counted != expected or not all(map(_WORD.fullmatch, ranks)):
             raise ValueError(f"{path} is not a word-bound BPE model with byte fallback and without normalization")
-        self._tables = spark.sparkContext.broadcast((merges, endings))
+        self._vocabulary = spark.sparkContext.broadcast(_Vocabulary(merges, endings))
 
     def prefix_counts(self, text: Column | str) -> Column:
         """An array<int> whose entry n, from 0, is the number of tokens in the first n characters encoded alone.
 
         A null or empty text gives [0]. No begin or end token is counted, and their strings are ordinary text.
         """
-        tables = self._tables
-        return map_texts(text, lambda: _PrefixTables(*tables.value), "array<int>")
+        vocabulary = self._vocabulary
+        return map_texts(text, lambda: vocabulary.value.programme, "array<int>")
 
 
 def total_tokens(prefix_counts: Column | str) -> Column:
